@@ -31,7 +31,6 @@ from quoteloom.functions.times import instant
 from quoteloom.operators.concurrency import concurrently
 from quoteloom.operators.joins import rows_with_keys
 from quoteloom.operators.latest import last_per_key
-from quoteloom.operators.parsing import with_document
 from quoteloom.plans import ledger
 from quoteloom.sources.connectors import CONNECTORS, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE
@@ -111,7 +110,7 @@ class Ingestion:
         """The only pass over the payloads: cut them into records, validate these and note their fields."""
         pending = ledger.pending_polls(landed, transaction.read(ledger.POLL_RUNS), connector.source)
         deliveries = connector.fetch(pending, transaction.read(CHECKPOINTS))
-        validated = validate_documents(with_document(deliveries, "raw_json"), [connector.format])
+        validated = validate_documents(deliveries, [connector.format])
         rows = validated.withColumn("fields", field_names("document")).drop("document")
         part = F.when(F.col("ordinal").isNull(), _WITHOUT_RECORD).otherwise(verdict())
         return transaction.stage(f"deliveries/{connector.source}", rows, part)

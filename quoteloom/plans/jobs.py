@@ -18,6 +18,7 @@ from quoteloom.plans.ingestion import STATE_TABLES, Ingestion, SourceError
 from quoteloom.plans.ledger import POLL_RUNS, feed_progress
 from quoteloom.sources.connectors import CSV_CONNECTOR, MARKET_CONNECTOR, NEWS_CONNECTOR, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE
+from quoteloom.sources.dropped_files import read_dropped_files
 from quoteloom.sources.stored import adopt_tables, read_table
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.tables import CHECKPOINTS, COINS, POLL_KEY, Table
@@ -38,14 +39,18 @@ def ingest_news(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return _ingest_source(spark, data_dir, NEWS_CONNECTOR, output_dir)
 
 
-def ingest_all_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_all_sources(
+    spark: SparkSession, data_dir: str, *, files_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
     """Ingest market, CSV and news polls and return the run records.
 
-    A source that cannot be read does not stop the others. It shows as a failed run without a feed.
+    A source that cannot be read does not stop the others. It shows as a failed run without a feed. With
+    ``files_dir`` the polls are read from plain files there; see ``sources.dropped_files``.
     """
+    landed = partial(read_dropped_files, spark, files_dir) if files_dir else partial(read_table, spark, data_dir)
     with Warehouse(spark, output_dir).transaction() as transaction:
         adopt_tables(transaction, data_dir, *STATE_TABLES)
-        Ingestion().write_batch(transaction, partial(read_table, spark, data_dir))
+        Ingestion().write_batch(transaction, landed)
     return transaction.read(POLL_RUNS).select(
         "source",
         *POLL_KEY,

@@ -34,15 +34,17 @@ def poll_runs(deliveries: DataFrame) -> DataFrame:
 
 def source_failure(spark: SparkSession, source: str, started_at: datetime, error: Exception) -> DataFrame:
     """The run of a source that could not be read at all. It names no poll, so all of them stay pending."""
-    return spark.range(1, numPartitions=1).select(
-        F.lit(uuid4().hex).alias("run_id"),
-        F.lit(source).alias("source"),
-        F.lit(FAILED).alias("status"),
-        F.lit(0).alias("records_processed"),
-        F.lit(0).alias("records_failed"),
-        instant(started_at).alias("started_at"),
-        F.lit(f"{type(error).__name__}: {error}").alias("error_message"),
-    )
+    run = {
+        "run_id": uuid4().hex,
+        "source": source,
+        "status": FAILED,
+        "records_processed": 0,
+        "records_failed": 0,
+        "started_at": instant(started_at),
+        "error_message": f"{type(error).__name__}: {error}",
+    }
+    columns = (F.lit(run.get(name)).cast(data_type).alias(name) for name, data_type in POLL_RUNS.columns.items())
+    return spark.range(1, numPartitions=1).select(*columns)
 
 
 def finish_runs(runs: DataFrame, completed_at: datetime) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.numbers import mean
+from quoteloom.functions.numbers import mean, ratio
 from quoteloom.functions.times import instant
 from quoteloom.operators.joins import lookup
 from quoteloom.operators.logistic import Feature, fit_probability, flag
@@ -23,9 +23,12 @@ def expected_durations(runs: DataFrame, train_before: datetime, slow_factor: flo
     """Fit duration to record count for each source by least squares, and hold the later runs against it."""
     timed = runs.where(succeeded()).dropna(subset=["records_processed", "duration_seconds"])
     is_training = F.col("started_at") < instant(train_before)
-    records, seconds = F.col("records_processed"), F.col("duration_seconds")
+    records, seconds = F.col("records_processed").cast("decimal(10,0)"), F.col("duration_seconds")
 
-    slope = F.when(F.min(records) < F.max(records), F.regr_slope(seconds, records)).otherwise(0.0)
+    # Decimal sums are exact, so unlike ``regr_slope`` the fit does not vary with the order of the rows.
+    covariation = F.count("*") * F.sum(records * seconds) - F.sum(records) * F.sum(seconds)
+    variation = F.count("*") * F.sum(records * records) - F.sum(records) * F.sum(records)
+    slope = F.coalesce(ratio(covariation, variation), F.lit(0.0))
     lines = (
         timed.where(is_training)
         .groupBy("source")

@@ -85,9 +85,10 @@ def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
             "error_message": F.lit(None).cast("string"),
             "next_cursor": F.col("cursor_after").cast("string"),
             "first_ordinal": F.lit(0),
+            "records": F.transform("records", _as_json),
         }
     )
-    return deliver(snapshots, CSV, _cell("id"), _record_as_json(), "header")
+    return deliver(snapshots, CSV)
 
 
 def _cell(name: str) -> Column:
@@ -100,11 +101,11 @@ def _shape() -> Column:
     return F.when(surplus < 0, "short").when(surplus > 0, "long").otherwise("exact")
 
 
-def _record_as_json() -> Column:
+def _as_json(record: Column) -> Column:
     """An object from header names to cells: null for missing cells, surplus ones in a list under "null"."""
-    width, cells = F.size("header"), F.size("record")
-    padded = F.concat("record", F.array_repeat(F.lit(None).cast("string"), width - cells))
+    width, cells = F.size("header"), F.size(record)
+    padded = F.concat(record, F.array_repeat(F.lit(None).cast("string"), width - cells))
     named = F.to_json(F.map_from_arrays("header", F.slice(padded, 1, width)))
-    surplus = F.to_json(F.slice("record", width + 1, cells))
+    surplus = F.to_json(F.slice(record, width + 1, cells))
     with_surplus = F.concat(F.lit('{"null":'), surplus, F.lit(","), F.substr(named, F.lit(2)))
     return F.when(cells > width, with_surplus).otherwise(named)

@@ -1,8 +1,8 @@
 """The common shape in which every source hands over what its polls fetched.
 
 A *delivery* row has the poll (``source``, ``feed``, ``polled_at``, ``run_id``), what became of it
-(``error_message``, ``next_cursor``) and one record (``ordinal``, ``raw_id``, ``external_id``, ``raw_json``,
-``ingested_at``). A document without new records gives one row with a null ``ordinal``, so that failed and
+(``error_message``, ``next_cursor``) and one record (``ordinal``, ``raw_id``, ``external_id``, ``raw_json``, its parsed
+``document``, ``ingested_at``). A page or file without new records gives one row with a null ``ordinal``, so that failed and
 empty polls still get their run record.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.documents import integer_digits, string_member
 from quoteloom.functions.text import derived_id
+from quoteloom.operators.parsing import with_document
 from quoteloom.tables import POLL_KEY, RAW_RECORDS
 
 # The raw archive as the ingestion writes it: each record also knows its feed and its place in the poll.
@@ -28,11 +29,6 @@ def run_id(source: str) -> Column:
     return F.md5(poll)
 
 
-def noted_id(record: Column | str) -> Column:
-    """The id under which a JSON record is archived: a string as it is, an integer as its digits."""
-    return F.coalesce(string_member(record, "id"), integer_digits(record, "id"))
-
-
 def answered_body() -> Column:
     """The body of a landed HTTP answer, null unless the request succeeded."""
     return F.when(F.col("http_status") == 200, F.col("body"))
@@ -48,26 +44,25 @@ def transport_error() -> Column:
     )
 
 
-def deliver(
-    documents: DataFrame, source: str, external_id: Column, raw_json: Column, *carried: str
-) -> DataFrame:
-    """Turn documents into delivery rows.
+def deliver(documents: DataFrame, source: str) -> DataFrame:
+    """Turn landed documents into delivery rows.
 
-    A document has ``error_message``, ``next_cursor``, its new ``records`` and the ``first_ordinal`` of
-    these. ``external_id`` and ``raw_json`` are expressions over one ``record`` and the ``carried`` columns.
+    Each has ``error_message``, ``next_cursor``, its new ``records`` as JSON texts and their ``first_ordinal``.
     """
     poll = [*POLL_KEY, "run_id", "error_message", "next_cursor"]
     exploded = documents.withColumn("run_id", run_id(source)).select(
-        *poll, *carried, "first_ordinal", F.posexplode_outer("records").alias("position", "record")
+        *poll, "first_ordinal", F.posexplode_outer("records").alias("position", "raw_json")
     )
     ordinal = F.col("first_ordinal").cast("long") + F.col("position")
-    return exploded.select(
+    noted_id = F.coalesce(string_member("document", "id"), integer_digits("document", "id"), F.lit(UNKNOWN_ID))
+    return with_document(exploded, "raw_json").select(
         F.lit(source).alias("source"),
         *poll,
         ordinal.alias("ordinal"),
         # Ids ascend within a poll, so that a replay of the archive sees its records in their order.
         (derived_id("run_id") + ordinal).alias("raw_id"),
-        F.coalesce(external_id, F.lit(UNKNOWN_ID)).alias("external_id"),
-        raw_json.alias("raw_json"),
+        noted_id.alias("external_id"),
+        "raw_json",
+        "document",
         F.col("polled_at").alias("ingested_at"),
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import elements, field_names, string_member
+from quoteloom.functions.documents import element_texts, field_names, string_member
 from quoteloom.functions.times import iso_text
 from quoteloom.operators.latest import last_per_key
 from quoteloom.operators.ordered import OrderedGroups, sum_before
 from quoteloom.operators.parsing import computed_once, with_document
-from quoteloom.sources.deliveries import DOCUMENT_WEIGHT, answered_body, deliver, noted_id, transport_error
+from quoteloom.sources.deliveries import DOCUMENT_WEIGHT, answered_body, deliver, transport_error
 from quoteloom.tables import MARKET, POLL_KEY
 
 
@@ -19,7 +19,7 @@ def read_pages(landed: DataFrame) -> DataFrame:
     problem with page 1 fails the poll, and then one of its rows has an ``error_message``.
     """
     answers = last_per_key(landed, [*POLL_KEY, "page"], ["attempt"], ["http_status", "body"])
-    parsed = computed_once(with_document(answers, answered_body()), "records", elements("document"))
+    parsed = computed_once(with_document(answers, answered_body()), "records", element_texts("document", "body"))
     pages = parsed.select(
         *POLL_KEY, "page", "records", F.array_size("records").alias("size"), transport_error().alias("error")
     )
@@ -47,14 +47,14 @@ def read_pages(landed: DataFrame) -> DataFrame:
 
 def scan_records(landed: DataFrame) -> DataFrame:
     """One row for each array element on the pages that are read."""
-    exploded = read_pages(landed).select(*POLL_KEY, "page", F.posexplode("records").alias("position", "record"))
-    return exploded.select(
+    exploded = read_pages(landed).select(*POLL_KEY, "page", F.posexplode("records").alias("position", "raw_json"))
+    return with_document(exploded, "raw_json").select(
         *POLL_KEY,
         "page",
         "position",
-        string_member("record", "id").alias("record_id"),
-        F.size(field_names("record")).alias("field_count"),
-        F.to_json("record").alias("raw_json"),
+        string_member("document", "id").alias("record_id"),
+        F.size(field_names("document")).alias("field_count"),
+        "raw_json",
     )
 
 
@@ -90,4 +90,4 @@ def poll_outcomes(landed: DataFrame) -> DataFrame:
 def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Delivery rows. Every poll is a full listing, so the cursor only notes when it was taken."""
     pages = read_pages(landed).withColumn("next_cursor", iso_text("polled_at"))
-    return deliver(pages, MARKET, noted_id("record"), F.to_json("record"))
+    return deliver(pages, MARKET)

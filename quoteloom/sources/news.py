@@ -3,35 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import elements, is_object, member, string_member
+from quoteloom.functions.documents import element_texts, is_object, member, string_member, string_of_each
 from quoteloom.functions.text import non_empty
 from quoteloom.operators.ordered import OrderedGroups, last_before
 from quoteloom.operators.parsing import computed_once, with_document
-from quoteloom.sources.deliveries import DOCUMENT_WEIGHT, answered_body, deliver, noted_id, transport_error
+from quoteloom.sources.deliveries import DOCUMENT_WEIGHT, answered_body, deliver, transport_error
 from quoteloom.tables import NEWS, POLL_KEY
 
 
 def read_polls(landed: DataFrame) -> DataFrame:
-    """One row per poll with its ``items``, or with the ``error_message`` that tells why it failed."""
+    """One row per poll with its ``items`` and their ``ids``, or with the ``error_message`` that tells why it failed."""
     answers = with_document(landed.dropDuplicates(list(POLL_KEY)), answered_body())
-    items_unusable = F.col("items").isNull() & member("document", "items").isNotNull()
+    items_unusable = F.col("ids").isNull() & member("document", "items").isNotNull()
     shape_error = F.when(~is_object("document"), "The body is not a JSON object").when(
         items_unusable, "The items are not an array"
     )
-    return computed_once(answers, "items", elements("document", "items")).select(
-        *POLL_KEY, "items", F.coalesce(transport_error(), shape_error).alias("error_message")
+    return computed_once(answers, "ids", string_of_each("document", "items", "id")).select(
+        *POLL_KEY,
+        "ids",
+        element_texts("document", "body", "items").alias("items"),
+        F.coalesce(transport_error(), shape_error).alias("error_message"),
     )
 
 
 def scan_items(landed: DataFrame) -> DataFrame:
     """Every item of every good poll, in feed order."""
-    exploded = read_polls(landed).select(*POLL_KEY, F.posexplode("items").alias("position", "item"))
-    return exploded.select(
+    exploded = read_polls(landed).select(*POLL_KEY, F.posexplode("items").alias("position", "raw_json"))
+    return with_document(exploded, "raw_json").select(
         *POLL_KEY,
         "position",
-        string_member("item", "id").alias("item_id"),
-        *(string_member("item", name).alias(name) for name in ("url", "title", "date_published")),
-        F.to_json("item").alias("raw_json"),
+        string_member("document", "id").alias("item_id"),
+        *(string_member("document", name).alias(name) for name in ("url", "title", "date_published")),
+        "raw_json",
     )
 
 
@@ -42,29 +45,28 @@ def advance_cursors(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     already. So no poll depends on more than the last top item before it, and all are read in parallel. The
     stored cursor joins in as a poll without a time, which sorts first.
     """
-    top_id = F.when(F.size("items") > 0, F.coalesce(string_member(F.get("items", 0), "id"), F.lit("")))
+    top_id = F.when(F.size("ids") > 0, F.coalesce(F.get("ids", 0), F.lit("")))
     stored = checkpoints.where(F.col("source") == NEWS).select("feed", F.col("last_cursor").alias("top_id"))
     history = read_polls(landed).withColumn("top_id", top_id).unionByName(stored, allowMissingColumns=True)
     scanned = OrderedGroups(landed, ["feed"], ["polled_at"], DOCUMENT_WEIGHT).scan(
         history, last_seen=last_before(F.col("top_id"))
     )
-    ids = F.transform("items", lambda item: string_member(item, "id"))
-    located = scanned.withColumn("seen_at", F.array_position(ids, non_empty("last_seen")).cast("int"))
-    seen_at = F.col("seen_at")
+    located = scanned.withColumn("seen_at", F.array_position("ids", non_empty("last_seen")).cast("int"))
+    new_count = F.when(F.col("seen_at") > 0, F.col("seen_at") - 1).otherwise(F.array_size("ids"))
     return located.where(F.col("polled_at").isNotNull()).select(
         *POLL_KEY,
         "error_message",
         F.coalesce("last_seen", F.lit("")).alias("cursor_before"),
         F.coalesce("top_id", "last_seen", F.lit("")).alias("cursor_after"),
-        F.when(seen_at > 0, F.slice("items", 1, seen_at - 1)).otherwise(F.col("items")).alias("records"),
+        F.slice("ids", 1, new_count).alias("ids"),
+        F.slice("items", 1, new_count).alias("records"),
     )
 
 
 def new_items(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The items of each poll that stand before the feed's last seen item."""
-    exploded = advance_cursors(landed, checkpoints).select("*", F.posexplode("records").alias("position", "item"))
-    return exploded.select(
-        *POLL_KEY, "position", string_member("item", "id").alias("item_id"), "cursor_before", "cursor_after"
+    return advance_cursors(landed, checkpoints).select(
+        *POLL_KEY, F.posexplode("ids").alias("position", "item_id"), "cursor_before", "cursor_after"
     )
 
 
@@ -73,4 +75,4 @@ def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     polls = advance_cursors(landed, checkpoints).withColumns(
         {"next_cursor": F.col("cursor_after"), "first_ordinal": F.lit(0)}
     )
-    return deliver(polls, NEWS, noted_id("record"), F.to_json("record"))
+    return deliver(polls, NEWS)

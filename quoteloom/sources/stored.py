@@ -42,7 +42,7 @@ def stream_table(
 def adopt_tables(transaction: Transaction, data_dir: str, *tables: Table) -> None:
     """Let the tables that a warehouse does not have yet start as those in ``data_dir``.
 
-    Plain Parquet tables are used where they lie and are never changed.
+    Plain Parquet tables are used where they lie and are never changed. What ``data_dir`` lacks starts empty.
     """
     files = SharedFiles(transaction.spark, data_dir)
     for table in tables:
@@ -51,5 +51,7 @@ def adopt_tables(transaction: Transaction, data_dir: str, *tables: Table) -> Non
         path = table_path(data_dir, table)
         if files.exists(path):
             transaction.attach(table, files.absolute(path))
+        elif (other := Warehouse(transaction.spark, data_dir).snapshot()).has(table):
+            transaction.append(table, other.read(table))
         else:
-            transaction.append(table, read_table(transaction.spark, data_dir, table))
+            transaction.attach(table)

@@ -28,6 +28,12 @@ from quoteloom.tables import Table
 MAX_OVERLAYS = 8
 
 
+def empty_table(spark: SparkSession, table: Table) -> DataFrame:
+    """No rows, in a form that the optimizer recognises, so that joins with it cost nothing."""
+    nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in table.columns.items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+
 class CommitConflict(RuntimeError):
     """Another writer committed first. Nothing of this transaction is visible, and it can be redone."""
 
@@ -128,10 +134,7 @@ class Snapshot:
         return changes.select(*table.columns).unionByName(unchanged)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(table.schema).parquet(*folders)
-        nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in table.columns.items())
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return self.spark.read.schema(table.schema).parquet(*folders) if folders else empty_table(self.spark, table)
 
 
 @dataclass(frozen=True)

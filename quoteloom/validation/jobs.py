@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.sources.stored import read_table
 from quoteloom.storage.warehouse import Warehouse
-from quoteloom.tables import QUARANTINE, RAW_RECORDS, UNIFIED_COIN
+from quoteloom.tables import RAW_RECORDS, UNIFIED_COIN
 from quoteloom.validation import records
 from quoteloom.validation.articles import article_details
 from quoteloom.validation.formats import (
@@ -15,7 +15,7 @@ from quoteloom.validation.formats import (
     POLLED_FORMATS,
     RecordFormat,
 )
-from quoteloom.validation.routing import UNIFIED_RECORDS, route_records
+from quoteloom.validation.routing import UNIFIED_RECORDS, quarantine_records, route_records
 from quoteloom.validation.timestamps import lenient_times, strict_times
 
 
@@ -50,8 +50,8 @@ def unify_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the invalid records to the quarantine table, each with all the fields that are wrong with it."""
-    validated = records.validate(read_table(spark, data_dir, RAW_RECORDS), POLLED_FORMATS)
-    return Warehouse(spark, output_dir).publish(QUARANTINE, validated.where(~records.is_valid()))
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        return quarantine_records(transaction, read_table(spark, data_dir, RAW_RECORDS), POLLED_FORMATS)
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:

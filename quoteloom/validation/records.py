@@ -22,9 +22,13 @@ WHOLE_PAYLOAD = "$"
 _MAPPED = ("external_id", *COIN_VALUES)
 
 
+def has_format(formats: Sequence[RecordFormat]) -> Column:
+    return F.col("source").isin([each.source for each in formats])
+
+
 def parse_records(raw: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:
     """The raw records of the formats' sources, with ``raw_json`` parsed into ``document``."""
-    return with_document(raw.where(F.col("source").isin([each.source for each in formats])), "raw_json")
+    return with_document(raw.where(has_format(formats)), "raw_json")
 
 
 def validate(raw: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:

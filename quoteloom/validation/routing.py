@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.storage.warehouse import Transaction
 from quoteloom.tables import COIN_VALUES, QUARANTINE, UNIFIED_COIN, Table
 from quoteloom.validation.formats import RecordFormat
-from quoteloom.validation.records import ACCEPTED, REJECTED, is_valid, validate, verdict
+from quoteloom.validation.records import ACCEPTED, REJECTED, has_format, is_valid, validate, verdict
 
 UNIFIED_RECORDS = Table(
     "unified_records", {"raw_id": "bigint", "run_id": "string", **UNIFIED_COIN, "ingested_at": "timestamp"}
@@ -29,10 +29,18 @@ def route_records(transaction: Transaction, raw: DataFrame, formats: Sequence[Re
         *(f"coin.{name}" for name in COIN_VALUES),
     )
     staged = transaction.stage("validated_records", rows, verdict())
-
-    revalidated = F.col("source").isin([each.source for each in formats])
     for table, part in ((UNIFIED_RECORDS, ACCEPTED), (QUARANTINE, REJECTED)):
-        if transaction.has(table):
-            transaction.replace(table, transaction.read(table).where(~revalidated))
+        _forget_sources(transaction, table, formats)
         transaction.append_staged(table, staged, part)
     return staged.part(ACCEPTED).drop("part", "bad_fields", "raw_json")
+
+
+def quarantine_records(transaction: Transaction, raw: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:
+    """Like ``route_records``, but write and return only the invalid records."""
+    _forget_sources(transaction, QUARANTINE, formats)
+    return transaction.append(QUARANTINE, validate(raw, formats).where(~is_valid()))
+
+
+def _forget_sources(transaction: Transaction, table: Table, formats: Sequence[RecordFormat]) -> None:
+    if transaction.has(table):
+        transaction.replace(table, transaction.read(table).where(~has_format(formats)))

@@ -11,7 +11,7 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import has_value, member, string_member
+from quoteloom.functions.documents import has_value, member, string_member, string_of_each
 from quoteloom.functions.times import slashes_to_iso
 
 
@@ -84,8 +84,7 @@ class OptionalNamedObjects:
 
     def names(self, document: Column) -> Column:
         """The names in order, with null for each element that has none. Null if the value is no array."""
-        objects = member(document, self.name, data_type="array<struct<name:binary>>")
-        return objects["name"].cast("array<string>")
+        return string_of_each(document, self.name, "name")
 
     def is_broken(self, document: Column) -> Column:
         names = self.names(document)
