@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from quoteloom.coins.timeline import TIMELINE_ORDER, timeline
 from quoteloom.functions.times import micros_between, utc_day
 from quoteloom.operators.latest import last_per_key
-from quoteloom.operators.ordered import OrderedGroups, last_before, max_before, sum_before
+from quoteloom.operators.ordered import OrderedGroups, last_before, max_before, row_number, sum_before
+from quoteloom.storage.scratch import materialize
 from quoteloom.tables import COIN_KEY
 
 
@@ -27,29 +28,33 @@ def late_updates(coins: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def identity_versions(coins: DataFrame, updates: DataFrame) -> DataFrame:
-    """A slowly changing dimension: one row for each stretch in which a coin kept its symbol and name."""
+    """A slowly changing dimension: one row for each stretch in which a coin kept its symbol and name.
+
+    The timeline is first reduced to its boundaries: the rows that change the identity, and a mark behind each
+    coin's last row. A version is what lies between a boundary and the next.
+    """
     events = timeline(coins, updates).select(*COIN_KEY, *TIMELINE_ORDER, "symbol", "name")
-    groups = OrderedGroups(events, COIN_KEY, TIMELINE_ORDER)
-    identity = F.struct("symbol", "name")
-    marked = groups.scan(events.distinct(), previous=last_before(identity)).withColumn(
-        "starts", ~identity.eqNullSafe(F.col("previous"))
+    distinct_events, identity = events.distinct(), F.struct("symbol", "name")
+    changes = (
+        OrderedGroups(events, COIN_KEY, TIMELINE_ORDER)
+        .scan(distinct_events, previous=last_before(identity), place=row_number())
+        .where(~identity.eqNullSafe(F.col("previous")))
+        .select(*COIN_KEY, "place", "symbol", "name", "ingested_at")
     )
-    numbered = groups.scan(marked, versions_before=sum_before(F.col("starts")))
+    ends = distinct_events.groupBy(*COIN_KEY).agg((F.count("*") + 1).alias("place"))
+    boundaries = materialize(changes.unionByName(ends, allowMissingColumns=True))
 
-    # A row that starts a version is also counted into the version before it, which it closes.
-    before, starts = F.col("versions_before"), F.col("starts")
-    own_version = before + starts.cast("long")
-    attributed = numbered.withColumn("version", F.explode(F.sequence(F.greatest(before, F.lit(1)), own_version)))
-    is_own = F.col("version") == own_version
-    opening = F.max(F.when(is_own & starts, F.struct("symbol", "name", F.col("ingested_at").alias("valid_from"))))
-    return (
-        attributed.groupBy(*COIN_KEY, "version")
-        .agg(
-            opening.alias("opening"),
-            F.max(F.when(~is_own, F.col("ingested_at"))).alias("valid_to"),
-            F.count_if(is_own).alias("observations"),
-        )
-        .select(*COIN_KEY, "version", "opening.*", "valid_to", "observations")
+    versions = OrderedGroups(boundaries, COIN_KEY, ["place"]).scan(
+        boundaries, version=sum_before(F.lit(1)), start=last_before(F.struct("symbol", "name", "ingested_at", "place"))
+    )
+    return versions.where(F.col("version") > 0).select(
+        *COIN_KEY,
+        "version",
+        "start.symbol",
+        "start.name",
+        F.col("start.ingested_at").alias("valid_from"),
+        F.col("ingested_at").alias("valid_to"),
+        (F.col("place") - F.col("start.place")).alias("observations"),
     )
 
 

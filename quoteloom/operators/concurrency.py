@@ -10,6 +10,6 @@ from pyspark.sql import SparkSession
 
 def concurrently(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Run all actions in the caller's job group and return their results, or raise the first one's error."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -5,8 +5,8 @@ A window sends all rows of a key to one task. Here the rows are cut into slices
 
 1. A bounded sample gives the cut points. They enter the plan as a constant, so a row's slice is a pure
    function of the row and a retried task produces the same output.
-2. Only the keys at the two ends of a slice can continue in a neighbour. Their rows are aggregated to at
-   most two summaries for each slice, from which follows what every slice inherits from those before it.
+2. The rows of the keys that are cut are aggregated to one summary for each of their slices, from which
+   follows what a slice inherits from those before it. All other keys stay whole.
 3. An ordinary window runs within each slice and is combined with the inherited value.
 
 The result is exactly that of a window over the whole key.
@@ -15,7 +15,7 @@ The result is exactly that of a window over the whole key.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -76,76 +76,70 @@ class OrderedGroups:
     def __init__(
         self, like: DataFrame, key: Sequence[str], order: Sequence[Column | str], row_weight: int = 1
     ) -> None:
-        self._key = list(key)
-        self._order = [F.col(part) if isinstance(part, str) else part for part in order]
-        self._group = F.struct(*self._key) if self._key else F.lit(0)
-        self._position = F.struct(
-            self._group.alias("group"), *(part.alias(f"order_{i}") for i, part in enumerate(self._order))
-        )
-        sizing = measure(like, row_weight)
-        self._slices = sizing.slices
-        self._cuts = self._cut_points(sizing) if sizing.slices > 1 else None
+        self._key, self._order = list(key), list(order)
+        self._group = F.struct(*key) if key else F.lit(0)
+        parts = (F.col(part) if isinstance(part, str) else part for part in (*key, *order))
+        self._position = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+        self._cuts = self._choose_cuts(measure(like, row_weight))
 
     def scan(self, frame: DataFrame, **columns: Preceding) -> DataFrame:
-        """Add one running aggregate for each keyword. Successive scans share one shuffle."""
+        """Add one running aggregate for each keyword.
+
+        The result keeps a column ``_slice``, by which a further scan shares this one's shuffle.
+        """
         sliced = frame if "_slice" in frame.columns else self._with_slice(frame)
-        if self._cuts is None:
-            inherited = dict.fromkeys(columns, F.lit(None))
-        else:
+        inherited = dict.fromkeys(columns, F.lit(None))
+        if self._cuts:
             inherited = {name: F.col("_inherited")[name] for name in columns}
-            heritage = F.broadcast(self._heritage(sliced, columns))
-            same_part = (F.col("_slice") == F.col("_heir_slice")) & (self._group == F.col("_heir_group"))
-            sliced = sliced.join(heritage, same_part, "left")
-        earlier = (
-            Window.partitionBy("_slice", *self._key)
-            .orderBy(*self._order)
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
+            same_slice = (F.col("_slice") == F.col("_heir_slice")) & (self._group == F.col("_heir_group"))
+            sliced = sliced.join(F.broadcast(self._heritage(sliced, columns)), same_slice, "left")
+        earlier = _rows_before(Window.partitionBy(*self._key, "_slice").orderBy(*self._order))
         results = {
             name: scan.combine(inherited[name], scan.over_rows(scan.value).over(earlier))
             for name, scan in columns.items()
         }
         return sliced.withColumns(results).drop("_heir_slice", "_heir_group", "_inherited")
 
-    def _cut_points(self, sizing: Sizing) -> Column:
-        """Evenly spaced positions of the sorted sample, at most one for each slice, as a constant array."""
-        positions = sizing.sample.select(self._position.alias("position"))
-        stride = F.ceil(F.size("sorted") / sizing.slices)
-        cuts = F.filter("sorted", lambda _, index: (index + 1) % stride == 0)
-        as_json = (
-            positions.agg(F.sort_array(F.collect_list("position")).alias("sorted"))
-            .select(F.to_json(cuts, _JSON_OPTIONS))
-            .first()[0]
+    def _choose_cuts(self, sizing: Sizing) -> list[Row]:
+        """Evenly spaced rows of the sorted sample, fewer than slices: their ``position`` as JSON and ``key_hash``."""
+        if sizing.slices == 1:
+            return []
+        sample = (
+            sizing.sample.repartition(1)
+            .sortWithinPartitions(*self._key, *self._order)
+            .select(F.to_json(self._position, _JSON_OPTIONS).alias("position"), F.xxhash64(self._group).alias("key_hash"))
+            .collect()
         )
-        data_type = ArrayType(positions.schema["position"].dataType)
-        return F.sort_array(F.from_json(F.lit(as_json), data_type, _JSON_OPTIONS))
+        stride = len(sample) // sizing.slices + 1
+        return sample[stride::stride]
 
     def _with_slice(self, frame: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cut points at or before the row, found by binary search."""
-        if self._cuts is None:
-            return computed_once(frame, "_slice", F.lit(0))
+        """Add ``_slice``: the number of cuts at or before the row, or null if no cut falls within its key.
 
-        def advance(passed: Column, step: Column) -> Column:
-            beyond = F.get(self._cuts, passed + step - 1) <= F.col("_position")
-            return F.when(beyond, passed + step).otherwise(passed)
+        The binary search is unrolled into one projection for each level, which keeps it in generated code.
+        """
+        located = frame.withColumns({"_position": self._position, "_key_hash": F.xxhash64(self._group)})
+        hashes = ", ".join(["NULL", *(f"{value}L" for value in sorted({cut.key_hash for cut in self._cuts}))])
+        located = located.withColumn("_node", F.expr(f"CASE WHEN _key_hash IN ({hashes}) THEN 0 END"))
 
-        steps = F.lit([1 << bit for bit in reversed(range(self._slices.bit_length()))])
-        located = frame.withColumn("_position", self._position)
-        return computed_once(located, "_slice", F.aggregate(steps, F.lit(0), advance)).drop("_position")
+        level_type = ArrayType(located.schema["_position"].dataType)
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            level = ",".join(cut.position for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            passed = F.get(F.from_json(F.lit(f"[{level}]"), level_type, _JSON_OPTIONS), "_node") <= F.col("_position")
+            located = located.withColumn("_node", F.col("_node") * 2 + F.when(passed, 1).otherwise(0))
+        return computed_once(located, "_slice", F.col("_node")).drop("_position", "_key_hash", "_node")
 
     def _heritage(self, sliced: DataFrame, columns: dict[str, Preceding]) -> DataFrame:
-        """What the keys at the ends of each slice inherit: at most 2 * (MAX_SLICES + 1) rows."""
-        index = F.col("_slice")
-        at_an_end = (self._group == F.get(self._cuts, index - 1)["group"]) | (
-            self._group == F.get(self._cuts, index)["group"]
-        )
+        """What each slice of a cut key inherits from the slices before it: at most two rows for each cut."""
         summaries = (
-            sliced.where(at_an_end)
-            .groupBy(index.alias("_heir_slice"), self._group.alias("_heir_group"))
+            sliced.where(F.col("_slice").isNotNull())
+            .groupBy(F.col("_slice").alias("_heir_slice"), self._group.alias("_heir_group"))
             .agg(*(scan.over_slice(scan.value, self._position).alias(name) for name, scan in columns.items()))
         )
-        earlier = (
-            Window.partitionBy("_heir_group").orderBy("_heir_slice").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        earlier = _rows_before(Window.partitionBy("_heir_group").orderBy("_heir_slice"))
         inherited = (scan.over_rows(F.col(name)).over(earlier).alias(name) for name, scan in columns.items())
         return summaries.select("_heir_slice", "_heir_group", F.struct(*inherited).alias("_inherited"))
+
+
+def _rows_before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

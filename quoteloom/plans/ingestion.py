@@ -55,6 +55,13 @@ STATE_TABLES = (CHECKPOINTS, COINS, ENTITIES, KNOWN_SYMBOLS)
 
 _WITHOUT_RECORD = "without_record"
 
+# Gives the rows of a landing table.
+Landed = Callable[[Table], DataFrame]
+
+
+def _now() -> datetime:
+    return datetime.now(UTC)
+
 
 class SourceError(RuntimeError):
     """Some sources could not be read. Their failure is on record and their polls are still pending."""
@@ -64,47 +71,68 @@ class SourceError(RuntimeError):
         self.errors = dict(errors)
 
 
+@dataclass(frozen=True)
+class _Reading:
+    """What came of reading one source: its staged delivery rows, or an error."""
+
+    source: str
+    started_at: datetime
+    staged: StagedRows | None = None
+    error: Exception | None = None
+
+
 @dataclass(frozen=True)
 class Ingestion:
-    """Which sources are ingested and in what order, how drift is judged, and the clock for run records."""
+    """Which sources are ingested and in what order, how drift is judged, and the clock for run records.
+
+    With ``overlap_sources`` a source does not wait for the one before it to be read. The result is the same.
+    """
 
     connectors: Sequence[Connector] = CONNECTORS
     drift_policy: DriftPolicy = DEFAULT_POLICY
-    clock: Callable[[], datetime] = partial(datetime.now, UTC)
+    overlap_sources: bool = False
+    clock: Callable[[], datetime] = _now
 
-    def write_batch(self, transaction: Transaction, landed: Callable[[Table], DataFrame]) -> dict[str, Exception]:
-        """Write everything that follows from the polls that ``landed`` gives for each landing table.
+    def write_batch(self, transaction: Transaction, landed: Landed) -> dict[str, Exception]:
+        """Write everything that follows from the landed polls. The caller commits.
 
-        The caller commits. Polls that were committed before are skipped. A source that raises does not stop
-        the others: it gets a failed run, and its error is returned under its name.
+        Polls that were committed before are skipped. A source that raises does not stop the others: it gets a
+        failed run, and its error is returned under its name.
         """
         spark = transaction.spark
-        deliveries, runs, errors = [], [], {}
-        for connector in self.connectors:
-            started_at = self.clock()
-            try:
-                staged = self._stage(transaction, connector, landed(connector.landing))
-            except Exception as error:
-                logger.exception("Could not ingest source %s", connector.source)
-                errors[connector.source] = error
-                runs.append(ledger.source_failure(spark, connector.source, started_at, error))
+        reads = [partial(self._read_source, transaction, connector, landed) for connector in self.connectors]
+        readings = concurrently(spark, reads) if self.overlap_sources else [read() for read in reads]
+
+        deliveries, runs = {}, []
+        for reading in readings:
+            if reading.error:
+                runs.append(ledger.source_failure(spark, reading.source, reading.started_at, reading.error))
                 continue
-            transaction.append_staged(RAW_ARCHIVE, staged, ACCEPTED, REJECTED)
-            transaction.append_staged(QUARANTINE, staged, REJECTED)
-            if staged.folders:
-                deliveries.append(staged.rows.withColumn("started_at", instant(started_at)))
+            transaction.append_staged(RAW_ARCHIVE, reading.staged, ACCEPTED, REJECTED)
+            transaction.append_staged(QUARANTINE, reading.staged, REJECTED)
+            if reading.staged.folders:
+                deliveries[reading.source] = reading.staged.rows.withColumn("started_at", instant(reading.started_at))
 
         steps = []
         if deliveries:
-            batch = reduce(DataFrame.unionByName, deliveries)
+            batch = reduce(DataFrame.unionByName, deliveries.values())
             runs.append(ledger.poll_runs(batch))
             steps.append(partial(self._upsert_coins, transaction, batch.where(F.col("part") == ACCEPTED)))
-            if any(connector.source in self.drift_policy.expected_fields for connector in self.connectors):
+            if deliveries.keys() & self.drift_policy.expected_fields.keys():
                 steps.append(partial(self._log_drift, transaction, batch.where(F.col("part") != _WITHOUT_RECORD)))
         if runs:
-            all_runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)
-            concurrently(spark, [*steps, partial(self._record_runs, transaction, all_runs)])
-        return errors
+            steps.append(partial(self._record_runs, transaction, runs))
+        concurrently(spark, steps)
+        return {reading.source: reading.error for reading in readings if reading.error}
+
+    def _read_source(self, transaction: Transaction, connector: Connector, landed: Landed) -> _Reading:
+        started_at = self.clock()
+        try:
+            staged = self._stage(transaction, connector, landed(connector.landing))
+        except Exception as error:
+            logger.exception("Could not ingest source %s", connector.source)
+            return _Reading(connector.source, started_at, error=error)
+        return _Reading(connector.source, started_at, staged)
 
     def _stage(self, transaction: Transaction, connector: Connector, landed: DataFrame) -> StagedRows:
         """The only pass over the payloads: cut them into records, validate these and note their fields."""
@@ -146,8 +174,9 @@ class Ingestion:
             [partial(transaction.append, ENTITIES, entities), partial(transaction.upsert, MAPPINGS, mappings_of(upserted))],
         )
 
-    def _record_runs(self, transaction: Transaction, runs: DataFrame) -> None:
-        recorded = transaction.append(ledger.POLL_RUNS, ledger.finish_runs(runs, self.clock()))
+    def _record_runs(self, transaction: Transaction, runs: Sequence[DataFrame]) -> None:
+        all_runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)
+        recorded = transaction.append(ledger.POLL_RUNS, ledger.finish_runs(all_runs, self.clock()))
         transaction.upsert(CHECKPOINTS, ledger.advance_checkpoints(transaction.read(CHECKPOINTS), recorded))
 
     def _arrival_order(self) -> list[Column | str]:

@@ -5,7 +5,6 @@ warehouse starts from the checkpoints, coins and entities in ``data_dir``. Run a
 ``output_dir``, a job takes up only the polls that have landed since.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -14,14 +13,14 @@ from pyspark.sql import functions as F
 
 from quoteloom import defaults
 from quoteloom.functions.times import instant
-from quoteloom.plans.ingestion import STATE_TABLES, Ingestion, SourceError
+from quoteloom.plans.ingestion import STATE_TABLES, Ingestion, Landed, SourceError
 from quoteloom.plans.ledger import POLL_RUNS, feed_progress
 from quoteloom.sources.connectors import CSV_CONNECTOR, MARKET_CONNECTOR, NEWS_CONNECTOR, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE
 from quoteloom.sources.dropped_files import read_dropped_files
 from quoteloom.sources.stored import adopt_tables, read_table
 from quoteloom.storage.warehouse import Warehouse
-from quoteloom.tables import CHECKPOINTS, COINS, POLL_KEY, Table
+from quoteloom.tables import CHECKPOINTS, COINS, POLL_KEY
 
 
 def ingest_market(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -71,10 +70,11 @@ def resume_after_stop(
     commit, as if the worker had died, and then the ingestion starts again.
     """
     landed = partial(read_table, spark, data_dir)
-    warehouse = Warehouse(spark, output_dir)
-    _commit_batch(warehouse, data_dir, Ingestion(), lambda table: landed(table).where(F.col("polled_at") < instant(stop_at)))
-    Ingestion().write_batch(warehouse.begin(), landed)
-    _commit_batch(warehouse, data_dir, Ingestion(), landed)
+    warehouse, ingestion = Warehouse(spark, output_dir), Ingestion(overlap_sources=True)
+    before_stop = F.col("polled_at") < instant(stop_at)
+    _commit_batch(warehouse, data_dir, ingestion, lambda table: landed(table).where(before_stop))
+    ingestion.write_batch(warehouse.begin(), landed)
+    _commit_batch(warehouse, data_dir, ingestion, landed)
     committed = warehouse.snapshot()
     return feed_progress(committed.read(CHECKPOINTS), committed.read(RAW_ARCHIVE))
 
@@ -85,9 +85,7 @@ def _ingest_source(spark: SparkSession, data_dir: str, connector: Connector, out
     return warehouse.read(COINS).where(F.col("source") == connector.source).drop("coin_id")
 
 
-def _commit_batch(
-    warehouse: Warehouse, data_dir: str, ingestion: Ingestion, landed: Callable[[Table], DataFrame]
-) -> None:
+def _commit_batch(warehouse: Warehouse, data_dir: str, ingestion: Ingestion, landed: Landed) -> None:
     """Ingest and commit. A source's error is raised only after it has been put on record."""
     with warehouse.transaction() as transaction:
         adopt_tables(transaction, data_dir, *STATE_TABLES)

@@ -14,7 +14,7 @@ from quoteloom.storage.warehouse import Warehouse
 from quoteloom.streaming.sink import start_batches
 from quoteloom.tables import Table
 
-_ALL_SOURCES = Ingestion()
+_ALL_SOURCES = Ingestion(overlap_sources=True)
 
 
 def start_ingestion(
