@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import defaults
 from quoteloom.coins import history, prices, sketches, upsert
 from quoteloom.sources.deliveries import RAW_ARCHIVE
-from quoteloom.sources.stored import read_table
+from quoteloom.sources.stored import read_raw_records, read_table
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.tables import COIN_UPDATES, COINS, RUNS, UNIFIED_COIN
 from quoteloom.validation.formats import POLLED_FORMATS
@@ -25,9 +25,7 @@ def upsert_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.count_outcomes(*_coins_and_updates(spark, data_dir))
 
 
-def committed_coins(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.WEEK_BEFORE_REPORT
-) -> DataFrame:
+def committed_coins(spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.WEEK_BEFORE_REPORT) -> DataFrame:
     """Show the coins table as it stood at ``as_of``, from the runs that had succeeded by then."""
     coins, updates = _coins_and_updates(spark, data_dir)
     visible = upsert.of_successful_runs(updates, read_table(spark, data_dir, RUNS), "update_id", as_of)
@@ -48,7 +46,7 @@ def compact_update_log(
 
 def replay_raw_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild the coins table from the raw records of successful runs, and quarantine the invalid ones."""
-    archive, runs = read_table(spark, data_dir, RAW_ARCHIVE), read_table(spark, data_dir, RUNS)
+    archive, runs = read_raw_records(spark, data_dir, RAW_ARCHIVE), read_table(spark, data_dir, RUNS)
     with Warehouse(spark, output_dir).transaction() as transaction:
         unified = route_records(transaction, upsert.of_successful_runs(archive, runs, "raw_id"), POLLED_FORMATS)
         rebuilt = transaction.replace(COINS.with_columns(versions="bigint"), upsert.rebuild_coins(unified))

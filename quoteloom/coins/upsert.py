@@ -1,11 +1,12 @@
 """Merging updates into coins. The last arrival of a coin wins, even if the source dates it earlier."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.coins.timeline import TIMELINE_ORDER, UPDATE_ORDER, timeline
+from quoteloom.coins.timeline import UPDATE_ORDER, timeline
 from quoteloom.functions.text import derived_id
 from quoteloom.functions.times import instant
 from quoteloom.operators.joins import lookup
@@ -16,8 +17,8 @@ from quoteloom.tables import COIN_KEY, COIN_UPDATES, COIN_VALUES, SUCCESS
 COMPACTED_UPDATES = COIN_UPDATES.with_columns(first_ingested_at="timestamp", folded_updates="bigint")
 
 
-def apply_updates(coins: DataFrame, updates: DataFrame) -> DataFrame:
-    """The coins table after all updates, with the ``run_id`` of each coin's last one. One shuffle.
+def apply_updates(coins: DataFrame, updates: DataFrame, order: Sequence[Column | str] = UPDATE_ORDER) -> DataFrame:
+    """The coins table after all updates in ``order``, with the ``run_id`` of each coin's last one. One shuffle.
 
     Copies of an update need no removal, and applying the same updates again changes nothing.
     """
@@ -25,7 +26,7 @@ def apply_updates(coins: DataFrame, updates: DataFrame) -> DataFrame:
     return last_per_key(
         timeline(coins, updates),
         COIN_KEY,
-        TIMELINE_ORDER,
+        ["is_update", *order],
         [*COIN_VALUES, F.col("ingested_at").alias("updated_at"), "run_id"],
         F.coalesce(F.min("created_at"), F.min("ingested_at")).alias("created_at"),
         F.coalesce(stored_id, derived_id(*COIN_KEY)).alias("coin_id"),
@@ -58,12 +59,12 @@ def rebuild_coins(unified: DataFrame) -> DataFrame:
 
 def count_outcomes(coins: DataFrame, updates: DataFrame) -> DataFrame:
     """Per source and run: the coins it inserted and updated, and the updates it overwrote itself."""
-    distinct_updates = updates.select(*COIN_KEY, "run_id", *UPDATE_ORDER).distinct()
+    distinct_updates = updates.select(*COIN_KEY, "run_id", "update_id").distinct()
     touched = distinct_updates.groupBy("source", "run_id").agg(
         F.count("*").alias("updates"), F.count_distinct("external_id").alias("distinct_coins")
     )
     insertions = (
-        first_per_key(distinct_updates, COIN_KEY, UPDATE_ORDER, ["run_id"])
+        first_per_key(updates, COIN_KEY, UPDATE_ORDER, ["run_id"])
         .join(coins, list(COIN_KEY), "left_anti")
         .groupBy("source", "run_id")
         .agg(F.count("*").alias("inserted"))

@@ -6,7 +6,8 @@ from quoteloom.drift import reports
 from quoteloom.drift.layouts import DEFAULT_POLICY, DriftPolicy, with_fields
 from quoteloom.drift.profile import field_types
 from quoteloom.drift.repair import repair_records
-from quoteloom.sources.stored import read_table
+from quoteloom.operators.paging import top_per_key
+from quoteloom.sources.stored import read_raw_records, read_table
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.tables import DRIFT_LOG, RAW_RECORDS
 from quoteloom.validation.formats import MARKET_FORMAT
@@ -56,6 +57,15 @@ def drift_batch(spark: SparkSession, data_dir: str, *, policy: DriftPolicy = DEF
     return reports.run_summary(_records(spark, data_dir), policy)
 
 
+def drift_batch_sampled(
+    spark: SparkSession, data_dir: str, *, sample_size: int = 10, policy: DriftPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Sum up the drift in the first records of each run: a quick check that parses nothing else."""
+    raw = read_table(spark, data_dir, RAW_RECORDS)
+    sample = top_per_key(raw, ["source", "run_id"], ["ingested_at", "raw_id"], sample_size, "place")
+    return reports.run_summary(with_fields(sample), policy)
+
+
 def drift_low_confidence(spark: SparkSession, data_dir: str, *, below: float = 0.8) -> DataFrame:
     """Number the logged drift events whose confidence is ``below`` a bound, newest first."""
     return reports.low_confidence_events(read_table(spark, data_dir, DRIFT_LOG), below)
@@ -63,15 +73,15 @@ def drift_low_confidence(spark: SparkSession, data_dir: str, *, below: float = 0
 
 def field_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the fields and JSON types that each source sends, as a basis for registering its schema."""
-    return field_types(read_table(spark, data_dir, RAW_RECORDS))
+    return field_types(read_raw_records(spark, data_dir))
 
 
 def repair_renamed_fields(
     spark: SparkSession, data_dir: str, *, policy: DriftPolicy = DEFAULT_POLICY, min_similarity: float = 0.9
 ) -> DataFrame:
     """Validate market records again after giving clearly renamed fields their expected names back."""
-    return repair_records(read_table(spark, data_dir, RAW_RECORDS), MARKET_FORMAT, policy, min_similarity)
+    return repair_records(read_raw_records(spark, data_dir), MARKET_FORMAT, policy, min_similarity)
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_fields(read_table(spark, data_dir, RAW_RECORDS))
+    return with_fields(read_raw_records(spark, data_dir))

@@ -58,9 +58,7 @@ def parse_iso(text: Column) -> Column:
 
 
 def _shifted_back(time: Column, hours_and_minutes: Column) -> Column:
-    return F.timestamp_micros(
-        F.unix_micros(time) - hours_and_minutes.cast("long") * micros(timedelta(minutes=1))
-    )
+    return F.timestamp_micros(F.unix_micros(time) - hours_and_minutes.cast("long") * micros(timedelta(minutes=1)))
 
 
 def iso_text(time: Column | str) -> Column:

@@ -25,6 +25,13 @@ def list_coins(
     return pages.numbered_answers(pages.coin_page(coins, request) for request in requests)
 
 
+def coin_page_counts(
+    spark: SparkSession, data_dir: str, *, requests: Sequence[CoinRequest] = DEFAULT_COIN_REQUESTS
+) -> DataFrame:
+    """Count the matches and pages of listing requests without fetching any page."""
+    return pages.coin_page_counts(read_table(spark, data_dir, COINS), requests)
+
+
 def list_runs(
     spark: SparkSession, data_dir: str, *, requests: Sequence[RunRequest] = DEFAULT_RUN_REQUESTS
 ) -> DataFrame:

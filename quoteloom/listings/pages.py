@@ -1,16 +1,17 @@
 """Filtered, paged listings of coins and runs. Every order ends in a unique key, so pages never overlap."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import exact
 from quoteloom.functions.times import newest_first
 from quoteloom.operators.ordered import OrderedGroups, row_number
-from quoteloom.operators.paging import Page, check_page_size, pages_for, take_page, top
+from quoteloom.operators.paging import Page, check_page_size, pages_for, take_page, top, top_per_key
 from quoteloom.tables import COIN_KEY, UNIFIED_COIN
 
 LISTED_COIN = ("coin_id", *UNIFIED_COIN)
@@ -61,6 +62,26 @@ def coin_page(coins: DataFrame, request: CoinRequest) -> DataFrame:
     return page.withColumn("total_pages", pages_for(F.col("total_items"), request.page_size))
 
 
+def coin_page_counts(coins: DataFrame, requests: Sequence[CoinRequest]) -> DataFrame:
+    """The paging figures of each request, also of one whose page is empty. All are counted in one scan."""
+
+    def figures(number: int, request: CoinRequest) -> Column:
+        page = Page(request.page, request.page_size)
+        total = F.count_if(reduce(operator.and_, request.conditions(), F.lit(True)))
+        remaining = F.greatest(total - (page.number - 1) * page.size, F.lit(0))
+        return F.struct(
+            F.lit(number).alias("request"),
+            F.lit(page.number).alias("page"),
+            F.lit(page.size).alias("page_size"),
+            F.least(remaining, F.lit(page.size)).alias("items_on_page"),
+            total.alias("total_items"),
+            pages_for(total, page.size).alias("total_pages"),
+        )
+
+    answers = F.array(*(figures(number, request) for number, request in enumerate(requests, start=1)))
+    return coins.agg(answers.alias("answers")).select(F.inline("answers"))
+
+
 def run_page(runs: DataFrame, request: RunRequest) -> DataFrame:
     """The requested page, most recently started first, with the number of matches."""
     matches = reduce(DataFrame.where, request.conditions(), runs)
@@ -93,9 +114,7 @@ def all_pages(coins: DataFrame, sources: Sequence[str], page_size: int) -> DataF
 def latest_runs(runs: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` latest runs of each source. Those that are also the latest overall have that rank too."""
     check_page_size(limit)
-    # Spark applies a limit on row_number within every input partition, before the shuffle.
-    source_rank = F.row_number().over(Window.partitionBy("source").orderBy(*_run_order()))
-    by_source = runs.withColumn("source_rank", source_rank).where(F.col("source_rank") <= limit)
+    by_source = top_per_key(runs, ["source"], _run_order(), limit, "source_rank")
     overall = top(runs.select("run_id", "started_at"), _run_order(), limit, "overall_rank").drop("started_at")
     return by_source.join(F.broadcast(overall), "run_id", "left")
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import defaults
-from quoteloom.monitoring import exposition, metrics, service_logs
+from quoteloom.monitoring import exposition, metrics, rate_limits, service_logs
 from quoteloom.sources.stored import read_table
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.tables import COINS, DRIFT_LOG, RUNS, SERVICE_LOGS, Table
@@ -61,7 +61,14 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_limit_breaches(
-    spark: SparkSession, data_dir: str, *, limits: Mapping[str, int] = service_logs.CALL_LIMITS
+    spark: SparkSession, data_dir: str, *, limits: Mapping[str, int] = rate_limits.CALL_LIMITS
 ) -> DataFrame:
     """Find the minutes in which the pollers called a source more often than it allows."""
-    return service_logs.minutes_over_limit(read_table(spark, data_dir, SERVICE_LOGS), limits)
+    return rate_limits.minutes_over_limit(read_table(spark, data_dir, SERVICE_LOGS), limits)
+
+
+def token_bucket_headroom(
+    spark: SparkSession, data_dir: str, *, limits: Mapping[str, int] = rate_limits.CALL_LIMITS
+) -> DataFrame:
+    """Show how close each day's bursts of calls came to emptying the source's token bucket."""
+    return rate_limits.daily_headroom(read_table(spark, data_dir, SERVICE_LOGS), limits)

@@ -1,22 +1,16 @@
-"""Served requests and calls to sources, from the service's structured log. Copies of a line count once."""
+"""Served requests, from the service's structured log. Copies of a line count once."""
 
-from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.numbers import mean
-from quoteloom.functions.times import floor_time
-from quoteloom.tables import MARKET, NEWS
 
 # Upper bounds of the latency histogram in seconds, as they are printed.
 LATENCY_BOUNDS = ("0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1", "2.5", "5", "10")
 
-# Calls per minute that each source allows.
-CALL_LIMITS = {MARKET: 30, NEWS: 20}
-
 PERCENTILES = (50, 95, 99)
 # The rank of an estimated percentile is off by at most the number of rows divided by this.
 _PERCENTILE_ACCURACY = 10_000
@@ -65,26 +59,6 @@ def latency_percentiles(logs: DataFrame) -> DataFrame:
     )
 
 
-def minutes_over_limit(logs: DataFrame, limits: Mapping[str, int] = CALL_LIMITS) -> DataFrame:
-    """The whole minutes in which a source was called more often than its limit allows."""
-    calls = logs.where((F.col("event") == "source_call") & F.col("source").isin(list(limits)))
-    per_minute = (
-        calls.select("log_id", "source", floor_time("logged_at", timedelta(minutes=1)).alias("minute_start"), "run_id")
-        .distinct()
-        .groupBy("source", "minute_start")
-        .agg(F.count("*").alias("calls"), F.count_distinct("run_id").alias("runs"))
-    )
-    limit = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))[F.col("source")]
-    return per_minute.where(F.col("calls") > limit).select(
-        "source",
-        "minute_start",
-        "calls",
-        limit.alias("call_limit"),
-        (F.col("calls") - limit).alias("excess"),
-        "runs",
-    )
-
-
 def _latencies(logs: DataFrame) -> DataFrame:
     timed = served_requests(logs).where(F.col("latency_ms").isNotNull())
     return timed.select("log_id", "endpoint", "latency_ms").distinct()

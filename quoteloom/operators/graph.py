@@ -7,10 +7,11 @@ split at a hub.
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.concurrency import concurrently
+from quoteloom.operators.paging import top_per_key
 from quoteloom.storage.scratch import materialize, materialize_counting
 
 SHORTCUTS_PER_NODE = 4
@@ -112,9 +113,7 @@ def _relax(labels: DataFrame, senders: DataFrame, links: DataFrame) -> DataFrame
 
 
 def _doubled(shortcuts: DataFrame) -> DataFrame:
-    # Spark applies a limit on row_number within every input partition, before the shuffle.
-    choice = F.row_number().over(Window.partitionBy("src").orderBy(F.xxhash64("src", "dst")))
-    few = shortcuts.withColumn("choice", choice).where(F.col("choice") <= SHORTCUTS_PER_NODE).drop("choice")
+    few = top_per_key(shortcuts, ["src"], [F.xxhash64("src", "dst")], SHORTCUTS_PER_NODE, "choice").drop("choice")
     return (
         few.toDF("src", "via", "length")
         .join(few.select("src", "dst").toDF("via", "dst"), "via")

@@ -53,8 +53,3 @@ def _salts_of_hot_keys(sizing: Sizing, on: Sequence[str]) -> DataFrame | None:
         .toArrow()
     )
     return sizing.sample.sparkSession.createDataFrame(hot) if hot.num_rows else None
-
-
-def rows_with_keys(table: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows of a large table that a batch touches. A small batch is broadcast and the table only scanned."""
-    return table.join(keys.select(*on).distinct(), list(on), "left_semi")

@@ -17,9 +17,7 @@ def last_per_key(frame: DataFrame, key: Columns, order: Columns, values: Columns
     return _choose(frame, key, F.max_by(F.struct(*values), F.struct(*order)), also)
 
 
-def first_per_key(
-    frame: DataFrame, key: Columns, order: Columns, values: Columns, *also: Column
-) -> DataFrame:
+def first_per_key(frame: DataFrame, key: Columns, order: Columns, values: Columns, *also: Column) -> DataFrame:
     """The ``values`` of each key's first row in ``order``, nulls included, and the aggregates in ``also``."""
     return _choose(frame, key, F.min_by(F.struct(*values), F.struct(*order)), also)
 

@@ -73,9 +73,7 @@ class OrderedGroups:
     order columns, such as the table before it is deduplicated or parsed.
     """
 
-    def __init__(
-        self, like: DataFrame, key: Sequence[str], order: Sequence[Column | str], row_weight: int = 1
-    ) -> None:
+    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[Column | str], row_weight: int = 1) -> None:
         self._key, self._order = list(key), list(order)
         self._group = F.struct(*key) if key else F.lit(0)
         parts = (F.col(part) if isinstance(part, str) else part for part in (*key, *order))
@@ -104,12 +102,10 @@ class OrderedGroups:
         """Evenly spaced rows of the sorted sample, fewer than slices: their ``position`` as JSON and ``key_hash``."""
         if sizing.slices == 1:
             return []
-        sample = (
-            sizing.sample.repartition(1)
-            .sortWithinPartitions(*self._key, *self._order)
-            .select(F.to_json(self._position, _JSON_OPTIONS).alias("position"), F.xxhash64(self._group).alias("key_hash"))
-            .collect()
-        )
+        in_order = sizing.sample.repartition(1).sortWithinPartitions(*self._key, *self._order)
+        sample = in_order.select(
+            F.to_json(self._position, _JSON_OPTIONS).alias("position"), F.xxhash64(self._group).alias("key_hash")
+        ).collect()
         stride = len(sample) // sizing.slices + 1
         return sample[stride::stride]
 

@@ -41,6 +41,20 @@ def top(frame: DataFrame, order: Sequence[Column | str], limit: int, rank: str)
     return frame.orderBy(*order).limit(limit).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
 
+def top_per_key(
+    frame: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
+    """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
+
+    Up to ``MAX_TOP_K``, Spark applies the limit within every input partition before the shuffle, so a hot key
+    does not gather in one task.
+    """
+    if not 1 <= limit <= MAX_TOP_K:
+        raise ValueError(f"the limit must be from 1 to {MAX_TOP_K}, not {limit}")
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return frame.withColumn(rank, place).where(F.col(rank) <= limit)
+
+
 def take_page(frame: DataFrame, order: Sequence[Column | str], page: Page) -> DataFrame:
     """One page in ascending ``order``, with each row's ``position`` among all rows and ``total_items``."""
     last = page.number * page.size

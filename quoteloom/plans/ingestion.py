@@ -22,30 +22,18 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quoteloom.coins.upsert import apply_updates
 from quoteloom.drift.layouts import DEFAULT_POLICY, DriftPolicy
 from quoteloom.drift.reports import DRIFT_ENTRIES, log_entries
 from quoteloom.entities.resolution import found_entities_from_arrivals, mappings_of
 from quoteloom.functions.documents import field_names
-from quoteloom.functions.text import derived_id
 from quoteloom.functions.times import instant
 from quoteloom.operators.concurrency import concurrently
-from quoteloom.operators.joins import rows_with_keys
-from quoteloom.operators.latest import last_per_key
 from quoteloom.plans import ledger
 from quoteloom.sources.connectors import CONNECTORS, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE
 from quoteloom.storage.warehouse import StagedRows, Transaction
-from quoteloom.tables import (
-    CHECKPOINTS,
-    COIN_KEY,
-    COIN_VALUES,
-    COINS,
-    ENTITIES,
-    KNOWN_SYMBOLS,
-    MAPPINGS,
-    QUARANTINE,
-    Table,
-)
+from quoteloom.tables import CHECKPOINTS, COIN_KEY, COINS, ENTITIES, KNOWN_SYMBOLS, MAPPINGS, QUARANTINE, Table
 from quoteloom.validation.records import ACCEPTED, REJECTED, validate_documents, verdict
 
 logger = logging.getLogger(__name__)
@@ -136,8 +124,9 @@ class Ingestion:
 
     def _stage(self, transaction: Transaction, connector: Connector, landed: DataFrame) -> StagedRows:
         """The only pass over the payloads: cut them into records, validate these and note their fields."""
-        pending = ledger.pending_polls(landed, transaction.read(ledger.POLL_RUNS), connector.source)
-        deliveries = connector.fetch(pending, transaction.read(CHECKPOINTS))
+        if transaction.has(ledger.POLL_RUNS):
+            landed = ledger.pending_polls(landed, transaction.read(ledger.POLL_RUNS), connector.source)
+        deliveries = connector.fetch(landed, transaction.read(CHECKPOINTS))
         validated = validate_documents(deliveries, [connector.format])
         rows = validated.withColumn("fields", field_names("document")).drop("document")
         part = F.when(F.col("ordinal").isNull(), _WITHOUT_RECORD).otherwise(verdict())
@@ -148,31 +137,17 @@ class Ingestion:
 
     def _upsert_coins(self, transaction: Transaction, accepted: DataFrame) -> None:
         """Upsert each coin's last arrival, found the entities of new symbols, and link the coins to theirs."""
-        arrivals = accepted.select("source", "feed", "ingested_at", "ordinal", "coin.*")
+        arrivals = accepted.select("source", "run_id", "feed", "ingested_at", "ordinal", "coin.*")
         order = self._arrival_order()
-        last_arrivals = last_per_key(
-            arrivals,
-            COIN_KEY,
-            order,
-            [*COIN_VALUES, F.col("ingested_at").alias("updated_at")],
-            F.min("ingested_at").alias("first_arrival"),
-        )
-        stored = rows_with_keys(transaction.read(COINS), arrivals, COIN_KEY).select(*COIN_KEY, "coin_id", "created_at")
-        merged = last_arrivals.join(stored, list(COIN_KEY), "left").withColumns(
-            {
-                "coin_id": F.coalesce("coin_id", derived_id(*COIN_KEY)),
-                "created_at": F.coalesce("created_at", "first_arrival"),
-            }
-        )
-        upserted = transaction.upsert(COINS, merged)
+        stored = transaction.read(COINS, arrivals.select(*COIN_KEY))
+        upserted = transaction.upsert(COINS, apply_updates(stored, arrivals, order))
 
         entities = found_entities_from_arrivals(
             arrivals, order, upserted, transaction.read(ENTITIES), transaction.read(KNOWN_SYMBOLS)
         )
-        concurrently(
-            transaction.spark,
-            [partial(transaction.append, ENTITIES, entities), partial(transaction.upsert, MAPPINGS, mappings_of(upserted))],
-        )
+        add_entities = partial(transaction.append, ENTITIES, entities)
+        link_coins = partial(transaction.upsert, MAPPINGS, mappings_of(upserted))
+        concurrently(transaction.spark, [add_entities, link_coins])
 
     def _record_runs(self, transaction: Transaction, runs: Sequence[DataFrame]) -> None:
         all_runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.times import instant, micros_between
 from quoteloom.operators.latest import last_per_key
 from quoteloom.runs.statistics import failed, succeeded
+from quoteloom.storage.scratch import materialize
 from quoteloom.tables import CHECKPOINTS, FAILED, POLL_KEY, RUNS, SUCCESS
 from quoteloom.validation.records import ACCEPTED, REJECTED
 
@@ -17,8 +18,16 @@ POLL_RUNS = RUNS.with_columns(feed="string", polled_at="timestamp", next_cursor=
 
 
 def pending_polls(landed: DataFrame, runs: DataFrame, source: str) -> DataFrame:
-    """The landed rows of the polls that have no committed run yet."""
-    return landed.join(runs.where(F.col("source") == source), list(POLL_KEY), "left_anti")
+    """The landed rows of the polls that have no committed run yet, however late they landed.
+
+    The polls are found from their keys alone. Payloads that were ingested before are thus never shuffled, and
+    those older than every pending poll are skipped by the scan.
+    """
+    committed = runs.where(F.col("source") == source)
+    pending = materialize(landed.select(*POLL_KEY).distinct().join(committed, list(POLL_KEY), "left_anti"))
+    earliest = pending.agg(F.unix_micros(F.min("polled_at"))).first()[0]
+    recent = landed.where(F.col("polled_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    return recent.join(pending, list(POLL_KEY), "left_semi")
 
 
 def poll_runs(deliveries: DataFrame) -> DataFrame:

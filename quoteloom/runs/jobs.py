@@ -56,9 +56,7 @@ def run_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.outages(read_table(spark, data_dir, RUNS))
 
 
-def reconcile_runs(
-    spark: SparkSession, data_dir: str, *, log_start: datetime = defaults.UPDATE_LOG_START
-) -> DataFrame:
+def reconcile_runs(spark: SparkSession, data_dir: str, *, log_start: datetime = defaults.UPDATE_LOG_START) -> DataFrame:
     """Check the ledger against the update log for lost rows, leftovers of failed runs and unlisted runs."""
     return audit.reconcile(read_table(spark, data_dir, RUNS), read_table(spark, data_dir, COIN_UPDATES), log_start)
 

@@ -2,8 +2,8 @@
 
 A *delivery* row has the poll (``source``, ``feed``, ``polled_at``, ``run_id``), what became of it
 (``error_message``, ``next_cursor``) and one record (``ordinal``, ``raw_id``, ``external_id``, ``raw_json``, its parsed
-``document``, ``ingested_at``). A page or file without new records gives one row with a null ``ordinal``, so that failed and
-empty polls still get their run record.
+``document``, ``ingested_at``). A page or file without new records gives one row with a null ``ordinal``, so that
+failed and empty polls still get their run record.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -66,3 +66,23 @@ def deliver(documents: DataFrame, source: str) -> DataFrame:
         "document",
         F.col("polled_at").alias("ingested_at"),
     )
+
+
+def cursor_moves(deliveries: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """Per polled feed: what its polls bring, and its cursor before and after them. Only records move it."""
+    polls = deliveries.groupBy("source", *POLL_KEY, "next_cursor").agg(
+        F.count("ordinal").alias("records"), F.count("error_message").alias("errors")
+    )
+    last_move = F.max(F.when(F.col("records") > 0, F.struct("polled_at", "next_cursor")))
+    feeds = polls.groupBy("source", "feed").agg(
+        F.count("*").alias("polls"),
+        F.count_if(F.col("errors") > 0).alias("failed_polls"),
+        F.sum("records").alias("new_records"),
+        last_move["next_cursor"].alias("moved_to"),
+    )
+    stored = checkpoints.select("source", "feed", F.col("last_cursor").alias("stored_cursor"))
+    return (
+        feeds.join(stored, ["source", "feed"], "left")
+        .withColumn("next_cursor", F.coalesce("moved_to", "stored_cursor"))
+        .drop("moved_to")
+    )

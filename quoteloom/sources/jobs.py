@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.sources import csv_files, market, news
 from quoteloom.sources.connectors import CONNECTORS
-from quoteloom.sources.deliveries import RAW_ARCHIVE
+from quoteloom.sources.deliveries import RAW_ARCHIVE, cursor_moves
 from quoteloom.sources.stored import read_table
 from quoteloom.storage.scratch import materialize
 from quoteloom.storage.warehouse import Warehouse
@@ -24,6 +24,11 @@ def market_poll_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.poll_outcomes(read_table(spark, data_dir, MARKET_PAGES))
 
 
+def market_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each kind of failed page request how often retrying it brought the page."""
+    return market.retry_outcomes(read_table(spark, data_dir, MARKET_PAGES))
+
+
 def scan_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split landed CSV snapshots into records of text cells, matched to columns by header name."""
     return csv_files.scan_records(read_table(spark, data_dir, CSV_FILES))
@@ -44,19 +49,26 @@ def news_items_until_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     return news.new_items(read_table(spark, data_dir, NEWS_POLLS), read_table(spark, data_dir, CHECKPOINTS))
 
 
+def next_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview an ingestion without writing: each feed's polls, new records and the cursor it would end on."""
+    return cursor_moves(_all_deliveries(spark, data_dir), read_table(spark, data_dir, CHECKPOINTS))
+
+
 def archive_raw_records(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append everything that was fetched to the raw archive, unvalidated, so that it can be replayed later.
 
     Polls that the archive holds already are left out.
     """
-    checkpoints = read_table(spark, data_dir, CHECKPOINTS)
-    deliveries = (each.fetch(read_table(spark, data_dir, each.landing), checkpoints) for each in CONNECTORS)
-    records = reduce(DataFrame.unionByName, deliveries).where(F.col("ordinal").isNotNull())
+    records = _all_deliveries(spark, data_dir).where(F.col("ordinal").isNotNull())
     with Warehouse(spark, output_dir).transaction() as transaction:
         if transaction.has(RAW_ARCHIVE):
             archived_runs = materialize(transaction.read(RAW_ARCHIVE).select("run_id").distinct())
             records = records.join(archived_runs, "run_id", "left_anti")
         transaction.append(RAW_ARCHIVE, records)
-    return transaction.read(RAW_ARCHIVE).select(
-        "source", "feed", "ingested_at", "ordinal", "external_id", "raw_json"
-    )
+    return transaction.read(RAW_ARCHIVE).select("source", "feed", "ingested_at", "ordinal", "external_id", "raw_json")
+
+
+def _all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoints = read_table(spark, data_dir, CHECKPOINTS)
+    deliveries = (each.fetch(read_table(spark, data_dir, each.landing), checkpoints) for each in CONNECTORS)
+    return reduce(DataFrame.unionByName, deliveries)

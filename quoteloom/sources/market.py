@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.documents import element_texts, field_names, string_member
+from quoteloom.functions.numbers import ratio
 from quoteloom.functions.times import iso_text
 from quoteloom.operators.latest import last_per_key
 from quoteloom.operators.ordered import OrderedGroups, sum_before
@@ -87,6 +88,34 @@ def poll_outcomes(landed: DataFrame) -> DataFrame:
     )
 
 
+def retry_outcomes(landed: DataFrame) -> DataFrame:
+    """For each way in which a page's first request failed: how often it was retried, and how often that helped."""
+    pages = (
+        landed.select(*POLL_KEY, "page", "attempt", F.coalesce("http_status", F.lit(0)).alias("status"))
+        .distinct()
+        .groupBy(*POLL_KEY, "page")
+        .agg(
+            F.min_by("status", "attempt").alias("first_status"),
+            F.max_by("status", "attempt").alias("last_status"),
+            (F.count("*") - 1).alias("retries"),
+        )
+    )
+    first_status = F.col("first_status")
+    cause = F.when(first_status == 0, "timeout").otherwise(first_status.cast("string"))
+    retried, recovered = F.count_if(F.col("retries") > 0), F.count_if(F.col("last_status") == 200)
+    return (
+        pages.where(first_status != 200)
+        .groupBy(cause.alias("cause"))
+        .agg(
+            F.count("*").alias("pages"),
+            retried.alias("retried_pages"),
+            F.sum("retries").alias("retries"),
+            recovered.alias("recovered_pages"),
+            ratio(recovered, retried).alias("recovery_rate"),
+        )
+    )
+
+
 def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Delivery rows. Every poll is a full listing, so the cursor only notes when it was taken."""
     pages = read_pages(landed).withColumn("next_cursor", iso_text("polled_at"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.storage.files import SharedFiles
 from quoteloom.storage.warehouse import Transaction, Warehouse
-from quoteloom.tables import Table
+from quoteloom.tables import RAW_RECORDS, Table
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -26,9 +26,18 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return snapshot.read(table)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, table: Table, files_per_trigger: int | None = None
-) -> DataFrame:
+def read_raw_records(spark: SparkSession, data_dir: str, table: Table = RAW_RECORDS) -> DataFrame:
+    """Read the raw archive for parsing.
+
+    Parsing costs far more than a shuffle, so an archive too small to give every core a part of a file is
+    spread over them first. A larger one is parsed where it is read.
+    """
+    raw, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    is_small = len(raw.inputFiles()) < cores and raw.rdd.getNumPartitions() <= cores
+    return raw.repartition(cores, "raw_id") if is_small else raw
+
+
+def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_trigger: int | None = None) -> DataFrame:
     """Read a table's files as a stream, oldest first, and follow the files that land later."""
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(table.schema)

@@ -119,14 +119,22 @@ class Snapshot:
         """The folder that holds the current version of a text document."""
         return self._state.documents[name]
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        base = self._scan(table, self._state.bases.get(table.name, []))
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or only those that match a row of ``keys`` in its columns, which are key columns.
+
+        The match comes before overlays are resolved, so with few keys a large table is scanned but never
+        shuffled. A table that was never written is empty.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
+
+        base = wanted(self._scan(table, self._state.bases.get(table.name, [])))
         layers = [self._scan(table, [folder]) for folder in self._state.overlays.get(table.name, [])]
         if not layers:
             return base
         numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        changes = reduce(DataFrame.unionByName, numbered)
+        changes = wanted(reduce(DataFrame.unionByName, numbered))
         unchanged = base.join(changes, list(table.key), "left_anti")
         if len(layers) > 1:
             values = [name for name in table.columns if name not in table.key]

@@ -12,7 +12,6 @@ from quoteloom.entities.resolution import with_canonical_symbol
 from quoteloom.functions.numbers import exceeds_share, ratio, relative_change
 from quoteloom.functions.times import utc_day
 from quoteloom.monitoring.service_logs import served_requests
-from quoteloom.operators.joins import rows_with_keys
 from quoteloom.operators.latest import first_per_key, last_per_key
 from quoteloom.storage.warehouse import Snapshot, Transaction, Warehouse
 from quoteloom.streaming.sink import first_deliveries, start_stream
@@ -106,7 +105,8 @@ def start_error_rate_alerts(
         totals = add_to_windows(transaction.read(ERROR_RATE_ALERTS), additions, {"requests": F.sum, "errors": F.sum})
         requests, errors = F.col("requests"), F.col("errors")
         active = (requests >= min_requests) & exceeds_share(errors, requests, max_error_share)
-        transaction.upsert(ERROR_RATE_ALERTS, totals.withColumns({"error_rate": ratio(errors, requests), "active": active}))
+        verdicts = totals.withColumns({"error_rate": ratio(errors, requests), "active": active})
+        transaction.upsert(ERROR_RATE_ALERTS, verdicts)
 
     is_error = F.coalesce(F.col("status_code").between(500, 599), F.lit(False))
     facts = served_requests(logs).select("log_id", "logged_at", is_error.alias("is_error"))
@@ -125,7 +125,7 @@ def start_divergence_alerts(
         changed = transaction.upsert(CLOSING_PRICES, batch)
         lowest, highest = F.min("current_price"), F.max("current_price")
         verdicts = (
-            rows_with_keys(transaction.read(CLOSING_PRICES), changed, DIVERGENCE_ALERTS.key)
+            transaction.read(CLOSING_PRICES, changed.select(*DIVERGENCE_ALERTS.key))
             .groupBy(*DIVERGENCE_ALERTS.key)
             .agg(
                 F.count("*").alias("source_count"),

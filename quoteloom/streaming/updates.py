@@ -10,7 +10,6 @@ from quoteloom import defaults
 from quoteloom.coins.timeline import UPDATE_ORDER
 from quoteloom.functions.text import derived_id
 from quoteloom.functions.times import micros, micros_between
-from quoteloom.operators.joins import rows_with_keys
 from quoteloom.operators.latest import last_per_key
 from quoteloom.storage.scratch import materialize
 from quoteloom.storage.warehouse import Transaction, Warehouse
@@ -43,10 +42,10 @@ def start_coin_upserts(updates: DataFrame, warehouse: Warehouse, interval: timed
 
     def write_batch(transaction: Transaction, batch: DataFrame) -> None:
         arrival = [F.col("ingested_at").alias("updated_at"), F.col("update_id").alias("last_update_id")]
-        offers = materialize(
-            last_per_key(batch, COIN_KEY, UPDATE_ORDER, [*COIN_VALUES, *arrival], F.min("ingested_at").alias("created_at"))
-        ).withColumn("created_by_stream", F.lit(True))
-        stored = rows_with_keys(transaction.read(STREAMED_COINS), offers, COIN_KEY)
+        first_arrival = F.min("ingested_at").alias("created_at")
+        latest = last_per_key(batch, COIN_KEY, UPDATE_ORDER, [*COIN_VALUES, *arrival], first_arrival)
+        offers = materialize(latest).withColumn("created_by_stream", F.lit(True))
+        stored = transaction.read(STREAMED_COINS, offers.select(*COIN_KEY))
 
         created_before_stream = F.min(F.when(F.isnull("created_by_stream"), F.col("created_at")))
         merged = last_per_key(
@@ -92,5 +91,6 @@ def start_volume_tracking(
         merges = {"updates": F.sum, "unpriced": F.sum, "delayed": F.sum, "newest_update": F.max}
         transaction.upsert(INGEST_VOLUME, add_to_windows(transaction.read(INGEST_VOLUME), additions, merges))
 
-    facts = updates.select("update_id", "source", "ingested_at", "last_updated", F.isnull("current_price").alias("unpriced"))
+    unpriced = F.isnull("current_price").alias("unpriced")
+    facts = updates.select("update_id", "source", "ingested_at", "last_updated", unpriced)
     return start_stream(first_deliveries(facts), warehouse, INGEST_VOLUME.name, write_batch, interval)

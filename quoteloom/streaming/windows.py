@@ -18,9 +18,7 @@ def windowed(rows: DataFrame, time: str, length: timedelta, slide: timedelta | N
     return rows.withColumn("window", window).withColumns(bounds).drop("window")
 
 
-def add_to_windows(
-    totals: DataFrame, additions: DataFrame, merges: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
+def add_to_windows(totals: DataFrame, additions: DataFrame, merges: Mapping[str, Callable[[str], Column]]) -> DataFrame:
     """The new totals of the windows that ``additions`` fall into.
 
     ``merges`` gives the aggregate for each measure. All other columns of ``additions`` identify a window.

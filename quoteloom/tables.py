@@ -58,9 +58,7 @@ MARKET_PAGES = Table(
 
 CSV_FILES = Table("csv_files", {"feed": "string", "polled_at": "timestamp", "content": "string"})
 
-NEWS_POLLS = Table(
-    "news_polls", {"feed": "string", "polled_at": "timestamp", "http_status": "int", "body": "string"}
-)
+NEWS_POLLS = Table("news_polls", {"feed": "string", "polled_at": "timestamp", "http_status": "int", "body": "string"})
 
 CHECKPOINTS = Table(
     "etl_checkpoints",

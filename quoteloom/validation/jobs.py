@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.sources.stored import read_table
+from quoteloom.sources.stored import read_raw_records
 from quoteloom.storage.warehouse import Warehouse
-from quoteloom.tables import RAW_RECORDS, UNIFIED_COIN
+from quoteloom.tables import UNIFIED_COIN
 from quoteloom.validation import records
 from quoteloom.validation.articles import article_details
 from quoteloom.validation.formats import (
@@ -37,45 +37,45 @@ def normalize_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_added_source(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Validate and map the OTC desk, a source that consists of a declaration only, and quarantine its rejects."""
     with Warehouse(spark, output_dir).transaction() as transaction:
-        unified = route_records(transaction, read_table(spark, data_dir, RAW_RECORDS), [OTC_DESK_FORMAT])
+        unified = route_records(transaction, read_raw_records(spark, data_dir), [OTC_DESK_FORMAT])
     return unified.select("raw_id", *UNIFIED_COIN)
 
 
 def unify_sources(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the valid records of the three polled sources as one typed table and the others to quarantine."""
     with Warehouse(spark, output_dir).transaction() as transaction:
-        unified = route_records(transaction, read_table(spark, data_dir, RAW_RECORDS), POLLED_FORMATS)
+        unified = route_records(transaction, read_raw_records(spark, data_dir), POLLED_FORMATS)
     return unified.select(*UNIFIED_RECORDS.columns)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the invalid records to the quarantine table, each with all the fields that are wrong with it."""
     with Warehouse(spark, output_dir).transaction() as transaction:
-        return quarantine_records(transaction, read_table(spark, data_dir, RAW_RECORDS), POLLED_FORMATS)
+        return quarantine_records(transaction, read_raw_records(spark, data_dir), POLLED_FORMATS)
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each run's accepted and rejected records and name the field that fails most often."""
-    return records.count_rejects(records.validate(read_table(spark, data_dir, RAW_RECORDS), POLLED_FORMATS))
+    return records.count_rejects(records.validate(read_raw_records(spark, data_dir), POLLED_FORMATS))
 
 
 def news_article_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract link, title, excerpt, authors and image from the valid news items."""
-    return article_details(read_table(spark, data_dir, RAW_RECORDS))
+    return article_details(read_raw_records(spark, data_dir))
 
 
 def parse_timestamps_utc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read each record's time text as a UTC instant, by the forms that validation accepts."""
-    times = strict_times(read_table(spark, data_dir, RAW_RECORDS), POLLED_FORMATS)
+    times = strict_times(read_raw_records(spark, data_dir), POLLED_FORMATS)
     return times.select("raw_id", "source", "time_text", "parsed_at")
 
 
 def parse_free_form_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the time texts of market and CSV records leniently, in any form that a person might write."""
-    times = lenient_times(read_table(spark, data_dir, RAW_RECORDS), [MARKET_FORMAT, CSV_FORMAT])
+    times = lenient_times(read_raw_records(spark, data_dir), [MARKET_FORMAT, CSV_FORMAT])
     return times.select("raw_id", "source", "time_text", "parsed_at", "method")
 
 
 def _normalize(spark: SparkSession, data_dir: str, record_format: RecordFormat) -> DataFrame:
-    validated = records.validate(read_table(spark, data_dir, RAW_RECORDS), [record_format])
+    validated = records.validate(read_raw_records(spark, data_dir), [record_format])
     return records.valid_coins(validated, "raw_id")

@@ -10,6 +10,7 @@ from pathlib import Path
 from random import Random
 
 from quoteloom import tables
+from tests.support.model import MARKET_AMOUNTS
 from tests.support.tables import at, write_table
 
 SOURCES = ["market", "market", "csv", "rss_feed", "otc_desk", "Market", "", "b:ü"]
@@ -18,10 +19,12 @@ SYMBOLS = ["QUVX", "quvx", " QUVX\t", "QUVX\u00a0", "NEWS", "", " ", "\u2003éx"
 SYMBOLS += [a + b for a in "ABCDE" for b in ["", "A", "B", "AB", "BA"]]
 NAMES = [None, "", " ", "Quorvex", "QUORVEX ", "Quorvexian", "$QUVX up; quorvex's c++ (beta) day", "a.b axb"]
 NAMES += ["éQUVX quvx2", "Zelm Gold", *(f"Asset {n}" for n in range(150))]
-PRICES = [None, "0", "-1", "0.00000001", "1", "1.05", "1.05000001", "1.5", "0.5", "2", "3", "1000", "999999999999.99999999"]
+PRICES = [None, *"0 -1 0.00000001 1 1.05 1.05000001 1.5 0.5 2 3 1000 999999999999.99999999".split()]
 CAPS = [None, "0", "-5.50", "0.50", "1.50", "100", "100", "1" + "0" * 27 + ".25"]
 DURATIONS = [None, "0", "0.05", "0.10", "-1", "1", "2", "2.01", "4", "16", "32.04", "99999999.99"]
 COUNTS = [None, 0, 0, -3, 1, 16, 25, 50, 100, 150, 151, 2000, 3001, 2**31 - 1]
+LATENCIES = [None, "0", "-1", "5", "5.01", "100", "10000", "10000.01"]
+LOG_SECONDS = [0, 59.999999, 60, *range(0, 40_000, 450)]
 ERRORS = [None, "", "Timeout after 30s", " TIMEOUT\tafter  7s\r\nstack", "\nlate", "HTTP 503 ٣\u00a0"]
 
 AMOUNT_JSON = ["1.5", "42", "-3.25", "7.9e-05", '"12.5"', "123456.789"] * 8 + [
@@ -39,6 +42,7 @@ TIME_TEXTS = ["2025-03-09T02:30:00Z", "2025-03-09T10:00:00.123Z"] * 12 + [
 ]
 NOT_STRINGS = ["null", "17", "-4", "123456789012345678901234", "1.5", "true", '["a"]', '{"id":"inner"}']
 NOT_OBJECTS = ["null", "17", '"withheld"', "[]", '[{"id":"a"}]', '"{\\"id\\":\\"a\\"}"']
+EXTRA_NAMES = ["logo", "rank", "é", "～", "\U0001f4c8", 'a"b', "a.b"]
 NEW_NAMES = {
     "current_price": ["currentPrice", "CURRENT_PRICE", "price"],
     "market_cap": ["marketCap", "market_cap_usd", "market_cap_eur"],
@@ -181,11 +185,11 @@ class _Maker(Random):
         return [
             {
                 "log_id": number,
-                "logged_at": at("2025-03-09T05:00") + timedelta(seconds=self.hot([0, 59.999999, 60, *range(0, 40_000, 450)])),
+                "logged_at": at("2025-03-09T05:00") + timedelta(seconds=self.hot(LOG_SECONDS)),
                 "event": self.choice(["request_completed", "request_completed", "source_call", "source_throttled"]),
                 "path": self.hot(["/data", "/Data", "/data/", "unknown", "", None]),
                 "status_code": self.choice([200] * 30 + [None, 0, 499, 500, 599, 600]),
-                "latency_ms": self.choice([None, "0", "-1", "5", "5.01", "100", "10000", "10000.01", self.randrange(900)]),
+                "latency_ms": self.choice([*LATENCIES, self.randrange(900)]),
                 "source": self.choice(["market", "rss_feed", "csv", None]),
                 "run_id": self.choice([None, self.run_id()]),
             }
@@ -211,11 +215,11 @@ class _Maker(Random):
     def market_json(self) -> str:
         if self.random() < 0.04:
             return self.choice(NOT_OBJECTS)
-        fields = self.coin_json(["current_price", "market_cap", "total_volume", "price_change_percentage_24h"], "last_updated")
+        fields = self.coin_json(MARKET_AMOUNTS, "last_updated")
         for old in self.sample(sorted(NEW_NAMES), self.choice([0, 0, 0, 0, 1, 2])):
             value = fields.pop(old)
             fields |= dict.fromkeys(self.sample(NEW_NAMES[old], self.choice([1, 1, 2])), value)
-        for extra in self.sample(["logo", "rank", "é", "\uff5e", "\U0001f4c8", 'a"b', "a.b"], self.choice([0, 0, 0, 2, 3])):
+        for extra in self.sample(EXTRA_NAMES, self.choice([0, 0, 0, 2, 3])):
             fields[extra] = self.choice(NOT_STRINGS)
         return self.object_json(fields)
 
@@ -237,7 +241,8 @@ class _Maker(Random):
             "content_html": ["<p>}</p>", None],
             "image": ["", None, "https://news.example/a.png"],
         }
-        return self.object_json({name: self.text_json(values) for name, values in texts.items()} | {"authors": self.choice(authors)})
+        fields = {name: self.text_json(values) for name, values in texts.items()}
+        return self.object_json(fields | {"authors": self.choice(authors)})
 
     def otc_json(self) -> str:
         quote = self.choice([f'{{"mid":{self.choice(AMOUNT_JSON)}}}'] * 6 + ["{}", "null", "5", '[{"mid":1}]'])
@@ -249,7 +254,7 @@ class _Maker(Random):
         return self.choice(damaged + [f" {text}\n"] * 4) if self.random() < 0.12 else text
 
     def raw_records(self) -> list[dict]:
-        makers = {"market": self.market_json, "csv": self.csv_json, "rss_feed": self.news_json, "otc_desk": self.otc_json}
+        makers = dict(market=self.market_json, csv=self.csv_json, rss_feed=self.news_json, otc_desk=self.otc_json)
         rows = []
         for number in range(1500):
             source = self.hot([*makers, "Market"])
@@ -280,11 +285,14 @@ class _Maker(Random):
         return rows
 
     def csv_line(self, header: list[str]) -> str:
-        values = {"id": IDS, "symbol": SYMBOLS, "name": ["A", "", 'say "hi", twice', "two\r\n\nlines", '"'], "timestamp": TIME_TEXTS}
+        names = ["A", "", 'say "hi", twice', "two\r\n\nlines", '"']
+        values = {"id": IDS, "symbol": SYMBOLS, "name": names, "timestamp": TIME_TEXTS}
         cells = [self.hot(values.get(name, ["1.5"] * 20 + ["", "0", " 2 ", "1,000", "x"])) for name in header]
         cells = self.choice([cells] * 10 + [cells[:-1], cells[:2], [*cells, ""], [*cells, "a", "b"]])
         needs_quotes = [any(mark in cell for mark in ',"\n') or self.random() < 0.1 for cell in cells]
-        return ",".join('"' + cell.replace('"', '""') + '"' if quote else cell for cell, quote in zip(cells, needs_quotes))
+        return ",".join(
+            '"' + cell.replace('"', '""') + '"' if quote else cell for cell, quote in zip(cells, needs_quotes)
+        )
 
     def csv_files(self) -> list[dict]:
         headers = [

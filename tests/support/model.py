@@ -14,13 +14,14 @@ from fractions import Fraction
 from quoteloom import tables
 from tests.support.tables import read_rows
 
-EXPECTED_FIELDS = set("id symbol name current_price market_cap total_volume price_change_percentage_24h last_updated".split())
+MARKET_AMOUNTS = ["current_price", "market_cap", "total_volume", "price_change_percentage_24h"]
+EXPECTED_FIELDS = {"id", "symbol", "name", *MARKET_AMOUNTS, "last_updated"}
 TIME_FIELDS = {"market": "last_updated", "csv": "timestamp", "rss_feed": "date_published", "otc_desk": "as_at"}
 POLLED_SOURCES = ("market", "csv", "rss_feed")
 
 _AMOUNT_TYPES = {"current_price": (20, 8), "market_cap": (30, 2), "volume_24h": (30, 2), "price_change_24h": (10, 4)}
 _AMOUNT_FIELDS = {
-    "market": ["current_price", "market_cap", "total_volume", "price_change_percentage_24h"],
+    "market": MARKET_AMOUNTS,
     "csv": ["price", "market_cap", "volume_24h", "price_change_24h"],
 }
 MALFORMED = object()
@@ -105,9 +106,11 @@ def validate(source: str, record) -> tuple[dict | None, list[str]]:
     if source == "rss_feed":
         required("url")
         coin |= {"symbol": "NEWS", "name": required("title")[:100], **dict.fromkeys(_AMOUNT_TYPES, Decimal(0))}
-        bad.update(name for name in ("content_text", "content_html", "image") if not isinstance(record.get(name), str | None))
+        optional = ("content_text", "content_html", "image")
+        bad.update(name for name in optional if not isinstance(record.get(name), str | None))
         authors = record.get("authors")
-        if authors is not None and not (isinstance(authors, list) and all(string_of(a, "name") is not None for a in authors)):
+        all_named = isinstance(authors, list) and all(string_of(author, "name") is not None for author in authors)
+        if authors is not None and not all_named:
             bad.add("authors")
     elif source == "otc_desk":
         mid = record["quote"].get("mid") if isinstance(record.get("quote"), dict) else None
@@ -115,14 +118,15 @@ def validate(source: str, record) -> tuple[dict | None, list[str]]:
         coin["current_price"] = amount("quote", mid, "current_price")
     else:
         coin |= {"symbol": required("symbol").upper(), "name": required("name")}
-        coin |= {column: amount(name, record.get(name), column) for column, name in zip(_AMOUNT_TYPES, _AMOUNT_FIELDS[source])}
+        for column, name in zip(_AMOUNT_TYPES, _AMOUNT_FIELDS[source]):
+            coin[column] = amount(name, record.get(name), column)
         if source == "csv" and "null" in record:
             bad.add("null")
     return (None, sorted(bad)) if bad else (coin, [])
 
 
 def archive(data_dir: str, *sources: str) -> list[dict]:
-    """The raw rows of some or all sources with their parsed ``record``, and for some their ``coin`` or ``bad_fields``."""
+    """The raw rows with their parsed ``record``. Those of named sources also get ``coin`` and ``bad_fields``."""
     rows = [row for row in read_rows(data_dir, tables.RAW_RECORDS) if not sources or row["source"] in sources]
     for row in rows:
         row["record"] = parse(row["raw_json"])
@@ -217,7 +221,7 @@ def csv_polls(data_dir: str) -> list[Poll]:
     stored = _stored_cursors(data_dir, "csv")
     cursors = {feed: int(text) for feed, text in stored.items() if re.fullmatch("[0-9]{1,18}", text)}
     polls = []
-    for (feed, polled_at), (row, *_) in sorted(group(read_rows(data_dir, tables.CSV_FILES), "feed", "polled_at").items()):
+    for feed, polled_at, row in _distinct_polls(data_dir, tables.CSV_FILES):
         content = io.StringIO((row["content"] or "").lstrip("\r\n"), newline="")
         records, before = list(csv.DictReader(content, restkey="null")), cursors.get(feed, 0)
         cursors[feed] = max(before, len(records))
@@ -227,7 +231,7 @@ def csv_polls(data_dir: str) -> list[Poll]:
 
 def news_polls(data_dir: str) -> list[Poll]:
     cursors, polls = _stored_cursors(data_dir, "rss_feed"), []
-    for (feed, polled_at), (row, *_) in sorted(group(read_rows(data_dir, tables.NEWS_POLLS), "feed", "polled_at").items()):
+    for feed, polled_at, row in _distinct_polls(data_dir, tables.NEWS_POLLS):
         document = parse(row["body"]) if row["http_status"] == 200 else MALFORMED
         good = isinstance(document, dict) and isinstance(document.get("items", []), list)
         poll = Poll("rss_feed", feed, polled_at, not good, document.get("items", []) if good else [])
@@ -261,6 +265,11 @@ def coins_after_ingestion(data_dir: str) -> list[dict]:
     return [{name: value for name, value in coin.items() if name != "coin_id"} for coin in coins.values()]
 
 
+def _distinct_polls(data_dir: str, table: tables.Table) -> list[tuple[str, datetime, dict]]:
+    copies = group(read_rows(data_dir, table), "feed", "polled_at")
+    return [(*poll, copies[poll][0]) for poll in sorted(copies)]
+
+
 def _stored_cursors(data_dir: str, source: str) -> dict[str, str]:
     rows = read_rows(data_dir, tables.CHECKPOINTS)
     return {row["feed"]: row["last_cursor"] or "" for row in rows if row["source"] == source}

@@ -98,7 +98,8 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | pa.Ta
     got, wanted = (sorted(side if isinstance(side, list) else rows_of(side), key=_order) for side in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):
         assert got_row.keys() == wanted_row.keys()
-        differences = {name: (got_row[name], value) for name, value in wanted_row.items() if not _same(got_row[name], value)}
+        pairs = {name: (got_row[name], value) for name, value in wanted_row.items()}
+        differences = {name: pair for name, pair in pairs.items() if not _same(*pair)}
         assert not differences, f"(actual, expected) {differences} in {wanted_row}"
     assert len(got) == len(wanted), f"{len(got)} rows, expected {len(wanted)}"
 

@@ -11,7 +11,7 @@ from quoteloom.catalog import all_jobs, sql_definitions
 from quoteloom.listings.pages import CoinRequest
 from tests.support.tables import at
 
-ROWS_WITHOUT_INPUT = {"entity_counts": 1, "metrics_exposition": 8}
+ROWS_WITHOUT_INPUT = {"coin_page_counts": 3, "entity_counts": 1, "metrics_exposition": 8}
 
 
 @pytest.mark.parametrize("name", all_jobs())

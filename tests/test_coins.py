@@ -36,7 +36,8 @@ def test_replay_raw_archive(spark, data_dir, tmp_path):
     coins = {}
     for row in sorted(rows, key=lambda row: (row["ingested_at"], row["raw_id"])):
         if coin := row["coin"]:
-            known = coins.setdefault((coin["source"], coin["external_id"]), {"created_at": row["ingested_at"], "versions": 0})
+            key = (coin["source"], coin["external_id"])
+            known = coins.setdefault(key, {"created_at": row["ingested_at"], "versions": 0})
             known.update(coin, updated_at=row["ingested_at"], versions=known["versions"] + 1)
     assert_same_rows(jobs.replay_raw_archive(spark, data_dir, output_dir=str(tmp_path)), list(coins.values()))
     quarantined = rows_of(Warehouse(spark, str(tmp_path)).read(tables.QUARANTINE))

@@ -56,9 +56,11 @@ def test_drift_report(spark, data_dir):
     assert_same_rows(jobs.drift_report(spark, data_dir), expected)
 
 
-def test_drift_batch(spark, data_dir):
+@pytest.mark.parametrize(("job", "sample_size"), [(jobs.drift_batch, None), (jobs.drift_batch_sampled, 10)])
+def test_drift_of_each_run(spark, data_dir, job, sample_size):
     expected = []
-    for (run_id,), rows in model.group(market_rows(data_dir), "run_id").items():
+    for (run_id,), run in model.group(market_rows(data_dir), "run_id").items():
+        rows = sorted(run, key=lambda row: (row["ingested_at"], row["raw_id"]))[:sample_size]
         drifts = [row["drift"] for row in rows]
         drifted = sum(bool(drift.warnings) for drift in drifts)
         expected.append(
@@ -66,7 +68,7 @@ def test_drift_batch(spark, data_dir):
             | {"drift_detected": drifted > 0, "warnings": sorted({text for drift in drifts for text in drift.warnings})}
             | {"average_confidence": model.rounded(Fraction(sum(drift.confidence for drift in drifts)) / len(rows), 3)}
         )
-    assert_same_rows(jobs.drift_batch(spark, data_dir), expected)
+    assert_same_rows(job(spark, data_dir), expected)
 
 
 def test_log_schema_drift_logs_each_layout_once(spark, data_dir, tmp_path):
@@ -81,7 +83,8 @@ def test_log_schema_drift_logs_each_layout_once(spark, data_dir, tmp_path):
     for _ in range(2):
         assert_same_rows(jobs.log_schema_drift(spark, data_dir, output_dir=str(tmp_path)), expected)
 
-    matches = [json.loads(row["fuzzy_matches"]) for row in rows_of(Warehouse(spark, str(tmp_path)).read(tables.DRIFT_LOG))]
+    log = rows_of(Warehouse(spark, str(tmp_path)).read(tables.DRIFT_LOG))
+    matches = [json.loads(entry["fuzzy_matches"]) for entry in log]
     assert {"matched_to": "currentPrice", "confidence": 0.96} in [each.get("current_price") for each in matches]
 
 
@@ -103,7 +106,8 @@ def test_field_type_profile(spark, data_dir):
 
 
 def test_profile_counts_a_repeated_name_once_and_an_empty_object_as_a_payload(spark):
-    rows = [{"source": "s", "raw_json": text, "ingested_at": at("2025-03-01")} for text in ('{"a":1,"a":2}', "{}", "[]")]
+    payloads = ['{"a":1,"a":2}', "{}", "[]"]
+    rows = [{"source": "s", "raw_json": text, "ingested_at": at("2025-03-01")} for text in payloads]
     [profile] = rows_of(field_types(frame(spark, tables.RAW_RECORDS, rows)))
     assert pick(profile, "field", "records", "share") == {"field": "a", "records": 1, "share": 0.5}
 
@@ -113,9 +117,11 @@ def test_repair_renamed_fields(spark, data_dir):
     for row in market_rows(data_dir):
         sure = {name: other for name, (other, score) in row["drift"].renames.items() if score >= Fraction(9, 10)}
         if sure:
-            coin, _ = model.validate("market", row["record"] | {name: row["record"][other] for name, other in sure.items()})
+            restored = {name: row["record"][other] for name, other in sure.items()}
+            coin, _ = model.validate("market", row["record"] | restored)
             if coin:
-                expected.append(pick(row, "raw_id") | coin | {"repaired_fields": sorted(sure), "was_valid": bool(row["coin"])})
+                repair = {"repaired_fields": sorted(sure), "was_valid": bool(row["coin"])}
+                expected.append(pick(row, "raw_id") | coin | repair)
     assert {row["was_valid"] for row in expected} == {True, False}
     assert_same_rows(jobs.repair_renamed_fields(spark, data_dir), expected)
 
@@ -131,7 +137,8 @@ def test_each_source_is_judged_by_its_own_schema(spark):
         "replaced": ("id name price", "extra1 extra2 id", "0.333", True),
     }
     policy = DriftPolicy({source: case[0].split() for source, case in cases.items()})
-    layouts = spark.createDataFrame([(source, case[1].split()) for source, case in cases.items()], "source string, fields array<string>")
+    rows = [(source, case[1].split()) for source, case in cases.items()]
+    layouts = spark.createDataFrame(rows, "source string, fields array<string>")
     verdicts = {row["source"]: (row["confidence"], row["drift_detected"]) for row in rows_of(assess(layouts, policy))}
     assert verdicts == {source: (Decimal(case[2]), case[3]) for source, case in cases.items()}
 

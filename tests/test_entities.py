@@ -28,7 +28,8 @@ def edit_distance(left: str, right: str) -> int:
 
 
 def similar_pairs(entities: list[dict], max_name_distance: int = 2) -> list[dict]:
-    named = sorted((row["canonical_symbol"], row["canonical_name"], row["canonical_name"].lower().strip()) for row in entities)
+    stored = sorted((row["canonical_symbol"], row["canonical_name"]) for row in entities)
+    named = [(symbol, name, name.lower().strip()) for symbol, name in stored]
     return [
         {"symbol_a": a[0], "symbol_b": b[0], "name_a": a[1], "name_b": b[1], "name_distance": distance}
         for a, b in combinations([each for each in named if each[0] and each[2]], 2)
@@ -46,7 +47,8 @@ def test_a_second_resolution_creates_no_entity(spark, awkward_dir, tmp_path):
 def test_backfill_adds_to_the_stored_entities_once(spark, awkward_dir, tmp_path):
     added = rows_of(jobs.backfill_entities(spark, awkward_dir, output_dir=str(tmp_path)))
     assert jobs.backfill_entities(spark, awkward_dir, output_dir=str(tmp_path)).isEmpty()
-    stored, written = read_rows(awkward_dir, tables.ENTITIES), rows_of(Warehouse(spark, str(tmp_path)).read(tables.ENTITIES))
+    stored = read_rows(awkward_dir, tables.ENTITIES)
+    written = rows_of(Warehouse(spark, str(tmp_path)).read(tables.ENTITIES))
     assert all(row in written for row in stored)
     assert len({row["entity_id"] for row in written}) == len(written) == len(stored) + len(added)
 
@@ -60,7 +62,8 @@ def test_a_second_linking_adds_no_mapping(spark, awkward_dir, tmp_path):
 
 def test_the_view_of_one_entity(spark, awkward_dir):
     everything = jobs.entity_records(spark, awkward_dir)
-    assert_same_rows(jobs.entity_records(spark, awkward_dir, symbol=" quvx"), everything.where("canonical_symbol = 'QUVX'"))
+    one_entity = jobs.entity_records(spark, awkward_dir, symbol=" quvx")
+    assert_same_rows(one_entity, everything.where("canonical_symbol = 'QUVX'"))
 
 
 def test_outliers_are_written_for_review(spark, awkward_dir, tmp_path):
@@ -92,20 +95,24 @@ def test_entity_clusters(spark, data_dir):
     edges = []
     for coin in coins:
         node = ("coin", coin["coin_id"])
-        traits = {"id": coin["external_id"], "name": (coin["name"] or "").lower().strip(), "symbol": canonical(coin["symbol"])}
+        name = (coin["name"] or "").lower().strip()
+        traits = {"id": coin["external_id"], "name": name, "symbol": canonical(coin["symbol"])}
         edges += [(node, node), *((node, trait) for trait in traits.items() if trait[1])]
     found = breadth_first(edges)
     clusters = group([coin | {"cluster_id": found["coin", coin["coin_id"]][0][1]} for coin in coins], "cluster_id")
     expected = []
     for members in clusters.values():
-        sizes = {"cluster_size": len(members), "cluster_symbols": len({canonical(coin["symbol"]) for coin in members} - {""})}
+        symbols = {canonical(coin["symbol"]) for coin in members} - {""}
+        sizes = {"cluster_size": len(members), "cluster_symbols": len(symbols)}
         expected += [pick(coin, "coin_id", "cluster_id") | sizes for coin in members]
     assert_same_rows(jobs.entity_clusters(spark, data_dir), expected)
 
 
 def test_ticker_lineage(spark, data_dir):
     rows = read_rows(data_dir, tables.COINS) + read_rows(data_dir, tables.COIN_UPDATES)
-    edges = [((0, symbol), (1, row["source"], row["external_id"])) for row in rows if (symbol := canonical(row["symbol"]))]
+    edges = [
+        ((0, symbol), (1, row["source"], row["external_id"])) for row in rows if (symbol := canonical(row["symbol"]))
+    ]
     symbols = [
         {"canonical_symbol": node[1], "family": root[1], "hops": distance // 2}
         for node, (root, distance) in breadth_first(edges).items()
@@ -117,9 +124,11 @@ def test_ticker_lineage(spark, data_dir):
 
 def test_match_confidence_scores_every_pair_reproducibly(spark, data_dir):
     coins = {coin["coin_id"]: coin for coin in read_rows(data_dir, tables.COINS) if coin["source"] != "rss_feed"}
-    primaries = {row["canonical_symbol"]: coins.get(row["primary_coin_id"]) for row in read_rows(data_dir, tables.ENTITIES)}
+    entities = read_rows(data_dir, tables.ENTITIES)
+    primaries = {row["canonical_symbol"]: coins.get(row["primary_coin_id"]) for row in entities}
     expected = [
-        {"coin_id": coin["coin_id"], "primary_coin_id": primary["coin_id"], "canonical_symbol": canonical(coin["symbol"])}
+        {"coin_id": coin["coin_id"], "primary_coin_id": primary["coin_id"]}
+        | {"canonical_symbol": canonical(coin["symbol"])}
         | {"same_asset": coin["external_id"].lower() == primary["external_id"].lower()}
         | {"held_out": coin["created_at"] >= at("2025-02-01")}
         for coin in coins.values()

@@ -20,7 +20,8 @@ from tests.support.tables import at
 def test_matched_characters_agrees_with_difflib(spark):
     random = Random(1)
     texts = ["".join(random.choices("abc_é\U0001f4c8", k=random.randrange(1, 14))) for _ in range(4000)]
-    pairs = [*zip(texts[::2], texts[1::2]), ("tide", "diet"), ("diet", "tide"), ("", "a"), ("a", ""), ("ab" * 150, "ba" * 140)]
+    pairs = list(zip(texts[::2], texts[1::2]))
+    pairs += [("tide", "diet"), ("diet", "tide"), ("", "a"), ("a", ""), ("ab" * 150, "ba" * 140)]
     scored = spark.createDataFrame(pairs, "a string, b string").select("*", matched_characters(F.col("a"), F.col("b")))
     for left, right, matched in scored.collect():
         assert Fraction(2 * matched, len(left) + len(right)) == model.similarity(left, right), (left, right)
@@ -35,7 +36,7 @@ def test_divide_half_even_is_exact_near_ties(spark):
 
 
 def test_canonical_symbol_trims_all_unicode_white_space_and_nothing_else(spark):
-    symbols = {" \tbtc　\n": "BTC", " a b ": "A B", "​x": "​X", "straße": "STRASSE", " ": ""}
+    symbols = {"\u00a0\tbtc\u3000\n": "BTC", " a b ": "A B", "\u200bx": "\u200bX", "straße": "STRASSE", " ": ""}
     frame = spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")
     assert dict(frame.select("symbol", canonical_symbol()).collect()) == symbols
 

@@ -41,7 +41,8 @@ def test_impossible_pages_are_refused(spark, sample_dir, paging):
 
 def test_the_limit_of_recent_runs(spark, sample_dir):
     rows = rows_of(jobs.recent_runs(spark, sample_dir, limit=1))
-    assert sorted(row["source"] for row in rows) == sorted({run["source"] for run in read_rows(sample_dir, tables.RUNS)})
+    sources = {run["source"] for run in read_rows(sample_dir, tables.RUNS)}
+    assert sorted(row["source"] for row in rows) == sorted(sources)
     assert [row["overall_rank"] for row in rows if row["overall_rank"]] == [1]
     with pytest.raises(ValueError):
         jobs.recent_runs(spark, sample_dir, limit=101)

@@ -1,14 +1,17 @@
-"""The metrics document and the latency percentiles."""
+"""The metrics document, the latency percentiles and the token bucket audit."""
 
 import math
+from datetime import timedelta
 from fractions import Fraction
 from pathlib import Path
 
+import pytest
+
 from quoteloom import tables
 from quoteloom.monitoring import jobs
 from quoteloom.storage.warehouse import Warehouse
 from tests.support.model import group, rounded
-from tests.support.tables import at, read_rows, rows_of
+from tests.support.tables import assert_same_rows, at, read_rows, rows_of
 
 
 def expected_document(data_dir: str) -> list[str]:
@@ -68,7 +71,8 @@ def test_metrics_exposition(spark, data_dir, tmp_path):
 
 
 def test_the_headers_are_printed_without_samples(spark, empty_dir):
-    assert sorted(jobs.metrics_exposition(spark, empty_dir).collect()) == list(enumerate(expected_document(empty_dir), 1))
+    lines = jobs.metrics_exposition(spark, empty_dir).collect()
+    assert sorted(lines) == list(enumerate(expected_document(empty_dir), start=1))
 
 
 def test_the_report_time_decides_what_is_recent(spark, sample_dir):
@@ -84,7 +88,8 @@ def test_approx_latency_percentiles(spark, data_dir):
         for row in lines
         if row["event"] == "request_completed" and row["latency_ms"] is not None
     ]
-    expected = {endpoint: sorted(row["latency_ms"] for row in rows) for (endpoint,), rows in group(timed, "endpoint").items()}
+    by_endpoint = group(timed, "endpoint")
+    expected = {endpoint: sorted(row["latency_ms"] for row in rows) for (endpoint,), rows in by_endpoint.items()}
     estimates = rows_of(jobs.approx_latency_percentiles(spark, data_dir))
     assert sorted(row["endpoint"] for row in estimates) == sorted(expected)
     for row in estimates:
@@ -93,3 +98,27 @@ def test_approx_latency_percentiles(spark, data_dir):
         for percentile in (50, 95, 99):
             first, last = (len(latencies) * Fraction(2 * percentile + side, 200) for side in (-1, 1))
             assert row[f"p{percentile}_ms"] in latencies[max(math.floor(first) - 1, 0) : math.ceil(last)]
+
+
+@pytest.mark.parametrize("limits", [{"market": 30, "rss_feed": 20}, {"market": 7, "rss_feed": 1}])
+def test_token_bucket_headroom_agrees_with_stepping_through_the_calls(spark, data_dir, limits):
+    lines = {row["log_id"]: row for row in read_rows(data_dir, tables.SERVICE_LOGS)}.values()
+    calls = [row for row in lines if row["event"] == "source_call" and row["source"] in limits]
+    for (source,), rows in group(sorted(calls, key=lambda row: (row["logged_at"], row["log_id"])), "source").items():
+        limit = limits[source]
+        tokens, refilled_at = Fraction(limit), rows[0]["logged_at"]
+        for call in rows:
+            minutes = Fraction((call["logged_at"] - refilled_at) // timedelta(microseconds=1), 60_000_000)
+            tokens, refilled_at = min(limit, tokens + minutes * limit) - 1, call["logged_at"]
+            call.update(tokens=tokens, day=call["logged_at"].date())
+
+    expected = []
+    for (source, day), rows in group(calls, "source", "day").items():
+        fewest = min(row["tokens"] for row in rows)
+        expected.append(
+            {"source": source, "day": day, "call_limit": limits[source], "calls": len(rows)}
+            | {"fewest_tokens": float(fewest), "calls_without_token": sum(row["tokens"] < 0 for row in rows)}
+            | {"longest_wait_seconds": float(max(-fewest, 0) * 60 / limits[source])}
+        )
+    assert expected
+    assert_same_rows(jobs.token_bucket_headroom(spark, data_dir, limits=limits), expected)

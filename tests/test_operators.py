@@ -94,7 +94,8 @@ def tangled_graph() -> list[tuple[int, int]]:
     edges = [(node, node + 1) for node in range(600)]
     edges += [(1000, leaf) for leaf in range(1001, 1400)]
     edges += [(2000 + node, 2000 + (node + step) % 90) for node in range(90) for step in (1, 7)]
-    edges += [(3000 + node, 3001 + node) for node in range(40)] + [(3000 + tooth % 40, 3100 + tooth) for tooth in range(80)]
+    edges += [(3000 + node, 3001 + node) for node in range(40)]
+    edges += [(3000 + tooth % 40, 3100 + tooth) for tooth in range(80)]
     edges += [(4000 + 2 * pair, 4001 + 2 * pair) for pair in range(50)] + [(4000, 4000), (4001, 4000)]
     names = random.sample(range(5000), 5000)
     return [(names[src], names[dst]) for src, dst in edges]

@@ -19,7 +19,8 @@ def histories(runs: list[dict]) -> list[list[dict]]:
 
 
 def compared(first: dict, second: dict) -> dict:
-    records, diff = first["records_processed"] or 0, (second["records_processed"] or 0) - (first["records_processed"] or 0)
+    records = first["records_processed"] or 0
+    diff = (second["records_processed"] or 0) - records
     before, after = first["duration_seconds"], second["duration_seconds"]
     seconds = after - before if before and after else None
     slowdown = Fraction(seconds) * 100 / Fraction(before) if seconds is not None and before > 0 else None
@@ -72,7 +73,9 @@ def test_two_given_runs_are_compared_older_first(few_runs):
     }
 
 
-@pytest.mark.parametrize(("other", "message"), [("gone", "unknown run id: gone"), ("other", "different sources"), ("old", "two different")])
+@pytest.mark.parametrize(
+    ("other", "message"), [("gone", "unknown run id: gone"), ("other", "different sources"), ("old", "two different")]
+)
 def test_runs_that_cannot_be_compared(few_runs, other, message):
     with pytest.raises(ValueError, match=message):
         comparison.two_runs(few_runs, "old", other)

@@ -93,7 +93,8 @@ def test_a_later_quote_withdraws_a_divergence_alert(spark, tmp_path):
 def test_scheduled_ingestion_carries_cursors_across_triggers(spark, awkward_dir, tmp_path, monkeypatch):
     def land_polls(start: str, end: str) -> None:
         for table in (connector.landing for connector in CONNECTORS):
-            land(tmp_path, table, [row for row in read_rows(awkward_dir, table) if at(start) <= row["polled_at"] < at(end)])
+            rows = read_rows(awkward_dir, table)
+            land(tmp_path, table, [row for row in rows if at(start) <= row["polled_at"] < at(end)])
 
     root = str(tmp_path / "out")
     run = partial(jobs.scheduled_ingest_stream, spark, awkward_dir, landing_dir=str(tmp_path), output_dir=root)
@@ -119,4 +120,5 @@ def test_a_stream_with_an_interval_follows_new_files(spark, small_dir, tmp_path)
         assert query.isActive
     finally:
         query.stop()
-    assert_same_rows(warehouse.read(updates.DISTINCT_RECORDS), run_sql(small_dir, sql_definitions()["stream_dedup_updates"]))
+    expected = run_sql(small_dir, sql_definitions()["stream_dedup_updates"])
+    assert_same_rows(warehouse.read(updates.DISTINCT_RECORDS), expected)

@@ -65,7 +65,8 @@ def test_quarantine_rejects(spark, data_dir):
 
 def test_reject_counts(spark, data_dir):
     expected = []
-    for (source, run_id), rows in model.group(model.archive(data_dir, *model.POLLED_SOURCES), "source", "run_id").items():
+    archive = model.archive(data_dir, *model.POLLED_SOURCES)
+    for (source, run_id), rows in model.group(archive, "source", "run_id").items():
         failures, rejected = Counter(name for row in rows for name in row["bad_fields"]), len(rejects(rows))
         expected.append(
             {"source": source, "run_id": run_id, "records": len(rows), "accepted": len(rows) - rejected}
@@ -91,7 +92,8 @@ def test_parse_timestamps_utc(spark, data_dir):
     expected = []
     for row in model.archive(data_dir, *model.POLLED_SOURCES):
         text = model.string_of(row["record"], model.TIME_FIELDS[row["source"]])
-        expected.append(pick(row, "raw_id", "source") | {"time_text": text, "parsed_at": model.parse_time(text, row["source"])})
+        parsed = {"time_text": text, "parsed_at": model.parse_time(text, row["source"])}
+        expected.append(pick(row, "raw_id", "source") | parsed)
     assert_same_rows(jobs.parse_timestamps_utc(spark, data_dir), expected)
 
 
@@ -142,7 +144,8 @@ def test_a_new_source_needs_only_a_declaration(spark):
     )
     good = {"lot": "7", "bids": {"usd": {"total": 12.345}}, "closed at": "2025-03-01"}
     raw = raw_frame(spark, "auction", [good, good | {"lot": 7, "bids": {"usd": {"total": "many"}}}])
-    accepted, rejected = rows_of(records.validate(raw, [*POLLED_FORMATS, auctions]).orderBy("raw_id").select("coin", "bad_fields"))
+    validated = records.validate(raw, [*POLLED_FORMATS, auctions])
+    accepted, rejected = rows_of(validated.orderBy("raw_id").select("coin.*", "bad_fields"))
     assert accepted["bad_fields"] == []
-    assert pick(accepted["coin"], "symbol", "name", "market_cap") == {"symbol": "LOT", "name": None, "market_cap": Decimal("12.35")}
+    assert (accepted["symbol"], accepted["name"], accepted["market_cap"]) == ("LOT", None, Decimal("12.35"))
     assert rejected["bad_fields"] == ["bids", "lot"]
