@@ -62,11 +62,12 @@ def daily_totals(coins: DataFrame, updates: DataFrame) -> DataFrame:
     """Each source's number of coins and total market cap at the end of every day that the log spans.
 
     Coins are not repeated for each day. Every coin contributes its changes, and these are summed up over the
-    days. Both windows hold at most one row for each day.
+    days. The windows hold at most two rows for each day.
     """
+    events = timeline(coins, updates)
     day = F.when(F.col("is_update"), utc_day("ingested_at"))
     cap = F.coalesce("market_cap", F.lit(0)).alias("cap")
-    closings = last_per_key(timeline(coins, updates), [*COIN_KEY, day.alias("day")], TIMELINE_ORDER, [cap])
+    closings = last_per_key(events, [*COIN_KEY, day.alias("day")], TIMELINE_ORDER, [cap])
     previous_cap = F.lag("cap").over(Window.partitionBy(*COIN_KEY).orderBy("day"))
     changes = (
         closings.withColumn("previous_cap", previous_cap)
@@ -77,16 +78,16 @@ def daily_totals(coins: DataFrame, updates: DataFrame) -> DataFrame:
         )
     )
 
-    # The stored coins have a null day, which sorts first. Each total holds until the source's next change.
-    by_day = Window.partitionBy("source").orderBy("day")
-    span = updates.agg(F.array(utc_day(F.min("ingested_at")), utc_day(F.max("ingested_at")))).scalar()
-    totals = changes.select(
-        "source",
-        F.sum("added_coins").over(by_day).alias("coins"),
-        F.sum("added_cap").over(by_day).alias("total_market_cap"),
-        F.coalesce("day", span[0]).alias("first_day"),
-        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), span[1]).alias("last_day"),
-    )
-    return totals.where(F.col("first_day") <= F.col("last_day")).select(
-        "source", F.explode(F.sequence("first_day", "last_day")).alias("day"), "coins", "total_market_cap"
+    days = updates.agg(F.sequence(utc_day(F.min("ingested_at")), utc_day(F.max("ingested_at")))).scalar()
+    calendar = events.select("source").distinct().select("source", days.alias("days"))
+    day_ends = calendar.select("source", F.explode("days").alias("day"), F.lit(True).alias("is_day_end"))
+
+    # The stored coins have a null day, which sorts first.
+    so_far = Window.partitionBy("source").orderBy("day")
+    totals = changes.unionByName(day_ends, allowMissingColumns=True).withColumns(
+        {
+            "coins": F.coalesce(F.sum("added_coins").over(so_far), F.lit(0)),
+            "total_market_cap": F.coalesce(F.sum("added_cap").over(so_far), F.lit(0)),
+        }
     )
+    return totals.where("is_day_end").select("source", "day", "coins", "total_market_cap")

@@ -78,26 +78,27 @@ def staleness_over_time(
 ) -> DataFrame:
     """The age of each source's latest success at every ``step`` from ``start`` to ``end``.
 
-    Successes are first reduced to the latest before each measurement, so the window over a source holds one
-    row for each step and not one for each run.
+    Successes are first reduced to the latest before each measurement, so the window over a source holds at most
+    two rows for each step, however many runs there are.
     """
-    first, width = epoch_micros(start), micros(step)
-    last_tick = (epoch_micros(end) - first) // width
-    success_at = F.when(succeeded() & (F.col("completed_at") <= instant(end)), F.col("completed_at"))
-    # Runs that give no success fall on tick 0, which only makes their source known.
-    first_tick_after = F.call_function("div", F.unix_micros(success_at) - first + width - 1, F.lit(width))
-    changes = runs.groupBy("source", F.greatest(first_tick_after, F.lit(0)).alias("tick")).agg(
-        F.max(success_at).alias("success_at")
+    first, last, width = epoch_micros(start), epoch_micros(end), micros(step)
+    if first > last or width <= 0:
+        raise ValueError("start must not lie after end, and step must be positive")
+    completed = F.unix_micros("completed_at")
+    next_measurement = F.greatest(completed + F.pmod(first - completed, F.lit(width)), F.lit(first))
+    successes = (
+        runs.where(succeeded() & (F.col("completed_at") <= instant(end)))
+        .groupBy("source", next_measurement.alias("moment"))
+        .agg(F.max("completed_at").alias("success_at"))
     )
-
-    by_tick = Window.partitionBy("source").orderBy("tick")
-    holds_from = F.when(F.row_number().over(by_tick) == 1, 0).otherwise(F.col("tick"))
-    holds_until = F.least(F.lead("tick").over(by_tick) - 1, F.lit(last_tick))
-    spans = changes.withColumns({"first": holds_from, "last": holds_until}).where(F.col("first") <= F.col("last"))
-    measured = spans.withColumn("now", F.explode(F.sequence("first", "last"))).select(
-        "source",
-        F.timestamp_micros(F.col("now") * width + first).alias("measured_at"),
-        F.when(F.col("now") >= F.col("tick"), F.col("success_at")).alias("last_success_at"),
+    moments = F.sequence(F.lit(first), F.lit(last), F.lit(width))
+    measurements = runs.select("source").distinct().withColumn("moment", F.explode(moments))
+
+    measured = (
+        successes.unionByName(measurements, allowMissingColumns=True)
+        .withColumn("last_success_at", F.max("success_at").over(Window.partitionBy("source").orderBy("moment")))
+        .where(F.isnull("success_at"))
+        .select("source", F.timestamp_micros("moment").alias("measured_at"), "last_success_at")
     )
     staleness = whole_seconds_between("last_success_at", "measured_at")
     return measured.withColumns(

@@ -125,7 +125,7 @@ class _Maker(Random):
                 {"update_id": number - 5, "run_id": self.run_id(), "source": source, "external_id": external_id}
                 | {**self.coin_values(), **steady, "ingested_at": self.time()}
             )
-        return rows
+        return [*rows, rows[-1] | {"update_id": 10**12, "source": "joined_late", "ingested_at": at("2025-03-20")}]
 
     def entities(self, coins: int) -> list[dict]:
         symbols = sorted({symbol.upper().strip() for symbol in SYMBOLS} - {"ZELM", "BA", "C", "EA"} | {"UNUSED"})
