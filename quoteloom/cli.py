@@ -18,7 +18,10 @@ _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     job, data_dir, save_to, shown_rows = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
-    result = job(build_session(), data_dir, **options)
+    try:
+        result = job(build_session(), data_dir, **options)
+    except (ValueError, FileNotFoundError) as error:
+        raise SystemExit(f"quoteloom: {error}") from error
     if save_to:
         result.write.parquet(save_to)
     else:
@@ -48,21 +51,19 @@ def duration(text: str) -> timedelta:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     for option in inspect.signature(job).parameters.values():
-        if option.kind is not inspect.Parameter.KEYWORD_ONLY:
-            continue
-        kind = option.annotation
-        if get_origin(kind) is UnionType:
-            kind = next(member for member in get_args(kind) if member is not NoneType)
-        count = {Sequence: "+", tuple: len(get_args(kind))}.get(get_origin(kind))
-        read, placeholder = _reader(get_args(kind)[0] if count else kind)
-        command.add_argument(
-            "--" + option.name.replace("_", "-"),
-            type=read,
-            nargs=count,
-            metavar=placeholder,
-            default=argparse.SUPPRESS,
-            help=f"default: {option.default}",
-        )
+        if option.kind is inspect.Parameter.KEYWORD_ONLY:
+            flag, help_text = "--" + option.name.replace("_", "-"), f"default: {option.default}"
+            command.add_argument(flag, default=argparse.SUPPRESS, help=help_text, **_flag_settings(option.annotation))
+
+
+def _flag_settings(kind: Any) -> dict[str, Any]:
+    if kind is bool:
+        return {"action": "store_true"}
+    if get_origin(kind) is UnionType:
+        return _flag_settings(next(member for member in get_args(kind) if member is not NoneType))
+    count = {Sequence: "+", tuple: len(get_args(kind))}.get(get_origin(kind))
+    read, placeholder = _reader(get_args(kind)[0] if count else kind)
+    return {"type": read, "nargs": count, "metavar": placeholder}
 
 
 def _reader(kind: Any) -> tuple[Callable[[str], Any], str]:

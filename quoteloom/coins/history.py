@@ -7,6 +7,7 @@ from quoteloom.coins.timeline import TIMELINE_ORDER, timeline
 from quoteloom.functions.times import micros_between, utc_day
 from quoteloom.operators.latest import last_per_key
 from quoteloom.operators.ordered import OrderedGroups, last_before, max_before, row_number, sum_before
+from quoteloom.operators.parsing import exploded
 from quoteloom.storage.scratch import materialize
 from quoteloom.tables import COIN_KEY
 
@@ -80,7 +81,7 @@ def daily_totals(coins: DataFrame, updates: DataFrame) -> DataFrame:
 
     days = updates.agg(F.sequence(utc_day(F.min("ingested_at")), utc_day(F.max("ingested_at")))).scalar()
     calendar = events.select("source").distinct().select("source", days.alias("days"))
-    day_ends = calendar.select("source", F.explode("days").alias("day"), F.lit(True).alias("is_day_end"))
+    day_ends = exploded(calendar, "days", "day").select("source", "day", F.lit(True).alias("is_day_end"))
 
     # The stored coins have a null day, which sorts first.
     so_far = Window.partitionBy("source").orderBy("day")

@@ -43,7 +43,6 @@ def hot_coins(updates: DataFrame, min_share: float = 0.003, tolerance: float = 0
     if not 0 < tolerance < min_share:
         raise ValueError("tolerance must lie between 0 and min_share")
     tracked = F.lit(math.ceil(2 * _FREQUENT_ITEMS_ERROR / tolerance))
-    most_reportable = F.lit(math.ceil(1 / (min_share - tolerance)))
 
     # The sketch takes one text; the length in front keeps the two parts of the key apart.
     coin = F.concat(F.length("source").cast("string"), F.lit(":"), *COIN_KEY)
@@ -55,9 +54,7 @@ def hot_coins(updates: DataFrame, min_share: float = 0.003, tolerance: float = 0
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )
-    frequent = merged.select(
-        "total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", most_reportable))
-    )
+    frequent = merged.select("total_rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", tracked)))
     length_text = F.substring_index("item", ":", 1)
     key, source_length = F.substr("item", F.length(length_text) + 2), length_text.cast("int")
     return frequent.where(F.col("count") >= F.col("total_rows") * (min_share - tolerance / 2)).select(

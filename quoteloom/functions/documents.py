@@ -36,6 +36,10 @@ def string_of_each(document: Column | str, array: str, name: str) -> Column:
     return objects[name].cast("array<string>")
 
 
+def element_count(document: Column | str, *names: str) -> Column:
+    return F.array_size(member(document, *names, data_type="array<struct<>>"))
+
+
 def element_texts(document: Column | str, text: Column | str, name: str | None = None) -> Column:
     """The elements of the array that a document is, or has under ``name``, each as JSON text.
 
@@ -49,9 +53,9 @@ def element_texts(document: Column | str, text: Column | str, name: str | None =
         other_members = rf"(?:\s*+(?!{key}){_STRING}\s*+:\s*+{_VALUE}\s*+,)*+"
         opening = rf"\A\s*+\{{{other_members}\s*+{key}\s*+:\s*+\["
     verbatim = F.regexp_extract_all(text, F.lit(rf"\G(?:{opening}|\s*+,)\s*+({_VALUE})"), 1)
-    count = F.array_size(member(document, *names, data_type="array<struct<>>"))
+    if_complete = F.filter(F.array(verbatim), lambda texts: F.size(texts) == element_count(document, *names))
     rewritten = F.transform(member(document, *names, data_type="array<variant>"), lambda each: F.to_json(each))
-    return F.coalesce(F.get(F.filter(F.array(verbatim), lambda cut: F.size(cut) == count), 0), rewritten)
+    return F.coalesce(F.get(if_complete, 0), rewritten)
 
 
 def entries(document: Column | str) -> Column:

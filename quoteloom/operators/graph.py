@@ -5,16 +5,19 @@ executors, and gives every join two plain inputs of known size, which adaptive e
 split at a hub.
 """
 
-from itertools import count
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.operators.concurrency import concurrently
+from quoteloom.operators.latest import first_per_key
 from quoteloom.operators.paging import top_per_key
 from quoteloom.storage.scratch import materialize, materialize_counting
 
-SHORTCUTS_PER_NODE = 4
+SHORTCUTS_PER_NODE = 8
+# Around a cycle shortcuts could double for ever.
+_LONGEST_SHORTCUT = 2**20
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -72,52 +75,43 @@ def distances_to_smallest(edges: DataFrame) -> DataFrame:
 
     Nodes pass (root, distance) to their neighbours until nothing improves, which makes the result exact.
     Alone that takes one pass for each link of a chain, so every pass also adds shortcuts that are twice as
-    long as the last ones. A node keeps only a few of them: they speed things up and decide nothing.
+    long as the last ones. A node keeps only a few of them: they speed things up and decide nothing. Chains and rings
+    then take a logarithmic number of passes; a long chain that branches everywhere gains less.
     """
     links = shortcuts = materialize(_both_ways(edges).withColumn("length", F.lit(1).cast("long")))
-    labels = improved = links.groupBy(F.col("src").alias("node")).agg(
-        F.least("node", F.min("dst")).alias("root"),
-        (F.min("dst") < F.col("node")).cast("long").alias("distance"),
+    labels = links.groupBy(F.col("src").alias("node")).agg(
+        F.least("node", F.min("dst")).alias("root"), (F.min("dst") < F.col("node")).cast("long").alias("distance")
     )
-    nodes = None
-    for doublings in count(1):
-        steps = [lambda: materialize_counting(_relax(labels, improved, links), F.col("improved"))]
-        if nodes is None or 2**doublings < nodes:
-            steps.append(lambda: materialize(_doubled(shortcuts)))
-        (labels, improvements), *longer = concurrently(edges.sparkSession, steps)
+    while True:
+        relax = partial(materialize_counting, _relaxed(labels, links), F.col("improved"))
+        double = partial(materialize_counting, _doubled(shortcuts, links))
+        (labels, improvements), (shortcuts, new_shortcuts) = concurrently(edges.sparkSession, [relax, double])
         if not improvements:
-            break
-        nodes = nodes or labels.count()
-        if longer:
-            shortcuts = longer[0]
+            return labels.drop("improved")
+        if new_shortcuts:
             links = links.unionByName(shortcuts)
-        # New shortcuts must carry the old labels too; without any, only news needs passing on.
-        improved = labels if longer else labels.where("improved")
-    return labels.drop("improved")
 
 
-def _relax(labels: DataFrame, senders: DataFrame, links: DataFrame) -> DataFrame:
-    offers = senders.join(links, F.col("node") == F.col("src")).select(
+def _relaxed(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Each node's best label among its own and those that reach it over one link. Its own wins a tie."""
+    offers = labels.join(links, F.col("node") == F.col("src")).select(
         F.col("dst").alias("node"),
         "root",
         (F.col("distance") + F.col("length")).alias("distance"),
         F.lit(True).alias("improved"),
     )
-    return (
-        labels.withColumn("improved", F.lit(False))
-        .unionByName(offers)
-        .groupBy("node")
-        .agg(F.min(F.struct("root", "distance", "improved")).alias("best"))
-        .select("node", "best.*")
-    )
+    candidates = labels.withColumn("improved", F.lit(False)).unionByName(offers)
+    label = ["root", "distance", "improved"]
+    return first_per_key(candidates, ["node"], label, label)
 
 
-def _doubled(shortcuts: DataFrame) -> DataFrame:
-    few = top_per_key(shortcuts, ["src"], [F.xxhash64("src", "dst")], SHORTCUTS_PER_NODE, "choice").drop("choice")
-    return (
-        few.toDF("src", "via", "length")
-        .join(few.select("src", "dst").toDF("via", "dst"), "via")
-        .where(F.col("src") != F.col("dst"))
-        .select("src", "dst", (F.col("length") * 2).alias("length"))
-        .distinct()
-    )
+def _doubled(shortcuts: DataFrame, links: DataFrame) -> DataFrame:
+    """Join shortcuts of one length end to end, between nodes that no shorter link connects yet."""
+
+    def few(pairs: DataFrame) -> DataFrame:
+        return top_per_key(pairs, ["src"], [F.xxhash64("src", "dst")], SHORTCUTS_PER_NODE, "choice").drop("choice")
+
+    first_halves = shortcuts.where(F.col("length") < _LONGEST_SHORTCUT).toDF("src", "via", "length")
+    joined = first_halves.join(few(shortcuts).select("src", "dst").toDF("via", "dst"), "via")
+    longer = joined.where(F.col("src") != F.col("dst")).select("src", "dst", (F.col("length") * 2).alias("length"))
+    return few(longer.distinct().join(links, ["src", "dst"], "left_anti"))

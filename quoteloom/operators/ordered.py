@@ -1,9 +1,8 @@
 """Running aggregates over ordered groups of any size.
 
-A window sends all rows of a key to one task. Here the rows are cut into slices of similar size along
-(key, order), so that a hot key spans many slices:
+A window sends all rows of a key to one task. Here a hot key is cut along its order into slices of similar size:
 
-1. A bounded sample gives the cut points. They enter the plan as a constant, so a row's slice is a pure
+1. A bounded sample gives the cuts. They enter the plan as a constant, so a row's slice is a pure
    function of the row and a retried task produces the same output.
 2. The rows of the keys that are cut are aggregated to one summary for each of their slices, from which
    follows what a slice inherits from those before it. All other keys stay whole.
@@ -12,6 +11,7 @@ A window sends all rows of a key to one task. Here the rows are cut into slices
 The result is exactly that of a window over the whole key.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -99,7 +99,10 @@ class OrderedGroups:
         return sliced.withColumns(results).drop("_heir_slice", "_heir_group", "_inherited")
 
     def _choose_cuts(self, sizing: Sizing) -> list[Row]:
-        """Evenly spaced rows of the sorted sample, fewer than slices: their ``position`` as JSON and ``key_hash``."""
+        """Evenly spaced rows of the sorted sample, within the keys that fill more than a slice.
+
+        There are fewer than slices. Each has its ``position`` as JSON and its ``key_hash``.
+        """
         if sizing.slices == 1:
             return []
         in_order = sizing.sample.repartition(1).sortWithinPartitions(*self._key, *self._order)
@@ -107,7 +110,8 @@ class OrderedGroups:
             F.to_json(self._position, _JSON_OPTIONS).alias("position"), F.xxhash64(self._group).alias("key_hash")
         ).collect()
         stride = len(sample) // sizing.slices + 1
-        return sample[stride::stride]
+        samples_of_key = Counter(row.key_hash for row in sample)
+        return [row for row in sample[stride::stride] if samples_of_key[row.key_hash] > stride]
 
     def _with_slice(self, frame: DataFrame) -> DataFrame:
         """Add ``_slice``: the number of cuts at or before the row, or null if no cut falls within its key.

@@ -15,6 +15,15 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def exploded(frame: DataFrame, array: str, element: str) -> DataFrame:
+    """Replace a computed array by one row for each ``element``, with its ``position`` from 0.
+
+    For a plain explode, Catalyst would add a filter for empty arrays that computes the array twice more.
+    """
+    rows = frame.select("*", F.posexplode_outer(array).alias("position", element))
+    return rows.where(F.col("position").isNotNull()).drop(array)
+
+
 def with_document(frame: DataFrame, text: Column | str) -> DataFrame:
     """Add ``document``: the text parsed as strict JSON, or null if it is not well-formed.
 

@@ -1,8 +1,8 @@
 """Ingesting a batch of landed polls, however many, as one transaction.
 
 For each source in turn, the pending polls are read from the stored cursors, validated and written once.
-These files become the raw archive and the quarantine. From their narrow columns the batch then derives, for
-all sources together:
+These files become the raw archive; the accepted ones also the update log and the rejected ones the quarantine.
+From their narrow columns the batch then derives, for all sources together:
 
     staged records ─┬─ drift log
                     ├─ coins ─┬─ master entities
@@ -25,16 +25,26 @@ from pyspark.sql import functions as F
 from quoteloom.coins.upsert import apply_updates
 from quoteloom.drift.layouts import DEFAULT_POLICY, DriftPolicy
 from quoteloom.drift.reports import DRIFT_ENTRIES, log_entries
-from quoteloom.entities.resolution import found_entities_from_arrivals, mappings_of
+from quoteloom.entities.resolution import ENTITY_KEY, found_entities_from_arrivals, mappings_of, with_canonical_symbol
 from quoteloom.functions.documents import field_names
 from quoteloom.functions.times import instant
 from quoteloom.operators.concurrency import concurrently
 from quoteloom.plans import ledger
 from quoteloom.sources.connectors import CONNECTORS, Connector
-from quoteloom.sources.deliveries import RAW_ARCHIVE
+from quoteloom.sources.deliveries import RAW_ARCHIVE, deliver
 from quoteloom.storage.warehouse import StagedRows, Transaction
-from quoteloom.tables import CHECKPOINTS, COIN_KEY, COINS, ENTITIES, KNOWN_SYMBOLS, MAPPINGS, QUARANTINE, Table
-from quoteloom.validation.records import ACCEPTED, REJECTED, validate_documents, verdict
+from quoteloom.tables import (
+    CHECKPOINTS,
+    COIN_KEY,
+    COIN_UPDATES,
+    COINS,
+    ENTITIES,
+    KNOWN_SYMBOLS,
+    MAPPINGS,
+    QUARANTINE,
+    Table,
+)
+from quoteloom.validation.records import ACCEPTED, REJECTED, flattened, validate_documents, verdict
 
 logger = logging.getLogger(__name__)
 
@@ -87,30 +97,14 @@ class Ingestion:
         Polls that were committed before are skipped. A source that raises does not stop the others: it gets a
         failed run, and its error is returned under its name.
         """
-        spark = transaction.spark
         reads = [partial(self._read_source, transaction, connector, landed) for connector in self.connectors]
-        readings = concurrently(spark, reads) if self.overlap_sources else [read() for read in reads]
-
-        deliveries, runs = {}, []
+        readings = concurrently(transaction.spark, reads) if self.overlap_sources else [read() for read in reads]
         for reading in readings:
-            if reading.error:
-                runs.append(ledger.source_failure(spark, reading.source, reading.started_at, reading.error))
-                continue
-            transaction.append_staged(RAW_ARCHIVE, reading.staged, ACCEPTED, REJECTED)
-            transaction.append_staged(QUARANTINE, reading.staged, REJECTED)
-            if reading.staged.folders:
-                deliveries[reading.source] = reading.staged.rows.withColumn("started_at", instant(reading.started_at))
-
-        steps = []
-        if deliveries:
-            batch = reduce(DataFrame.unionByName, deliveries.values())
-            runs.append(ledger.poll_runs(batch))
-            steps.append(partial(self._upsert_coins, transaction, batch.where(F.col("part") == ACCEPTED)))
-            if deliveries.keys() & self.drift_policy.expected_fields.keys():
-                steps.append(partial(self._log_drift, transaction, batch.where(F.col("part") != _WITHOUT_RECORD)))
-        if runs:
-            steps.append(partial(self._record_runs, transaction, runs))
-        concurrently(spark, steps)
+            if reading.staged:
+                transaction.append_staged(RAW_ARCHIVE, reading.staged, ACCEPTED, REJECTED)
+                transaction.append_staged(COIN_UPDATES, reading.staged, ACCEPTED)
+                transaction.append_staged(QUARANTINE, reading.staged, REJECTED)
+        self._derive_tables(transaction, readings)
         return {reading.source: reading.error for reading in readings if reading.error}
 
     def _read_source(self, transaction: Transaction, connector: Connector, landed: Landed) -> _Reading:
@@ -126,25 +120,48 @@ class Ingestion:
         """The only pass over the payloads: cut them into records, validate these and note their fields."""
         if transaction.has(ledger.POLL_RUNS):
             landed = ledger.pending_polls(landed, transaction.read(ledger.POLL_RUNS), connector.source)
-        deliveries = connector.fetch(landed, transaction.read(CHECKPOINTS))
+        deliveries = deliver(connector.fetch(landed, transaction.read(CHECKPOINTS)))
         validated = validate_documents(deliveries, [connector.format])
-        rows = validated.withColumn("fields", field_names("document")).drop("document")
+        fields = F.when(self.drift_policy.is_registered(), field_names("document"))
+        rows = flattened(validated.withColumns({"fields": fields, "update_id": F.col("raw_id")}))
         part = F.when(F.col("ordinal").isNull(), _WITHOUT_RECORD).otherwise(verdict())
         return transaction.stage(f"deliveries/{connector.source}", rows, part)
 
+    def _derive_tables(self, transaction: Transaction, readings: Sequence[_Reading]) -> None:
+        """Write the other tables side by side. A step that has no input is left out."""
+        runs = [
+            ledger.source_failure(transaction.spark, reading.source, reading.started_at, reading.error)
+            for reading in readings
+            if reading.error
+        ]
+        deliveries = {
+            reading.source: reading.staged.rows.withColumn("started_at", instant(reading.started_at))
+            for reading in readings
+            if reading.staged and reading.staged.folders
+        }
+        steps = []
+        if deliveries:
+            batch = reduce(DataFrame.unionByName, deliveries.values())
+            runs.append(ledger.poll_runs(batch))
+            steps.append(partial(self._upsert_coins, transaction, batch.where(F.col("part") == ACCEPTED)))
+            if deliveries.keys() & self.drift_policy.expected_fields.keys():
+                steps.append(partial(self._log_drift, transaction, batch.where(F.col("part") != _WITHOUT_RECORD)))
+        if runs:
+            steps.append(partial(self._record_runs, transaction, runs))
+        concurrently(transaction.spark, steps)
+        transaction.declare(DRIFT_ENTRIES, MAPPINGS, ledger.POLL_RUNS)
+
     def _log_drift(self, transaction: Transaction, records: DataFrame) -> None:
         transaction.append(DRIFT_ENTRIES, log_entries(records, self.drift_policy))
 
-    def _upsert_coins(self, transaction: Transaction, accepted: DataFrame) -> None:
+    def _upsert_coins(self, transaction: Transaction, arrivals: DataFrame) -> None:
         """Upsert each coin's last arrival, found the entities of new symbols, and link the coins to theirs."""
-        arrivals = accepted.select("source", "run_id", "feed", "ingested_at", "ordinal", "coin.*")
         order = self._arrival_order()
         stored = transaction.read(COINS, arrivals.select(*COIN_KEY))
         upserted = transaction.upsert(COINS, apply_updates(stored, arrivals, order))
 
-        entities = found_entities_from_arrivals(
-            arrivals, order, upserted, transaction.read(ENTITIES), transaction.read(KNOWN_SYMBOLS)
-        )
+        existing = transaction.read(ENTITIES, with_canonical_symbol(arrivals).select(*ENTITY_KEY))
+        entities = found_entities_from_arrivals(arrivals, order, upserted, existing, transaction.read(KNOWN_SYMBOLS))
         add_entities = partial(transaction.append, ENTITIES, entities)
         link_coins = partial(transaction.upsert, MAPPINGS, mappings_of(upserted))
         concurrently(transaction.spark, [add_entities, link_coins])

@@ -20,10 +20,11 @@ POLL_RUNS = RUNS.with_columns(feed="string", polled_at="timestamp", next_cursor=
 def pending_polls(landed: DataFrame, runs: DataFrame, source: str) -> DataFrame:
     """The landed rows of the polls that have no committed run yet, however late they landed.
 
-    The polls are found from their keys alone. Payloads that were ingested before are thus never shuffled, and
-    those older than every pending poll are skipped by the scan.
+    The polls are found from their keys alone. Payloads that were ingested before are thus not shuffled, and the
+    scans skip the payloads and runs that are too old to matter.
     """
-    committed = runs.where(F.col("source") == source)
+    first_landed = landed.agg(F.min("polled_at")).scalar()
+    committed = runs.where((F.col("source") == source) & (F.col("polled_at") >= first_landed))
     pending = materialize(landed.select(*POLL_KEY).distinct().join(committed, list(POLL_KEY), "left_anti"))
     earliest = pending.agg(F.unix_micros(F.min("polled_at"))).first()[0]
     recent = landed.where(F.col("polled_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))

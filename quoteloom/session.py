@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Payloads compress well and are costly to parse, so a megabyte of them is worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Accepted and rejected records go to different folders. This spares sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # The default, INT96, has no column statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One ingestion batch generates more classes than the default of 100, so each batch would compile anew.

@@ -4,28 +4,39 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quoteloom.sources import csv_files, market, news
-from quoteloom.tables import CSV_FILES, MARKET_PAGES, NEWS_POLLS, Table
+from quoteloom.tables import CSV_FILES, MARKET_PAGES, NEWS_POLLS, POLL_KEY, Table
 from quoteloom.validation.formats import CSV_FORMAT, MARKET_FORMAT, NEWS_FORMAT, RecordFormat
 
 
 @dataclass(frozen=True)
 class Connector:
-    """``fetch`` turns rows of the ``landing`` table and the stored checkpoints into delivery rows."""
+    """``read`` takes rows of the ``landing`` table and the stored checkpoints, and gives at least one row per poll.
+
+    Besides ``feed`` and ``polled_at``, such a row has new ``records`` as an array of JSON texts, the place in the
+    poll of the first of them (``first_ordinal``), the feed's ``next_cursor``, and an ``error_message`` if the poll
+    failed.
+    """
 
     landing: Table
-    fetch: Callable[[DataFrame, DataFrame], DataFrame]
+    read: Callable[[DataFrame, DataFrame], DataFrame]
     format: RecordFormat
 
     @property
     def source(self) -> str:
         return self.format.source
 
+    def fetch(self, landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
+        return self.read(landed, checkpoints).select(
+            F.lit(self.source).alias("source"), *POLL_KEY, "records", "first_ordinal", "next_cursor", "error_message"
+        )
+
 
-MARKET_CONNECTOR = Connector(MARKET_PAGES, market.fetch, MARKET_FORMAT)
-CSV_CONNECTOR = Connector(CSV_FILES, csv_files.fetch, CSV_FORMAT)
-NEWS_CONNECTOR = Connector(NEWS_POLLS, news.fetch, NEWS_FORMAT)
+MARKET_CONNECTOR = Connector(MARKET_PAGES, market.read_new, MARKET_FORMAT)
+CSV_CONNECTOR = Connector(CSV_FILES, csv_files.read_new, CSV_FORMAT)
+NEWS_CONNECTOR = Connector(NEWS_POLLS, news.read_new, NEWS_FORMAT)
 
 # In the order in which they are ingested.
 CONNECTORS = (MARKET_CONNECTOR, CSV_CONNECTOR, NEWS_CONNECTOR)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.delimited import header_names, split_cells, split_records
 from quoteloom.operators.ordered import OrderedGroups, max_before
-from quoteloom.operators.parsing import computed_once
-from quoteloom.sources.deliveries import DOCUMENT_WEIGHT, deliver
+from quoteloom.operators.parsing import computed_once, exploded
+from quoteloom.sources.landing import DOCUMENT_WEIGHT
 from quoteloom.tables import CSV, POLL_KEY
 
 # The usual header of a price file.
@@ -30,10 +30,10 @@ def read_snapshots(landed: DataFrame) -> DataFrame:
 
 def scan_records(landed: DataFrame) -> DataFrame:
     """Every record of every snapshot, with the standard columns as text and the record's shape."""
-    lines = read_snapshots(landed).select(*POLL_KEY, "header", F.posexplode("lines").alias("row_index", "line"))
+    lines = exploded(read_snapshots(landed), "lines", "line")
     return computed_once(lines, "record", split_cells(F.col("line"))).select(
         *POLL_KEY,
-        F.col("row_index").cast("long"),
+        F.col("position").cast("long").alias("row_index"),
         *(_cell(name).alias(name) for name in STANDARD_COLUMNS),
         _shape().alias("shape"),
     )
@@ -65,10 +65,9 @@ def advance_cursors(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 def new_records(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The records past each file's row cursor, each with the snapshot that first brought it."""
-    exploded = advance_cursors(landed, checkpoints).select("*", F.posexplode("records").alias("offset", "record"))
-    return exploded.select(
+    return exploded(advance_cursors(landed, checkpoints), "records", "record").select(
         "feed",
-        (F.col("cursor_before") + F.col("offset")).alias("row_index"),
+        (F.col("cursor_before") + F.col("position")).alias("row_index"),
         "polled_at",
         "cursor_before",
         "cursor_after",
@@ -78,9 +77,9 @@ def new_records(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     )
 
 
-def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Delivery rows. A missing file is an empty poll, not a failed one."""
-    snapshots = advance_cursors(landed, checkpoints).withColumns(
+def read_new(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The snapshots for the connector. A missing file is an empty poll, not a failed one."""
+    return advance_cursors(landed, checkpoints).withColumns(
         {
             "error_message": F.lit(None).cast("string"),
             "next_cursor": F.col("cursor_after").cast("string"),
@@ -88,7 +87,6 @@ def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
             "records": F.transform("records", _as_json),
         }
     )
-    return deliver(snapshots, CSV)
 
 
 def _cell(name: str) -> Column:

@@ -1,10 +1,4 @@
-"""The common shape in which every source hands over what its polls fetched.
-
-A *delivery* row has the poll (``source``, ``feed``, ``polled_at``, ``run_id``), what became of it
-(``error_message``, ``next_cursor``) and one record (``ordinal``, ``raw_id``, ``external_id``, ``raw_json``, its parsed
-``document``, ``ingested_at``). A page or file without new records gives one row with a null ``ordinal``, so that
-failed and empty polls still get their run record.
-"""
+"""What a connector has fetched, in the one shape in which all sources are archived and ingested."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,44 +13,20 @@ RAW_ARCHIVE = RAW_RECORDS.with_columns(feed="string", ordinal="bigint")
 
 UNKNOWN_ID = "unknown"
 
-# When work is divided, one landed document counts as this many ordinary rows.
-DOCUMENT_WEIGHT = 25
-
-
-def run_id(source: str) -> Column:
-    """The id of the run that handles a poll. It is derived from the poll, so a restart reuses it."""
-    poll = F.concat_ws("\n", F.lit(source), F.unix_micros("polled_at").cast("string"), "feed")
-    return F.md5(poll)
-
-
-def answered_body() -> Column:
-    """The body of a landed HTTP answer, null unless the request succeeded."""
-    return F.when(F.col("http_status") == 200, F.col("body"))
-
 
-def transport_error() -> Column:
-    """Why a landed HTTP answer gave no ``document``, null if it gave one."""
-    status = F.col("http_status")
-    return (
-        F.when(status.isNull(), "The request timed out")
-        .when(status != 200, F.concat(F.lit("The server answered "), status.cast("string")))
-        .when(F.col("document").isNull(), "The body is not well-formed JSON")
-    )
-
-
-def deliver(documents: DataFrame, source: str) -> DataFrame:
-    """Turn landed documents into delivery rows.
+def deliver(fetched: DataFrame) -> DataFrame:
+    """One row for each fetched record: the columns of the raw archive, its parsed ``document``, and its poll.
 
-    Each has ``error_message``, ``next_cursor``, its new ``records`` as JSON texts and their ``first_ordinal``.
+    A page or file without new records gives one row with a null ``ordinal``, so that failed and empty polls still
+    get their run record.
     """
-    poll = [*POLL_KEY, "run_id", "error_message", "next_cursor"]
-    exploded = documents.withColumn("run_id", run_id(source)).select(
+    poll = ["source", *POLL_KEY, "run_id", "error_message", "next_cursor"]
+    records = fetched.withColumn("run_id", _run_id()).select(
         *poll, "first_ordinal", F.posexplode_outer("records").alias("position", "raw_json")
     )
     ordinal = F.col("first_ordinal").cast("long") + F.col("position")
     noted_id = F.coalesce(string_member("document", "id"), integer_digits("document", "id"), F.lit(UNKNOWN_ID))
-    return with_document(exploded, "raw_json").select(
-        F.lit(source).alias("source"),
+    return with_document(records, "raw_json").select(
         *poll,
         ordinal.alias("ordinal"),
         # Ids ascend within a poll, so that a replay of the archive sees its records in their order.
@@ -68,10 +38,10 @@ def deliver(documents: DataFrame, source: str) -> DataFrame:
     )
 
 
-def cursor_moves(deliveries: DataFrame, checkpoints: DataFrame) -> DataFrame:
+def cursor_moves(fetched: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """Per polled feed: what its polls bring, and its cursor before and after them. Only records move it."""
-    polls = deliveries.groupBy("source", *POLL_KEY, "next_cursor").agg(
-        F.count("ordinal").alias("records"), F.count("error_message").alias("errors")
+    polls = fetched.groupBy("source", *POLL_KEY, "next_cursor").agg(
+        F.coalesce(F.sum(F.array_size("records")), F.lit(0)).alias("records"), F.count("error_message").alias("errors")
     )
     last_move = F.max(F.when(F.col("records") > 0, F.struct("polled_at", "next_cursor")))
     feeds = polls.groupBy("source", "feed").agg(
@@ -86,3 +56,8 @@ def cursor_moves(deliveries: DataFrame, checkpoints: DataFrame) -> DataFrame:
         .withColumn("next_cursor", F.coalesce("moved_to", "stored_cursor"))
         .drop("moved_to")
     )
+
+
+def _run_id() -> Column:
+    """The id of the run that handles a poll. It is derived from the poll, so a restart reuses it."""
+    return F.md5(F.concat_ws("\n", "source", F.unix_micros("polled_at").cast("string"), "feed"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.sources import csv_files, market, news
 from quoteloom.sources.connectors import CONNECTORS
-from quoteloom.sources.deliveries import RAW_ARCHIVE, cursor_moves
+from quoteloom.sources.deliveries import RAW_ARCHIVE, cursor_moves, deliver
 from quoteloom.sources.stored import read_table
 from quoteloom.storage.scratch import materialize
 from quoteloom.storage.warehouse import Warehouse
@@ -51,7 +51,7 @@ def news_items_until_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_cursors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview an ingestion without writing: each feed's polls, new records and the cursor it would end on."""
-    return cursor_moves(_all_deliveries(spark, data_dir), read_table(spark, data_dir, CHECKPOINTS))
+    return cursor_moves(_fetch_all(spark, data_dir), read_table(spark, data_dir, CHECKPOINTS))
 
 
 def archive_raw_records(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -59,7 +59,7 @@ def archive_raw_records(spark: SparkSession, data_dir: str, *, output_dir: str |
 
     Polls that the archive holds already are left out.
     """
-    records = _all_deliveries(spark, data_dir).where(F.col("ordinal").isNotNull())
+    records = deliver(_fetch_all(spark, data_dir)).where(F.col("ordinal").isNotNull())
     with Warehouse(spark, output_dir).transaction() as transaction:
         if transaction.has(RAW_ARCHIVE):
             archived_runs = materialize(transaction.read(RAW_ARCHIVE).select("run_id").distinct())
@@ -68,7 +68,7 @@ def archive_raw_records(spark: SparkSession, data_dir: str, *, output_dir: str |
     return transaction.read(RAW_ARCHIVE).select("source", "feed", "ingested_at", "ordinal", "external_id", "raw_json")
 
 
-def _all_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _fetch_all(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoints = read_table(spark, data_dir, CHECKPOINTS)
-    deliveries = (each.fetch(read_table(spark, data_dir, each.landing), checkpoints) for each in CONNECTORS)
-    return reduce(DataFrame.unionByName, deliveries)
+    fetched = (each.fetch(read_table(spark, data_dir, each.landing), checkpoints) for each in CONNECTORS)
+    return reduce(DataFrame.unionByName, fetched)

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import element_texts, field_names, string_member
+from quoteloom.functions.documents import element_count, element_texts, field_names, string_member
 from quoteloom.functions.numbers import ratio
 from quoteloom.functions.times import iso_text
 from quoteloom.operators.latest import last_per_key
 from quoteloom.operators.ordered import OrderedGroups, sum_before
-from quoteloom.operators.parsing import computed_once, with_document
-from quoteloom.sources.deliveries import DOCUMENT_WEIGHT, answered_body, deliver, transport_error
-from quoteloom.tables import MARKET, POLL_KEY
+from quoteloom.operators.parsing import exploded, with_document
+from quoteloom.sources.landing import DOCUMENT_WEIGHT, HTTP_OK, answered_body, transport_error
+from quoteloom.tables import POLL_KEY
 
 
 def read_pages(landed: DataFrame) -> DataFrame:
@@ -20,9 +20,12 @@ def read_pages(landed: DataFrame) -> DataFrame:
     problem with page 1 fails the poll, and then one of its rows has an ``error_message``.
     """
     answers = last_per_key(landed, [*POLL_KEY, "page"], ["attempt"], ["http_status", "body"])
-    parsed = computed_once(with_document(answers, answered_body()), "records", element_texts("document", "body"))
-    pages = parsed.select(
-        *POLL_KEY, "page", "records", F.array_size("records").alias("size"), transport_error().alias("error")
+    pages = with_document(answers, answered_body()).select(
+        *POLL_KEY,
+        "page",
+        element_texts("document", "body").alias("records"),
+        element_count("document").alias("size"),
+        transport_error().alias("error"),
     )
 
     page, is_good = F.col("page"), F.col("size").isNotNull()
@@ -48,8 +51,7 @@ def read_pages(landed: DataFrame) -> DataFrame:
 
 def scan_records(landed: DataFrame) -> DataFrame:
     """One row for each array element on the pages that are read."""
-    exploded = read_pages(landed).select(*POLL_KEY, "page", F.posexplode("records").alias("position", "raw_json"))
-    return with_document(exploded, "raw_json").select(
+    return with_document(exploded(read_pages(landed), "records", "raw_json"), "raw_json").select(
         *POLL_KEY,
         "page",
         "position",
@@ -102,9 +104,9 @@ def retry_outcomes(landed: DataFrame) -> DataFrame:
     )
     first_status = F.col("first_status")
     cause = F.when(first_status == 0, "timeout").otherwise(first_status.cast("string"))
-    retried, recovered = F.count_if(F.col("retries") > 0), F.count_if(F.col("last_status") == 200)
+    retried, recovered = F.count_if(F.col("retries") > 0), F.count_if(F.col("last_status") == HTTP_OK)
     return (
-        pages.where(first_status != 200)
+        pages.where(first_status != HTTP_OK)
         .groupBy(cause.alias("cause"))
         .agg(
             F.count("*").alias("pages"),
@@ -116,7 +118,6 @@ def retry_outcomes(landed: DataFrame) -> DataFrame:
     )
 
 
-def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Delivery rows. Every poll is a full listing, so the cursor only notes when it was taken."""
-    pages = read_pages(landed).withColumn("next_cursor", iso_text("polled_at"))
-    return deliver(pages, MARKET)
+def read_new(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The pages for the connector. Every poll is a full listing, so the cursor only notes when it was taken."""
+    return read_pages(landed).withColumn("next_cursor", iso_text("polled_at"))

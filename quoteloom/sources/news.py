@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from quoteloom.functions.documents import element_texts, is_object, member, string_member, string_of_each
 from quoteloom.functions.text import non_empty
 from quoteloom.operators.ordered import OrderedGroups, last_before
-from quoteloom.operators.parsing import computed_once, with_document
-from quoteloom.sources.deliveries import DOCUMENT_WEIGHT, answered_body, deliver, transport_error
+from quoteloom.operators.parsing import computed_once, exploded, with_document
+from quoteloom.sources.landing import DOCUMENT_WEIGHT, answered_body, transport_error
 from quoteloom.tables import NEWS, POLL_KEY
 
 
@@ -28,8 +28,7 @@ def read_polls(landed: DataFrame) -> DataFrame:
 
 def scan_items(landed: DataFrame) -> DataFrame:
     """Every item of every good poll, in feed order."""
-    exploded = read_polls(landed).select(*POLL_KEY, F.posexplode("items").alias("position", "raw_json"))
-    return with_document(exploded, "raw_json").select(
+    return with_document(exploded(read_polls(landed), "items", "raw_json"), "raw_json").select(
         *POLL_KEY,
         "position",
         string_member("document", "id").alias("item_id"),
@@ -65,14 +64,12 @@ def advance_cursors(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 def new_items(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The items of each poll that stand before the feed's last seen item."""
-    return advance_cursors(landed, checkpoints).select(
-        *POLL_KEY, F.posexplode("ids").alias("position", "item_id"), "cursor_before", "cursor_after"
-    )
+    items = exploded(advance_cursors(landed, checkpoints), "ids", "item_id")
+    return items.select(*POLL_KEY, "position", "item_id", "cursor_before", "cursor_after")
 
 
-def fetch(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """Delivery rows."""
-    polls = advance_cursors(landed, checkpoints).withColumns(
+def read_new(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    """The polls for the connector, each with the items above the cursor."""
+    return advance_cursors(landed, checkpoints).withColumns(
         {"next_cursor": F.col("cursor_after"), "first_ordinal": F.lit(0)}
     )
-    return deliver(polls, NEWS)

@@ -1,7 +1,7 @@
 """Reading tables from a data folder.
 
 A data folder either holds each table as ``<name>.parquet``, a file or a folder of files, or it is the root
-of a warehouse. So every report also runs on what the ingestion has written.
+of a warehouse. So the reports also run on what the ingestion has written.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +33,7 @@ def read_raw_records(spark: SparkSession, data_dir: str, table: Table = RAW_RECO
     spread over them first. A larger one is parsed where it is read.
     """
     raw, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    is_small = len(raw.inputFiles()) < cores and raw.rdd.getNumPartitions() <= cores
+    is_small = raw.rdd.getNumPartitions() <= cores and len(raw.inputFiles()) < cores
     return raw.repartition(cores, "raw_id") if is_small else raw
 
 
@@ -63,4 +63,4 @@ def adopt_tables(transaction: Transaction, data_dir: str, *tables: Table) -> Non
         elif (other := Warehouse(transaction.spark, data_dir).snapshot()).has(table):
             transaction.append(table, other.read(table))
         else:
-            transaction.attach(table)
+            transaction.declare(table)

@@ -175,7 +175,7 @@ class Transaction(Snapshot):
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Insert or replace whole rows by the table's key. ``rows`` has each key once."""
-        if not self.has(table):
+        if not self._state.bases.get(table.name):
             return self.append(table, rows)
         folder = self._write(table, rows)
         overlays = self._state.overlays.setdefault(table.name, [])
@@ -185,13 +185,18 @@ class Transaction(Snapshot):
         return self._scan(table, [folder])
 
     def compact(self, table: Table) -> None:
-        """Rewrite the table as a single folder."""
+        """Rewrite the table as a single folder. Only the columns that ``table`` declares are kept."""
         self.replace(table, self.read(table))
 
     def attach(self, table: Table, *folders: str) -> None:
         """Add existing Parquet files to a table where they lie, without copying them."""
         self._state.bases.setdefault(table.name, []).extend(folders)
 
+    def declare(self, *tables: Table) -> None:
+        """Let tables exist for readers even if nothing was written to them."""
+        for table in tables:
+            self.attach(table)
+
     def stage(self, label: str, rows: DataFrame, part: Column) -> StagedRows:
         """Write rows that several tables will share, divided into a few parts with plain names."""
         folder = self._new_folder(label)

@@ -5,10 +5,12 @@ output table. Run again with the same ``output_dir``, it goes on where it stoppe
 call its ``start_`` function with an interval.
 """
 
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quoteloom import defaults
 from quoteloom.plans.ingestion import STATE_TABLES
 from quoteloom.sources.stored import adopt_tables, stream_table
 from quoteloom.storage.warehouse import Warehouse
@@ -21,14 +23,19 @@ def scheduled_ingest_stream(
     spark: SparkSession,
     data_dir: str,
     *,
+    keep_running: bool = False,
+    interval: timedelta = defaults.POLL_INTERVAL,
     landing_dir: str | None = None,
     files_per_trigger: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Ingest the polls of all sources as they land, in ``landing_dir`` if given, and return the coins table."""
+    """Ingest the polls of all sources as they land, in ``landing_dir`` if given, and return the coins table.
+
+    With ``keep_running`` it does not end when it has caught up, but looks for new polls every ``interval``.
+    """
     warehouse = _warehouse_from(spark, data_dir, output_dir, *STATE_TABLES)
     landing = partial(stream_table, spark, landing_dir or data_dir, files_per_trigger=files_per_trigger)
-    start_ingestion(landing, warehouse, interval=None).awaitTermination()
+    start_ingestion(landing, warehouse, interval if keep_running else None).awaitTermination()
     return warehouse.read(COINS).drop("coin_id")
 
 

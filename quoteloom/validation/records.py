@@ -72,6 +72,13 @@ def valid_coins(validated: DataFrame, *leading: str) -> DataFrame:
     return validated.where(is_valid()).select(*leading, "source", "coin.*")
 
 
+def flattened(validated: DataFrame) -> DataFrame:
+    """Replace ``coin`` by its columns. A rejected record keeps the ``external_id`` noted on its arrival."""
+    external_id = F.when(is_valid(), F.col("coin.external_id")).otherwise(F.col("external_id"))
+    values = {name: F.col("coin")[name] for name in COIN_VALUES}
+    return validated.withColumns({"external_id": external_id, **values}).drop("coin", "document")
+
+
 def count_rejects(validated: DataFrame) -> DataFrame:
     """Accepted and rejected records per source and run, with the field that fails most."""
     failures = validated.select("source", "run_id", F.posexplode_outer("bad_fields").alias("index", "field"))

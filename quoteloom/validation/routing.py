@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.storage.warehouse import Transaction
-from quoteloom.tables import COIN_VALUES, QUARANTINE, UNIFIED_COIN, Table
+from quoteloom.tables import QUARANTINE, UNIFIED_COIN, Table
 from quoteloom.validation.formats import RecordFormat
-from quoteloom.validation.records import ACCEPTED, REJECTED, has_format, is_valid, validate, verdict
+from quoteloom.validation.records import ACCEPTED, REJECTED, flattened, has_format, is_valid, validate, verdict
 
 UNIFIED_RECORDS = Table(
     "unified_records", {"raw_id": "bigint", "run_id": "string", **UNIFIED_COIN, "ingested_at": "timestamp"}
@@ -20,14 +20,7 @@ def route_records(transaction: Transaction, raw: DataFrame, formats: Sequence[Re
 
     The rows that the two tables held for the formats' sources are replaced; those of other sources stay.
     """
-    valid = is_valid()
-    rows = validate(raw, formats).select(
-        *(name for name in raw.columns if name not in ("external_id", "raw_json")),
-        "bad_fields",
-        F.when(valid, F.col("coin.external_id")).otherwise(F.col("external_id")).alias("external_id"),
-        F.when(~valid, F.col("raw_json")).alias("raw_json"),
-        *(f"coin.{name}" for name in COIN_VALUES),
-    )
+    rows = flattened(validate(raw, formats)).withColumn("raw_json", F.when(~is_valid(), F.col("raw_json")))
     staged = transaction.stage("validated_records", rows, verdict())
     for table, part in ((UNIFIED_RECORDS, ACCEPTED), (QUARANTINE, REJECTED)):
         _forget_sources(transaction, table, formats)

@@ -33,6 +33,7 @@ def test_every_job_is_described_and_every_sql_file_has_its_job():
     [
         ("source_health", ["--as-of", "2025-03-01T00:00Z"], "as_of", at("2025-03-01")),
         ("staleness_history", ["--step", "15m"], "step", timedelta(minutes=15)),
+        ("scheduled_ingest_stream", ["--keep-running"], "keep_running", True),
         ("compare_runs", ["--run-ids", "a", "b"], "run_ids", ["a", "b"]),
         ("rate_limit_breaches", ["--limits", '{"csv": 5}'], "limits", {"csv": 5}),
         ("list_coins", ["--requests", '{"page": 3}', "{}"], "requests", [CoinRequest(page=3), CoinRequest()]),
@@ -48,3 +49,5 @@ def test_the_command_line_runs_a_job(spark, small_dir, tmp_path, monkeypatch, ca
     assert pq.read_table(tmp_path / "result")["source"].to_pylist() == ["csv"]
     cli.main(["source_totals", small_dir])
     assert "total_market_cap" in capsys.readouterr().out
+    with pytest.raises(SystemExit, match="unknown run id: a, b"):
+        cli.main(["compare_runs", small_dir, "--run-ids", "a", "b"])

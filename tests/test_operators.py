@@ -1,6 +1,7 @@
 """The skew-safe operators give the results of their naive counterparts, and spread a hot key."""
 
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
@@ -69,6 +70,12 @@ def test_a_scan_spreads_a_hot_key(skewed, plain_shuffles):
     assert largest_partition_share(ranked) < 0.25
 
 
+def test_without_a_hot_key_a_scan_is_a_single_window(skewed, capsys):
+    even = skewed.where("key <> 'hot'")
+    OrderedGroups(even, ["key"], ["time", "id"]).scan(even, rank=row_number()).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(skewed, plain_shuffles, how):
     table = skewed.where("key <> '1'").groupBy("key").count()
@@ -111,12 +118,12 @@ def test_connected_components(spark):
 
 
 def test_distances_take_few_passes_on_a_long_chain(spark, monkeypatch):
-    passes, materialize_counting = [], graph.materialize_counting
-    monkeypatch.setattr(graph, "materialize_counting", lambda *args: passes.append(1) or materialize_counting(*args))
+    run_pass = Mock(wraps=graph.concurrently)
+    monkeypatch.setattr(graph, "concurrently", run_pass)
     edges = tangled_graph()
     distances = graph.distances_to_smallest(spark.createDataFrame(edges, "src int, dst int")).collect()
     assert {node: (root, distance) for node, root, distance in distances} == breadth_first(edges)
-    assert len(passes) < 20
+    assert 0 < run_pass.call_count < 20
 
 
 def test_logistic_regression_recovers_the_rate_of_each_bin(spark):

@@ -1,6 +1,7 @@
 """Streams over several triggers, with rows out of order, restarts and replayed batches."""
 
 import threading
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -9,12 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from quoteloom import tables
 from quoteloom.catalog import sql_definitions
+from quoteloom.plans.ingestion import Ingestion
 from quoteloom.plans.ledger import POLL_RUNS
-from quoteloom.sources.connectors import CONNECTORS
+from quoteloom.sources.connectors import CONNECTORS, CSV_CONNECTOR, NEWS_CONNECTOR
 from quoteloom.sources.deliveries import RAW_ARCHIVE
-from quoteloom.sources.stored import stream_table
+from quoteloom.sources.stored import adopt_tables, stream_table
 from quoteloom.storage.warehouse import Transaction, Warehouse
 from quoteloom.streaming import jobs, updates
+from quoteloom.streaming.polls import start_ingestion
 from tests.support import model
 from tests.support.tables import assert_same_rows, at, land, read_rows, run_sql, write_table
 
@@ -108,6 +111,23 @@ def test_scheduled_ingestion_carries_cursors_across_triggers(spark, awkward_dir,
     assert Warehouse(spark, root).read(RAW_ARCHIVE).count() == sum(len(poll.batch) for poll in polls)
 
 
+def test_the_polls_of_a_failing_source_are_offered_again(spark, small_dir, tmp_path):
+    def failing_read(landed, checkpoints):
+        raise OSError("share is offline")
+
+    warehouse, landing = Warehouse(spark, str(tmp_path)), partial(stream_table, spark, small_dir)
+    with warehouse.transaction() as transaction:
+        adopt_tables(transaction, small_dir, tables.CHECKPOINTS)
+    broken = Ingestion([replace(CSV_CONNECTOR, read=failing_read), NEWS_CONNECTOR])
+    with pytest.raises(StreamingQueryException, match="share is offline"):
+        start_ingestion(landing, warehouse, None, broken).awaitTermination()
+    assert [row["source"] for row in warehouse.read(RAW_ARCHIVE).select("source").distinct().collect()] == ["rss_feed"]
+
+    start_ingestion(landing, warehouse, None, Ingestion([CSV_CONNECTOR, NEWS_CONNECTOR])).awaitTermination()
+    polls = model.csv_polls(small_dir) + model.news_polls(small_dir)
+    assert warehouse.read(RAW_ARCHIVE).count() == sum(len(poll.batch) for poll in polls)
+
+
 def test_a_stream_with_an_interval_follows_new_files(spark, small_dir, tmp_path):
     rows, warehouse = read_rows(small_dir, tables.COIN_UPDATES), Warehouse(spark, str(tmp_path / "out"))
     land(tmp_path, tables.COIN_UPDATES, rows[:100])
@@ -118,6 +138,7 @@ def test_a_stream_with_an_interval_follows_new_files(spark, small_dir, tmp_path)
         land(tmp_path, tables.COIN_UPDATES, rows)
         query.processAllAvailable()
         assert query.isActive
+        assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
     finally:
         query.stop()
     expected = run_sql(small_dir, sql_definitions()["stream_dedup_updates"])

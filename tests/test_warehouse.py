@@ -1,11 +1,13 @@
 """Atomic commits, upserts and scratch space."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quoteloom.sources.stored import adopt_tables, read_table
-from quoteloom.storage.scratch import CHECKPOINT_DIR_SETTING, materialize
+from quoteloom.storage.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
 from quoteloom.storage.warehouse import MAX_OVERLAYS, CommitConflict, Warehouse
 from quoteloom.tables import Table
 from tests.support.tables import frame, read_rows, write_table
@@ -93,3 +95,11 @@ def test_reading_an_unknown_table_is_an_error(spark, tmp_path):
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = master
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
+        scratch_folder(cluster, "step")
