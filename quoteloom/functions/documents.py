@@ -37,6 +37,7 @@ def string_of_each(document: Column | str, array: str, name: str) -> Column:
 
 
 def element_count(document: Column | str, *names: str) -> Column:
+    """The length of a JSON array. Converting to empty structs saves copying the elements."""
     return F.array_size(member(document, *names, data_type="array<struct<>>"))
 
 
@@ -74,7 +75,6 @@ def has_value(document: Column | str, *names: str) -> Column:
 
 def field_names(document: Column | str) -> Column:
     """The distinct top-level names sorted by code point, empty for anything but an object."""
-    # Converting the values to an empty struct saves copying them.
     names = F.map_keys(member(document, data_type="map<string,struct<>>"))
     return F.coalesce(F.sort_array(names), F.array().cast("array<string>"))
 

@@ -32,7 +32,7 @@ def lookup(
         return facts.join(table, list(on), how)
 
     def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
-        marked = frame.join(F.broadcast(salts), F.xxhash64(*on) == F.col("_hot_key"), "left")
+        marked = frame.join(F.broadcast(salts), _key_hash(on) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
     count = F.coalesce("_salts", F.lit(1))
@@ -41,13 +41,18 @@ def lookup(
     return dealt.join(repeated, [*on, "_salt"], how).drop("_salt")
 
 
+def _key_hash(on: Sequence[str]) -> Column:
+    """Hashing the text lets both sides agree even if they hold the key in integers of different widths."""
+    return F.xxhash64(*(F.col(name).cast("string") for name in on))
+
+
 def _salts_of_hot_keys(sizing: Sizing, on: Sequence[str]) -> DataFrame | None:
     """Hashes of the keys that exceed one slice, with their number of slices. There are fewer than slices.
 
     They are fetched and fixed so that both sides of the join, and any retry, agree on them.
     """
     hot = (
-        sizing.sample.groupBy(F.xxhash64(*on).alias("_hot_key"))
+        sizing.sample.groupBy(_key_hash(on).alias("_hot_key"))
         .agg(F.ceil(F.count("*") / SAMPLES_PER_SLICE).alias("_salts"))
         .where(F.col("_salts") > 1)
         .toArrow()

@@ -14,6 +14,7 @@ The result is exactly that of a window over the whole key.
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -78,20 +79,21 @@ class OrderedGroups:
         self._group = F.struct(*key) if key else F.lit(0)
         parts = (F.col(part) if isinstance(part, str) else part for part in (*key, *order))
         self._position = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
+        self._slice = f"_slice_{uuid4().hex[:8]}"
         self._cuts = self._choose_cuts(measure(like, row_weight))
 
     def scan(self, frame: DataFrame, **columns: Preceding) -> DataFrame:
         """Add one running aggregate for each keyword.
 
-        The result keeps a column ``_slice``, by which a further scan shares this one's shuffle.
+        The result keeps a column with the slice, by which a further scan of these groups shares this one's shuffle.
         """
-        sliced = frame if "_slice" in frame.columns else self._with_slice(frame)
+        sliced = frame if self._slice in frame.columns else self._with_slice(frame)
         inherited = dict.fromkeys(columns, F.lit(None))
         if self._cuts:
             inherited = {name: F.col("_inherited")[name] for name in columns}
-            same_slice = (F.col("_slice") == F.col("_heir_slice")) & (self._group == F.col("_heir_group"))
+            same_slice = (F.col(self._slice) == F.col("_heir_slice")) & (self._group == F.col("_heir_group"))
             sliced = sliced.join(F.broadcast(self._heritage(sliced, columns)), same_slice, "left")
-        earlier = _rows_before(Window.partitionBy(*self._key, "_slice").orderBy(*self._order))
+        earlier = _rows_before(Window.partitionBy(*self._key, self._slice).orderBy(*self._order))
         results = {
             name: scan.combine(inherited[name], scan.over_rows(scan.value).over(earlier))
             for name, scan in columns.items()
@@ -114,7 +116,7 @@ class OrderedGroups:
         return [row for row in sample[stride::stride] if samples_of_key[row.key_hash] > stride]
 
     def _with_slice(self, frame: DataFrame) -> DataFrame:
-        """Add ``_slice``: the number of cuts at or before the row, or null if no cut falls within its key.
+        """Add the slice: the number of cuts at or before the row, or null if no cut falls within its key.
 
         The binary search is unrolled into one projection for each level, which keeps it in generated code.
         """
@@ -127,13 +129,13 @@ class OrderedGroups:
             level = ",".join(cut.position for cut in self._cuts[2**bit - 1 :: 2 ** (bit + 1)])
             passed = F.get(F.from_json(F.lit(f"[{level}]"), level_type, _JSON_OPTIONS), "_node") <= F.col("_position")
             located = located.withColumn("_node", F.col("_node") * 2 + F.when(passed, 1).otherwise(0))
-        return computed_once(located, "_slice", F.col("_node")).drop("_position", "_key_hash", "_node")
+        return computed_once(located, self._slice, F.col("_node")).drop("_position", "_key_hash", "_node")
 
     def _heritage(self, sliced: DataFrame, columns: dict[str, Preceding]) -> DataFrame:
         """What each slice of a cut key inherits from the slices before it: at most two rows for each cut."""
         summaries = (
-            sliced.where(F.col("_slice").isNotNull())
-            .groupBy(F.col("_slice").alias("_heir_slice"), self._group.alias("_heir_group"))
+            sliced.where(F.col(self._slice).isNotNull())
+            .groupBy(F.col(self._slice).alias("_heir_slice"), self._group.alias("_heir_group"))
             .agg(*(scan.over_slice(scan.value, self._position).alias(name) for name, scan in columns.items()))
         )
         earlier = _rows_before(Window.partitionBy("_heir_group").orderBy("_heir_slice"))

@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """Read a table against its declared schema."""
     path = table_path(data_dir, table)
     if SharedFiles(spark, path).exists(path):
-        return spark.read.schema(table.schema).parquet(path)
+        return spark.read.schema(table.schema).parquet(path).selectExpr(*table.columns)
     snapshot = Warehouse(spark, data_dir).snapshot()
     if not snapshot.has(table):
         raise FileNotFoundError(f"{data_dir} has no table {table.name}")

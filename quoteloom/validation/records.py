@@ -47,8 +47,8 @@ def validate_documents(parsed: DataFrame, formats: Sequence[RecordFormat]) -> Da
     converted = parsed.withColumns(texts).withColumns(numerals).withColumns(values)
 
     bad_fields = F.when(is_object("document"), by_source(formats, _bad_fields)).otherwise(F.lit([WHOLE_PAYLOAD]))
-    judged = computed_once(converted, "bad_fields", bad_fields)
-    return judged.withColumn("coin", by_source(formats, _coin)).drop(*texts, *numerals, *values)
+    checked = computed_once(converted, "bad_fields", bad_fields)
+    return checked.withColumn("coin", by_source(formats, _coin)).drop(*texts, *numerals, *values)
 
 
 def by_source(formats: Sequence[RecordFormat], build: Callable[[RecordFormat], Column]) -> Column:

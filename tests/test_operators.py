@@ -65,6 +65,12 @@ def test_sliced_scans_equal_a_window_over_the_whole_key(skewed, key, kept):
     assert_same_rows(scanned.select(expected.columns), expected)
 
 
+def test_scans_by_different_keys_can_follow_each_other(skewed):
+    by_key = OrderedGroups(skewed, ["key"], ["id"]).scan(skewed, in_key=row_number())
+    overall = OrderedGroups(skewed, [], ["id"]).scan(by_key, overall=row_number())
+    assert overall.where("overall = id + 1").count() == ROWS
+
+
 def test_a_scan_spreads_a_hot_key(skewed, plain_shuffles):
     ranked = OrderedGroups(skewed, ["key"], ["time", "id"]).scan(skewed, rank=row_number())
     assert largest_partition_share(ranked) < 0.25
@@ -82,6 +88,11 @@ def test_lookup_equals_a_plain_join(skewed, plain_shuffles, how):
     assert_same_rows(lookup(skewed, table, ["key"], how, spread_by="id"), skewed.join(table, "key", how))
 
 
+def test_lookup_matches_keys_of_different_widths(spark):
+    facts = spark.range(ROWS).withColumn("key", (F.col("id") % 2).cast("int"))
+    assert lookup(facts, spark.range(2).toDF("key"), ["key"], spread_by="id").count() == ROWS
+
+
 def test_lookup_spreads_a_hot_key(skewed, plain_shuffles):
     table = skewed.groupBy("key").count()
     assert largest_partition_share(skewed.join(table, "key", "left")) > 0.5
