@@ -3,11 +3,14 @@ from pathlib import Path
 
 import pytest
 
-from quoteloom.operators.sizing import MIN_SLICE_ROWS_SETTING
+from quoteloom.operators.sizing import DEFAULT_MIN_SLICE_ROWS, MIN_SLICE_ROWS_SETTING
 from quoteloom.session import build_session
 from tests.support import awkward
 from tests.support.tables import INPUT_TABLES, write_table
 
+# Tiny slices send even small inputs down the paths that split hot keys.
+TINY_SLICE_ROWS = 40
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,14 +18,11 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Thousands of tiny queries end before the optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             # A zone with a half-hour offset and a clock change in March exposes any dependence on it.
             "spark.sql.session.timeZone": "America/St_Johns",
-            # Tiny slices send even small inputs down the paths that split hot keys.
-            MIN_SLICE_ROWS_SETTING: "40",
+            MIN_SLICE_ROWS_SETTING: str(TINY_SLICE_ROWS),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -64,3 +64,13 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(autouse=True)
+def default_slices_for_the_sample(request, spark):
+    """Of the two runs of a test that takes ``data_dir``, one splits hot keys and the other leaves them whole."""
+    parameters = request.node.callspec.params if hasattr(request.node, "callspec") else {}
+    if parameters.get("data_dir") == "sample_dir":
+        spark.conf.set(MIN_SLICE_ROWS_SETTING, DEFAULT_MIN_SLICE_ROWS)
+    yield
+    spark.conf.set(MIN_SLICE_ROWS_SETTING, TINY_SLICE_ROWS)
