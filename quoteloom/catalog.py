@@ -1,7 +1,7 @@
 """All jobs by name, and the plain SQL that states what some of them return."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib import import_module, resources
 
 from pyspark.sql import DataFrame
@@ -37,8 +37,8 @@ def all_jobs() -> dict[str, Job]:
     return {name: job for area in AREAS for name, job in jobs_of(area).items()}
 
 
-def sql_definitions() -> dict[str, str]:
+def sql_definitions(areas: Sequence[str] = AREAS) -> dict[str, str]:
     """DuckDB queries that give a job's result for its default options, with no regard for scale."""
-    folders = (resources.files(f"quoteloom.{area}") / "sql" for area in AREAS)
+    folders = (resources.files(f"quoteloom.{area}") / "sql" for area in areas)
     files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in sorted(files, key=str)}

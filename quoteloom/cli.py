@@ -15,8 +15,8 @@ from quoteloom.session import build_session
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, save_to, shown_rows = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
     try:
         result = job(build_session(), data_dir, **options)
@@ -28,10 +28,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown_rows, truncate=80)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quoteloom", description="Run a job over a folder of tables.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -24,6 +24,12 @@ class SharedFiles:
     def list_names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(folder))]
 
+    def create_folder(self, path: str) -> None:
+        """Raises ``FileExistsError`` if the name is taken."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._fs.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:
@@ -32,11 +38,14 @@ class SharedFiles:
             stream.close()
 
     def publish_text(self, path: str, text: str) -> None:
+        self.publish(path, text.encode())
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raises ``FileExistsError`` if the name is taken."""
         draft = self._path(f"{path}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
