@@ -1,0 +1,186 @@
+"""Counting n-grams in Spark into sorted arrays of hashes, which workers map into memory.
+
+There is one table for each order, cut into shards by ranges of the n-gram's 64-bit hash. Every value in a table is
+a sum, so tasks add up what they have before each shuffle and a frequent word or context weighs no more than a rare
+one. The table of one order yields the continuation and context counts of the next lower. Nothing is pruned.
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache, partial
+from typing import NamedTuple
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from numpy.lib.stride_tricks import sliding_window_view
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+
+from quoteloom.llm.words import hashes_of
+from quoteloom.llm.workers import map_batches, row_chunks, utf8
+
+# A table's values. ``count`` is how often the n-gram occurs in the highest order, which has no other column, and
+# after how many different words in the others. The last four describe it as a context: the total count of the longer
+# n-grams that start with it, and how many of those have a count of 1, of 2, and of 3 or more.
+COLUMNS = ("count", "occurrences", "following", "once", "twice", "more")
+CONTEXT_COLUMNS = COLUMNS[2:]
+
+# No word contains a space, so none can be mistaken for these marks.
+_BEGIN, _END = hashes_of([b"begin of text", b"end of text"]).reshape(2, 1)
+_ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_COUNTED_AT_ONCE_BYTES = 4 * 2**20
+_MERGED_AT_ONCE_ROWS = 2**20
+_MESSAGE = "shard int, order int, grams binary, values binary, tally array<bigint>"
+
+
+class _Counts(NamedTuple):
+    """One row per n-gram: the hashes of its words, and the first few of ``COLUMNS``."""
+
+    grams: np.ndarray
+    values: np.ndarray
+
+
+def ngrams_of(texts: Sequence[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """One row of word hashes for each token, which ends in that token, and the number of tokens of each text.
+
+    The tokens are a text's words, parted by ASCII white space and with A to Z lower-cased, and then an end mark.
+    """
+    words = [hashes_of(text.lower().split()) for text in texts]
+    padding = _BEGIN.repeat(order - 1)
+    windows = sliding_window_view(np.concatenate([part for own in words for part in (padding, own, _END)]), order)
+    return windows[windows[:, -1] != _BEGIN], np.array([len(own) + 1 for own in words])
+
+
+def write_tables(docs: DataFrame, folder: str, order: int, shards: int) -> dict[tuple[int, int], list[int]]:
+    """Count the texts and write the tables. Returns a tally for each (order, shard) that has a file.
+
+    A tally holds the sums of ``count`` and ``occurrences``, then how many n-grams have a count of 1, 2, 3, 4 and more.
+    """
+    messages = map_batches(docs.select(utf8().alias("text")), partial(_count, order=order, shards=shards), _MESSAGE)
+    for level in range(order, 0, -1):
+        finish = partial(_finish_shards, folder=folder, order=level, shards=shards)
+        messages = map_batches(messages.repartitionById(shards, "shard"), finish, _MESSAGE)
+    return {(row.order, row.shard): row.tally for row in messages.collect()}
+
+
+def look_up(files: Sequence[str | None], grams: np.ndarray, columns: Sequence[str]) -> np.ndarray:
+    """One row for each of ``columns`` with its value for each n-gram, 0 if unseen. ``files`` are a table's shards."""
+    keys, places = np.unique(_keys(grams), return_inverse=True)
+    values = np.zeros((len(columns), len(keys)))
+    tables = _mapped(tuple(files))
+    for shard, span in _shard_spans(keys, len(files)):
+        if table := tables[shard]:
+            rows = np.minimum(np.searchsorted(table["key"], keys[span]), len(table["key"]) - 1)
+            seen = table["key"][rows] == keys[span]
+            values[:, span] = [table[name][rows] * seen for name in columns]
+    return values.take(places, axis=1)
+
+
+def file_name(order: int, shard: int) -> str:
+    return f"{order}-grams-{shard:05d}.arrow"
+
+
+@lru_cache(maxsize=8)
+def _mapped(files: tuple[str | None, ...]) -> list[dict[str, np.ndarray] | None]:
+    """Views of the files' columns. The operating system shares their pages among the workers of a machine."""
+
+    def columns_of(path: str) -> dict[str, np.ndarray]:
+        with pa.memory_map(path) as source:
+            batch = pa.ipc.open_file(source).get_batch(0)
+        return {name: batch[name].to_numpy() for name in batch.schema.names}
+
+    return [columns_of(path) if path else None for path in files]
+
+
+def _count(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[list[tuple]]:
+    for rows in row_chunks(batches, _COUNTED_AT_ONCE_BYTES):
+        grams, _ = ngrams_of([text for (text,) in rows], order)
+        yield _messages([_Counts(grams, np.ones((len(grams), 1), np.int64))], shards)
+
+
+def _finish_shards(batches: Iterator[pa.RecordBatch], folder: str, order: int, shards: int) -> Iterator[list[tuple]]:
+    """Add up and write the shards that reach this task. Pass on their tallies and what they tell the order below."""
+    received: dict[int, list[_Counts]] = defaultdict(list)
+    for batch in batches:
+        messages = list(zip(*batch.to_pydict().values()))
+        yield [message for message in messages if message[-1]]
+        for shard, _, grams, values, tally in messages:
+            if not tally:
+                words = np.frombuffer(zstandard.decompress(grams), np.uint64).reshape(order, -1)
+                sums = np.frombuffer(zstandard.decompress(values), np.int64).reshape(-1, words.shape[1])
+                received[shard].append(_Counts(words.T, sums.T))
+        for parts in received.values():
+            if sum(len(part.grams) for part in parts[1:]) > max(_MERGED_AT_ONCE_ROWS, len(parts[0].grams)):
+                parts[:] = [_added_up(parts)[1]]
+    while received:
+        shard, parts = received.popitem()
+        keys, counts = _added_up(parts)
+        _write_shard(f"{folder}/{file_name(order, shard)}", keys, counts.values)
+        spectrum = np.bincount(np.minimum(counts.values[:, 0], 5), minlength=6)[1:].tolist()
+        yield [(shard, order, None, None, [int(counts.values[:, 0].sum()), int(_occurrences(counts).sum()), *spectrum])]
+        if order > 1:
+            yield _messages(_shorter(counts), shards)
+
+
+def _occurrences(counts: _Counts) -> np.ndarray:
+    return counts.values[:, min(1, counts.values.shape[1] - 1)]
+
+
+def _shorter(counts: _Counts) -> list[_Counts]:
+    """What n-grams add to the entries of their suffix, as its continuations, and of their prefix, as its followers."""
+    count = counts.values[:, 0]
+    _, suffixes = _added_up([_Counts(counts.grams[:, 1:], np.column_stack([count > 0, _occurrences(counts)]))])
+    _, prefixes = _added_up([_Counts(counts.grams[:, :-1], np.column_stack([count, count == 1, count == 2, count > 2]))])
+    return [
+        _Counts(suffixes.grams, np.pad(suffixes.values, [(0, 0), (0, len(CONTEXT_COLUMNS))])),
+        _Counts(prefixes.grams, np.pad(prefixes.values, [(0, 0), (len(COLUMNS) - len(CONTEXT_COLUMNS), 0)])),
+    ]
+
+
+def _added_up(parts: list[_Counts]) -> tuple[np.ndarray, _Counts]:
+    """The distinct n-grams of all parts with their sums, in the order of their keys. Empties ``parts``."""
+    grams, values = (np.concatenate(arrays) for arrays in zip(*parts))
+    parts.clear()
+    keys = _keys(grams)
+    ranking = np.argsort(keys)
+    keys = keys[ranking]
+    starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    sums = np.add.reduceat(values.take(ranking, axis=0), starts)
+    return keys[starts], _Counts(grams.take(ranking[starts], axis=0), sums)
+
+
+def _messages(parts: list[_Counts], shards: int) -> list[tuple]:
+    """One compressed row for each shard. Spark's own rows would take several times the space."""
+    keys, (grams, values) = _added_up(parts)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [
+        (shard, grams.shape[1], compress(grams[span].T.tobytes()), compress(values[span].T.tobytes()), None)
+        for shard, span in _shard_spans(keys, shards)
+    ]
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    keys = np.zeros(len(grams), np.uint64)
+    for words in grams.T:
+        keys = (keys ^ words) * _ODD_MULTIPLIER
+        keys ^= keys >> np.uint64(32)
+    return keys
+
+
+def _shard_spans(sorted_keys: np.ndarray, shards: int) -> list[tuple[int, slice]]:
+    starts = np.searchsorted(sorted_keys, np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards))
+    ends = np.append(starts[1:], len(sorted_keys))
+    return [(shard, slice(starts[shard], ends[shard])) for shard in np.flatnonzero(ends > starts).tolist()]
+
+
+def _write_shard(location: str, keys: np.ndarray, values: np.ndarray) -> None:
+    """Write under a name of this attempt's own and rename, so that a lost or repeated task leaves a whole file."""
+    narrow = {name: column.astype(np.min_scalar_type(column.max())) for name, column in zip(COLUMNS, values.T)}
+    batch = pa.record_batch({"key": keys, **narrow})
+    file_system, path = FileSystem.from_uri(location.removeprefix("file:"))
+    draft = f"{path}.{uuid4().hex}.draft"
+    with file_system.open_output_stream(draft) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
+        writer.write_batch(batch)
+    file_system.move(draft, path)
