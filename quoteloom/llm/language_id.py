@@ -7,6 +7,7 @@ answer is rejected.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 
 import regex
 import zstandard
@@ -24,7 +25,9 @@ MAX_LANGUAGES = 256
 _BLOCK_BYTES = 2048
 # zstandard stores a short block as it is, whatever the dictionary, unless something in it compresses well.
 _FILLER = b" " * 32
-_COMPRESSION_LEVEL = 5
+# The quick level takes any match that it finds, which can blur a short text. Close calls get the thorough one too.
+_QUICK_LEVEL, _THOROUGH_LEVEL = 5, 13
+_CLOSE_CALL = 0.05
 # Scripts without spaces have very long words. They enter a dictionary in fragments.
 _FRAGMENT_BYTES = 24
 _LETTER = regex.compile(r"\p{L}")
@@ -69,8 +72,7 @@ def language_of_text(spark: SparkSession, dictionaries: Mapping[str, bytes], min
     shared = spark.sparkContext.broadcast(dict(dictionaries))
 
     def judge(texts: list[bytes]) -> list[tuple[str, float, bool]]:
-        compressors = {lang: _compressor(content) for lang, content in shared.value.items()}
-        return [_judge(text, compressors, min_margin) for text in texts]
+        return [_judge(text, shared.value, min_margin) for text in texts]
 
     return text_function(spark, judge, "struct<lang: string, margin: double, rejected: boolean>")("text")
 
@@ -94,10 +96,11 @@ def _spaced(words: list[bytes]) -> bytes:
     return b" ".join([b"", *words, b""])
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+@lru_cache(maxsize=2 * MAX_LANGUAGES)
+def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     """A compressor whose frames have the shortest possible header."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        _COMPRESSION_LEVEL,
+        level,
         source_size=_BLOCK_BYTES,
         dict_size=len(content),
         format=zstandard.FORMAT_ZSTD1_MAGICLESS,
@@ -108,15 +111,22 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _judge(text: bytes, compressors: dict[str, zstandard.ZstdCompressor], min_margin: float) -> tuple[str, float, bool]:
+def _judge(text: bytes, dictionaries: dict[str, bytes], min_margin: float) -> tuple[str, float, bool]:
     if not _LETTER.search(text.decode()):
         return UNDETERMINED, 0.0, True
-    if not compressors:
+    if not dictionaries:
         return UNDETERMINED, 0.0, False
     plain = _spaced(plain_words(text))
     blocks = [plain[start : start + _BLOCK_BYTES] + _FILLER for start in range(0, len(plain), _BLOCK_BYTES)]
+    margin, lang = _winner(blocks, dictionaries, _QUICK_LEVEL)
+    if margin < max(_CLOSE_CALL, min_margin):
+        margin, lang = max((margin, lang), _winner(blocks, dictionaries, _THOROUGH_LEVEL))
+    return lang, margin, margin < min_margin
+
+
+def _winner(blocks: list[bytes], dictionaries: dict[str, bytes], level: int) -> tuple[float, str]:
     (smallest, lang), *others = sorted(
-        (sum(len(compressor.compress(block)) for block in blocks), lang) for lang, compressor in compressors.items()
+        (sum(map(len, map(_compressor(content, level).compress, blocks))), lang)
+        for lang, content in dictionaries.items()
     )
-    margin = 1 - smallest / others[0][0] if others else 1.0
-    return lang, margin, margin < min_margin
+    return (1 - smallest / others[0][0] if others else 1.0), lang
