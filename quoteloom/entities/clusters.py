@@ -73,7 +73,7 @@ def ticker_families(coins: DataFrame, updates: DataFrame) -> DataFrame:
         _node(_COIN_NODE, F.to_json(F.array(*COIN_KEY))).alias("dst"),
     )
     related = (
-        distances_to_smallest(edges.distinct())
+        distances_to_smallest(materialize(edges))
         .where(F.col("node").startswith(_SYMBOL_NODE))
         .select(
             _unmarked("node").alias("canonical_symbol"),

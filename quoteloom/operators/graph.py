@@ -5,7 +5,7 @@ executors, and gives every join two plain inputs of known size, which adaptive e
 split at a hub.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,27 @@ from quoteloom.storage.scratch import materialize, materialize_counting
 
 SHORTCUTS_PER_NODE = 8
 # Around a cycle shortcuts could double for ever.
-_LONGEST_SHORTCUT = 2**20
+_LONGEST_SHORTCUT = 2**40
+# Contraction goes on for as long as it leaves no more than this share of the links.
+_WORTHWHILE_SHARE = 0.9
+
+# The columns of a walk: after its first link, and after it has been joined to the ``next`` walk.
+_WALK = {
+    "src": ("src", "src"),
+    "src_degree": ("src_degree", "src_degree"),
+    "first": ("dst", "first"),
+    "last": ("src", "next.last"),
+    "dst": ("dst", "next.dst"),
+    "dst_degree": ("degree", "next.dst_degree"),
+    "length": ("length", "length + next.length"),
+    "best": (
+        "struct(root, distance + length AS distance)",
+        "least(best, struct(next.best.root, next.best.distance + length AS distance))",
+    ),
+    "smallest": ("dst", "least(smallest, next.smallest)"),
+    "goes_on": ("degree = 2", "next.goes_on AND smallest <> next.smallest"),
+}
+_FIRST_STEP, _JOINED_WALKS = ([f"{forms[case]} AS {name}" for name, forms in _WALK.items()] for case in (0, 1))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -73,45 +93,93 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 def distances_to_smallest(edges: DataFrame) -> DataFrame:
     """For each ``node`` of undirected ``edges`` (src, dst): its component's smallest node and how far it is.
 
-    Nodes pass (root, distance) to their neighbours until nothing improves, which makes the result exact.
-    Alone that takes one pass for each link of a chain, so every pass also adds shortcuts that are twice as
-    long as the last ones. A node keeps only a few of them: they speed things up and decide nothing. Chains and rings
-    then take a logarithmic number of passes; a long chain that branches everywhere gains less.
+    Leaves are peeled off and paths are contracted to single links, again and again, which uses up trees, chains and
+    rings in a logarithmic number of passes. In what is left, nodes pass (root, distance) on until nothing improves.
+    Last, the removed nodes take their labels from the ends of their paths.
     """
-    links = shortcuts = materialize(_both_ways(edges).withColumn("length", F.lit(1).cast("long")))
-    labels = links.groupBy(F.col("src").alias("node")).agg(
-        F.least("node", F.min("dst")).alias("root"), (F.min("dst") < F.col("node")).cast("long").alias("distance")
-    )
+    labels = _both_ways(edges).select("src").distinct().selectExpr("src AS node", "src AS root", "0L AS distance")
+    links = _both_ways(_without_loops_and_copies(edges)).withColumn("length", F.lit(1).cast("long"))
+    links, remaining = materialize_counting(links)
+    ways_back, shrinking = [], True
+    while remaining and shrinking:
+        walks = _walks_to_junctions(links, labels)
+        labels = materialize(_best_labels(labels, walks.select(F.col("src").alias("node"), "best.*")))
+        arrived = walks.where(F.col("dst_degree") > 2)
+        ways_back.append(arrived.where(F.col("src_degree") <= 2).select("dst", "src", "length").toDF(*links.columns))
+        between_junctions = arrived.where((F.col("src_degree") > 2) & (F.col("src") != F.col("dst")))
+        links, left = materialize_counting(between_junctions.groupBy("src", "dst").agg(F.min("length").alias("length")))
+        remaining, shrinking = left, left <= remaining * _WORTHWHILE_SHARE
+    if remaining:
+        core = labels.join(links.select(F.col("src").alias("node")).distinct(), "node", "left_semi")
+        labels = _best_labels(labels, _settled(core, links))
+    for way_back in reversed(ways_back):
+        labels = materialize(_best_labels(labels, _offers(labels, way_back)))
+    return labels.drop("improved")
+
+
+def _walks_to_junctions(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """Follow each link onwards through nodes with two links, doubling the stretch in every pass.
+
+    A walk leaves ``src`` for ``first``, reaches ``dst`` from ``last`` after ``length``, and has met the label ``best``
+    on its way. One that meets its ``smallest`` node again has gone round a ring and ends too.
+    """
+    degrees = links.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    nodes = materialize(degrees.join(labels, "node"))
+    starts, ends = nodes.select("node", "degree").toDF("src", "src_degree"), nodes.withColumnRenamed("node", "dst")
+    walks = links.join(starts, "src").join(ends, "dst").selectExpr(*_FIRST_STEP)
+    finished = []
+    while True:
+        walks, unfinished = materialize_counting(walks, F.col("goes_on"))
+        if not unfinished:
+            return reduce(DataFrame.unionByName, finished, walks)
+        onwards = walks.where(F.col("src_degree") == 2).select(F.struct("*").alias("next"))
+        continues = (F.col("dst") == F.col("next.src")) & (F.col("last") != F.col("next.first"))
+        longer = walks.where("goes_on").join(onwards, continues).selectExpr(*_JOINED_WALKS)
+        ended = walks.where(~F.col("goes_on"))
+        finished.append(ended.where(F.col("src_degree") != 2))
+        walks = ended.where(F.col("src_degree") == 2).unionByName(longer)
+
+
+def _settled(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Pass on the labels that have changed until none does, which makes them exact.
+
+    Alone that takes one pass for each link of a long way, so every pass also adds shortcuts that span two of the last
+    ones. A node keeps only a few of them: they speed things up and decide nothing.
+    """
+    labels, shortcuts = labels.withColumn("improved", F.lit(False)), links
     while True:
-        relax = partial(materialize_counting, _relaxed(labels, links), F.col("improved"))
+        offers = _offers(labels.where("improved"), links).unionByName(_offers(labels, shortcuts))
+        relax = partial(materialize_counting, _best_labels(labels, offers), F.col("improved"))
         double = partial(materialize_counting, _doubled(shortcuts, links))
-        (labels, improvements), (shortcuts, new_shortcuts) = concurrently(edges.sparkSession, [relax, double])
+        (labels, improvements), (shortcuts, new_shortcuts) = concurrently(links.sparkSession, [relax, double])
         if not improvements:
-            return labels.drop("improved")
+            return labels
         if new_shortcuts:
             links = links.unionByName(shortcuts)
 
 
-def _relaxed(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Each node's best label among its own and those that reach it over one link. Its own wins a tie."""
-    offers = labels.join(links, F.col("node") == F.col("src")).select(
-        F.col("dst").alias("node"),
-        "root",
-        (F.col("distance") + F.col("length")).alias("distance"),
-        F.lit(True).alias("improved"),
+def _offers(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """The labels that reach each node over one link."""
+    return labels.join(links, F.col("node") == F.col("src")).select(
+        F.col("dst").alias("node"), "root", (F.col("distance") + F.col("length")).alias("distance")
     )
-    candidates = labels.withColumn("improved", F.lit(False)).unionByName(offers)
+
+
+def _best_labels(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    """Each node's best label, and whether an offer has ``improved`` it. Its own wins a tie."""
+    candidates = labels.withColumn("improved", F.lit(False)).unionByName(offers.withColumn("improved", F.lit(True)))
     label = ["root", "distance", "improved"]
     return first_per_key(candidates, ["node"], label, label)
 
 
 def _doubled(shortcuts: DataFrame, links: DataFrame) -> DataFrame:
-    """Join shortcuts of one length end to end, between nodes that no shorter link connects yet."""
+    """Join shortcuts end to end, between nodes that no link connects yet."""
 
     def few(pairs: DataFrame) -> DataFrame:
         return top_per_key(pairs, ["src"], [F.xxhash64("src", "dst")], SHORTCUTS_PER_NODE, "choice").drop("choice")
 
-    first_halves = shortcuts.where(F.col("length") < _LONGEST_SHORTCUT).toDF("src", "via", "length")
-    joined = first_halves.join(few(shortcuts).select("src", "dst").toDF("via", "dst"), "via")
-    longer = joined.where(F.col("src") != F.col("dst")).select("src", "dst", (F.col("length") * 2).alias("length"))
-    return few(longer.distinct().join(links, ["src", "dst"], "left_anti"))
+    first_halves = shortcuts.where(F.col("length") < _LONGEST_SHORTCUT).toDF("src", "via", "first_half")
+    joined = first_halves.join(few(shortcuts).toDF("via", "dst", "second_half"), "via")
+    length = F.min(F.col("first_half") + F.col("second_half")).alias("length")
+    longer = joined.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(length)
+    return few(longer.join(links, ["src", "dst"], "left_anti"))
