@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quoteloom import defaults
 from quoteloom.coins import history, prices, sketches, upsert
 from quoteloom.sources.deliveries import RAW_ARCHIVE
-from quoteloom.sources.stored import read_raw_records, read_table
+from quoteloom.sources.stored import read_coins_and_updates, read_table
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.tables import COIN_UPDATES, COINS, RUNS, UNIFIED_COIN
 from quoteloom.validation.formats import POLLED_FORMATS
@@ -16,18 +16,18 @@ from quoteloom.validation.routing import route_records
 
 def upsert_coins(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the update log into the stored coins and commit the result as the new coins table."""
-    merged = upsert.apply_updates(*_coins_and_updates(spark, data_dir))
+    merged = upsert.apply_updates(*read_coins_and_updates(spark, data_dir))
     return Warehouse(spark, output_dir).publish(COINS, merged).drop("coin_id")
 
 
 def upsert_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many coins each run inserted and how many it updated."""
-    return upsert.count_outcomes(*_coins_and_updates(spark, data_dir))
+    return upsert.count_outcomes(*read_coins_and_updates(spark, data_dir))
 
 
 def committed_coins(spark: SparkSession, data_dir: str, *, as_of: datetime = defaults.WEEK_BEFORE_REPORT) -> DataFrame:
     """Show the coins table as it stood at ``as_of``, from the runs that had succeeded by then."""
-    coins, updates = _coins_and_updates(spark, data_dir)
+    coins, updates = read_coins_and_updates(spark, data_dir)
     visible = upsert.of_successful_runs(updates, read_table(spark, data_dir, RUNS), "update_id", as_of)
     return upsert.apply_updates(coins, visible).select(*UNIFIED_COIN, "run_id")
 
@@ -46,7 +46,7 @@ def compact_update_log(
 
 def replay_raw_archive(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Rebuild the coins table from the raw records of successful runs, and quarantine the invalid ones."""
-    archive, runs = read_raw_records(spark, data_dir, RAW_ARCHIVE), read_table(spark, data_dir, RUNS)
+    archive, runs = read_table(spark, data_dir, RAW_ARCHIVE), read_table(spark, data_dir, RUNS)
     with Warehouse(spark, output_dir).transaction() as transaction:
         unified = route_records(transaction, upsert.of_successful_runs(archive, runs, "raw_id"), POLLED_FORMATS)
         rebuilt = transaction.replace(COINS.with_columns(versions="bigint"), upsert.rebuild_coins(unified))
@@ -55,17 +55,17 @@ def replay_raw_archive(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the updates that overwrite a coin with older data than it already had."""
-    return history.late_updates(*_coins_and_updates(spark, data_dir))
+    return history.late_updates(*read_coins_and_updates(spark, data_dir))
 
 
 def coin_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every symbol and name that each coin has carried, with the period in which it held."""
-    return history.identity_versions(*_coins_and_updates(spark, data_dir))
+    return history.identity_versions(*read_coins_and_updates(spark, data_dir))
 
 
 def daily_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconstruct each source's coin count and total market cap at the end of every day."""
-    return history.daily_totals(*_coins_and_updates(spark, data_dir))
+    return history.daily_totals(*read_coins_and_updates(spark, data_dir))
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,3 @@ def approx_hot_coins(
 ) -> DataFrame:
     """Find the coins that receive a large share of all updates."""
     return sketches.hot_coins(read_table(spark, data_dir, COIN_UPDATES), min_share, tolerance)
-
-
-def _coins_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, COINS), read_table(spark, data_dir, COIN_UPDATES)

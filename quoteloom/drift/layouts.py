@@ -1,6 +1,6 @@
 """Judging a record's layout, its set of top-level field names, against the source's registered schema."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from quoteloom.functions.documents import field_names
 from quoteloom.functions.numbers import divide_half_even, exceeds_share, percent_text
 from quoteloom.functions.similarity import matched_characters
+from quoteloom.operators.joins import lookup
 from quoteloom.operators.parsing import computed_once, with_document
+from quoteloom.storage.scratch import materialize
 from quoteloom.tables import MARKET
 
 # The fields that a market record is expected to have.
@@ -63,6 +65,15 @@ def with_fields(raw: DataFrame) -> DataFrame:
     return computed_once(with_document(raw, "raw_json"), "fields", field_names("document"))
 
 
+def once_per_layout(rows: DataFrame, judge: Callable[[DataFrame], DataFrame], spread_by: str) -> DataFrame:
+    """Add to the rows what ``judge`` adds to their distinct (source, fields), and keep those whose layout it keeps.
+
+    A real rename shows in every record of every run, and matching names costs far more than this join.
+    """
+    rows = materialize(rows)
+    return lookup(rows, judge(rows.select("source", "fields").distinct()), ["source", "fields"], spread_by=spread_by)
+
+
 def with_differences(rows: DataFrame, policy: DriftPolicy) -> DataFrame:
     """Add the sorted ``missing_fields`` and ``extra_fields`` to rows that have ``source`` and ``fields``."""
     expected = policy.expected()

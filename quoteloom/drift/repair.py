@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.drift.layouts import DriftPolicy, with_differences, with_fields, with_renames
+from quoteloom.drift.layouts import DriftPolicy, once_per_layout, with_differences, with_fields, with_renames
 from quoteloom.functions.documents import entries
-from quoteloom.operators.parsing import computed_once
+from quoteloom.functions.json_text import has_inexact_number
+from quoteloom.operators.parsing import computed_once, with_document, with_exact_document
 from quoteloom.validation.formats import RecordFormat
 from quoteloom.validation.records import is_valid, validate_documents
 
@@ -16,19 +17,31 @@ def repair_records(
     """The records with a confident rename that are valid once it is undone, in the unified coin schema.
 
     ``repaired_fields`` names what was filled in and ``was_valid`` tells whether the record had passed
-    without it. Nothing is shuffled.
+    without it.
     """
     records = with_differences(with_fields(raw.where(F.col("source") == record_format.source)), policy)
-    renamed = with_renames(records, min_similarity).where(F.size("renames") > 0)
+    suspects = records.where((F.size("missing_fields") > 0) & (F.size("extra_fields") > 0))
 
-    def with_restored_names(values: Column) -> Column:
+    def with_any_renames(layouts: DataFrame) -> DataFrame:
+        return with_renames(with_differences(layouts, policy), min_similarity).where(F.size("renames") > 0)
+
+    def restored(values: Column) -> Column:
         moved = F.transform("renames", lambda rename: values[rename["matched_to"]])
-        return F.map_concat(values, F.map_from_arrays("renames.missing_field", moved))
+        return F.to_variant_object(F.map_concat(values, F.map_from_arrays("renames.missing_field", moved)))
 
-    before = validate_documents(renamed, [record_format]).select(
-        "raw_id", "source", "renames", entries("document").alias("entries"), is_valid().alias("was_valid")
+    renamed = once_per_layout(suspects.select("raw_id", "source", "fields", "raw_json"), with_any_renames, "raw_id")
+    parsed = with_exact_document(with_document(renamed, "raw_json"), "raw_json")
+    before = validate_documents(parsed, [record_format]).select(
+        "raw_id",
+        "source",
+        "renames",
+        entries("document").alias("entries"),
+        F.when(has_inexact_number(F.col("raw_json")), entries("exact_document")).alias("exact_entries"),
+        is_valid().alias("was_valid"),
     )
-    repaired = computed_once(before, "document", F.to_variant_object(with_restored_names(F.col("entries"))))
+    repaired = computed_once(before, "document", restored(F.col("entries")))
+    exact = F.when(F.isnull("exact_entries"), F.col("document")).otherwise(restored(F.col("exact_entries")))
+    repaired = computed_once(repaired, "exact_document", exact)
     return (
         validate_documents(repaired, [record_format])
         .where(is_valid())

@@ -1,9 +1,11 @@
 """Drift reports over all records. The inputs have ``source``, ``run_id``, ``ingested_at`` and ``fields``."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.drift.layouts import DriftPolicy, assess, schema_name, with_differences, with_renames
+from quoteloom.drift.layouts import DriftPolicy, assess, once_per_layout, schema_name, with_differences, with_renames
 from quoteloom.functions.numbers import divide_half_even, exact, ratio
 from quoteloom.functions.text import derived_id
 from quoteloom.functions.times import newest_first
@@ -40,7 +42,8 @@ def layout_report(records: DataFrame, policy: DriftPolicy) -> DataFrame:
 
 def run_summary(records: DataFrame, policy: DriftPolicy) -> DataFrame:
     """Per run: how many of its records drift, their mean confidence and their distinct warnings."""
-    layouts = assess(_count_layouts(records.where(policy.is_registered()), "source", "run_id"), policy)
+    counts = _count_layouts(records.where(policy.is_registered()), "source", "run_id")
+    layouts = once_per_layout(counts, partial(assess, policy=policy), spread_by="run_id")
     # A layout appears once for each warning and its records are counted at the first.
     spread = layouts.select("*", F.posexplode_outer("warnings").alias("index", "warning"))
     weight = F.when(F.col("index") > 0, 0).otherwise(F.col("records"))
@@ -58,7 +61,8 @@ def run_summary(records: DataFrame, policy: DriftPolicy) -> DataFrame:
 
 def log_entries(records: DataFrame, policy: DriftPolicy) -> DataFrame:
     """Rows for ``DRIFT_ENTRIES``. An entry's id follows from its run and layout, so it can be recognised."""
-    layouts = assess(_count_field_sets(records.where(policy.is_registered()), "source", "run_id"), policy)
+    counts = _count_field_sets(records.where(policy.is_registered()), "source", "run_id")
+    layouts = once_per_layout(counts, partial(assess, policy=policy), spread_by="run_id")
 
     def as_match(rename: Column) -> Column:
         return F.struct(rename["matched_to"].alias("matched_to"), rename["similarity"].alias("confidence"))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quoteloom import defaults
 from quoteloom.coins.timeline import UPDATE_ORDER
-from quoteloom.entities import clusters, pricing, reports, resolution
+from quoteloom.entities import clusters, election, merging, pricing, reports, resolution
 from quoteloom.entities.confidence import score_links
 from quoteloom.entities.duplicates import near_duplicates
 from quoteloom.entities.mentions import find_mentions
-from quoteloom.sources.stored import adopt_tables, read_table
+from quoteloom.sources.stored import adopt_tables, has_table, read_coins_and_updates, read_table
+from quoteloom.storage.scratch import materialize
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.tables import COIN_KEY, COIN_UPDATES, COINS, ENTITIES, KNOWN_SYMBOLS, MAPPINGS
 
@@ -25,7 +26,7 @@ def resolve_master_entities(spark: SparkSession, data_dir: str, *, output_dir: s
         adopt_tables(transaction, data_dir, ENTITIES)
         stored = transaction.read(table)
         founded = resolution.found_entities_from_arrivals(
-            read_table(spark, data_dir, COIN_UPDATES),
+            _unaliased(read_table(spark, data_dir, COIN_UPDATES), data_dir),
             UPDATE_ORDER,
             coins,
             stored,
@@ -52,7 +53,7 @@ def backfill_entities(spark: SparkSession, data_dir: str, *, output_dir: str | N
     with Warehouse(spark, output_dir).transaction() as transaction:
         adopt_tables(transaction, data_dir, ENTITIES)
         founded = resolution.found_entities(
-            read_table(spark, data_dir, COINS),
+            _unaliased(read_table(spark, data_dir, COINS), data_dir),
             ["created_at", "coin_id"],
             transaction.read(ENTITIES),
             read_table(spark, data_dir, KNOWN_SYMBOLS),
@@ -63,7 +64,7 @@ def backfill_entities(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def link_entity_mappings(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Write the table that maps every coin to one entity, following the coins whose symbol changed."""
-    links = resolution.relink(read_table(spark, data_dir, COINS), read_table(spark, data_dir, COIN_UPDATES))
+    links = resolution.relink(*(_unaliased(records, data_dir) for records in read_coins_and_updates(spark, data_dir)))
     table = MAPPINGS.with_columns(previous_symbol="string", action="string")
     return (
         Warehouse(spark, output_dir)
@@ -149,5 +150,43 @@ def match_confidence_model(
     return score_links(*_entities_and_coins(spark, data_dir), train_before)
 
 
+def elect_primary_sources(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_before: datetime = defaults.MATCH_TRAINING_END,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """List each entity's sources with their learned confidence, and make the most trusted one its primary source."""
+    entities, coins = _entities_and_coins(spark, data_dir)
+    scored = materialize(election.scored_coins(coins, score_links(entities, coins, train_before)))
+    elected = materialize(election.elect(entities, scored))
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        transaction.replace(MAPPINGS, election.elected_mappings(scored, elected))
+        transaction.replace(ENTITIES, election.elected_entities(entities, elected))
+    return elected
+
+
+def merge_duplicate_entities(
+    spark: SparkSession, data_dir: str, *, max_name_distance: int = 2, output_dir: str | None = None
+) -> DataFrame:
+    """Keep one entity of each group of near duplicates, move the coins to it, and keep the other tickers as aliases."""
+    entities, coins = _entities_and_coins(spark, data_dir)
+    merges = materialize(merging.plan_merges(entities, coins, max_name_distance))
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        adopt_tables(transaction, data_dir, merging.ALIASES)
+        transaction.replace(ENTITIES, merging.surviving_entities(entities, merges))
+        transaction.replace(MAPPINGS, merging.merged_mappings(coins, merges))
+        transaction.replace(merging.ALIASES, merging.merged_aliases(transaction.read(merging.ALIASES), merges))
+    return merges
+
+
 def _entities_and_coins(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, ENTITIES), read_table(spark, data_dir, COINS)
+    return read_table(spark, data_dir, ENTITIES), _unaliased(read_table(spark, data_dir, COINS), data_dir)
+
+
+def _unaliased(records: DataFrame, data_dir: str) -> DataFrame:
+    """Where entities have been merged, the records of a retired symbol belong to its survivor."""
+    if not has_table(records.sparkSession, data_dir, merging.ALIASES):
+        return records
+    return merging.under_surviving_symbols(records, read_table(records.sparkSession, data_dir, merging.ALIASES))

@@ -18,6 +18,15 @@ def split_records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def count_records(content: Column | str) -> Column:
+    return F.regexp_count(content, F.lit(_RECORD))
+
+
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a line that begins a record ends inside a quoted cell."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z')
+
+
 def split_cells(record: Column) -> Column:
     """The cells of one record, unquoted and untrimmed."""
     written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_CELL}),"), 1)

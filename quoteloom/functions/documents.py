@@ -3,18 +3,9 @@
 Every accessor gives null, or false, when the document is null or has another shape.
 """
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Patterns that find the extent of a value in text that is known to be well-formed JSON.
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-_FLAT = rf'[^"\[\]{{}}]++|{_STRING}'
-_MAX_DEPTH = 16
-_NESTED = "|".join([rf"[\[{{](?:{_FLAT}"] * _MAX_DEPTH) + r")*+[\]}]" * _MAX_DEPTH
-_VALUE = rf"(?:{_NESTED}|{_STRING}|[\w.+-]++)"
-
 
 def _path(names: tuple[str, ...]) -> str:
     return "$" + "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
@@ -41,24 +32,6 @@ def element_count(document: Column | str, *names: str) -> Column:
     return F.array_size(member(document, *names, data_type="array<struct<>>"))
 
 
-def element_texts(document: Column | str, text: Column | str, name: str | None = None) -> Column:
-    """The elements of the array that a document is, or has under ``name``, each as JSON text.
-
-    They are cut verbatim from the document's ``text``, because writing a parsed value out again would pass
-    its numbers through doubles. Only arrays that the pattern cannot follow to their end are written anew.
-    """
-    names = () if name is None else (name,)
-    opening = r"\A\s*+\["
-    if name is not None:
-        key = f'"{re.escape(name)}"'
-        other_members = rf"(?:\s*+(?!{key}){_STRING}\s*+:\s*+{_VALUE}\s*+,)*+"
-        opening = rf"\A\s*+\{{{other_members}\s*+{key}\s*+:\s*+\["
-    verbatim = F.regexp_extract_all(text, F.lit(rf"\G(?:{opening}|\s*+,)\s*+({_VALUE})"), 1)
-    if_complete = F.filter(F.array(verbatim), lambda texts: F.size(texts) == element_count(document, *names))
-    rewritten = F.transform(member(document, *names, data_type="array<variant>"), lambda each: F.to_json(each))
-    return F.coalesce(F.get(if_complete, 0), rewritten)
-
-
 def entries(document: Column | str) -> Column:
     """The top-level fields of a JSON object as a map from names to documents."""
     return member(document, data_type="map<string,variant>")

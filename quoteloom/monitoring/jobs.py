@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import defaults
 from quoteloom.monitoring import exposition, metrics, rate_limits, service_logs
-from quoteloom.sources.stored import read_table
+from quoteloom.sources.stored import has_table, read_table
 from quoteloom.storage.warehouse import Warehouse
-from quoteloom.tables import COINS, DRIFT_LOG, RUNS, SERVICE_LOGS, Table
+from quoteloom.tables import BACKFILL_LOGS, COINS, DRIFT_LOG, RUNS, SERVICE_LOGS, Table
 
 METRIC_LINES = Table("metric_lines", {"line_no": "bigint", "line": "string"})
 METRICS_DOCUMENT = "metrics_document"
@@ -70,5 +70,9 @@ def rate_limit_breaches(
 def token_bucket_headroom(
     spark: SparkSession, data_dir: str, *, limits: Mapping[str, int] = rate_limits.CALL_LIMITS
 ) -> DataFrame:
-    """Show how close each day's bursts of calls came to emptying the source's token bucket."""
-    return rate_limits.daily_headroom(read_table(spark, data_dir, SERVICE_LOGS), limits)
+    """Show how close each day's bursts of calls came to emptying the source's token bucket.
+
+    Backfill jobs draw on the same buckets, so their calls count too if the folder has their log.
+    """
+    logs = [SERVICE_LOGS, BACKFILL_LOGS] if has_table(spark, data_dir, BACKFILL_LOGS) else [SERVICE_LOGS]
+    return rate_limits.daily_headroom(rate_limits.combined([read_table(spark, data_dir, log) for log in logs]), limits)

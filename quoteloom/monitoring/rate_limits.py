@@ -1,7 +1,8 @@
 """Auditing the pollers' calls to the sources against the rate limits. Copies of a log line count once."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ CALL_LIMITS = {MARKET: 30, NEWS: 20}
 _MINUTE = timedelta(minutes=1)
 
 
+def combined(logs: Sequence[DataFrame]) -> DataFrame:
+    """Several logs as one. Each numbers its own lines, so a line's id also names its log."""
+    marked = (log.withColumn("log_id", F.struct(F.lit(place).alias("log"), "log_id")) for place, log in enumerate(logs))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
+
+
 def minutes_over_limit(logs: DataFrame, limits: Mapping[str, int] = CALL_LIMITS) -> DataFrame:
     """The whole minutes in which a source was called more often than its limit allows."""
     per_minute = (

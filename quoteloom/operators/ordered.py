@@ -5,7 +5,8 @@ A window sends all rows of a key to one task. Here a hot key is cut along its or
 1. A bounded sample gives the cuts. They enter the plan as a constant, so a row's slice is a pure
    function of the row and a retried task produces the same output.
 2. The rows of the keys that are cut are aggregated to one summary for each of their slices, from which
-   follows what a slice inherits from those before it. All other keys stay whole.
+   follows what a slice inherits from those before it. That small table is stored, so that the final plan,
+   also of chained scans, reads and shuffles its input once. All other keys stay whole.
 3. An ordinary window runs within each slice and is combined with the inherited value.
 
 The result is exactly that of a window over the whole key.
@@ -22,6 +23,7 @@ from pyspark.sql.types import ArrayType
 
 from quoteloom.operators.parsing import computed_once
 from quoteloom.operators.sizing import Sizing, measure
+from quoteloom.storage.scratch import materialize
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
@@ -74,13 +76,13 @@ class OrderedGroups:
     order columns, such as the table before it is deduplicated or parsed.
     """
 
-    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[Column | str], row_weight: int = 1) -> None:
+    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> None:
         self._key, self._order = list(key), list(order)
         self._group = F.struct(*key) if key else F.lit(0)
         parts = (F.col(part) if isinstance(part, str) else part for part in (*key, *order))
         self._position = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
         self._slice = f"_slice_{uuid4().hex[:8]}"
-        self._cuts = self._choose_cuts(measure(like, row_weight))
+        self._cuts = self._choose_cuts(measure(like))
 
     def scan(self, frame: DataFrame, **columns: Preceding) -> DataFrame:
         """Add one running aggregate for each keyword.
@@ -92,7 +94,7 @@ class OrderedGroups:
         if self._cuts:
             inherited = {name: F.col("_inherited")[name] for name in columns}
             same_slice = (F.col(self._slice) == F.col("_heir_slice")) & (self._group == F.col("_heir_group"))
-            sliced = sliced.join(F.broadcast(self._heritage(sliced, columns)), same_slice, "left")
+            sliced = sliced.join(F.broadcast(materialize(self._heritage(sliced, columns))), same_slice, "left")
         earlier = _rows_before(Window.partitionBy(*self._key, self._slice).orderBy(*self._order))
         results = {
             name: scan.combine(inherited[name], scan.over_rows(scan.value).over(earlier))

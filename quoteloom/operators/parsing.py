@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of document"
+from quoteloom.functions.json_text import has_inexact_number, with_quoted_numbers
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -28,13 +28,23 @@ def with_document(frame: DataFrame, text: Column | str) -> DataFrame:
     """Add ``document``: the text parsed as strict JSON, or null if it is not well-formed.
 
     Spark's parser stops after the first value and would accept '{"a": 1} junk'. The text is therefore
-    parsed as the first element of an array whose second element must come out intact.
+    parsed as the first element of an array whose second element, a hash of the text, must come out intact.
 
     An object that repeats a name is well-formed JSON and its last value counts. Spark offers that only
     as a session setting, which this function turns on.
     """
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get("_framed", "$[1]", "string") == _END_MARK
+    end_mark = F.xxhash64(text)
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
+    complete = F.try_variant_get("_framed", "$[1]", "bigint") == end_mark
     document = F.when(complete, F.try_variant_get("_framed", "$[0]", "variant"))
     return computed_once(frame.withColumn("_framed", framed), "document", document).drop("_framed")
+
+
+def with_exact_document(parsed: DataFrame, text: str) -> DataFrame:
+    """Add ``exact_document``, from which every number can be read as text with all the digits that it was given.
+
+    It is the ``document`` itself, unless the parser may have read one of its numbers as a double.
+    """
+    again = F.when(has_inexact_number(F.col(text)), F.try_parse_json(with_quoted_numbers(F.col(text))))
+    return parsed.withColumn("exact_document", F.coalesce(again, "document"))

@@ -1,47 +1,58 @@
-"""Ingesting a batch of landed polls, however many, as one transaction.
+"""Ingesting the landed polls of each source, however many, as one transaction of its own.
 
-For each source in turn, the pending polls are read from the stored cursors, validated and written once.
-These files become the raw archive; the accepted ones also the update log and the rejected ones the quarantine.
-From their narrow columns the batch then derives, for all sources together:
+An attempt is put on record as started. Then the pending polls are read from the stored cursors, validated and
+written once. These files become the raw archive; the accepted ones also the update log and the rejected ones the
+quarantine. The other tables follow from their narrow columns:
 
     staged records ─┬─ drift log
                     ├─ coins ─┬─ master entities
                     │         └─ entity mappings
-                    └─ runs ──── checkpoints
+                    ├─ checkpoints
+                    └─ runs
 
-Nothing is visible before the transaction commits, so records and cursors always move together. The work
-grows with the batch: the stored tables are scanned for the keys that it touches but are not rewritten.
+Nothing is visible before the transaction commits, so records and cursors always move together. After an error in
+any step, only the failure is committed. The work grows with the batch: the stored tables are scanned for the
+source and keys that it touches, and never rewritten.
 """
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.coins.upsert import apply_updates
 from quoteloom.drift.layouts import DEFAULT_POLICY, DriftPolicy
 from quoteloom.drift.reports import DRIFT_ENTRIES, log_entries
+from quoteloom.entities.merging import ALIASES, under_surviving_symbols
 from quoteloom.entities.resolution import ENTITY_KEY, found_entities_from_arrivals, mappings_of, with_canonical_symbol
 from quoteloom.functions.documents import field_names
-from quoteloom.functions.times import instant
 from quoteloom.operators.concurrency import concurrently
 from quoteloom.plans import ledger
+from quoteloom.plans.faults import COMMIT, ENTITY_STEP, READ, Fault, WorkerStopped
+from quoteloom.plans.ledger import ATTEMPTS, FEED_CHECKPOINTS, POLL_RUNS, Attempt
 from quoteloom.sources.connectors import CONNECTORS, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE, deliver
-from quoteloom.storage.warehouse import StagedRows, Transaction
+from quoteloom.sources.stored import adopt_tables
+from quoteloom.storage.warehouse import StagedRows, Transaction, Warehouse
 from quoteloom.tables import (
     CHECKPOINTS,
     COIN_KEY,
     COIN_UPDATES,
     COINS,
+    COINS_BEFORE_UPDATES,
     ENTITIES,
+    FAILED,
     KNOWN_SYMBOLS,
     MAPPINGS,
     QUARANTINE,
+    STARTED,
+    SUCCESS,
     Table,
 )
 from quoteloom.validation.records import ACCEPTED, REJECTED, flattened, validate_documents, verdict
@@ -50,128 +61,204 @@ logger = logging.getLogger(__name__)
 
 # The tables that an ingestion starts from. In a new warehouse they are adopted or else empty.
 STATE_TABLES = (CHECKPOINTS, COINS, ENTITIES, KNOWN_SYMBOLS)
+OUTPUT_TABLES = (RAW_ARCHIVE, COIN_UPDATES, QUARANTINE, DRIFT_ENTRIES, MAPPINGS, POLL_RUNS, ATTEMPTS)
 
+# Poll time comes first, so that the outcome does not depend on how polls are cut into batches.
+_ARRIVAL_ORDER = ("ingested_at", "feed", "ordinal")
 _WITHOUT_RECORD = "without_record"
 
-# Gives the rows of a landing table.
-Landed = Callable[[Table], DataFrame]
+# A supply hands the rows of a landing table, in any number of batches, to a function that ingests one batch.
+Ingest = Callable[[DataFrame], None]
+Supply = Callable[[Table, Ingest], None]
 
 
-def _now() -> datetime:
-    return datetime.now(UTC)
+def all_at_once(read: Callable[[Table], DataFrame]) -> Supply:
+    """The supply of one batch, which ``read`` gives."""
+    return lambda table, ingest: ingest(read(table))
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -> Warehouse:
+    """The warehouse to ingest into. A new one starts from the state tables in ``data_dir``."""
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.transaction() as transaction:
+        adopt_tables(transaction, data_dir, *STATE_TABLES)
+        if not transaction.has(COIN_UPDATES):
+            transaction.keep_version(COINS, under=COINS_BEFORE_UPDATES)
+        transaction.declare(*OUTPUT_TABLES)
+    return warehouse
 
 
 class SourceError(RuntimeError):
-    """Some sources could not be read. Their failure is on record and their polls are still pending."""
+    """Some sources could not be ingested. Their failure is on record and their polls are still pending."""
 
     def __init__(self, errors: Mapping[str, Exception]) -> None:
         super().__init__("; ".join(f"{source}: {error}" for source, error in errors.items()))
         self.errors = dict(errors)
 
 
-@dataclass(frozen=True)
-class _Reading:
-    """What came of reading one source: its staged delivery rows, or an error."""
-
-    source: str
-    started_at: datetime
-    staged: StagedRows | None = None
-    error: Exception | None = None
-
-
 @dataclass(frozen=True)
 class Ingestion:
-    """Which sources are ingested and in what order, how drift is judged, and the clock for run records.
+    """Which sources are ingested and in what order, how drift is judged, the clock, and any faults to rehearse.
 
-    With ``overlap_sources`` a source does not wait for the one before it to be read. The result is the same.
+    With ``overlap_sources`` a source waits for the one before it only to found entities and to commit. The result is
+    the same.
     """
 
     connectors: Sequence[Connector] = CONNECTORS
     drift_policy: DriftPolicy = DEFAULT_POLICY
     overlap_sources: bool = False
-    clock: Callable[[], datetime] = _now
+    clock: Callable[[], datetime] = lambda: datetime.now(UTC)
+    faults: Sequence[Fault] = ()
 
-    def write_batch(self, transaction: Transaction, landed: Landed) -> dict[str, Exception]:
-        """Write everything that follows from the landed polls. The caller commits.
+    def run(self, warehouse: Warehouse, supply: Supply) -> dict[str, Exception]:
+        """Attempt every source. Polls that were committed before are skipped.
 
-        Polls that were committed before are skipped. A source that raises does not stop the others: it gets a
-        failed run, and its error is returned under its name.
+        A source that raises does not stop the others: it gets a failed run and failed checkpoints, and its error is
+        returned under its name.
         """
-        reads = [partial(self._read_source, transaction, connector, landed) for connector in self.connectors]
-        readings = concurrently(transaction.spark, reads) if self.overlap_sources else [read() for read in reads]
-        for reading in readings:
-            if reading.staged:
-                transaction.append_staged(RAW_ARCHIVE, reading.staged, ACCEPTED, REJECTED)
-                transaction.append_staged(COIN_UPDATES, reading.staged, ACCEPTED)
-                transaction.append_staged(QUARANTINE, reading.staged, REJECTED)
-        self._derive_tables(transaction, readings)
-        return {reading.source: reading.error for reading in readings if reading.error}
-
-    def _read_source(self, transaction: Transaction, connector: Connector, landed: Landed) -> _Reading:
-        started_at = self.clock()
+        outcomes, previous = {}, None
+        with ThreadPoolExecutor(len(self.connectors)) as pool:
+            for connector in self.connectors:
+                source = _SourceIngestion(self, warehouse, connector, previous)
+                attend = inheritable_thread_target(warehouse.spark)(source.attend)
+                previous = outcomes[connector.source] = pool.submit(attend, supply)
+        return {source: error for source, outcome in outcomes.items() if (error := outcome.result())}
+
+
+class _SourceIngestion:
+    """The attempts at one source: one for each batch that is supplied, or a single empty one."""
+
+    def __init__(
+        self, settings: Ingestion, warehouse: Warehouse, connector: Connector, previous: Future | None
+    ) -> None:
+        self._settings, self._warehouse, self._connector, self._previous = settings, warehouse, connector, previous
+        self._is_own = F.col("source") == connector.source
+        self._attempt: Attempt | None = None
+        self._started_record = ""
+
+    def attend(self, supply: Supply) -> Exception | None:
+        if not self._settings.overlap_sources:
+            self._wait_for_turn()
+        self._start()
         try:
-            staged = self._stage(transaction, connector, landed(connector.landing))
+            supply(self._connector.landing, self._ingest)
+            if self._attempt:
+                self._succeed(self._warehouse.begin())
+        except WorkerStopped:
+            raise
         except Exception as error:
-            logger.exception("Could not ingest source %s", connector.source)
-            return _Reading(connector.source, started_at, error=error)
-        return _Reading(connector.source, started_at, staged)
-
-    def _stage(self, transaction: Transaction, connector: Connector, landed: DataFrame) -> StagedRows:
-        """The only pass over the payloads: cut them into records, validate these and note their fields."""
-        if transaction.has(ledger.POLL_RUNS):
-            landed = ledger.pending_polls(landed, transaction.read(ledger.POLL_RUNS), connector.source)
-        deliveries = deliver(connector.fetch(landed, transaction.read(CHECKPOINTS)))
-        validated = validate_documents(deliveries, [connector.format])
-        fields = F.when(self.drift_policy.is_registered(), field_names("document"))
-        rows = flattened(validated.withColumns({"fields": fields, "update_id": F.col("raw_id")}))
-        part = F.when(F.col("ordinal").isNull(), _WITHOUT_RECORD).otherwise(verdict())
-        return transaction.stage(f"deliveries/{connector.source}", rows, part)
-
-    def _derive_tables(self, transaction: Transaction, readings: Sequence[_Reading]) -> None:
-        """Write the other tables side by side. A step that has no input is left out."""
-        runs = [
-            ledger.source_failure(transaction.spark, reading.source, reading.started_at, reading.error)
-            for reading in readings
-            if reading.error
+            logger.exception("Could not ingest source %s", self._connector.source)
+            self._fail(f"{type(error).__name__}: {error}")
+            return error
+        finally:
+            self._wait_for_turn()
+        return None
+
+    def _ingest(self, landed: DataFrame) -> None:
+        self._start()
+        self._before(READ)
+        transaction = self._warehouse.begin()
+        pending = ledger.pending_polls(landed, transaction.read(POLL_RUNS), self._connector.source)
+        if pending is None:
+            self._succeed(transaction)
+            return
+        staged = self._stage(transaction, pending)
+        runs = ledger.poll_runs(staged.rows)
+        steps = [
+            partial(self._upsert_coins, transaction, staged),
+            partial(self._advance_checkpoints, transaction, runs),
         ]
-        deliveries = {
-            reading.source: reading.staged.rows.withColumn("started_at", instant(reading.started_at))
-            for reading in readings
-            if reading.staged and reading.staged.folders
-        }
-        steps = []
-        if deliveries:
-            batch = reduce(DataFrame.unionByName, deliveries.values())
-            runs.append(ledger.poll_runs(batch))
-            steps.append(partial(self._upsert_coins, transaction, batch.where(F.col("part") == ACCEPTED)))
-            if deliveries.keys() & self.drift_policy.expected_fields.keys():
-                steps.append(partial(self._log_drift, transaction, batch.where(F.col("part") != _WITHOUT_RECORD)))
-        if runs:
-            steps.append(partial(self._record_runs, transaction, runs))
+        if self._connector.source in self._settings.drift_policy.expected_fields:
+            steps.append(partial(self._log_drift, transaction, staged))
         concurrently(transaction.spark, steps)
-        transaction.declare(DRIFT_ENTRIES, MAPPINGS, ledger.POLL_RUNS)
+        self._succeed(transaction, runs)
 
-    def _log_drift(self, transaction: Transaction, records: DataFrame) -> None:
-        transaction.append(DRIFT_ENTRIES, log_entries(records, self.drift_policy))
-
-    def _upsert_coins(self, transaction: Transaction, arrivals: DataFrame) -> None:
-        """Upsert each coin's last arrival, found the entities of new symbols, and link the coins to theirs."""
-        order = self._arrival_order()
-        stored = transaction.read(COINS, arrivals.select(*COIN_KEY))
-        upserted = transaction.upsert(COINS, apply_updates(stored, arrivals, order))
-
-        existing = transaction.read(ENTITIES, with_canonical_symbol(arrivals).select(*ENTITY_KEY))
-        entities = found_entities_from_arrivals(arrivals, order, upserted, existing, transaction.read(KNOWN_SYMBOLS))
-        add_entities = partial(transaction.append, ENTITIES, entities)
+    def _stage(self, transaction: Transaction, landed: DataFrame) -> StagedRows:
+        """Cut the payloads into records, validate these, note their fields, and write them."""
+        deliveries = deliver(self._connector.fetch(landed, transaction.read(CHECKPOINTS)))
+        validated = validate_documents(deliveries, [self._connector.format])
+        fields = F.when(self._settings.drift_policy.is_registered(), field_names("document"))
+        rows = flattened(validated.withColumns({"fields": fields, "update_id": F.col("raw_id")}))
+        part = F.when(F.col("ordinal").isNull(), _WITHOUT_RECORD).otherwise(verdict())
+        staged = transaction.stage(f"deliveries/{self._connector.source}", rows, part)
+        transaction.append_staged(RAW_ARCHIVE, staged, ACCEPTED, REJECTED)
+        transaction.append_staged(COIN_UPDATES, staged, ACCEPTED)
+        transaction.append_staged(QUARANTINE, staged, REJECTED)
+        return staged
+
+    def _advance_checkpoints(self, transaction: Transaction, runs: DataFrame) -> None:
+        stored = transaction.read(FEED_CHECKPOINTS).where(self._is_own)
+        moved = ledger.advance_checkpoints(stored, runs, self._settings.clock(), self._connector.cursor_counts_rows)
+        transaction.upsert(FEED_CHECKPOINTS, moved)
+
+    def _log_drift(self, transaction: Transaction, staged: StagedRows) -> None:
+        transaction.append(DRIFT_ENTRIES, log_entries(staged.part(ACCEPTED, REJECTED), self._settings.drift_policy))
+
+    def _upsert_coins(self, transaction: Transaction, staged: StagedRows) -> None:
+        """Upsert each coin's last arrival, link the coins to their entities, and found those of new symbols."""
+        arrivals = staged.part(ACCEPTED)
+        stored = transaction.read(COINS, arrivals.select(*COIN_KEY)).where(self._is_own)
+        upserted = transaction.upsert(COINS, apply_updates(stored, arrivals, _ARRIVAL_ORDER))
+        self._before(ENTITY_STEP)
+        if transaction.has(ALIASES):
+            aliases = transaction.read(ALIASES)
+            arrivals, upserted = under_surviving_symbols(arrivals, aliases), under_surviving_symbols(upserted, aliases)
         link_coins = partial(transaction.upsert, MAPPINGS, mappings_of(upserted))
-        concurrently(transaction.spark, [add_entities, link_coins])
-
-    def _record_runs(self, transaction: Transaction, runs: Sequence[DataFrame]) -> None:
-        all_runs = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), runs)
-        recorded = transaction.append(ledger.POLL_RUNS, ledger.finish_runs(all_runs, self.clock()))
-        transaction.upsert(CHECKPOINTS, ledger.advance_checkpoints(transaction.read(CHECKPOINTS), recorded))
-
-    def _arrival_order(self) -> list[Column | str]:
-        """Poll time comes first, so that the outcome does not depend on how polls are cut into batches."""
-        turn = F.array_position(F.lit([connector.source for connector in self.connectors]), F.col("source"))
-        return ["ingested_at", turn, "feed", "ordinal"]
+        concurrently(transaction.spark, [link_coins, partial(self._found_entities, transaction, arrivals, upserted)])
+
+    def _found_entities(self, transaction: Transaction, arrivals: DataFrame, coins: DataFrame) -> None:
+        """All sources share the entities, so this step sees what the sources before it have committed."""
+        self._wait_for_turn()
+        committed = self._warehouse.snapshot()
+        existing = committed.read(ENTITIES, with_canonical_symbol(arrivals).select(*ENTITY_KEY))
+        founded = found_entities_from_arrivals(arrivals, _ARRIVAL_ORDER, coins, existing, committed.read(KNOWN_SYMBOLS))
+        transaction.append(ENTITIES, founded)
+
+    def _start(self) -> None:
+        """Put a new attempt on record, unless one is under way."""
+        if self._attempt is None:
+            attempt, transaction = Attempt(self._connector.source, self._settings.clock()), self._warehouse.begin()
+            self._started_record = transaction.write(ATTEMPTS, attempt.record(transaction.spark, STARTED, None))
+            for table in (ATTEMPTS, POLL_RUNS):
+                transaction.attach(table, self._started_record)
+            transaction.merge()
+            self._attempt = attempt
+
+    def _succeed(self, transaction: Transaction, runs: DataFrame | None = None) -> None:
+        end = self._settings.clock()
+        writes = [partial(transaction.append, ATTEMPTS, self._attempt.record(transaction.spark, SUCCESS, end))]
+        if runs is not None:
+            writes.append(partial(transaction.append, POLL_RUNS, self._attempt.timed(runs, end)))
+        concurrently(transaction.spark, writes)
+        self._wait_for_turn()
+        # A fault is due even if there were no polls to take the attempt through its step.
+        self._before(READ, ENTITY_STEP, COMMIT)
+        self._finish(transaction)
+
+    def _fail(self, error: str) -> None:
+        self._start()
+        transaction, end = self._warehouse.begin(), self._settings.clock()
+        record = transaction.write(ATTEMPTS, self._attempt.record(transaction.spark, FAILED, end, error))
+        for table in (ATTEMPTS, POLL_RUNS):
+            transaction.attach(table, record)
+        try:
+            stored = transaction.read(FEED_CHECKPOINTS).where(self._is_own)
+            transaction.upsert(FEED_CHECKPOINTS, ledger.fail_checkpoints(stored, error, end))
+        except Exception:
+            logger.exception("Could not mark the checkpoints of source %s as failed", self._connector.source)
+        self._finish(transaction)
+
+    def _finish(self, transaction: Transaction) -> None:
+        for table in (ATTEMPTS, POLL_RUNS):
+            transaction.detach(table, self._started_record)
+        transaction.merge()
+        self._attempt = None
+
+    def _wait_for_turn(self) -> None:
+        if self._previous:
+            self._previous.result()
+
+    def _before(self, *steps: str) -> None:
+        for fault in self._settings.faults:
+            if fault.source == self._connector.source and fault.step in steps:
+                fault.strike()

@@ -5,7 +5,10 @@ warehouse starts from the checkpoints, coins and entities in ``data_dir``. Run a
 ``output_dir``, a job takes up only the polls that have landed since.
 """
 
-from datetime import datetime
+from collections.abc import Callable
+from contextlib import suppress
+from dataclasses import replace
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +16,17 @@ from pyspark.sql import functions as F
 
 from quoteloom import defaults
 from quoteloom.functions.times import instant
-from quoteloom.plans.ingestion import STATE_TABLES, Ingestion, Landed, SourceError
+from quoteloom.plans import maintenance
+from quoteloom.plans.faults import COMMIT, Fault, WorkerStopped
+from quoteloom.plans.in_place import ingest_files
+from quoteloom.plans.ingestion import Ingestion, SourceError, all_at_once, open_warehouse
 from quoteloom.plans.ledger import POLL_RUNS, feed_progress
 from quoteloom.sources.connectors import CSV_CONNECTOR, MARKET_CONNECTOR, NEWS_CONNECTOR, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE
 from quoteloom.sources.dropped_files import read_dropped_files
-from quoteloom.sources.stored import adopt_tables, read_table
+from quoteloom.sources.stored import adopt_tables, has_table, read_table
 from quoteloom.storage.warehouse import Warehouse
-from quoteloom.tables import CHECKPOINTS, COINS, POLL_KEY
+from quoteloom.tables import CHECKPOINTS, COIN_UPDATES, COINS, MARKET, POLL_KEY, Table
 
 
 def ingest_market(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -43,14 +49,13 @@ def ingest_all_sources(
 ) -> DataFrame:
     """Ingest market, CSV and news polls and return the run records.
 
-    A source that cannot be read does not stop the others. It shows as a failed run without a feed. With
+    A source that fails in any step does not stop the others. It shows as a failed run without a feed. With
     ``files_dir`` the polls are read from plain files there; see ``sources.dropped_files``.
     """
     landed = partial(read_dropped_files, spark, files_dir) if files_dir else partial(read_table, spark, data_dir)
-    with Warehouse(spark, output_dir).transaction() as transaction:
-        adopt_tables(transaction, data_dir, *STATE_TABLES)
-        Ingestion().write_batch(transaction, landed)
-    return transaction.read(POLL_RUNS).select(
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    Ingestion().run(warehouse, all_at_once(landed))
+    return warehouse.read(POLL_RUNS).select(
         "source",
         *POLL_KEY,
         "run_id",
@@ -66,29 +71,68 @@ def resume_after_stop(
 ) -> DataFrame:
     """Rehearse recovery and return the feeds' checkpoints, which must equal those of an unbroken ingestion.
 
-    The polls before ``stop_at`` are ingested. The next batch is written in full but abandoned before its
+    The polls before ``stop_at`` are ingested. The next batch is written but abandoned before its
     commit, as if the worker had died, and then the ingestion starts again.
     """
     landed = partial(read_table, spark, data_dir)
-    warehouse, ingestion = Warehouse(spark, output_dir), Ingestion(overlap_sources=True)
+    warehouse, ingestion = open_warehouse(spark, data_dir, output_dir), Ingestion(overlap_sources=True)
     before_stop = F.col("polled_at") < instant(stop_at)
-    _commit_batch(warehouse, data_dir, ingestion, lambda table: landed(table).where(before_stop))
-    ingestion.write_batch(warehouse.begin(), landed)
-    _commit_batch(warehouse, data_dir, ingestion, landed)
+    _ingest_or_raise(warehouse, ingestion, lambda table: landed(table).where(before_stop))
+    with suppress(WorkerStopped):
+        _ingest_or_raise(warehouse, replace(ingestion, faults=[Fault(MARKET, COMMIT, stops_worker=True)]), landed)
+    _ingest_or_raise(warehouse, ingestion, landed)
     committed = warehouse.snapshot()
     return feed_progress(committed.read(CHECKPOINTS), committed.read(RAW_ARCHIVE))
 
 
+def ingest_csv_in_place(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_dir: str | None = None,
+    polled_at: datetime | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Ingest the rows that were appended to ordinary CSV files since the last run, and return them.
+
+    The files may have any name and size. They lie under ``files_dir``, by default the folder csv in ``data_dir``.
+    Their rows count as arrived at ``polled_at``, by default now.
+    """
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    return ingest_files(warehouse, files_dir or f"{data_dir.rstrip('/')}/csv", polled_at or datetime.now(UTC))
+
+
+def roll_back_broken_runs(
+    spark: SparkSession, data_dir: str, *, deadline: datetime = defaults.RUN_DEADLINE, output_dir: str | None = None
+) -> DataFrame:
+    """Close the runs that never finished, and take the rows of broken runs out of the archive and the update log.
+
+    A run that started before ``deadline`` and has not ended is abandoned. Returns what was done with each run.
+    """
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        adopt_tables(transaction, data_dir, POLL_RUNS, RAW_ARCHIVE, COIN_UPDATES)
+        return maintenance.roll_back(transaction, deadline)
+
+
+def compact_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Fold the small folders that batches have left into one per table, and count its rows and files by source.
+
+    Files are laid out by source, those of logs also by time, so that later scans skip most of them. Run it between
+    ingestions, for example daily, with the warehouse as both folders.
+    """
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        given = [table for table, _ in maintenance.LAYOUTS if has_table(spark, data_dir, table)]
+        adopt_tables(transaction, data_dir, COINS, *given)
+        return maintenance.compact(transaction)
+
+
 def _ingest_source(spark: SparkSession, data_dir: str, connector: Connector, output_dir: str | None) -> DataFrame:
-    warehouse = Warehouse(spark, output_dir)
-    _commit_batch(warehouse, data_dir, Ingestion([connector]), partial(read_table, spark, data_dir))
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    _ingest_or_raise(warehouse, Ingestion([connector]), partial(read_table, spark, data_dir))
     return warehouse.read(COINS).where(F.col("source") == connector.source).drop("coin_id")
 
 
-def _commit_batch(warehouse: Warehouse, data_dir: str, ingestion: Ingestion, landed: Landed) -> None:
-    """Ingest and commit. A source's error is raised only after it has been put on record."""
-    with warehouse.transaction() as transaction:
-        adopt_tables(transaction, data_dir, *STATE_TABLES)
-        errors = ingestion.write_batch(transaction, landed)
-    if errors:
+def _ingest_or_raise(warehouse: Warehouse, ingestion: Ingestion, landed: Callable[[Table], DataFrame]) -> None:
+    """A source's error is raised only after it has been put on record."""
+    if errors := ingestion.run(warehouse, all_at_once(landed)):
         raise SourceError(errors)

@@ -1,104 +1,140 @@
-"""The bookkeeping of the ingestion: one run record for each poll and one checkpoint for each feed."""
+"""The bookkeeping of the ingestion: its attempts, one run record for each poll and one checkpoint for each feed."""
 
+from dataclasses import dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.functions.times import instant, micros_between
+from quoteloom.functions.times import instant
+from quoteloom.operators.joins import lookup
 from quoteloom.operators.latest import last_per_key
 from quoteloom.runs.statistics import failed, succeeded
-from quoteloom.storage.scratch import materialize
-from quoteloom.tables import CHECKPOINTS, FAILED, POLL_KEY, RUNS, SUCCESS
+from quoteloom.storage.scratch import materialize_measuring
+from quoteloom.tables import CHECKPOINTS, FAILED, POLL_KEY, RUNS, SUCCESS, Table
 from quoteloom.validation.records import ACCEPTED, REJECTED
 
 # The ledger as the ingestion writes it: each run also knows its poll and the cursor after it.
 POLL_RUNS = RUNS.with_columns(feed="string", polled_at="timestamp", next_cursor="string")
 
+# One row for each attempt at a source. Unless it succeeded, and its polls have their own runs, it is in the ledger too.
+ATTEMPTS = Table("etl_attempts", RUNS.columns)
 
-def pending_polls(landed: DataFrame, runs: DataFrame, source: str) -> DataFrame:
-    """The landed rows of the polls that have no committed run yet, however late they landed.
+# The checkpoints as the ingestion writes them: with the times of the polls that gave the status and the cursor.
+FEED_CHECKPOINTS = CHECKPOINTS.with_columns(status_polled_at="timestamp", cursor_polled_at="timestamp")
+
+_STATUS = ("status_polled_at", "status", "error_message")
+_PROGRESS = ("cursor_polled_at", "last_successful_run", "last_cursor", "records_processed")
+
+
+@dataclass(frozen=True)
+class Attempt:
+    """One try at ingesting a source's pending polls."""
+
+    source: str
+    started_at: datetime
+    run_id: str = field(default_factory=lambda: uuid4().hex)
+
+    def record(self, spark: SparkSession, status: str, end: datetime | None, error: str | None = None) -> DataFrame:
+        """The attempt as a row of the ledger. It names no poll, so it leaves all of them pending."""
+        texts = {"run_id": self.run_id, "source": self.source, "status": status, "error_message": error}
+        values = {"records_processed": 0, "records_failed": 0, **texts}
+        row = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+        return self.timed(row, end)
+
+    def timed(self, runs: DataFrame, end: datetime | None) -> DataFrame:
+        """Give runs the times of the attempt, which handles all its polls at once."""
+        return runs.withColumns(
+            {
+                "started_at": instant(self.started_at),
+                "completed_at": instant(end) if end else F.lit(None),
+                "duration_seconds": F.lit(end and (end - self.started_at).total_seconds()),
+            }
+        )
+
+
+def pending_polls(landed: DataFrame, runs: DataFrame, source: str) -> DataFrame | None:
+    """The landed rows of the polls that have no committed run yet, however late they landed. None if there are none.
 
     The polls are found from their keys alone. Payloads that were ingested before are thus not shuffled, and the
     scans skip the payloads and runs that are too old to matter.
     """
     first_landed = landed.agg(F.min("polled_at")).scalar()
     committed = runs.where((F.col("source") == source) & (F.col("polled_at") >= first_landed))
-    pending = materialize(landed.select(*POLL_KEY).distinct().join(committed, list(POLL_KEY), "left_anti"))
-    earliest = pending.agg(F.unix_micros(F.min("polled_at"))).first()[0]
-    recent = landed.where(F.col("polled_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    return recent.join(pending, list(POLL_KEY), "left_semi")
+    polls = landed.select(*POLL_KEY).distinct().join(committed.select(*POLL_KEY, "run_id"), list(POLL_KEY), "left")
+    is_pending, polled = F.isnull("run_id"), F.unix_micros("polled_at")
+    bounds = F.min(F.when(is_pending, polled)), F.max(F.when(~is_pending, polled))
+    polls, first_pending, last_done = materialize_measuring(polls, *bounds)
+    if first_pending is None:
+        return None
+    recent = landed.where(F.col("polled_at") >= F.timestamp_micros(F.lit(first_pending)))
+    if last_done is None or last_done < first_pending:
+        return recent
+    return recent.join(polls.where(is_pending), list(POLL_KEY), "left_semi")
 
 
 def poll_runs(deliveries: DataFrame) -> DataFrame:
     """One run for each poll among staged deliveries. It failed if any of the poll's rows has an error."""
     error = F.max("error_message")
-    return deliveries.groupBy("source", *POLL_KEY, "run_id", "started_at", "next_cursor").agg(
+    return deliveries.groupBy("source", *POLL_KEY, "run_id", "next_cursor").agg(
         F.when(error.isNull(), SUCCESS).otherwise(FAILED).alias("status"),
-        F.count_if(F.col("part") == ACCEPTED).alias("records_processed"),
-        F.count_if(F.col("part") == REJECTED).alias("records_failed"),
+        F.count_if(F.col("part") == ACCEPTED).cast("int").alias("records_processed"),
+        F.count_if(F.col("part") == REJECTED).cast("int").alias("records_failed"),
         error.alias("error_message"),
     )
 
 
-def source_failure(spark: SparkSession, source: str, started_at: datetime, error: Exception) -> DataFrame:
-    """The run of a source that could not be read at all. It names no poll, so all of them stay pending."""
-    run = {
-        "run_id": uuid4().hex,
-        "source": source,
-        "status": FAILED,
-        "records_processed": 0,
-        "records_failed": 0,
-        "started_at": instant(started_at),
-        "error_message": f"{type(error).__name__}: {error}",
-    }
-    columns = (F.lit(run.get(name)).cast(data_type).alias(name) for name, data_type in POLL_RUNS.columns.items())
-    return spark.range(1, numPartitions=1).select(*columns)
-
-
-def finish_runs(runs: DataFrame, completed_at: datetime) -> DataFrame:
-    end = instant(completed_at)
-    return runs.withColumns({"completed_at": end, "duration_seconds": micros_between("started_at", end) / 1e6})
-
-
-def advance_checkpoints(stored: DataFrame, runs: DataFrame) -> DataFrame:
+def advance_checkpoints(stored: DataFrame, runs: DataFrame, now: datetime, cursor_counts_rows: bool) -> DataFrame:
     """The new checkpoints of the feeds that ``runs`` move.
 
-    A success without records changes nothing. A failure changes the status but keeps the cursor, so that the
-    next poll goes on from the last success.
+    A success without records changes nothing. A failure changes the status but keeps the cursor, so that the next poll
+    goes on from the last success. A poll that lands after a newer one leaves what that one set, except that a cursor
+    which counts rows always moves past the rows that were taken.
     """
-    brought_records = F.col("records_processed") + F.col("records_failed") > 0
-    progress = F.struct(
-        F.col("polled_at").alias("last_successful_run"),
-        F.col("next_cursor").alias("last_cursor"),
-        "records_processed",
-    )
-    moved = last_per_key(
-        runs.where(F.col("feed").isNotNull() & (failed() | brought_records)),
-        CHECKPOINTS.key,
-        ["polled_at"],
-        ["status", "error_message", F.col("completed_at").alias("updated_at")],
-        F.max(F.when(succeeded(), progress)).alias("new_progress"),
+    polls = runs.where(failed() | (F.col("records_processed") + F.col("records_failed") > 0)).withColumns(
+        dict.fromkeys(["status_polled_at", "cursor_polled_at", "last_successful_run"], F.col("polled_at"))
+        | {"last_cursor": F.col("next_cursor")}
     )
-    before = stored.select(
-        *CHECKPOINTS.key, F.struct("last_successful_run", "last_cursor", "records_processed").alias("old_progress")
+    status, progress = F.struct(*_STATUS), F.struct(*_PROGRESS)
+    moved = polls.groupBy(*CHECKPOINTS.key).agg(
+        F.max(status).alias("new_status"), F.max(F.when(succeeded(), progress)).alias("new_progress")
     )
+    before = stored.select(*CHECKPOINTS.key, status.alias("old_status"), progress.alias("old_progress"))
+    latest = F.greatest("new_progress", "old_progress")
+    if cursor_counts_rows:
+        latest = latest.withField("last_cursor", F.coalesce("new_progress", "old_progress")["last_cursor"])
     return (
         moved.join(before, list(CHECKPOINTS.key), "left")
-        .withColumn("progress", F.coalesce("new_progress", "old_progress"))
-        .select(*CHECKPOINTS.key, "progress.*", "status", "error_message", "updated_at")
+        .withColumns({"outcome": F.greatest("new_status", "old_status"), "progress": latest})
+        .select(*CHECKPOINTS.key, "outcome.*", "progress.*", instant(now).alias("updated_at"))
     )
 
 
+def fail_checkpoints(stored: DataFrame, error: str, now: datetime) -> DataFrame:
+    """Checkpoints after their source has failed as a whole. They keep their cursors, and any next poll clears them."""
+    changes = {"status": F.lit(FAILED), "error_message": F.lit(error), "updated_at": instant(now)}
+    return stored.withColumns(changes | {"status_polled_at": F.lit(None)})
+
+
 def feed_progress(checkpoints: DataFrame, archive: DataFrame) -> DataFrame:
     """Each feed's checkpoint with its number of rows in the raw archive."""
-    archived = archive.groupBy(*CHECKPOINTS.key).count()
-    return checkpoints.join(archived, list(CHECKPOINTS.key), "left").select(
+    return with_archived_rows(checkpoints, archive).select(
         *CHECKPOINTS.key,
         "status",
         "last_cursor",
         "last_successful_run",
         F.col("records_processed").cast("long"),
-        F.coalesce("count", F.lit(0)).alias("raw_rows"),
+        "raw_rows",
     )
+
+
+def with_archived_rows(feeds: DataFrame, archive: DataFrame) -> DataFrame:
+    archived = archive.groupBy(*CHECKPOINTS.key).agg(F.count("*").alias("raw_rows"))
+    return feeds.join(archived, list(CHECKPOINTS.key), "left").fillna({"raw_rows": 0})
+
+
+def with_last_attempt(feeds: DataFrame, attempts: DataFrame) -> DataFrame:
+    """The feeds of the attempted sources, each with the ``attempt_status`` of its source's latest attempt."""
+    latest = last_per_key(attempts, ["source"], ["started_at"], [F.col("status").alias("attempt_status")])
+    return lookup(feeds, latest, ["source"], spread_by="feed")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.sources import csv_files, market, news
+from quoteloom.sources import csv_files, growing_files, market, news
 from quoteloom.tables import CSV_FILES, MARKET_PAGES, NEWS_POLLS, POLL_KEY, Table
 from quoteloom.validation.formats import CSV_FORMAT, MARKET_FORMAT, NEWS_FORMAT, RecordFormat
 
@@ -23,6 +23,7 @@ class Connector:
     landing: Table
     read: Callable[[DataFrame, DataFrame], DataFrame]
     format: RecordFormat
+    cursor_counts_rows: bool = False
 
     @property
     def source(self) -> str:
@@ -35,8 +36,10 @@ class Connector:
 
 
 MARKET_CONNECTOR = Connector(MARKET_PAGES, market.read_new, MARKET_FORMAT)
-CSV_CONNECTOR = Connector(CSV_FILES, csv_files.read_new, CSV_FORMAT)
+CSV_CONNECTOR = Connector(CSV_FILES, csv_files.read_new, CSV_FORMAT, cursor_counts_rows=True)
 NEWS_CONNECTOR = Connector(NEWS_POLLS, news.read_new, NEWS_FORMAT)
+# The same source as CSV_CONNECTOR, read from the files themselves instead of from landed snapshots.
+CSV_FILE_CONNECTOR = Connector(growing_files.CSV_LINES, growing_files.read_new, CSV_FORMAT, cursor_counts_rows=True)
 
 # In the order in which they are ingested.
 CONNECTORS = (MARKET_CONNECTOR, CSV_CONNECTOR, NEWS_CONNECTOR)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.delimited import header_names, split_cells, split_records
+from quoteloom.functions.delimited import count_records, header_names, split_cells, split_records
 from quoteloom.operators.ordered import OrderedGroups, max_before
-from quoteloom.operators.parsing import computed_once, exploded
-from quoteloom.sources.landing import DOCUMENT_WEIGHT
+from quoteloom.operators.parsing import computed_once
+from quoteloom.sources.landing import each_record, in_blocks, with_payload
+from quoteloom.storage.scratch import materialize
 from quoteloom.tables import CSV, POLL_KEY
 
 # The usual header of a price file.
@@ -15,23 +16,10 @@ STANDARD_COLUMNS = ("id", "symbol", "name", "price", "market_cap", "volume_24h",
 _ROW_CURSOR = r"\A[0-9]{1,18}\z"
 
 
-def read_snapshots(landed: DataFrame) -> DataFrame:
-    """One row per snapshot with its ``header``, the ``lines`` of its records and their ``record_count``."""
-    content = F.coalesce("content", F.lit(""))
-    split = computed_once(landed.dropDuplicates(list(POLL_KEY)), "all_lines", split_records(content))
-    record_count = F.greatest(F.size("all_lines") - 1, F.lit(0))
-    return split.select(
-        *POLL_KEY,
-        header_names(F.get("all_lines", 0)).alias("header"),
-        F.slice("all_lines", 2, record_count).alias("lines"),
-        record_count.cast("long").alias("record_count"),
-    )
-
-
 def scan_records(landed: DataFrame) -> DataFrame:
     """Every record of every snapshot, with the standard columns as text and the record's shape."""
-    lines = exploded(read_snapshots(landed), "lines", "line")
-    return computed_once(lines, "record", split_cells(F.col("line"))).select(
+    blocks = _line_blocks(landed.dropDuplicates(list(POLL_KEY)), F.col("content"), skipped=F.lit(0))
+    return _each_split(blocks).select(
         *POLL_KEY,
         F.col("position").cast("long").alias("row_index"),
         *(_cell(name).alias(name) for name in STANDARD_COLUMNS),
@@ -39,33 +27,33 @@ def scan_records(landed: DataFrame) -> DataFrame:
     )
 
 
+def stored_cursors(checkpoints: DataFrame) -> DataFrame:
+    """The ``record_count`` that was read of each ``feed``. A cursor that is no row number does not count."""
+    usable = checkpoints.where((F.col("source") == CSV) & F.col("last_cursor").rlike(_ROW_CURSOR))
+    return usable.select("feed", F.col("last_cursor").try_cast("long").alias("record_count"))
+
+
 def advance_cursors(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """One row per snapshot with the cursor around it and the cells of the ``records`` that it adds.
+    """One row per snapshot with the cursor around it.
 
     The cursor never goes back, so it is the running maximum of the record counts. The stored cursor joins
     in as a snapshot without a time, which sorts first.
     """
-    stored = checkpoints.where((F.col("source") == CSV) & F.col("last_cursor").rlike(_ROW_CURSOR)).select(
-        "feed", F.col("last_cursor").try_cast("long").alias("record_count")
-    )
-    history = read_snapshots(landed).unionByName(stored, allowMissingColumns=True)
-    scanned = OrderedGroups(landed, ["feed"], ["polled_at"], DOCUMENT_WEIGHT).scan(
+    record_count = F.greatest(count_records("content") - 1, F.lit(0)).cast("long")
+    snapshots = landed.select(*POLL_KEY, record_count.alias("record_count")).distinct()
+    history = materialize(snapshots.unionByName(stored_cursors(checkpoints), allowMissingColumns=True))
+    scanned = OrderedGroups(history, ["feed"], ["polled_at"]).scan(
         history, longest_before=max_before(F.col("record_count"))
     )
-    before, record_count = F.coalesce("longest_before", F.lit(0)), F.col("record_count")
-    new_lines = F.slice("lines", (before + 1).cast("int"), (record_count - before).cast("int"))
+    before = F.coalesce("longest_before", F.lit(0))
     return scanned.where(F.col("polled_at").isNotNull()).select(
-        *POLL_KEY,
-        "header",
-        before.alias("cursor_before"),
-        F.greatest(before, record_count).alias("cursor_after"),
-        F.when(record_count > before, F.transform(new_lines, split_cells)).alias("records"),
+        *POLL_KEY, before.alias("cursor_before"), F.greatest(before, "record_count").alias("cursor_after")
     )
 
 
 def new_records(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The records past each file's row cursor, each with the snapshot that first brought it."""
-    return exploded(advance_cursors(landed, checkpoints), "records", "record").select(
+    return _each_split(_new_blocks(landed, checkpoints)).select(
         "feed",
         (F.col("cursor_before") + F.col("position")).alias("row_index"),
         "polled_at",
@@ -79,16 +67,38 @@ def new_records(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 def read_new(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The snapshots for the connector. A missing file is an empty poll, not a failed one."""
-    return advance_cursors(landed, checkpoints).withColumns(
+    return as_fetched(_new_blocks(landed, checkpoints))
+
+
+def as_fetched(blocks: DataFrame) -> DataFrame:
+    """Give blocks of lines, with their ``header`` and the ``cursor_after`` them, the columns of a connector."""
+    return blocks.withColumns(
         {
             "error_message": F.lit(None).cast("string"),
             "next_cursor": F.col("cursor_after").cast("string"),
-            "first_ordinal": F.lit(0),
-            "records": F.transform("records", _as_json),
+            "first_ordinal": F.col("block_start"),
+            "records": F.transform(F.transform("records", split_cells), _as_json),
         }
     )
 
 
+def _new_blocks(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    snapshots = with_payload(advance_cursors(landed, checkpoints), landed, POLL_KEY, "content")
+    has_grown = F.col("cursor_after") > F.col("cursor_before")
+    return _line_blocks(snapshots, F.when(has_grown, F.col("content")), F.col("cursor_before"))
+
+
+def _line_blocks(snapshots: DataFrame, content: Column, skipped: Column) -> DataFrame:
+    """Blocks of the lines that follow the ``header`` and the first ``skipped`` records."""
+    split = computed_once(snapshots, "lines", split_records(content))
+    rest = F.slice("lines", (skipped + 2).try_cast("int"), F.array_size("lines"))
+    return in_blocks(computed_once(split, "header", header_names(F.get("lines", 0))), POLL_KEY, rest)
+
+
+def _each_split(blocks: DataFrame) -> DataFrame:
+    return computed_once(each_record(blocks, "line"), "record", split_cells(F.col("line")))
+
+
 def _cell(name: str) -> Column:
     """The cell under a header name; null if the header lacks it or the record ends before it."""
     return F.get("record", (F.array_position("header", name) - 1).cast("int"))

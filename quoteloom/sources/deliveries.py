@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.functions.documents import integer_digits, string_member
 from quoteloom.functions.text import derived_id
+from quoteloom.functions.times import iso_text
 from quoteloom.operators.parsing import with_document
 from quoteloom.tables import POLL_KEY, RAW_RECORDS
 
@@ -59,5 +60,5 @@ def cursor_moves(fetched: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 
 def _run_id() -> Column:
-    """The id of the run that handles a poll. It is derived from the poll, so a restart reuses it."""
-    return F.md5(F.concat_ws("\n", "source", F.unix_micros("polled_at").cast("string"), "feed"))
+    """The id of the run that handles a poll. A restart reuses it, and runs that start together sort by poll time."""
+    return F.concat_ws("/", iso_text("polled_at"), F.md5(F.concat_ws("\n", "source", "feed")))

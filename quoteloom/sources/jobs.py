@@ -62,8 +62,10 @@ def archive_raw_records(spark: SparkSession, data_dir: str, *, output_dir: str |
     records = deliver(_fetch_all(spark, data_dir)).where(F.col("ordinal").isNotNull())
     with Warehouse(spark, output_dir).transaction() as transaction:
         if transaction.has(RAW_ARCHIVE):
-            archived_runs = materialize(transaction.read(RAW_ARCHIVE).select("run_id").distinct())
-            records = records.join(archived_runs, "run_id", "left_anti")
+            times = (read_table(spark, data_dir, each.landing).select("polled_at") for each in CONNECTORS)
+            first_poll = reduce(DataFrame.union, times).agg(F.min("polled_at")).scalar()
+            recent = transaction.read(RAW_ARCHIVE).where(F.col("ingested_at") >= first_poll)
+            records = records.join(materialize(recent.select("run_id").distinct()), "run_id", "left_anti")
         transaction.append(RAW_ARCHIVE, records)
     return transaction.read(RAW_ARCHIVE).select("source", "feed", "ingested_at", "ordinal", "external_id", "raw_json")
 

@@ -1,24 +1,58 @@
-"""What the readers of landed pages, snapshots and feed documents have in common."""
+"""What the readers of landed pages, snapshots and feed documents have in common.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+A reader first sums up each document where it lies, and settles attempts, copies and cursors on these narrow rows.
+Only then are the payloads shuffled, once, and cut into records. The new records are dealt out in blocks, so that
+one large document is validated and written by many tasks.
+"""
 
-HTTP_OK = 200
+from collections.abc import Sequence
 
-# When work is divided, one landed page, snapshot or feed document counts as this many ordinary rows.
-DOCUMENT_WEIGHT = 25
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from quoteloom.functions.json_text import is_well_formed
+from quoteloom.operators.parsing import computed_once, exploded, with_document
 
-def answered_body() -> Column:
-    """The body of a landed HTTP answer, null unless the request succeeded."""
-    return F.when(F.col("http_status") == HTTP_OK, F.col("body"))
+HTTP_OK = 200
+BLOCK_RECORDS = 256
 
 
-def transport_error() -> Column:
-    """Why a landed HTTP answer gave no ``document``, null if it gave one."""
+def with_answer(landed: DataFrame) -> DataFrame:
+    """Add ``json``, the body of a landed HTTP answer if it succeeded and is well-formed, and ``transport_error``.
+
+    ``document`` is the parsed body. The parser is the quicker judge, but what it refuses may only be beyond its limits.
+    """
     status = F.col("http_status")
-    return (
+    body = F.when(status == HTTP_OK, F.col("body"))
+    well_formed = F.col("document").isNotNull() | is_well_formed(body)
+    error = (
         F.when(status.isNull(), "The request timed out")
         .when(status != HTTP_OK, F.concat(F.lit("The server answered "), status.cast("string")))
-        .when(F.col("document").isNull(), "The body is not well-formed JSON")
+        .when(F.col("json").isNull(), "The body is not well-formed JSON")
     )
+    answers = computed_once(with_document(landed, body), "json", F.when(well_formed, body))
+    return answers.withColumn("transport_error", error)
+
+
+def with_payload(summaries: DataFrame, landed: DataFrame, key: Sequence[str], payload: str) -> DataFrame:
+    """Add the ``payload`` of the landed row with each summary's ``key``. Its copies are dropped before the shuffle."""
+    return landed.select(*key, payload).dropDuplicates(list(key)).join(summaries, list(key))
+
+
+def in_blocks(documents: DataFrame, key: Sequence[str], records: Column) -> DataFrame:
+    """Deal out an array as rows of at most ``BLOCK_RECORDS`` ``records``, each with its ``block_start`` in the array.
+
+    A document without records keeps one row.
+    """
+    whole = computed_once(documents, "_all_records", records)
+    starts = F.sequence(F.lit(0), F.greatest(F.array_size("_all_records") - 1, F.lit(0)), F.lit(BLOCK_RECORDS))
+
+    def block(start: Column) -> Column:
+        return F.struct(start.alias("block_start"), F.slice("_all_records", start + 1, BLOCK_RECORDS).alias("records"))
+
+    return whole.select("*", F.inline(F.transform(starts, block))).drop("_all_records").repartition(*key, "block_start")
+
+
+def each_record(blocks: DataFrame, name: str) -> DataFrame:
+    """One row for each record of the blocks, with its ``position`` in the whole array."""
+    return exploded(blocks, "records", name).withColumn("position", F.col("block_start") + F.col("position"))

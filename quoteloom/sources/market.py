@@ -3,34 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import element_count, element_texts, field_names, string_member
+from quoteloom.functions.documents import element_count, field_names, string_member
+from quoteloom.functions.json_text import element_texts
 from quoteloom.functions.numbers import ratio
 from quoteloom.functions.times import iso_text
 from quoteloom.operators.latest import last_per_key
 from quoteloom.operators.ordered import OrderedGroups, sum_before
-from quoteloom.operators.parsing import exploded, with_document
-from quoteloom.sources.landing import DOCUMENT_WEIGHT, HTTP_OK, answered_body, transport_error
+from quoteloom.operators.parsing import with_document
+from quoteloom.sources.landing import HTTP_OK, each_record, in_blocks, with_answer, with_payload
+from quoteloom.storage.scratch import materialize
 from quoteloom.tables import POLL_KEY
 
+_ANSWER_KEY = (*POLL_KEY, "page", "attempt")
+
 
 def read_pages(landed: DataFrame) -> DataFrame:
-    """One row for the last attempt at each page, with the ``records`` that the poll takes from it.
+    """One row for the last attempt at each page, with the ``record_count`` that the poll takes from it.
 
     Pages are read from 1 upwards until one is missing or is no JSON array; ``is_read`` tells which. Only a
     problem with page 1 fails the poll, and then one of its rows has an ``error_message``.
     """
-    answers = last_per_key(landed, [*POLL_KEY, "page"], ["attempt"], ["http_status", "body"])
-    pages = with_document(answers, answered_body()).select(
-        *POLL_KEY,
-        "page",
-        element_texts("document", "body").alias("records"),
-        element_count("document").alias("size"),
-        transport_error().alias("error"),
-    )
+    size = F.coalesce(element_count("document"), F.array_size(element_texts(F.col("json"))))
+    answers = with_answer(landed).select(*_ANSWER_KEY, size.alias("size"), F.col("transport_error").alias("error"))
+    pages = materialize(last_per_key(answers, [*POLL_KEY, "page"], ["attempt"], ["attempt", "size", "error"]))
 
     page, is_good = F.col("page"), F.col("size").isNotNull()
     # Stray page numbers below 1 sort last, where they cannot interrupt the sequence.
-    in_order = OrderedGroups(landed, POLL_KEY, [page < 1, page], DOCUMENT_WEIGHT).scan(
+    in_order = OrderedGroups(pages, POLL_KEY, [page < 1, page]).scan(
         pages,
         good_before=sum_before(is_good),
         first_pages_before=sum_before(page == 1),
@@ -39,11 +38,9 @@ def read_pages(landed: DataFrame) -> DataFrame:
     is_read = is_good & (F.col("good_before") + 1 == page)
     error = F.when(page == 1, F.col("error")).when(F.col("first_pages_before") == 0, "Page 1 is missing")
     return in_order.select(
-        *POLL_KEY,
-        "page",
+        *_ANSWER_KEY,
         "first_ordinal",
         is_read.alias("is_read"),
-        F.when(is_read, F.col("records")).alias("records"),
         F.when(is_read, F.col("size")).otherwise(0).alias("record_count"),
         error.alias("error_message"),
     )
@@ -51,7 +48,7 @@ def read_pages(landed: DataFrame) -> DataFrame:
 
 def scan_records(landed: DataFrame) -> DataFrame:
     """One row for each array element on the pages that are read."""
-    return with_document(exploded(read_pages(landed), "records", "raw_json"), "raw_json").select(
+    return with_document(each_record(_record_blocks(landed), "raw_json"), "raw_json").select(
         *POLL_KEY,
         "page",
         "position",
@@ -120,4 +117,11 @@ def retry_outcomes(landed: DataFrame) -> DataFrame:
 
 def read_new(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The pages for the connector. Every poll is a full listing, so the cursor only notes when it was taken."""
-    return read_pages(landed).withColumn("next_cursor", iso_text("polled_at"))
+    return _record_blocks(landed).withColumns(
+        {"next_cursor": iso_text("polled_at"), "first_ordinal": F.col("first_ordinal") + F.col("block_start")}
+    )
+
+
+def _record_blocks(landed: DataFrame) -> DataFrame:
+    pages = with_payload(read_pages(landed), landed, _ANSWER_KEY, "body")
+    return in_blocks(pages, _ANSWER_KEY, F.when(F.col("is_read"), element_texts(F.col("body"))))

@@ -1,34 +1,35 @@
 """News feeds: each poll lands a document of items, newest first, and the last seen id tells what is new."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import element_texts, is_object, member, string_member, string_of_each
+from quoteloom.functions.documents import string_member
+from quoteloom.functions.json_text import element_texts, is_array_text, is_object_text, member_text
 from quoteloom.functions.text import non_empty
 from quoteloom.operators.ordered import OrderedGroups, last_before
-from quoteloom.operators.parsing import computed_once, exploded, with_document
-from quoteloom.sources.landing import DOCUMENT_WEIGHT, answered_body, transport_error
+from quoteloom.operators.parsing import computed_once, with_document
+from quoteloom.sources.landing import each_record, in_blocks, with_answer, with_payload
+from quoteloom.storage.scratch import materialize
 from quoteloom.tables import NEWS, POLL_KEY
 
 
 def read_polls(landed: DataFrame) -> DataFrame:
-    """One row per poll with its ``items`` and their ``ids``, or with the ``error_message`` that tells why it failed."""
-    answers = with_document(landed.dropDuplicates(list(POLL_KEY)), answered_body())
-    items_unusable = F.col("ids").isNull() & member("document", "items").isNotNull()
-    shape_error = F.when(~is_object("document"), "The body is not a JSON object").when(
-        items_unusable, "The items are not an array"
+    """One row per poll with the ``top_id`` of its items, if it has any, or with the ``error_message`` if it failed."""
+    answers = _with_items(with_answer(landed), F.col("json"))
+    shape_error = F.when(~is_object_text(F.col("json")), "The body is not a JSON object").when(
+        ~is_array_text(F.col("items_text")), "The items are not an array"
     )
-    return computed_once(answers, "ids", string_of_each("document", "items", "id")).select(
+    return answers.select(
         *POLL_KEY,
-        "ids",
-        element_texts("document", "body", "items").alias("items"),
-        F.coalesce(transport_error(), shape_error).alias("error_message"),
-    )
+        F.when(F.size("items") > 0, F.coalesce(_item_id(F.get("items", 0)), F.lit(""))).alias("top_id"),
+        F.coalesce("transport_error", shape_error).alias("error_message"),
+    ).distinct()
 
 
 def scan_items(landed: DataFrame) -> DataFrame:
     """Every item of every good poll, in feed order."""
-    return with_document(exploded(read_polls(landed), "items", "raw_json"), "raw_json").select(
+    polls = _with_items(with_answer(landed.dropDuplicates(list(POLL_KEY))), F.col("json"))
+    return with_document(each_record(in_blocks(polls, POLL_KEY, F.col("items")), "raw_json"), "raw_json").select(
         *POLL_KEY,
         "position",
         string_member("document", "id").alias("item_id"),
@@ -38,38 +39,48 @@ def scan_items(landed: DataFrame) -> DataFrame:
 
 
 def advance_cursors(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    """One row per poll with the cursor around it and its new items as ``records``.
+    """One row per poll with the cursor around it.
 
     A poll with items always leaves the cursor on its top item: either that item is new, or it is the cursor
     already. So no poll depends on more than the last top item before it, and all are read in parallel. The
     stored cursor joins in as a poll without a time, which sorts first.
     """
-    top_id = F.when(F.size("ids") > 0, F.coalesce(F.get("ids", 0), F.lit("")))
     stored = checkpoints.where(F.col("source") == NEWS).select("feed", F.col("last_cursor").alias("top_id"))
-    history = read_polls(landed).withColumn("top_id", top_id).unionByName(stored, allowMissingColumns=True)
-    scanned = OrderedGroups(landed, ["feed"], ["polled_at"], DOCUMENT_WEIGHT).scan(
-        history, last_seen=last_before(F.col("top_id"))
-    )
-    located = scanned.withColumn("seen_at", F.array_position("ids", non_empty("last_seen")).cast("int"))
-    new_count = F.when(F.col("seen_at") > 0, F.col("seen_at") - 1).otherwise(F.array_size("ids"))
-    return located.where(F.col("polled_at").isNotNull()).select(
+    history = materialize(read_polls(landed).unionByName(stored, allowMissingColumns=True))
+    scanned = OrderedGroups(history, ["feed"], ["polled_at"]).scan(history, last_seen=last_before(F.col("top_id")))
+    return scanned.where(F.col("polled_at").isNotNull()).select(
         *POLL_KEY,
         "error_message",
         F.coalesce("last_seen", F.lit("")).alias("cursor_before"),
         F.coalesce("top_id", "last_seen", F.lit("")).alias("cursor_after"),
-        F.slice("ids", 1, new_count).alias("ids"),
-        F.slice("items", 1, new_count).alias("records"),
     )
 
 
 def new_items(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The items of each poll that stand before the feed's last seen item."""
-    items = exploded(advance_cursors(landed, checkpoints), "ids", "item_id")
+    items = each_record(_new_blocks(landed, checkpoints), "item").withColumn("item_id", _item_id(F.col("item")))
     return items.select(*POLL_KEY, "position", "item_id", "cursor_before", "cursor_after")
 
 
 def read_new(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """The polls for the connector, each with the items above the cursor."""
-    return advance_cursors(landed, checkpoints).withColumns(
-        {"next_cursor": F.col("cursor_after"), "first_ordinal": F.lit(0)}
+    return _new_blocks(landed, checkpoints).withColumns(
+        {"next_cursor": F.col("cursor_after"), "first_ordinal": F.col("block_start")}
     )
+
+
+def _new_blocks(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
+    polls = with_payload(advance_cursors(landed, checkpoints), landed, POLL_KEY, "body")
+    polls = _with_items(polls, F.when(F.isnull("error_message"), F.col("body")))
+    seen_at = F.array_position(F.transform("items", _item_id), non_empty("cursor_before")).cast("int")
+    new_count = F.when(F.col("seen_at") > 0, F.col("seen_at") - 1).otherwise(F.array_size("items"))
+    return in_blocks(computed_once(polls, "seen_at", seen_at), POLL_KEY, F.slice("items", 1, new_count))
+
+
+def _with_items(polls: DataFrame, well_formed_body: Column) -> DataFrame:
+    found = computed_once(polls, "items_text", member_text(well_formed_body, "items"))
+    return computed_once(found, "items", element_texts(F.col("items_text")))
+
+
+def _item_id(item: Column) -> Column:
+    return string_member(F.try_parse_json(item), "id")

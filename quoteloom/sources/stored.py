@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom.storage.files import SharedFiles
 from quoteloom.storage.warehouse import Transaction, Warehouse
-from quoteloom.tables import RAW_RECORDS, Table
+from quoteloom.tables import COIN_UPDATES, COINS, COINS_BEFORE_UPDATES, RAW_RECORDS, Table
 
 
 def table_path(data_dir: str, table: Table) -> str:
@@ -26,15 +26,19 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return snapshot.read(table)
 
 
-def read_raw_records(spark: SparkSession, data_dir: str, table: Table = RAW_RECORDS) -> DataFrame:
-    """Read the raw archive for parsing.
+def has_table(spark: SparkSession, data_dir: str, table: Table) -> bool:
+    path = table_path(data_dir, table)
+    return SharedFiles(spark, path).exists(path) or Warehouse(spark, data_dir).snapshot().has(table)
 
-    Parsing costs far more than a shuffle, so an archive too small to give every core a part of a file is
-    spread over them first. A larger one is parsed where it is read.
-    """
-    raw, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
-    is_small = raw.rdd.getNumPartitions() <= cores and len(raw.inputFiles()) < cores
-    return raw.repartition(cores, "raw_id") if is_small else raw
+
+def read_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RAW_RECORDS)
+
+
+def read_coins_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The update log with the coins as they stood before it. The ingestion merges at once and keeps that version."""
+    coins = COINS_BEFORE_UPDATES if has_table(spark, data_dir, COINS_BEFORE_UPDATES) else COINS
+    return read_table(spark, data_dir, coins), read_table(spark, data_dir, COIN_UPDATES)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table, files_per_trigger: int | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
-import tempfile
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,13 +10,15 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder that every executor can reach."""
+    """The path of a new folder that every executor can reach.
+
+    A session without a checkpoint folder uses its SQL warehouse, unless that is on a local disk of a cluster.
+    """
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quoteloom-"))
-        root = spark.sparkContext.getCheckpointDir()
     return f"{root.rstrip('/')}/quoteloom/{label}-{uuid4().hex}"
 
 
@@ -31,8 +33,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return write_and_read(frame, scratch_folder(frame.sparkSession, "step"))
 
 
+def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Materialize a frame and compute aggregates of all its rows in the same job."""
+    observation = Observation()
+    names = [f"value_{number}" for number in range(len(aggregates))]
+    stored = materialize(frame.observe(observation, *(value.alias(name) for value, name in zip(aggregates, names))))
+    return stored, *map(observation.get.get, names)
+
+
 def materialize_counting(frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
     """Materialize a frame and count its rows, or those that meet ``condition``, in the same job."""
-    observation = Observation()
-    counted = F.count("*") if condition is None else F.count_if(condition)
-    return materialize(frame.observe(observation, counted.alias("rows"))), observation.get["rows"]
+    return materialize_measuring(frame, F.count("*") if condition is None else F.count_if(condition))

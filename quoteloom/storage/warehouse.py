@@ -4,8 +4,8 @@ Spark writes every change to a folder of its own, and nothing is overwritten or
 small numbered file that lists the folders of each table. Readers follow the latest commit, so folders of a
 job that stopped half-way are never seen, and earlier versions stay readable.
 
-An upsert writes only the rows that changed. Readers lay these over the table's base, and after
-``MAX_OVERLAYS`` upserts they are folded into a new base.
+An upsert writes only the rows that changed. Readers lay these over the table's base until the job
+``compact_tables`` folds them into a new one.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,8 +26,6 @@ from quoteloom.storage.files import SharedFiles
 from quoteloom.storage.scratch import scratch_folder
 from quoteloom.tables import Table
 
-MAX_OVERLAYS = 8
-
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     """No rows, in a form that the optimizer recognises, so that joins with it cost nothing."""
@@ -57,6 +56,8 @@ class Warehouse:
         self.spark = spark
         self.files = SharedFiles(spark, root)
         self.root = self.files.absolute(root)
+        self.merge_lock = Lock()
+        self.merged_versions: set[int] = set()
 
     def commit_file(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
@@ -130,17 +131,28 @@ class Snapshot:
             return rows if keys is None else rows.join(keys.distinct(), keys.columns, "left_semi")
 
         base = wanted(self._scan(table, self._state.bases.get(table.name, [])))
-        layers = [self._scan(table, [folder]) for folder in self._state.overlays.get(table.name, [])]
-        if not layers:
+        overlays = self._state.overlays.get(table.name)
+        if not overlays:
             return base
-        numbered = (layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-        changes = wanted(reduce(DataFrame.unionByName, numbered))
+        in_order = F.split(F.lit("/".join(folder.rpartition("/")[2] for folder in overlays)), "/")
+        layer = F.array_position(in_order, F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)))
+        changes = wanted(self._scan(table, overlays).withColumn("_layer", layer))
         unchanged = base.join(changes, list(table.key), "left_anti")
-        if len(layers) > 1:
+        if len(overlays) > 1:
             values = [name for name in table.columns if name not in table.key]
             changes = last_per_key(changes, table.key, ["_layer"], values)
         return changes.select(*table.columns).unionByName(unchanged)
 
+    def as_stored(self, table: Table) -> Table:
+        """The table with all the columns that its files have, so that rewriting it loses none that a job added.
+
+        Staged files are left out: their further columns belong to the other tables that share them.
+        """
+        folders = self._state.bases.get(table.name, []) + self._state.overlays.get(table.name, [])
+        own = [folder for folder in folders if not folder.rpartition("/")[2].startswith("part=")]
+        found = dict(self.spark.read.option("mergeSchema", True).parquet(*own).dtypes) if own else {}
+        return table.with_columns(**(found | dict(table.columns)))
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*folders) if folders else empty_table(self.spark, table)
 
@@ -163,13 +175,17 @@ class Transaction(Snapshot):
     written from different threads.
     """
 
+    def __init__(self, warehouse: Warehouse, state: Commit) -> None:
+        super().__init__(warehouse, state)
+        self._origin = deepcopy(state)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        folder = self._write(table, rows)
+        folder = self.write(table, rows)
         self.attach(table, folder)
         return self._scan(table, [folder])
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        self._state.bases[table.name] = [self._write(table, rows)]
+        self._state.bases[table.name] = [self.write(table, rows)]
         self._state.overlays.pop(table.name, None)
         return self.read(table)
 
@@ -177,21 +193,30 @@ class Transaction(Snapshot):
         """Insert or replace whole rows by the table's key. ``rows`` has each key once."""
         if not self._state.bases.get(table.name):
             return self.append(table, rows)
-        folder = self._write(table, rows)
-        overlays = self._state.overlays.setdefault(table.name, [])
-        overlays.append(folder)
-        if len(overlays) > MAX_OVERLAYS:
-            self.compact(table)
+        folder = self.write(table, rows)
+        self._state.overlays.setdefault(table.name, []).append(folder)
         return self._scan(table, [folder])
 
-    def compact(self, table: Table) -> None:
-        """Rewrite the table as a single folder. Only the columns that ``table`` declares are kept."""
-        self.replace(table, self.read(table))
+    def write(self, table: Table, rows: DataFrame) -> str:
+        """Write rows with a table's columns to a new folder, which belongs to no table until it is attached."""
+        folder = self._new_folder(table.name)
+        typed = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in table.columns.items())
+        rows.selectExpr(*typed).write.parquet(folder)
+        return folder
 
     def attach(self, table: Table, *folders: str) -> None:
         """Add existing Parquet files to a table where they lie, without copying them."""
         self._state.bases.setdefault(table.name, []).extend(folders)
 
+    def detach(self, table: Table, folder: str) -> None:
+        """Take an attached folder out of a table. Its files stay for the earlier versions."""
+        self._state.bases[table.name].remove(folder)
+
+    def keep_version(self, table: Table, under: Table) -> None:
+        """Let the table's present rows stay readable ``under`` another name, without copying them."""
+        for folders in (self._state.bases, self._state.overlays):
+            folders[under.name] = list(folders.get(table.name, []))
+
     def declare(self, *tables: Table) -> None:
         """Let tables exist for readers even if nothing was written to them."""
         for table in tables:
@@ -227,11 +252,25 @@ class Transaction(Snapshot):
         except FileExistsError as error:
             raise CommitConflict(f"version {version} of {self._warehouse.root} exists already") from error
 
+    def merge(self) -> None:
+        """Commit on top of what other threads have merged meanwhile. They must have written other rows."""
+        with self._warehouse.merge_lock:
+            latest = self._warehouse.snapshot()._state
+            if not self._warehouse.merged_versions.issuperset(range(self._origin.version + 1, latest.version + 1)):
+                raise CommitConflict(f"another writer has changed {self._warehouse.root}")
+            _carry_over(self._origin.bases, self._state.bases, latest.bases)
+            _carry_over(self._origin.overlays, self._state.overlays, latest.overlays)
+            self._state = latest
+            self.commit()
+            self._warehouse.merged_versions.add(latest.version + 1)
+
     def _new_folder(self, label: str) -> str:
         return f"{self._warehouse.root}/{label}/v{self._state.version + 1}-{uuid4().hex}"
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self._new_folder(table.name)
-        typed = (f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in table.columns.items())
-        rows.selectExpr(*typed).write.parquet(folder)
-        return folder
+
+def _carry_over(before: dict[str, list[str]], after: dict[str, list[str]], latest: dict[str, list[str]]) -> None:
+    """Add to and remove from ``latest`` the folders that were added and removed between ``before`` and ``after``."""
+    for name, folders in after.items():
+        old, new = set(before.get(name, [])), set(folders)
+        staying = [folder for folder in latest.get(name, []) if folder in new or folder not in old]
+        latest[name] = staying + [folder for folder in folders if folder not in old]

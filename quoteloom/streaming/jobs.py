@@ -5,18 +5,23 @@ output table. Run again with the same ``output_dir``, it goes on where it stoppe
 call its ``start_`` function with an interval.
 """
 
+from collections.abc import Sequence
+from contextlib import suppress
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteloom import defaults
-from quoteloom.plans.ingestion import STATE_TABLES
+from quoteloom.plans import ledger
+from quoteloom.plans.faults import Fault, WorkerStopped
+from quoteloom.plans.ingestion import open_warehouse
+from quoteloom.sources.deliveries import RAW_ARCHIVE
 from quoteloom.sources.stored import adopt_tables, stream_table
 from quoteloom.storage.warehouse import Warehouse
-from quoteloom.streaming import alerts, updates
-from quoteloom.streaming.polls import start_ingestion
-from quoteloom.tables import COIN_UPDATES, COINS, RAW_RECORDS, SERVICE_LOGS, Table
+from quoteloom.streaming import alerts, polls, updates
+from quoteloom.tables import CHECKPOINTS, COIN_UPDATES, COINS, RAW_RECORDS, SERVICE_LOGS
 
 
 def scheduled_ingest_stream(
@@ -26,19 +31,42 @@ def scheduled_ingest_stream(
     keep_running: bool = False,
     interval: timedelta = defaults.POLL_INTERVAL,
     landing_dir: str | None = None,
-    files_per_trigger: int | None = None,
+    faults: Sequence[Fault] = (),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Ingest the polls of all sources as they land, in ``landing_dir`` if given, and return the coins table.
 
-    With ``keep_running`` it does not end when it has caught up, but looks for new polls every ``interval``.
+    With ``keep_running`` it does not end when it has caught up, but looks for new polls every ``interval``. A source
+    that fails is put on record and tried again in the next cycle.
     """
-    warehouse = _warehouse_from(spark, data_dir, output_dir, *STATE_TABLES)
-    landing = partial(stream_table, spark, landing_dir or data_dir, files_per_trigger=files_per_trigger)
-    start_ingestion(landing, warehouse, interval if keep_running else None).awaitTermination()
+    warehouse = open_warehouse(spark, data_dir, output_dir)
+    landing = partial(stream_table, spark, landing_dir or data_dir)
+    ingestion = replace(polls.ALL_SOURCES, faults=faults)
+    if keep_running:
+        polls.run_scheduler(landing, warehouse, interval, ingestion)
+    else:
+        polls.run_cycle(landing, warehouse, ingestion)
     return warehouse.read(COINS).drop("coin_id")
 
 
+def survive_source_failures(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    landing_dir: str | None = None,
+    faults: Sequence[Fault] = (),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Run one cycle of the scheduler, with any ``faults`` to rehearse, and show where each source and feed stands."""
+    warehouse = Warehouse(spark, output_dir)
+    with suppress(WorkerStopped):
+        scheduled_ingest_stream(spark, data_dir, landing_dir=landing_dir, faults=faults, output_dir=warehouse.root)
+    committed = warehouse.snapshot()
+    attempted = ledger.with_last_attempt(committed.read(CHECKPOINTS), committed.read(ledger.ATTEMPTS))
+    progress = ledger.with_archived_rows(attempted, committed.read(RAW_ARCHIVE))
+    return progress.select(*CHECKPOINTS.key, "attempt_status", "status", "last_cursor", "raw_rows")
+
+
 def stream_upsert_coins(
     spark: SparkSession,
     data_dir: str,
@@ -48,7 +76,9 @@ def stream_upsert_coins(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Upsert a stream of updates, from ``landing_dir`` if given, that may come late or twice into the coins."""
-    warehouse = _warehouse_from(spark, data_dir, output_dir, COINS)
+    warehouse = Warehouse(spark, output_dir)
+    with warehouse.transaction() as transaction:
+        adopt_tables(transaction, data_dir, COINS)
     stream = stream_table(spark, landing_dir or data_dir, COIN_UPDATES, files_per_trigger)
     updates.start_coin_upserts(stream, warehouse).awaitTermination()
     return warehouse.read(updates.STREAMED_COINS).drop("coin_id", "created_by_stream")
@@ -102,10 +132,3 @@ def stream_price_divergence(
     stream = stream_table(spark, data_dir, COIN_UPDATES, files_per_trigger)
     alerts.start_divergence_alerts(stream, warehouse).awaitTermination()
     return alerts.active_alerts(warehouse.snapshot(), alerts.DIVERGENCE_ALERTS)
-
-
-def _warehouse_from(spark: SparkSession, data_dir: str, output_dir: str | None, *tables: Table) -> Warehouse:
-    warehouse = Warehouse(spark, output_dir)
-    with warehouse.transaction() as transaction:
-        adopt_tables(transaction, data_dir, *tables)
-    return warehouse

@@ -1,49 +1,71 @@
-"""The ingestion as a stream over the landing folders."""
+"""The scheduler: the ingestion as streams over the landing folders.
+
+Each source has a stream and a stream checkpoint of its own. In every cycle it is started and runs until it has caught
+up. A batch that fails ends only that stream, and the next cycle offers the same files again.
+"""
 
 from collections.abc import Callable
 from datetime import timedelta
-from functools import partial, reduce
+from functools import partial
+from threading import Event
+from time import monotonic
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from quoteloom import defaults
-from quoteloom.plans.ingestion import Ingestion, SourceError
+from quoteloom.plans.ingestion import Ingest, Ingestion
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.streaming.sink import start_batches
 from quoteloom.tables import Table
 
-_ALL_SOURCES = Ingestion(overlap_sources=True)
+# Gives a landing table as a stream.
+Landing = Callable[[Table], DataFrame]
+
+ALL_SOURCES = Ingestion(overlap_sources=True)
+
 
+def run_cycle(landing: Landing, warehouse: Warehouse, ingestion: Ingestion = ALL_SOURCES) -> dict[str, Exception]:
+    """Ingest what has landed since the last cycle, and return the errors of the sources that failed."""
+    return ingestion.run(warehouse, partial(_supply_new_files, landing, warehouse))
 
-def start_ingestion(
-    landing: Callable[[Table], DataFrame],
+
+def run_scheduler(
+    landing: Landing,
     warehouse: Warehouse,
-    interval: timedelta | None = defaults.POLL_INTERVAL,
-    ingestion: Ingestion = _ALL_SOURCES,
-) -> StreamingQuery:
-    """On every trigger, ingest the polls that the streams given by ``landing`` have brought.
+    interval: timedelta = defaults.POLL_INTERVAL,
+    ingestion: Ingestion = ALL_SOURCES,
+    stop: Event | None = None,
+) -> None:
+    """Begin a cycle every ``interval``, whatever fails in it, until ``stop`` is set."""
+    stop = stop or Event()
+    while not stop.is_set():
+        next_cycle = monotonic() + interval.total_seconds()
+        run_cycle(landing, warehouse, ingestion)
+        stop.wait(next_cycle - monotonic())
 
-    All sources share one query, so that there is one writer and one commit for each trigger. A replayed
-    trigger skips the polls that have a run record. If a source cannot be read, the others are committed and
-    the query then stops, so that a restart offers that source's polls again.
-    """
 
-    def ingest(batch: DataFrame, _batch_id: int) -> None:
-        def landed(table: Table) -> DataFrame:
-            return batch.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+def _supply_new_files(landing: Landing, warehouse: Warehouse, table: Table, ingest: Ingest) -> None:
+    """A batch that Spark replays after a restart is harmless, since its polls have run records."""
+    errors = []
 
-        batch.persist()
+    def handle(batch: DataFrame, _batch_id: int) -> None:
         try:
-            with warehouse.transaction() as transaction:
-                errors = ingestion.write_batch(transaction, landed)
-        finally:
-            batch.unpersist()
+            _ingest_cached(batch, ingest)
+        except Exception as error:
+            errors.append(error)
+            raise
+
+    try:
+        start_batches(landing(table), warehouse, table.name, handle, interval=None).awaitTermination()
+    except StreamingQueryException:
         if errors:
-            raise SourceError(errors)
+            raise errors[0] from None
+        raise
+
 
-    tables = [connector.landing for connector in ingestion.connectors]
-    tagged = (landing(table).select(F.struct(*table.columns).alias(table.name)) for table in tables)
-    polls = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    return start_batches(polls, warehouse, "ingestion", ingest, interval)
+def _ingest_cached(batch: DataFrame, ingest: Ingest) -> None:
+    try:
+        ingest(batch.persist())
+    finally:
+        batch.unpersist()

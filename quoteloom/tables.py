@@ -10,6 +10,7 @@ CSV = "csv"
 NEWS = "rss_feed"
 PRIMARY_SOURCE = MARKET
 
+STARTED = "started"
 SUCCESS = "success"
 FAILED = "failed"
 
@@ -87,6 +88,9 @@ RAW_RECORDS = Table(
     },
 )
 
+# Records that were keyed in by hand, with freely written times.
+HAND_ENTRIES = Table("raw_hand_entries", RAW_RECORDS.columns)
+
 COIN_UPDATES = Table(
     "coin_updates", {"update_id": "bigint", "run_id": "string", **UNIFIED_COIN, "ingested_at": "timestamp"}
 )
@@ -97,6 +101,9 @@ COINS = Table(
     key=COIN_KEY,
 )
 
+# The version of the coins that the update log starts from, where the log has been merged already.
+COINS_BEFORE_UPDATES = Table("coins_before_updates", COINS.columns, COIN_KEY)
+
 ENTITIES = Table(
     "master_entities",
     {
@@ -183,3 +190,9 @@ SERVICE_LOGS = Table(
         "run_id": "string",
     },
 )
+
+# The calls of backfill jobs, which draw on the same rate limits as the pollers.
+BACKFILL_LOGS = Table(
+    "backfill_logs",
+    {"log_id": "bigint", "logged_at": "timestamp", "event": "string", "source": "string", "run_id": "string"},
+)

@@ -1,10 +1,13 @@
 """Jobs that validate the raw archive."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quoteloom.sources.stored import read_raw_records
+from quoteloom.sources.stored import has_table, read_raw_records, read_table
 from quoteloom.storage.warehouse import Warehouse
-from quoteloom.tables import UNIFIED_COIN
+from quoteloom.tables import HAND_ENTRIES, RAW_RECORDS, UNIFIED_COIN
 from quoteloom.validation import records
 from quoteloom.validation.articles import article_details
 from quoteloom.validation.formats import (
@@ -71,9 +74,14 @@ def parse_timestamps_utc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_free_form_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the time texts of market and CSV records leniently, in any form that a person might write."""
-    times = lenient_times(read_raw_records(spark, data_dir), [MARKET_FORMAT, CSV_FORMAT])
-    return times.select("raw_id", "source", "time_text", "parsed_at", "method")
+    """Read the time texts of market and CSV records leniently, in any form that a person might write.
+
+    The records come from the raw archive and, if there is such a table, from the entries that were keyed in by hand.
+    """
+    archives = [RAW_RECORDS, HAND_ENTRIES] if has_table(spark, data_dir, HAND_ENTRIES) else [RAW_RECORDS]
+    raw = (read_table(spark, data_dir, table).withColumn("archive", F.lit(table.name)) for table in archives)
+    times = lenient_times(reduce(DataFrame.unionByName, raw), [MARKET_FORMAT, CSV_FORMAT])
+    return times.select("archive", "raw_id", "source", "time_text", "parsed_at", "method")
 
 
 def _normalize(spark: SparkSession, data_dir: str, record_format: RecordFormat) -> DataFrame:

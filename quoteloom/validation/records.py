@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quoteloom.functions.documents import is_object
 from quoteloom.functions.numbers import is_zero_numeral, nonzero_numeral, ratio, to_decimal
 from quoteloom.functions.times import parse_iso
-from quoteloom.operators.parsing import computed_once, with_document
+from quoteloom.operators.parsing import computed_once, with_document, with_exact_document
 from quoteloom.tables import AMOUNTS, COIN_VALUES, UNIFIED_COIN
 from quoteloom.validation.formats import RecordFormat
 from quoteloom.validation.rules import Amount, Constant
@@ -44,7 +44,8 @@ def validate_documents(parsed: DataFrame, formats: Sequence[RecordFormat]) -> Da
     texts = {f"_text_{name}": by_source(formats, lambda each: _text(each, name)) for name in _MAPPED}
     numerals = {f"_numeral_{name}": nonzero_numeral(F.col(f"_text_{name}")) for name in AMOUNTS}
     values = {f"_value_{name}": _converted(name) for name in _MAPPED}
-    converted = parsed.withColumns(texts).withColumns(numerals).withColumns(values)
+    exact = parsed if "exact_document" in parsed.columns else with_exact_document(parsed, "raw_json")
+    converted = exact.withColumns(texts).withColumns(numerals).withColumns(values)
 
     bad_fields = F.when(is_object("document"), by_source(formats, _bad_fields)).otherwise(F.lit([WHOLE_PAYLOAD]))
     checked = computed_once(converted, "bad_fields", bad_fields)
@@ -76,7 +77,7 @@ def flattened(validated: DataFrame) -> DataFrame:
     """Replace ``coin`` by its columns. A rejected record keeps the ``external_id`` noted on its arrival."""
     external_id = F.when(is_valid(), F.col("coin.external_id")).otherwise(F.col("external_id"))
     values = {name: F.col("coin")[name] for name in COIN_VALUES}
-    return validated.withColumns({"external_id": external_id, **values}).drop("coin", "document")
+    return validated.withColumns({"external_id": external_id, **values}).drop("coin", "document", "exact_document")
 
 
 def count_rejects(validated: DataFrame) -> DataFrame:
@@ -100,7 +101,9 @@ def count_rejects(validated: DataFrame) -> DataFrame:
 
 def _text(record_format: RecordFormat, column: str) -> Column:
     field = getattr(record_format, column)
-    return F.lit(None).cast("string") if isinstance(field, Constant) else field.read(F.col("document"))
+    if isinstance(field, Constant):
+        return F.lit(None).cast("string")
+    return field.read(F.col("exact_document" if isinstance(field, Amount) else "document"))
 
 
 def _converted(column: str) -> Column:

@@ -1,22 +1,17 @@
 """The time texts of raw records and the instants that they name."""
 
-from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, time
+from collections.abc import Sequence
 
-import pandas as pd
-from dateutil import parser
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.documents import string_member
 from quoteloom.functions.times import parse_iso, utc_day
 from quoteloom.operators.parsing import computed_once
 from quoteloom.validation.formats import RecordFormat
+from quoteloom.validation.free_times import with_free_time
 from quoteloom.validation.records import by_source, parse_records
 
-# Hours ahead of UTC of the zone names that RFC 2822 defines.
-ZONE_HOURS = {"EST": -5, "EDT": -4, "CST": -6, "CDT": -5, "MST": -7, "MDT": -6, "PST": -8, "PDT": -7}
-
 
 def strict_times(raw: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:
     """Add each record's ``time_text``, and ``parsed_at`` if the text has a form that validation accepts."""
@@ -34,39 +29,13 @@ def lenient_times(raw: DataFrame, formats: Sequence[RecordFormat]) -> DataFrame:
     """Also read times written for people, such as 'March 9th, 2025 3pm' or '10:30'.
 
     What a text leaves out is taken from the UTC day on which the record arrived, never from the clock.
-    ``method`` is 'strict', 'lenient' or 'unparsed'. Only texts that fail the strict forms reach Python.
+    ``method`` is 'strict', 'lenient' or 'unparsed'.
     """
     strict = F.col("parsed_at")
     leftover = F.when(strict.isNull(), F.col("time_text"))
-    lenient = _lenient_parser()(leftover, utc_day("ingested_at")).try_cast("timestamp")
     method = F.when(strict.isNotNull(), "strict").when(F.col("lenient").isNotNull(), "lenient")
     return (
-        strict_times(raw, formats)
-        .withColumn("lenient", lenient)
+        with_free_time(strict_times(raw, formats), "lenient", leftover, utc_day("ingested_at"))
         .withColumns({"method": method.otherwise("unparsed"), "parsed_at": F.coalesce(strict, "lenient")})
         .drop("lenient")
     )
-
-
-def _lenient_parser() -> Callable[[Column, Column], Column]:
-    """A function from texts and arrival days to ISO texts. It is nested so that it ships with the task."""
-
-    def offset_seconds(zone_name: str | None, written_offset: int | None) -> int:
-        return ZONE_HOURS.get(zone_name, 0) * 3600 if written_offset is None else written_offset
-
-    def parse(text: str, day: date) -> str | None:
-        try:
-            moment = parser.parse(text, default=datetime.combine(day, time()), tzinfos=offset_seconds)
-            return moment.astimezone(UTC).isoformat()
-        except (ValueError, ArithmeticError):
-            return None
-
-    @F.pandas_udf("string")
-    def parse_batch(texts: pd.Series, days: pd.Series) -> pd.Series:
-        present = texts.notna()
-        pairs = list(zip(texts[present], days[present]))
-        parsed = {pair: parse(*pair) for pair in set(pairs)}
-        results = pd.Series([parsed[pair] for pair in pairs], index=texts.index[present], dtype=object)
-        return results.reindex(texts.index)
-
-    return parse_batch

@@ -256,6 +256,24 @@ def valid_coins(poll: Poll) -> list[dict]:
     return [coin for coin, _ in (validate(poll.source, record) for record in poll.batch) if coin]
 
 
+def checkpoints_after(data_dir: str, events: list) -> list[dict]:
+    """The checkpoints after polls have been committed in order. The name of a source stands for its failure."""
+    progress = ("status", "last_cursor", "last_successful_run", "records_processed")
+    feeds = {
+        (row["source"], row["feed"]): {name: row[name] for name in progress} | {"raw_rows": 0}
+        for row in read_rows(data_dir, tables.CHECKPOINTS)
+    }
+    for poll in events:
+        if isinstance(poll, str):
+            feeds.update({key: feed | {"status": "failed"} for key, feed in feeds.items() if key[0] == poll})
+        elif poll.failed or poll.batch:
+            feed = feeds.setdefault((poll.source, poll.feed), dict.fromkeys(progress) | {"raw_rows": 0})
+            success = ("success", str(poll.cursor_after), poll.polled_at, len(valid_coins(poll)))
+            feed.update({"status": "failed"} if poll.failed else zip(progress, success))
+            feed["raw_rows"] += len(poll.batch)
+    return [{"source": source, "feed": feed} | values for (source, feed), values in feeds.items()]
+
+
 def coins_after_ingestion(data_dir: str) -> list[dict]:
     coins = {(row["source"], row["external_id"]): row for row in read_rows(data_dir, tables.COINS)}
     for poll in all_polls(data_dir):

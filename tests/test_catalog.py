@@ -9,6 +9,7 @@ import pytest
 from quoteloom import cli
 from quoteloom.catalog import all_jobs, sql_definitions
 from quoteloom.listings.pages import CoinRequest
+from quoteloom.plans.faults import Fault
 from tests.support.tables import at
 
 ROWS_WITHOUT_INPUT = {"coin_page_counts": 3, "entity_counts": 1, "metrics_exposition": 8}
@@ -34,6 +35,7 @@ def test_every_job_is_described_and_every_sql_file_has_its_job():
         ("source_health", ["--as-of", "2025-03-01T00:00Z"], "as_of", at("2025-03-01")),
         ("staleness_history", ["--step", "15m"], "step", timedelta(minutes=15)),
         ("scheduled_ingest_stream", ["--keep-running"], "keep_running", True),
+        ("survive_source_failures", ["--faults", '{"source":"csv","step":"read"}'], "faults", [Fault("csv", "read")]),
         ("compare_runs", ["--run-ids", "a", "b"], "run_ids", ["a", "b"]),
         ("rate_limit_breaches", ["--limits", '{"csv": 5}'], "limits", {"csv": 5}),
         ("list_coins", ["--requests", '{"page": 3}', "{}"], "requests", [CoinRequest(page=3), CoinRequest()]),

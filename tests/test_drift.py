@@ -56,11 +56,9 @@ def test_drift_report(spark, data_dir):
     assert_same_rows(jobs.drift_report(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("job", "sample_size"), [(jobs.drift_batch, None), (jobs.drift_batch_sampled, 10)])
-def test_drift_of_each_run(spark, data_dir, job, sample_size):
+def test_drift_of_each_run(spark, data_dir):
     expected = []
-    for (run_id,), run in model.group(market_rows(data_dir), "run_id").items():
-        rows = sorted(run, key=lambda row: (row["ingested_at"], row["raw_id"]))[:sample_size]
+    for (run_id,), rows in model.group(market_rows(data_dir), "run_id").items():
         drifts = [row["drift"] for row in rows]
         drifted = sum(bool(drift.warnings) for drift in drifts)
         expected.append(
@@ -68,7 +66,7 @@ def test_drift_of_each_run(spark, data_dir, job, sample_size):
             | {"drift_detected": drifted > 0, "warnings": sorted({text for drift in drifts for text in drift.warnings})}
             | {"average_confidence": model.rounded(Fraction(sum(drift.confidence for drift in drifts)) / len(rows), 3)}
         )
-    assert_same_rows(job(spark, data_dir), expected)
+    assert_same_rows(jobs.drift_batch(spark, data_dir), expected)
 
 
 def test_log_schema_drift_logs_each_layout_once(spark, data_dir, tmp_path):

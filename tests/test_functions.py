@@ -7,7 +7,7 @@ from random import Random
 
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import element_texts
+from quoteloom.functions.json_text import element_texts, is_well_formed, member_text
 from quoteloom.functions.numbers import divide_half_even
 from quoteloom.functions.similarity import matched_characters
 from quoteloom.functions.text import canonical_symbol
@@ -55,8 +55,8 @@ def test_time_functions_work_in_utc_and_round_down(spark):
 
 
 def elements_of(spark, text: str, name: str | None = None) -> list[str] | None:
-    parsed = with_document(spark.createDataFrame([(text,)], "text string"), "text")
-    return parsed.select(element_texts("document", "text", name)).first()[0]
+    array = member_text(F.col("text"), name) if name else F.col("text")
+    return spark.createDataFrame([(text,)], "text string").select(element_texts(array)).first()[0]
 
 
 def test_array_elements_are_cut_verbatim(spark):
@@ -67,7 +67,28 @@ def test_array_elements_are_cut_verbatim(spark):
     assert elements_of(spark, '{"items":5}', "items") is None
 
 
-def test_deeply_nested_elements_and_escaped_names_keep_their_meaning(spark):
-    deep = "[" * 40 + "1" + "]" * 40
-    assert [json.loads(text) for text in elements_of(spark, f"[2,{deep},3]")] == [2, json.loads(deep), 3]
-    assert elements_of(spark, '{"\\u0069tems":[1,"a"]}', "items") == ["1", '"a"']
+def test_deeply_nested_elements_and_escaped_names_are_cut_verbatim_too(spark):
+    deep = ["1.2345678901234567891e19", "[" * 40 + "1,2" + "]" * 40, '{"a,":[0,' * 3000 + '"]"' + ",[]]}" * 3000, "{}"]
+    assert elements_of(spark, f"[ {' , '.join(deep)} ]") == deep
+    assert elements_of(spark, f'{{"items":0,"x":{deep[2]},"\\u0069te\\u006Ds":[1,"a"]}}', "items") == ["1", '"a"']
+    assert elements_of(spark, " [ ] ") == []
+
+
+def test_the_grammar_check_and_the_parser_agree_with_a_strict_reader(spark):
+    random = Random(2)
+    pieces = [*'[]{},:"\\ \n-.0e1sk\x01', '"a"', '"b":', "true", "nul", "\\u00e9", "\\x"]
+
+    def value(depth: int):
+        flat = [0, -1.5e-9, None, True, 's"\\,:]', "é\n"]
+        items = [value(depth - 1) for _ in range(random.randrange(3))] if depth else None
+        return random.choice([*flat, *[items, dict(zip("ab", items))] * 4] if depth else flat)
+
+    def damaged(text: str) -> str:
+        place = random.randrange(len(text) + 1)
+        return text[:place] + random.choice(["", *pieces]) + text[place + random.randrange(2) :]
+
+    texts = [json.dumps(value(4), indent=random.choice([None, 1])) for _ in range(1500)]
+    texts += [*map(damaged, texts * 4), "", "1,2", "[1]]", '{"a":1},"end of document"', '{"a":1},0]', '[1,"a":2]']
+    parsed = with_document(spark.createDataFrame([(text,) for text in texts], "text string"), "text")
+    for text, *verdicts in parsed.select("text", is_well_formed(F.col("text")), F.isnotnull("document")).collect():
+        assert verdicts == [model.parse(text) is not model.MALFORMED] * 2, text

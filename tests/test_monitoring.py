@@ -9,6 +9,7 @@ import pytest
 
 from quoteloom import tables
 from quoteloom.monitoring import jobs
+from quoteloom.sources.stored import has_table
 from quoteloom.storage.warehouse import Warehouse
 from tests.support.model import group, rounded
 from tests.support.tables import assert_same_rows, at, read_rows, rows_of
@@ -102,7 +103,8 @@ def test_approx_latency_percentiles(spark, data_dir):
 
 @pytest.mark.parametrize("limits", [{"market": 30, "rss_feed": 20}, {"market": 7, "rss_feed": 1}])
 def test_token_bucket_headroom_agrees_with_stepping_through_the_calls(spark, data_dir, limits):
-    lines = {row["log_id"]: row for row in read_rows(data_dir, tables.SERVICE_LOGS)}.values()
+    logs = [log for log in (tables.SERVICE_LOGS, tables.BACKFILL_LOGS) if has_table(spark, data_dir, log)]
+    lines = {(log.name, row["log_id"]): row for log in logs for row in read_rows(data_dir, log)}.values()
     calls = [row for row in lines if row["event"] == "source_call" and row["source"] in limits]
     for (source,), rows in group(sorted(calls, key=lambda row: (row["logged_at"], row["log_id"])), "source").items():
         limit = limits[source]

@@ -13,7 +13,7 @@ from quoteloom.operators.logistic import Feature, fit_probability
 from quoteloom.operators.ordered import OrderedGroups, last_before, max_before, row_number, sum_before
 from quoteloom.operators.paging import MAX_TOP_K, Page, take_page
 from tests.support.model import breadth_first
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, largest_partition_share, rows_of
 
 ROWS = 12_000
 
@@ -30,22 +30,6 @@ def skewed(spark):
     )
 
 
-@pytest.fixture
-def plain_shuffles(spark):
-    """Keep Spark from hiding small shuffles by broadcasting or merging them."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
-def largest_partition_share(frame) -> float:
-    partitions = frame.withColumn("partition", F.spark_partition_id()).toPandas()["partition"]
-    return partitions.value_counts(normalize=True).max()
-
-
 @pytest.mark.parametrize("key", [["key"], []])
 @pytest.mark.parametrize("kept", ["true", "id < 300 OR id > 11000"])
 def test_sliced_scans_equal_a_window_over_the_whole_key(skewed, key, kept):
@@ -76,6 +60,13 @@ def test_a_scan_spreads_a_hot_key(skewed, plain_shuffles):
     assert largest_partition_share(ranked) < 0.25
 
 
+def test_chained_sliced_scans_read_and_shuffle_their_input_once(skewed, capsys):
+    groups = OrderedGroups(skewed, ["key"], ["id"])
+    groups.scan(groups.scan(skewed, rank=row_number()), last_rank=last_before(F.col("rank"))).explain()
+    plan = capsys.readouterr().out
+    assert [plan.count(step) for step in ("Range (", "Exchange hashpartitioning", "BroadcastExchange")] == [1, 1, 2]
+
+
 def test_without_a_hot_key_a_scan_is_a_single_window(skewed, capsys):
     even = skewed.where("key <> 'hot'")
     OrderedGroups(even, ["key"], ["time", "id"]).scan(even, rank=row_number()).explain()
@@ -128,13 +119,31 @@ def test_connected_components(spark):
     assert len(set(components.values())) == len(set(roots.values()))
 
 
-def test_distances_take_few_passes_on_a_long_chain(spark, monkeypatch):
-    run_pass = Mock(wraps=graph.concurrently)
-    monkeypatch.setattr(graph, "concurrently", run_pass)
-    edges = tangled_graph()
+def branched_chain() -> list[tuple[int, int]]:
+    """A chain of 1,000 links with 30 leaves on every node, with shuffled names."""
+    edges = [(node, node + 1) for node in range(1000)] + [(leaf % 1001, leaf) for leaf in range(1001, 31_031)]
+    names = Random(4).sample(range(31_031), 31_031)
+    return [(names[src], names[dst]) for src, dst in edges]
+
+
+def rings_and_sparse_tangles() -> list[tuple[int, int]]:
+    random = Random(5)
+    rings = [(100 * size + node, 100 * size + (node + 1) % size) for size in range(3, 20) for node in range(size)]
+    edges = rings + [(random.randrange(2000, 3000), random.randrange(2000, 3000)) for _ in range(800)] + [(1, 1)]
+    names = random.sample(range(3000), 3000)
+    return [(names[src], names[dst]) for src, dst in edges]
+
+
+@pytest.mark.parametrize("build", [branched_chain, tangled_graph, rings_and_sparse_tangles])
+def test_distances_are_exact_after_few_passes(spark, monkeypatch, build):
+    run_pass, relax_and_double = Mock(wraps=graph.materialize_counting), Mock(wraps=graph.concurrently)
+    monkeypatch.setattr(graph, "materialize_counting", run_pass)
+    monkeypatch.setattr(graph, "concurrently", relax_and_double)
+    edges = build()
     distances = graph.distances_to_smallest(spark.createDataFrame(edges, "src int, dst int")).collect()
     assert {node: (root, distance) for node, root, distance in distances} == breadth_first(edges)
-    assert 0 < run_pass.call_count < 20
+    assert relax_and_double.call_count < 20
+    assert 0 < run_pass.call_count - relax_and_double.call_count < 30
 
 
 def test_logistic_regression_recovers_the_rate_of_each_bin(spark):

@@ -1,23 +1,24 @@
 """Streams over several triggers, with rows out of order, restarts and replayed batches."""
 
 import threading
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quoteloom import tables
 from quoteloom.catalog import sql_definitions
-from quoteloom.plans.ingestion import Ingestion
-from quoteloom.plans.ledger import POLL_RUNS
-from quoteloom.sources.connectors import CONNECTORS, CSV_CONNECTOR, NEWS_CONNECTOR
+from quoteloom.plans.faults import READ, Fault, WorkerStopped
+from quoteloom.plans.ingestion import Ingestion, open_warehouse
+from quoteloom.plans.ledger import ATTEMPTS, POLL_RUNS
+from quoteloom.sources.connectors import CONNECTORS, CSV_CONNECTOR
 from quoteloom.sources.deliveries import RAW_ARCHIVE
-from quoteloom.sources.stored import adopt_tables, stream_table
+from quoteloom.sources.stored import stream_table
 from quoteloom.storage.warehouse import Transaction, Warehouse
 from quoteloom.streaming import jobs, updates
-from quoteloom.streaming.polls import start_ingestion
+from quoteloom.streaming.polls import run_scheduler
 from tests.support import model
 from tests.support.tables import assert_same_rows, at, land, read_rows, run_sql, write_table
 
@@ -102,7 +103,10 @@ def test_scheduled_ingestion_carries_cursors_across_triggers(spark, awkward_dir,
     root = str(tmp_path / "out")
     run = partial(jobs.scheduled_ingest_stream, spark, awkward_dir, landing_dir=str(tmp_path), output_dir=root)
     land_polls("2025-03-31", "2025-03-31T15:00")
-    run_until_crash(run, monkeypatch, after_commit=True)
+    with monkeypatch.context() as patch, pytest.raises(WorkerStopped):
+        # Each stream dies after its commit, before Spark has noted that the batch is done.
+        patch.setattr(type(spark.range(0)), "unpersist", Mock(side_effect=WorkerStopped))
+        run()
     land_polls("2025-03-31T15:00", "2025-04-03")
     assert_same_rows(run(), model.coins_after_ingestion(awkward_dir))
 
@@ -111,21 +115,42 @@ def test_scheduled_ingestion_carries_cursors_across_triggers(spark, awkward_dir,
     assert Warehouse(spark, root).read(RAW_ARCHIVE).count() == sum(len(poll.batch) for poll in polls)
 
 
-def test_the_polls_of_a_failing_source_are_offered_again(spark, small_dir, tmp_path):
-    def failing_read(landed, checkpoints):
-        raise OSError("share is offline")
-
-    warehouse, landing = Warehouse(spark, str(tmp_path)), partial(stream_table, spark, small_dir)
-    with warehouse.transaction() as transaction:
-        adopt_tables(transaction, small_dir, tables.CHECKPOINTS)
-    broken = Ingestion([replace(CSV_CONNECTOR, read=failing_read), NEWS_CONNECTOR])
-    with pytest.raises(StreamingQueryException, match="share is offline"):
-        start_ingestion(landing, warehouse, None, broken).awaitTermination()
-    assert [row["source"] for row in warehouse.read(RAW_ARCHIVE).select("source").distinct().collect()] == ["rss_feed"]
-
-    start_ingestion(landing, warehouse, None, Ingestion([CSV_CONNECTOR, NEWS_CONNECTOR])).awaitTermination()
-    polls = model.csv_polls(small_dir) + model.news_polls(small_dir)
-    assert warehouse.read(RAW_ARCHIVE).count() == sum(len(poll.batch) for poll in polls)
+def test_a_corrupt_landing_file_fails_only_its_source_and_is_offered_again(spark, small_dir, tmp_path):
+    for connector in CONNECTORS:
+        land(tmp_path, connector.landing, read_rows(small_dir, connector.landing))
+    [file] = (tmp_path / "csv_files.parquet").iterdir()
+    intact, warehouse = file.read_bytes(), Warehouse(spark, str(tmp_path / "out"))
+    run = partial(jobs.survive_source_failures, spark, small_dir, landing_dir=str(tmp_path), output_dir=warehouse.root)
+
+    file.write_text("deliberately not Parquet")
+    feeds = run().groupBy("source", "attempt_status").sum("raw_rows").collect()
+    assert {source: (status, rows > 0) for source, status, rows in feeds} == {
+        "market": ("success", True),
+        "csv": ("failed", False),
+        "rss_feed": ("success", True),
+    }
+    file.write_bytes(intact)
+    assert run().select("attempt_status").distinct().collect() == [("success",)]
+    assert_same_rows(warehouse.read(tables.COINS).drop("coin_id"), model.coins_after_ingestion(small_dir))
+    assert warehouse.read(RAW_ARCHIVE).count() == sum(len(poll.batch) for poll in model.all_polls(small_dir))
+
+
+def test_the_scheduler_goes_on_after_a_failed_cycle(spark, small_dir):
+    warehouse, stop = open_warehouse(spark, small_dir, None), Mock(**{"is_set.side_effect": [False, False, True]})
+    failing = Ingestion([CSV_CONNECTOR], faults=[Fault("csv", READ)])
+    run_scheduler(partial(stream_table, spark, small_dir), warehouse, ingestion=failing, stop=stop)
+    assert warehouse.read(ATTEMPTS).select("status").collect() == [("failed",)] * 2
+    assert all(3000 < call.args[0] < 3600 for call in stop.wait.call_args_list)
+
+
+def test_no_trigger_rewrites_the_coins_that_it_does_not_touch(spark, small_dir, tmp_path):
+    stored, warehouse = read_rows(small_dir, tables.COINS), Warehouse(spark, str(tmp_path / "out"))
+    write_table(tmp_path, tables.COINS, stored)
+    for row in read_rows(small_dir, tables.COIN_UPDATES)[:20]:
+        land(tmp_path, tables.COIN_UPDATES, [row])
+    coins = jobs.stream_upsert_coins(spark, str(tmp_path), files_per_trigger=1, output_dir=warehouse.root)
+    assert coins.count() >= len(stored) > 20
+    assert spark.read.parquet(f"{warehouse.root}/coins/*").count() == warehouse.latest_version() - 1 == 20
 
 
 def test_a_stream_with_an_interval_follows_new_files(spark, small_dir, tmp_path):

@@ -2,19 +2,24 @@
 
 import json
 from collections import Counter
+from datetime import datetime, time
 from decimal import Decimal
 
 import pytest
+from dateutil import parser
 
 from quoteloom import tables
+from quoteloom.drift.layouts import DEFAULT_POLICY
+from quoteloom.drift.repair import repair_records
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.validation import jobs, records
 from quoteloom.validation.formats import MARKET_FORMAT, POLLED_FORMATS, RecordFormat
+from quoteloom.validation.free_times import ZONE_HOURS
 from quoteloom.validation.routing import UNIFIED_RECORDS
 from quoteloom.validation.rules import Amount, Constant, Text, Time
 from quoteloom.validation.timestamps import lenient_times
 from tests.support import model
-from tests.support.tables import assert_same_rows, at, frame, pick, rows_of
+from tests.support.tables import assert_same_rows, at, frame, pick, read_rows, rows_of
 
 
 def raw_frame(spark, source: str, payloads: list[dict]):
@@ -98,7 +103,7 @@ def test_parse_timestamps_utc(spark, data_dir):
 
 
 def test_free_form_parsing_keeps_every_strict_result(spark, data_dir):
-    rows = rows_of(jobs.parse_free_form_timestamps(spark, data_dir))
+    rows = rows_of(jobs.parse_free_form_timestamps(spark, data_dir).where("archive = 'raw_coin_data'"))
     assert len(rows) == len(model.archive(data_dir, "market", "csv"))
     for row in rows:
         strict = model.parse_time(row["time_text"], row["source"])
@@ -116,6 +121,16 @@ def test_free_form_times(spark):
         "25.03.2025": at("2025-03-25"),
         "10:30": at("2025-03-05T10:30"),
         "Jan 2": at("2025-01-02"),
+        "10:00 CET": at("2025-03-05T09:00"),
+        "12 a.m. on the 1st of Sept. 99": at("1999-09-01"),
+        " FEB  2024\t": at("2024-02-05"),
+        "04/05/2025 at 12:30 PM -03": at("2025-04-05T15:30"),
+        "10:00 QXT": None,
+        "13:00 pm": None,
+        "May 1 25:11": None,
+        "1 Smarch 2025": None,
+        "10:30 11:30": None,
+        "Monday": None,
         "2025-02-30": None,
         "pending": None,
         "9" * 400: None,
@@ -125,6 +140,45 @@ def test_free_form_times(spark):
     assert {row["time_text"]: row["parsed_at"] for row in rows_of(lenient_times(raw, [MARKET_FORMAT]))} == expected
 
 
+def test_hand_entered_times_agree_with_a_general_date_parser(spark, large_dir):
+    def offset(zone: str | None, written: int | None) -> int:
+        return ZONE_HOURS[(zone or "z").lower()] * 3600 if written is None else written
+
+    arrivals = {row["raw_id"]: row["ingested_at"] for row in read_rows(large_dir, tables.HAND_ENTRIES)}
+    rows = rows_of(jobs.parse_free_form_timestamps(spark, large_dir).where("archive = 'raw_hand_entries'"))
+    assert len(rows) == len(arrivals)
+    for row in rows:
+        try:
+            day = datetime.combine(arrivals[row["raw_id"]], time())
+            expected = parser.parse(" ".join((row["time_text"] or "").upper().split()), default=day, tzinfos=offset)
+        except (ValueError, KeyError, OverflowError):
+            expected = None
+        assert row["parsed_at"] == expected, row["time_text"]
+
+
+def test_unquoted_numbers_keep_every_digit_like_quoted_ones_also_after_a_repair(spark):
+    cases = [
+        ("market_cap", "1.2345678901234567891e19", Decimal("12345678901234567891")),
+        ("current_price", "9.9999999999999999999e11", Decimal("999999999999.99999999")),
+        ("current_price", "1e-400", 0),
+        ("market_cap", "12345678901234567891.00499999999999999999999", Decimal("12345678901234567891")),
+    ]
+    base = '{"id":"a: 1e5 \\"2","symbol":"a","name":"","last_updated":"2025-03-01","%s":%s}'
+    rows = [
+        {"raw_id": number, "source": "market", "raw_json": base % (name, numeral)}
+        for number, (column, digits, _) in enumerate(cases)
+        for name in (column, column.upper())
+        for numeral in (digits, f'"{digits}"')
+    ]
+    intact = frame(spark, tables.RAW_RECORDS, [row for row in rows if row["raw_json"].islower()])
+    repaired = repair_records(frame(spark, tables.RAW_RECORDS, rows), MARKET_FORMAT, DEFAULT_POLICY)
+    coins = rows_of(records.valid_coins(records.validate(intact, [MARKET_FORMAT]), "raw_id")) + rows_of(repaired)
+    assert len(coins) == len(rows)
+    for coin in coins:
+        column, _, expected = cases[coin["raw_id"]]
+        assert (coin["external_id"], coin[column]) == ('a: 1e5 "2', expected)
+
+
 def test_amounts_round_half_away_from_zero_and_zero_means_unknown(spark):
     base = {"id": "a", "symbol": "btc", "name": "", "last_updated": "2025-12-09T10:00:00+05:30"}
     prices = ["0.000000005", "-0.000000015", "0.000000004", 0, " +4.5e1 "]

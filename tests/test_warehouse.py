@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quoteloom.sources.stored import adopt_tables, read_table
 from quoteloom.storage.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
-from quoteloom.storage.warehouse import MAX_OVERLAYS, CommitConflict, Warehouse
+from quoteloom.storage.warehouse import CommitConflict, Warehouse
 from quoteloom.tables import Table
 from tests.support.tables import frame, read_rows, write_table
 
@@ -51,17 +51,17 @@ def test_a_stop_in_mid_write_leaves_the_old_version(spark, warehouse):
     assert (contents(warehouse.snapshot(1)), contents(warehouse)) == ({"a": 1}, {"b": 2})
 
 
-def test_upserts_write_only_their_rows_until_they_are_folded(spark, warehouse):
+def test_upserts_write_only_their_rows(spark, warehouse):
     base_files = set(warehouse.publish(STOCK, stock(spark, kept=0, changing=0)).inputFiles())
     expected = {"kept": 0}
-    for step in range(MAX_OVERLAYS + 2):
+    for step in range(11):
         changes = {"changing": step or None, f"new{step}": step}
         with warehouse.transaction() as transaction:
             assert transaction.upsert(STOCK, stock(spark, **changes)).count() == 2
         expected |= changes
         assert contents(warehouse) == expected
-        assert (base_files <= set(warehouse.read(STOCK).inputFiles())) == (step < MAX_OVERLAYS)
-    assert warehouse.latest_version() == MAX_OVERLAYS + 3
+        assert base_files <= set(warehouse.read(STOCK).inputFiles())
+    assert warehouse.latest_version() == 12
 
 
 def test_the_later_of_two_writers_is_refused(spark, warehouse):
@@ -74,12 +74,24 @@ def test_the_later_of_two_writers_is_refused(spark, warehouse):
     assert contents(warehouse) == {"a": 1}
 
 
+def test_threads_of_one_writer_merge_their_changes_but_not_those_of_another(spark, warehouse):
+    warehouse.publish(STOCK, stock(spark, a=0, b=0))
+    first, second, stranger = warehouse.begin(), warehouse.begin(), Warehouse(spark, warehouse.root).begin()
+    first.upsert(STOCK, stock(spark, a=1))
+    second.upsert(STOCK, stock(spark, b=2))
+    first.merge()
+    second.merge()
+    with pytest.raises(CommitConflict):
+        stranger.merge()
+    assert contents(warehouse) == {"a": 1, "b": 2}
+
+
 def test_adopted_tables_stay_untouched(spark, warehouse, tmp_path):
     write_table(tmp_path, STOCK, [{"item": "a", "amount": 1}])
     with warehouse.transaction() as transaction:
         adopt_tables(transaction, str(tmp_path), STOCK, ORDERS)
         transaction.upsert(STOCK, stock(spark, a=2))
-        transaction.compact(STOCK)
+        transaction.replace(STOCK, transaction.read(STOCK))
     assert read_rows(tmp_path, STOCK) == [{"item": "a", "amount": 1}]
 
     with Warehouse(spark).transaction() as copy:
@@ -99,7 +111,8 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster = Mock(conf={"spark.sql.warehouse.dir": "file:/here"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.sparkContext.master = master
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR_SETTING):
         scratch_folder(cluster, "step")
