@@ -31,7 +31,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     """Delete every run of at least ``min_lines`` lines that also starts earlier in the corpus.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Lines end at a line feed and are
-    compared without the white space around them. Blank lines neither count nor break a run, and go only from inside one.
+    compared without the white space around them. Blank lines neither count nor break a run, and go if inside one.
 
     Returns one row per input row: doc_id, the remaining text, n_lines (before), removed_lines, and removed_runs with
     line numbers from 0. A null text stays null and, like an empty one, has no lines. A repeated row is the same

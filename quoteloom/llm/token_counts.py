@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quoteloom.llm.tokenization import ID_BYTES, SharedTokenizer
 from quoteloom.llm.words import hashes_of

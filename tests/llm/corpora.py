@@ -47,7 +47,8 @@ def documents(spark: SparkSession, rows: list[tuple], partitions: int = 3) -> Da
     """A frame of (doc_id, text) or (doc_id, text, lang) rows, with further columns whose names invite a clash."""
     fields = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()}
     table = pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], pa.schema(fields))
-    return spark.createDataFrame(table).repartition(partitions).withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
+    further_columns = dict.fromkeys(CLASHING_NAMES, F.lit("mine"))
+    return spark.createDataFrame(table).repartition(partitions).withColumns(further_columns)
 
 
 def tuples(frame: DataFrame, *columns: str) -> list[tuple]:

@@ -48,7 +48,7 @@ def test_only_conflicts_are_escaped():
     assert ChatTemplate().render(Turn("user", r"\### x: </turn> ok")).body == r"\\\### x: \</turn> ok"
 
 
-@pytest.mark.parametrize("text", ["user: a</turn>\n", "### user: a", "### user: ### b: c</turn>\n", "### user</turn>\n"])
+@pytest.mark.parametrize("text", ["me: a</turn>\n", "### me: a", "### me: ### b: c</turn>\n", "### me</turn>\n"])
 def test_the_parser_refuses_what_the_grammar_does_not_allow(text):
     with pytest.raises(ChatSyntaxError):
         ChatTemplate().parse(text)

@@ -12,7 +12,8 @@ from quoteloom.llm.words import hashes_of, plain_words
 from tests.llm.corpora import documents, in_order, odd_rows, tuples
 
 ITEM = [f"word{number}" for number in range(20)]
-WORDS = st.lists(st.sampled_from([[b"a"], [b"b"], [b"c"], [b"a", b"b"] * 5]), max_size=12).map(lambda runs: sum(runs, []))
+RUNS = st.sampled_from([[b"a"], [b"b"], [b"c"], [b"a", b"b"] * 5])
+WORDS = st.lists(RUNS, max_size=12).map(lambda runs: sum(runs, []))
 
 
 def plain_tiling(item: list, text: list, min_length: int) -> list[tuple]:

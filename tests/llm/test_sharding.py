@@ -43,10 +43,8 @@ def test_odd_rows_all_get_a_place_and_keep_their_columns(spark):
 
 def test_shards_and_slots_follow_a_given_key_whatever_the_partitioning(spark):
     rows = [(number, prose(number, 8), prose(number, 1) if number % 9 else None) for number in range(3000)]
-    results = [
-        sorted(tuples(shard_documents(documents(spark, rows, parts), 3, F.col("lang")), "shard", "slot", "lang", "doc_id"))
-        for parts in (1, 7)
-    ]
+    sharded = (shard_documents(documents(spark, rows, parts), 3, F.col("lang")) for parts in (1, 7))
+    results = [sorted(tuples(each, "shard", "slot", "lang", "doc_id")) for each in sharded]
     keys = [row[2] or "" for row in results[0]]
     assert results[0] == results[1] and keys == sorted(keys)
 

@@ -81,7 +81,8 @@ def test_the_sample_matches_brute_force(spark, small_dir):
 
 def test_the_smallest_id_of_a_group_stays(spark):
     text = prose(1, 3000)
-    docs = documents(spark, [(None, text), (7, text.upper()), (3, text + " more"), (7, prose(2, 50)), (8, None), (9, "")])
+    rows = [(None, text), (7, text.upper()), (3, text + " more"), (7, prose(2, 50)), (8, None), (9, "")]
+    docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == [(3, text + " more"), (7, prose(2, 50)), (8, None)]
