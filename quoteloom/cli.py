@@ -11,6 +11,7 @@ from typing import Any, get_args, get_origin
 
 from quoteloom.catalog import Job, all_jobs
 from quoteloom.session import build_session
+from quoteloom.storage.scratch import temporary_steps
 
 _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
@@ -18,14 +19,16 @@ _DURATION_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     options = vars(build_parser(jobs).parse_args(arguments))
     job, data_dir, save_to, shown_rows = (options.pop(name) for name in ("job", "data_dir", "save", "show"))
-    try:
-        result = job(build_session(), data_dir, **options)
-    except (ValueError, FileNotFoundError) as error:
-        raise SystemExit(f"quoteloom: {error}") from error
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(shown_rows, truncate=80)
+    spark = build_session()
+    with temporary_steps(spark):
+        try:
+            result = job(spark, data_dir, **options)
+        except (ValueError, FileNotFoundError) as error:
+            raise SystemExit(f"quoteloom: {error}") from error
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(shown_rows, truncate=80)
 
 
 def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:

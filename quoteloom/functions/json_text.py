@@ -43,17 +43,13 @@ def is_well_formed(text: Column) -> Column:
     return follows_order & (F.aggregate(F.split(brackets, ""), F.lit(""), step) == "")
 
 
-def is_array_text(text: Column) -> Column:
-    return text.rlike(r"\A\s*+\[")
-
-
 def is_object_text(text: Column) -> Column:
     return text.rlike(r"\A\s*+\{")
 
 
 def element_texts(text: Column) -> Column:
     """The elements of a well-formed JSON array exactly as they are written. Null for any other value."""
-    return F.when(is_array_text(text), _parts(text))
+    return F.when(text.rlike(r"\A\s*+\["), _parts(text))
 
 
 def member_text(text: Column, name: str) -> Column:

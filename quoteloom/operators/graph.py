@@ -103,11 +103,12 @@ def distances_to_smallest(edges: DataFrame) -> DataFrame:
     ways_back, shrinking = [], True
     while remaining and shrinking:
         walks = _walks_to_junctions(links, labels)
-        labels = materialize(_best_labels(labels, walks.select(F.col("src").alias("node"), "best.*")))
+        relabel = partial(materialize, _best_labels(labels, walks.select(F.col("src").alias("node"), "best.*")))
         arrived = walks.where(F.col("dst_degree") > 2)
         ways_back.append(arrived.where(F.col("src_degree") <= 2).select("dst", "src", "length").toDF(*links.columns))
         between_junctions = arrived.where((F.col("src_degree") > 2) & (F.col("src") != F.col("dst")))
-        links, left = materialize_counting(between_junctions.groupBy("src", "dst").agg(F.min("length").alias("length")))
+        shortest = between_junctions.groupBy("src", "dst").agg(F.min("length").alias("length"))
+        labels, (links, left) = concurrently(edges.sparkSession, [relabel, partial(materialize_counting, shortest)])
         remaining, shrinking = left, left <= remaining * _WORTHWHILE_SHARE
     if remaining:
         core = labels.join(links.select(F.col("src").alias("node")).distinct(), "node", "left_semi")

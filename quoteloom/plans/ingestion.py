@@ -5,8 +5,8 @@ written once. These files become the raw archive; the accepted ones also the upd
 quarantine. The other tables follow from their narrow columns:
 
     staged records ─┬─ drift log
-                    ├─ coins ─┬─ master entities
-                    │         └─ entity mappings
+                    ├─ coins ── entity mappings
+                    ├─ master entities
                     ├─ checkpoints
                     └─ runs
 
@@ -39,6 +39,7 @@ from quoteloom.plans.ledger import ATTEMPTS, FEED_CHECKPOINTS, POLL_RUNS, Attemp
 from quoteloom.sources.connectors import CONNECTORS, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE, deliver
 from quoteloom.sources.stored import adopt_tables
+from quoteloom.storage.scratch import temporary_steps
 from quoteloom.storage.warehouse import StagedRows, Transaction, Warehouse
 from quoteloom.tables import (
     CHECKPOINTS,
@@ -82,7 +83,7 @@ def open_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None) -
     warehouse = Warehouse(spark, output_dir)
     with warehouse.transaction() as transaction:
         adopt_tables(transaction, data_dir, *STATE_TABLES)
-        if not transaction.has(COIN_UPDATES):
+        if not transaction.has(COINS_BEFORE_UPDATES):
             transaction.keep_version(COINS, under=COINS_BEFORE_UPDATES)
         transaction.declare(*OUTPUT_TABLES)
     return warehouse
@@ -117,7 +118,7 @@ class Ingestion:
         returned under its name.
         """
         outcomes, previous = {}, None
-        with ThreadPoolExecutor(len(self.connectors)) as pool:
+        with temporary_steps(warehouse.spark), ThreadPoolExecutor(len(self.connectors)) as pool:
             for connector in self.connectors:
                 source = _SourceIngestion(self, warehouse, connector, previous)
                 attend = inheritable_thread_target(warehouse.spark)(source.attend)
@@ -164,8 +165,11 @@ class _SourceIngestion:
             return
         staged = self._stage(transaction, pending)
         runs = ledger.poll_runs(staged.rows)
+        arrivals = staged.part(ACCEPTED)
+        stored_coins = transaction.read(COINS, arrivals.select(*COIN_KEY)).where(self._is_own)
         steps = [
-            partial(self._upsert_coins, transaction, staged),
+            partial(self._upsert_coins, transaction, arrivals, stored_coins),
+            partial(self._found_entities, transaction, arrivals, stored_coins),
             partial(self._advance_checkpoints, transaction, runs),
         ]
         if self._connector.source in self._settings.drift_policy.expected_fields:
@@ -194,22 +198,16 @@ class _SourceIngestion:
     def _log_drift(self, transaction: Transaction, staged: StagedRows) -> None:
         transaction.append(DRIFT_ENTRIES, log_entries(staged.part(ACCEPTED, REJECTED), self._settings.drift_policy))
 
-    def _upsert_coins(self, transaction: Transaction, staged: StagedRows) -> None:
-        """Upsert each coin's last arrival, link the coins to their entities, and found those of new symbols."""
-        arrivals = staged.part(ACCEPTED)
-        stored = transaction.read(COINS, arrivals.select(*COIN_KEY)).where(self._is_own)
+    def _upsert_coins(self, transaction: Transaction, arrivals: DataFrame, stored: DataFrame) -> None:
+        """Upsert each coin's last arrival, and link the coins to their entities."""
         upserted = transaction.upsert(COINS, apply_updates(stored, arrivals, _ARRIVAL_ORDER))
-        self._before(ENTITY_STEP)
-        if transaction.has(ALIASES):
-            aliases = transaction.read(ALIASES)
-            arrivals, upserted = under_surviving_symbols(arrivals, aliases), under_surviving_symbols(upserted, aliases)
-        link_coins = partial(transaction.upsert, MAPPINGS, mappings_of(upserted))
-        concurrently(transaction.spark, [link_coins, partial(self._found_entities, transaction, arrivals, upserted)])
+        transaction.upsert(MAPPINGS, mappings_of(_unaliased(upserted, transaction)))
 
     def _found_entities(self, transaction: Transaction, arrivals: DataFrame, coins: DataFrame) -> None:
         """All sources share the entities, so this step sees what the sources before it have committed."""
         self._wait_for_turn()
-        committed = self._warehouse.snapshot()
+        self._before(ENTITY_STEP)
+        committed, arrivals = self._warehouse.snapshot(), _unaliased(arrivals, transaction)
         existing = committed.read(ENTITIES, with_canonical_symbol(arrivals).select(*ENTITY_KEY))
         founded = found_entities_from_arrivals(arrivals, _ARRIVAL_ORDER, coins, existing, committed.read(KNOWN_SYMBOLS))
         transaction.append(ENTITIES, founded)
@@ -262,3 +260,7 @@ class _SourceIngestion:
         for fault in self._settings.faults:
             if fault.source == self._connector.source and fault.step in steps:
                 fault.strike()
+
+
+def _unaliased(records: DataFrame, transaction: Transaction) -> DataFrame:
+    return under_surviving_symbols(records, transaction.read(ALIASES)) if transaction.has(ALIASES) else records

@@ -45,16 +45,22 @@ def ingest_news(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 
 def ingest_all_sources(
-    spark: SparkSession, data_dir: str, *, files_dir: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    files_dir: str | None = None,
+    overlap_sources: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Ingest market, CSV and news polls and return the run records.
 
     A source that fails in any step does not stop the others. It shows as a failed run without a feed. With
-    ``files_dir`` the polls are read from plain files there; see ``sources.dropped_files``.
+    ``files_dir`` the polls are read from plain files there; see ``sources.dropped_files``. With ``overlap_sources``
+    the sources work side by side and only commit in order, which is faster and gives the same tables.
     """
     landed = partial(read_dropped_files, spark, files_dir) if files_dir else partial(read_table, spark, data_dir)
     warehouse = open_warehouse(spark, data_dir, output_dir)
-    Ingestion().run(warehouse, all_at_once(landed))
+    Ingestion(overlap_sources=overlap_sources).run(warehouse, all_at_once(landed))
     return warehouse.read(POLL_RUNS).select(
         "source",
         *POLL_KEY,

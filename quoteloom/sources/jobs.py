@@ -1,10 +1,11 @@
 """Jobs that read landed polls."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.operators.concurrency import concurrently
 from quoteloom.sources import csv_files, market, news
 from quoteloom.sources.connectors import CONNECTORS
 from quoteloom.sources.deliveries import RAW_ARCHIVE, cursor_moves, deliver
@@ -72,5 +73,5 @@ def archive_raw_records(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def _fetch_all(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoints = read_table(spark, data_dir, CHECKPOINTS)
-    fetched = (each.fetch(read_table(spark, data_dir, each.landing), checkpoints) for each in CONNECTORS)
-    return reduce(DataFrame.unionByName, fetched)
+    fetches = [partial(each.fetch, read_table(spark, data_dir, each.landing), checkpoints) for each in CONNECTORS]
+    return reduce(DataFrame.unionByName, concurrently(spark, fetches))

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.functions.documents import string_member
-from quoteloom.functions.json_text import element_texts, is_array_text, is_object_text, member_text
+from quoteloom.functions.documents import member, string_member, string_of_each
+from quoteloom.functions.json_text import element_texts, is_object_text, member_text
 from quoteloom.functions.text import non_empty
 from quoteloom.operators.ordered import OrderedGroups, last_before
 from quoteloom.operators.parsing import computed_once, with_document
@@ -15,13 +15,17 @@ from quoteloom.tables import NEWS, POLL_KEY
 
 def read_polls(landed: DataFrame) -> DataFrame:
     """One row per poll with the ``top_id`` of its items, if it has any, or with the ``error_message`` if it failed."""
-    answers = _with_items(with_answer(landed), F.col("json"))
+    # The parsed body tells all that is needed. Only one that is beyond the parser's limits has to be cut already.
+    unparsed = F.when(F.isnull("document"), F.col("json"))
+    ids = F.coalesce(string_of_each("document", "items", "id"), F.transform("items", _item_id))
+    answers = computed_once(_with_items(with_answer(landed), unparsed), "ids", ids)
+    has_items = member("document", "items").isNotNull() | F.col("items_text").isNotNull()
     shape_error = F.when(~is_object_text(F.col("json")), "The body is not a JSON object").when(
-        ~is_array_text(F.col("items_text")), "The items are not an array"
+        has_items & F.isnull("ids"), "The items are not an array"
     )
     return answers.select(
         *POLL_KEY,
-        F.when(F.size("items") > 0, F.coalesce(_item_id(F.get("items", 0)), F.lit(""))).alias("top_id"),
+        F.when(F.size("ids") > 0, F.coalesce(F.get("ids", 0), F.lit(""))).alias("top_id"),
         F.coalesce("transport_error", shape_error).alias("error_message"),
     ).distinct()
 

@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach, through Hadoop's API."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,6 +32,16 @@ class SharedFiles:
             raise FileExistsError(path)
         self._fs.mkdirs(self._path(path))
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Create a folder with a new name, and remove it with its content when the block ends."""
+        folder = f"{prefix}-{uuid4().hex}"
+        self.create_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
     def read_text(self, path: str) -> str:
         stream = self._fs.open(self._path(path))
         try:

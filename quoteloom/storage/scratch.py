@@ -1,25 +1,46 @@
 """Intermediate results in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from quoteloom.storage.files import SharedFiles
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
+# A property of the calling thread, which the threads that it starts inherit.
+_STEPS_FOLDER_PROPERTY = "quoteloom.stepsFolder"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """The path of a new folder that every executor can reach.
+    """The path of a new folder that every executor can reach."""
+    return f"{_scratch_root(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized within the block when it ends. No frame made from it may be used afterwards."""
+    context, root = spark.sparkContext, _scratch_root(spark)
+    outer = context.getLocalProperty(_STEPS_FOLDER_PROPERTY)
+    with SharedFiles(spark, root).temporary_folder(f"{root}/steps") as folder:
+        context.setLocalProperty(_STEPS_FOLDER_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STEPS_FOLDER_PROPERTY, outer)
+
 
-    A session without a checkpoint folder uses its SQL warehouse, unless that is on a local disk of a cluster.
-    """
+def _scratch_root(spark: SparkSession) -> str:
+    """A session without a checkpoint folder uses its SQL warehouse, unless that is on a local disk of a cluster."""
     root = spark.conf.get(CHECKPOINT_DIR_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
         if root.startswith(("file:", "/")) and spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR_SETTING} to a folder that all executors share")
-    return f"{root.rstrip('/')}/quoteloom/{label}-{uuid4().hex}"
+    return f"{root.rstrip('/')}/quoteloom"
 
 
 def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
@@ -30,7 +51,9 @@ def write_and_read(frame: DataFrame, folder: str) -> DataFrame:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for several readers. The result outlives executors and its size is known."""
-    return write_and_read(frame, scratch_folder(frame.sparkSession, "step"))
+    spark = frame.sparkSession
+    parent = spark.sparkContext.getLocalProperty(_STEPS_FOLDER_PROPERTY) or _scratch_root(spark)
+    return write_and_read(frame, f"{parent}/step-{uuid4().hex}")
 
 
 def materialize_measuring(frame: DataFrame, *aggregates: Column) -> tuple[DataFrame, *tuple[Any, ...]]:

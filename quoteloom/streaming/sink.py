@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quoteloom.storage.scratch import temporary_steps
 from quoteloom.storage.warehouse import Transaction, Warehouse
 
 # No row is dropped for being late, so state has no watermark to bound it and belongs on disk.
@@ -39,7 +40,8 @@ def start_stream(
             # Stateful operators save their state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        write_batch(transaction, batch)
+        with temporary_steps(warehouse.spark):
+            write_batch(transaction, batch)
         transaction.record_batch(name, batch_id)
         transaction.commit()
 

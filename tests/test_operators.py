@@ -136,9 +136,9 @@ def rings_and_sparse_tangles() -> list[tuple[int, int]]:
 
 @pytest.mark.parametrize("build", [branched_chain, tangled_graph, rings_and_sparse_tangles])
 def test_distances_are_exact_after_few_passes(spark, monkeypatch, build):
-    run_pass, relax_and_double = Mock(wraps=graph.materialize_counting), Mock(wraps=graph.concurrently)
+    run_pass, relax_and_double = Mock(wraps=graph.materialize_counting), Mock(wraps=graph._doubled)
     monkeypatch.setattr(graph, "materialize_counting", run_pass)
-    monkeypatch.setattr(graph, "concurrently", relax_and_double)
+    monkeypatch.setattr(graph, "_doubled", relax_and_double)
     edges = build()
     distances = graph.distances_to_smallest(spark.createDataFrame(edges, "src int, dst int")).collect()
     assert {node: (root, distance) for node, root, distance in distances} == breadth_first(edges)

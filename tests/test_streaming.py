@@ -104,14 +104,17 @@ def test_scheduled_ingestion_carries_cursors_across_triggers(spark, awkward_dir,
     run = partial(jobs.scheduled_ingest_stream, spark, awkward_dir, landing_dir=str(tmp_path), output_dir=root)
     land_polls("2025-03-31", "2025-03-31T15:00")
     with monkeypatch.context() as patch, pytest.raises(WorkerStopped):
-        # Each stream dies after its commit, before Spark has noted that the batch is done.
+        # The worker dies after the market's commit, before Spark has noted that the batch is done.
         patch.setattr(type(spark.range(0)), "unpersist", Mock(side_effect=WorkerStopped))
         run()
     land_polls("2025-03-31T15:00", "2025-04-03")
     assert_same_rows(run(), model.coins_after_ingestion(awkward_dir))
 
     polls = model.all_polls(awkward_dir)
-    assert Warehouse(spark, root).read(POLL_RUNS).count() == len(polls)
+    runs = Warehouse(spark, root).read(POLL_RUNS)
+    unfinished = runs.where("feed IS NULL").select("source", "status").collect()
+    assert sorted(unfinished) == [("csv", "started"), ("rss_feed", "started")]
+    assert runs.count() - len(unfinished) == len(polls)
     assert Warehouse(spark, root).read(RAW_ARCHIVE).count() == sum(len(poll.batch) for poll in polls)
 
 

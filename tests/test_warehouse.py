@@ -1,13 +1,16 @@
 """Atomic commits, upserts and scratch space."""
 
+from functools import partial
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quoteloom.operators.concurrency import concurrently
 from quoteloom.sources.stored import adopt_tables, read_table
-from quoteloom.storage.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder
+from quoteloom.storage.scratch import CHECKPOINT_DIR_SETTING, materialize, scratch_folder, temporary_steps
 from quoteloom.storage.warehouse import CommitConflict, Warehouse
 from quoteloom.tables import Table
 from tests.support.tables import frame, read_rows, write_table
@@ -109,6 +112,14 @@ def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_only_the_steps_of_a_temporary_block_and_of_its_threads_are_removed(spark):
+    before = materialize(spark.range(1))
+    with temporary_steps(spark):
+        within = [materialize(spark.range(1)), *concurrently(spark, [partial(materialize, spark.range(1))])]
+    steps = [before, *within, materialize(spark.range(1))]
+    assert [Path(step.inputFiles()[0].removeprefix("file://")).exists() for step in steps] == [True, False, False, True]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = Mock(conf={"spark.sql.warehouse.dir": "file:/here"})
