@@ -80,7 +80,7 @@ def format_chats(spark: SparkSession, data_dir: str, *, template: ChatTemplate =
     return chat.format_conversations(read_conversations(spark, data_dir), template)
 
 
-def score_documents(spark: SparkSession, data_dir: str, *, order: int = 2, model_dir: str | None = None) -> DataFrame:
+def score_documents(spark: SparkSession, data_dir: str, *, order: int = 3, model_dir: str | None = None) -> DataFrame:
     """Score each document under a Kneser-Ney model of the corpus. A fifth of them is held out of the training."""
     docs, held_out = read_documents(spark, data_dir), _held_out(folds=5)
     model = language_model.train(docs.where(~held_out), order, model_dir)

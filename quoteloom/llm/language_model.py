@@ -1,18 +1,20 @@
 """An n-gram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-Spark counts the n-grams (see ``ngram_tables``). Scoring shuffles nothing: every worker maps the tables into memory
-and looks up the n-grams of the documents that it reads.
+Spark counts the n-grams (see ``ngram_counts``). Scoring shuffles nothing: every worker maps the tables into memory
+and looks up the n-grams of the documents that it reads. A model of order 3 is about as large as its training text,
+and scoring is fast while it fits a machine's page cache. So train on a reference corpus, and score any amount.
 """
 
 import json
 from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark import SparkFiles
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm.ngram_tables import COLUMNS, CONTEXT_COLUMNS, file_name, look_up, ngrams_of, write_tables
+from quoteloom.llm.hash_arrays import HashTable, Lookup, row_hashes
+from quoteloom.llm.ngram_counts import BEGIN, UNKNOWN, count_ngrams, count_words, padded, tokens_of
 from quoteloom.llm.workers import text_function
 from quoteloom.storage.files import SharedFiles
 from quoteloom.storage.scratch import scratch_folder
@@ -28,50 +30,48 @@ _SCORES = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """Where a model's tables lie, and the few numbers that go with them. Lists run from order 1 upwards."""
+    """The vocabulary and the table of each order, the discounts of each order, and the totals of the corpus."""
 
-    folder: str
-    files: list[list[str | None]]
+    tables: list[HashTable]
     discounts: list[list[float]]
     empty_context: list[int]
     tokens: int
-
-    @property
-    def vocabulary(self) -> int:
-        return sum(self.empty_context[1:])
+    distinct_tokens: int
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NgramModel":
-        files = SharedFiles(spark, folder)
-        return cls(**json.loads(files.read_text(f"{folder}/model.json")) | {"folder": files.absolute(folder)})
+        fields = json.loads(SharedFiles(spark, folder).read_text(f"{folder}/model.json"))
+        return cls(**fields | {"tables": [HashTable(**table) for table in fields["tables"]]})
 
 
-def train(docs: DataFrame, order: int = 2, folder: str | None = None) -> NgramModel:
+def train(docs: DataFrame, order: int = 3, folder: str | None = None) -> NgramModel:
     """Learn from every ``text``, and keep the model in ``folder``, which must not exist yet.
 
     A null or empty text is only its end mark, and a repeated row counts each time. Without any document the model
-    knows one token, the unknown one. The tables take about ten bytes for each distinct n-gram.
+    knows one token, the unknown one.
     """
     if order < 1:
         raise ValueError("order must be at least 1")
     spark = docs.sparkSession
     folder = folder or scratch_folder(spark, "ngrams")
-    shared = SharedFiles(spark, folder)
-    folder = shared.absolute(folder)
-    shared.create_folder(folder)
+    files = SharedFiles(spark, folder)
+    folder = files.absolute(folder)
+    files.create_folder(folder)
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = min(max(text_bytes // TEXT_BYTES_PER_SHARD, spark.sparkContext.defaultParallelism), MAX_FILES // order)
-
-    tallies = write_tables(docs, folder, order, shards)
-    totals = np.zeros((order, 7), np.int64)
-    files: list[list[str | None]] = [[None] * shards for _ in range(order)]
-    for (level, shard), tally in tallies.items():
-        totals[level - 1] += tally
-        files[level - 1][shard] = file_name(level, shard)
-    count, tokens, once, twice, *more = totals[0].tolist()
-    discounts = [estimate_discounts(*spectrum) for spectrum in totals[:, 2:6].tolist()]
-    model = NgramModel(folder, files, discounts, [count, once, twice, sum(more)], tokens)
-    shared.publish_text(f"{folder}/model.json", json.dumps(asdict(model)))
+    wanted_shards = max(text_bytes // TEXT_BYTES_PER_SHARD, spark.sparkContext.defaultParallelism)
+    shards = min(wanted_shards, MAX_FILES // (order + 1))
+
+    words = count_words(docs, folder, shards)
+    grams = count_ngrams(docs, words.table.lookup(spark), folder, order, shards)
+    once, twice, *more = grams[0].spectrum
+    model = NgramModel(
+        tables=[counted.table for counted in (words, *grams)],
+        discounts=[estimate_discounts(*counted.spectrum[:4]) for counted in grams],
+        empty_context=[grams[0].total, once, twice, sum(more)],
+        tokens=words.total,
+        distinct_tokens=sum(words.spectrum),
+    )
+    files.publish_text(f"{folder}/model.json", json.dumps(asdict(model)))
     return model
 
 
@@ -91,43 +91,38 @@ def score_of_text(spark: SparkSession, model: NgramModel, copy_to_executors: boo
     * ``score``, the text's log10 probability, and its ``perplexity`` per token;
     * ``base_score``, the same under a unigram model that adds 0.5 to every count, as a yardstick.
 
-    A model on a mounted file system is mapped where it lies, unless ``copy_to_executors`` is set. From any other
-    store Spark copies it to each executor first.
+    With ``copy_to_executors``, workers map copies on their own disks even if the model's folder is mounted.
+    """
+    lookups = [table.lookup(spark, copy_to_executors) for table in model.tables]
+    return text_function(spark, lambda texts: _score(texts, model, *lookups), _SCORES)("text")
+
+
+def _score(texts: list[bytes], model: NgramModel, vocabulary: Lookup, *tables: Lookup) -> list[tuple]:
+    """Start from equal chances for the known tokens and the unknown one, and refine them order by order.
+
+    The n-gram that ends just before a token is its context in the next order, so each table is searched once.
     """
-    in_place = model.folder.startswith("file:") and not copy_to_executors
-    if not in_place:
-        spark.sparkContext.addFile(model.folder, recursive=True)
-
-    def score(texts: list[bytes]) -> list[tuple]:
-        folder = model.folder.removeprefix("file:") if in_place else SparkFiles.get(model.folder.rpartition("/")[2])
-        return _score(texts, model, [[name and f"{folder}/{name}" for name in names] for names in model.files])
-
-    return text_function(spark, score, _SCORES)("text")
-
-
-def _score(texts: list[bytes], model: NgramModel, tables: list[list[str | None]]) -> list[tuple]:
-    """Start from equal chances for the known tokens and the unknown one, and refine them order by order."""
-    grams, lengths = ngrams_of(texts, len(tables))
-    unigrams = look_up(tables[0], grams[:, -1:], COLUMNS[: min(len(tables), 2)])
-    occurrences = unigrams[-1]
-    context = np.array(model.empty_context, float)[:, None]
-    chances = _interpolate(unigrams[0], context, model.discounts[0], 1 / (model.vocabulary + 1))
-    for order in range(2, len(tables) + 1):
-        (counts,) = look_up(tables[order - 1], grams[:, -order:], ["count"])
-        context = look_up(tables[order - 2], grams[:, -order:-1], CONTEXT_COLUMNS)
-        chances = _interpolate(counts, context, model.discounts[order - 1], chances)
-
-    base_chances = (occurrences + 0.5) / (model.tokens + 0.5 * (model.vocabulary + 1))
-    per_token = (occurrences > 0).astype(np.int64), np.log10(base_chances), np.log10(chances)
+    tokens, lengths = tokens_of(texts)
+    occurrences, numbers = vocabulary(row_hashes(tokens)).T
+    stream = padded(numbers, lengths, len(tables) - 1)
+    ends = np.flatnonzero(stream != BEGIN)
+    chances, contexts = 1 / (model.distinct_tokens + 1), np.array([model.empty_context])
+    for order, (table, discounts) in enumerate(zip(tables, model.discounts), 1):
+        by_start = table(row_hashes(sliding_window_view(stream, order)))
+        chances = _interpolate(by_start[ends - order + 1, 0], contexts, discounts, chances)
+        contexts = by_start.take(ends - order, axis=0)[:, 1:]
+
+    base_chances = (occurrences + 0.5) / (model.tokens + 0.5 * (model.distinct_tokens + 1))
+    per_token = (numbers != UNKNOWN).astype(np.int64), np.log10(base_chances), np.log10(chances)
     known, base_scores, scores = (np.add.reduceat(values, np.cumsum(lengths) - lengths) for values in per_token)
     return list(zip(*(column.tolist() for column in (lengths, known, base_scores, scores, 10 ** (-scores / lengths)))))
 
 
 def _interpolate(
-    counts: np.ndarray, context: np.ndarray, discounts: list[float], lower: np.ndarray | float
+    counts: np.ndarray, contexts: np.ndarray, discounts: list[float], lower: np.ndarray | float
 ) -> np.ndarray:
     """Discount the counts, and share what that saves by the ``lower`` order. An unseen context leaves all to it."""
-    following, spectrum = context[0], context[1:]
-    discounted = counts - np.array([0, *discounts])[np.minimum(counts, 3).astype(np.intp)]
+    following, *spectrum = contexts.T
+    discounted = counts - np.array([0, *discounts])[np.minimum(counts, 3)]
     saved = sum(discount * kinds for discount, kinds in zip(discounts, spectrum))
     return np.where(following > 0, (discounted + saved * lower) / np.maximum(following, 1), lower)
