@@ -40,7 +40,7 @@ from quoteloom.sources.connectors import CONNECTORS, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE, deliver
 from quoteloom.sources.stored import adopt_tables
 from quoteloom.storage.scratch import temporary_steps
-from quoteloom.storage.warehouse import StagedRows, Transaction, Warehouse
+from quoteloom.storage.warehouse import Snapshot, StagedRows, Transaction, Warehouse
 from quoteloom.tables import (
     CHECKPOINTS,
     COIN_KEY,
@@ -117,10 +117,10 @@ class Ingestion:
         A source that raises does not stop the others: it gets a failed run and failed checkpoints, and its error is
         returned under its name.
         """
-        outcomes, previous = {}, None
+        outcomes, previous, outset = {}, None, warehouse.snapshot()
         with temporary_steps(warehouse.spark), ThreadPoolExecutor(len(self.connectors)) as pool:
             for connector in self.connectors:
-                source = _SourceIngestion(self, warehouse, connector, previous)
+                source = _SourceIngestion(self, warehouse, outset, connector, previous)
                 attend = inheritable_thread_target(warehouse.spark)(source.attend)
                 previous = outcomes[connector.source] = pool.submit(attend, supply)
         return {source: error for source, outcome in outcomes.items() if (error := outcome.result())}
@@ -130,9 +130,10 @@ class _SourceIngestion:
     """The attempts at one source: one for each batch that is supplied, or a single empty one."""
 
     def __init__(
-        self, settings: Ingestion, warehouse: Warehouse, connector: Connector, previous: Future | None
+        self, settings: Ingestion, warehouse: Warehouse, outset: Snapshot, connector: Connector, previous: Future | None
     ) -> None:
         self._settings, self._warehouse, self._connector, self._previous = settings, warehouse, connector, previous
+        self._outset = outset
         self._is_own = F.col("source") == connector.source
         self._attempt: Attempt | None = None
         self._started_record = ""
@@ -204,13 +205,23 @@ class _SourceIngestion:
         transaction.upsert(MAPPINGS, mappings_of(_unaliased(upserted, transaction)))
 
     def _found_entities(self, transaction: Transaction, arrivals: DataFrame, coins: DataFrame) -> None:
-        """All sources share the entities, so this step sees what the sources before it have committed."""
+        """Found an entity for each symbol that had none at the outset.
+
+        The earliest poll of any source founds it, however polls are cut into batches. So this step waits for the
+        sources before it, and takes over from them the new symbols that it has seen sooner.
+        """
         self._wait_for_turn()
         self._before(ENTITY_STEP)
-        committed, arrivals = self._warehouse.snapshot(), _unaliased(arrivals, transaction)
-        existing = committed.read(ENTITIES, with_canonical_symbol(arrivals).select(*ENTITY_KEY))
-        founded = found_entities_from_arrivals(arrivals, _ARRIVAL_ORDER, coins, existing, committed.read(KNOWN_SYMBOLS))
-        transaction.append(ENTITIES, founded)
+        arrivals = _unaliased(arrivals, transaction)
+        symbols = with_canonical_symbol(arrivals).select(*ENTITY_KEY)
+        existing, known = self._outset.read(ENTITIES, symbols), self._outset.read(KNOWN_SYMBOLS)
+        founded = found_entities_from_arrivals(arrivals, _ARRIVAL_ORDER, coins, existing, known)
+        if self._previous:
+            rivals = self._warehouse.snapshot().written_since(self._outset, ENTITIES)
+            rivals = rivals.select(F.col("canonical_symbol").alias("taken"), F.col("created_at").alias("taken_at"))
+            is_beaten = (F.col("canonical_symbol") == F.col("taken")) & (F.col("created_at") >= F.col("taken_at"))
+            founded = founded.join(rivals, is_beaten, "left_anti")
+        transaction.upsert(ENTITIES, founded)
 
     def _start(self) -> None:
         """Put a new attempt on record, unless one is under way."""

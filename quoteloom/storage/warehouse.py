@@ -143,16 +143,23 @@ class Snapshot:
             changes = last_per_key(changes, table.key, ["_layer"], values)
         return changes.select(*table.columns).unionByName(unchanged)
 
+    def written_since(self, earlier: Snapshot, table: Table) -> DataFrame:
+        """All rows that were appended or upserted after an earlier snapshot."""
+        known = set(earlier._folders(table))
+        return self._scan(table, [folder for folder in self._folders(table) if folder not in known])
+
     def as_stored(self, table: Table) -> Table:
         """The table with all the columns that its files have, so that rewriting it loses none that a job added.
 
         Staged files are left out: their further columns belong to the other tables that share them.
         """
-        folders = self._state.bases.get(table.name, []) + self._state.overlays.get(table.name, [])
-        own = [folder for folder in folders if not folder.rpartition("/")[2].startswith("part=")]
+        own = [folder for folder in self._folders(table) if not folder.rpartition("/")[2].startswith("part=")]
         found = dict(self.spark.read.option("mergeSchema", True).parquet(*own).dtypes) if own else {}
         return table.with_columns(**(found | dict(table.columns)))
 
+    def _folders(self, table: Table) -> list[str]:
+        return self._state.bases.get(table.name, []) + self._state.overlays.get(table.name, [])
+
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(*folders) if folders else empty_table(self.spark, table)
 

@@ -116,6 +116,7 @@ ENTITIES = Table(
         "created_at": "timestamp",
         "updated_at": "timestamp",
     },
+    key=("canonical_symbol",),
 )
 
 MAPPINGS = Table(
