@@ -1,13 +1,17 @@
 """Tables from 64-bit hashes to rows of counts, stored as sorted arrays that workers map into memory.
 
 A table is cut into shards by ranges of the hash, one file each. Most entries share their counts with many others. A
-shard then lists each distinct row once, and an entry is 8 bytes: its hash, with the number of its row in the lowest
-bits (after Pauls and Klein, 2011). About one in a billion absent hashes is then taken for a neighbour.
+shard then lists each distinct row once, and an entry is its hash with the number of its row in the lowest bits (after
+Pauls and Klein, 2011). About one in a billion absent hashes is then taken for a neighbour.
+
+An index tells where the entries with each value of the leading bytes start. So those bytes need not be stored, and a
+search touches a cache line or two.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from typing import NamedTuple
 from uuid import uuid4
 
 import numpy as np
@@ -24,6 +28,28 @@ _ENTRIES_PER_SHARED_ROW = 16
 Lookup = Callable[[np.ndarray], np.ndarray]
 
 
+class _Shard(NamedTuple):
+    """The index, the entries, whose ``index_bits`` leading bits are undefined, and the rows of one file."""
+
+    index_bits: np.uint64
+    starts: np.ndarray
+    entries: np.ndarray
+    rows: np.ndarray
+
+    def search(self, wanted: np.ndarray) -> np.ndarray:
+        shared = len(self.rows) < self.starts[-1]
+        mask = _number_mask(self.rows) if shared else np.uint64(0)
+        leading, sought = _leading(wanted, self.index_bits), (wanted & ~mask) << self.index_bits
+        low, end = (self.starts[leading + side].astype(np.intp) for side in (0, 1))
+        for power in reversed(range(int((end - low).max()).bit_length())):
+            further = np.minimum(low + 2**power, end)
+            low = np.where(self.entries[further - 1] << self.index_bits < sought, further, low)
+        nearest = self.entries[low]
+        found = (low < end) & ((nearest & ~mask) << self.index_bits == sought)
+        numbers = (nearest & mask).astype(np.intp) if shared else low
+        return self.rows.take(numbers * found, axis=0) * found[:, None]
+
+
 @dataclass(frozen=True)
 class HashTable:
     """A table's folder, its number of columns and of shards, and which shards have entries and hence a file."""
@@ -51,7 +77,7 @@ class HashTable:
         found = np.zeros((len(hashes), self.columns), np.uint64)
         for shard, span in shard_spans(hashes, self.shards):
             if shard in shards:
-                found[span] = _search(*shards[shard], _stretched(hashes[span], shard, self.shards))
+                found[span] = shards[shard].search(_stretched(hashes[span], shard, self.shards))
         return found.take(places, axis=0)
 
 
@@ -66,6 +92,11 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def narrowed(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the smallest type that holds them."""
+    return counts.astype(np.min_scalar_type(counts.max()))
+
+
 def shard_spans(sorted_hashes: np.ndarray, shards: int) -> list[tuple[int, slice]]:
     """Each shard that any of the hashes belong to, with their place in the array."""
     starts = np.searchsorted(sorted_hashes, np.arange(shards, dtype=np.uint64) * _shard_width(shards))
@@ -76,11 +107,18 @@ def shard_spans(sorted_hashes: np.ndarray, shards: int) -> list[tuple[int, slice
 def write_shard(folder: str, shard: int, shards: int, sorted_hashes: np.ndarray, rows: np.ndarray) -> None:
     """Write under a name of this attempt's own and rename, so that a lost or repeated task leaves a whole file."""
     entries = _stretched(sorted_hashes, shard, shards)
-    _, distinct, numbers = np.unique(row_hashes(rows), return_index=True, return_inverse=True)
+    distinct, numbers = np.unique(row_hashes(rows), return_inverse=True)
     if len(distinct) * _ENTRIES_PER_SHARED_ROW <= len(rows):
-        rows = rows[distinct]
+        examples = np.empty(len(distinct), np.intp)
+        examples[numbers] = np.arange(len(rows))
+        rows = rows[examples]
         entries = entries & ~_number_mask(rows) | numbers.astype(np.uint64)
-    arrays = {"entries": entries, "rows": rows.astype(np.min_scalar_type(rows.max())).ravel()}
+    index_bytes = max(len(entries).bit_length() - 3, 0) // 8
+    starts = np.searchsorted(_leading(entries, np.uint64(8 * index_bytes)), np.arange(256**index_bytes + 1))
+    trailing_bytes = entries.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 8 - index_bytes]
+    # The padding lets every entry, and one more, be read as eight bytes.
+    padded = np.pad(trailing_bytes.ravel(), (0, 8))
+    arrays = {"starts": narrowed(starts), "entries": padded, "rows": narrowed(rows).ravel()}
     batch = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(own)], own) for name, own in arrays.items()})
 
     file_system, path = FileSystem.from_uri(_shard_file(folder.removeprefix("file:"), shard))
@@ -91,24 +129,22 @@ def write_shard(folder: str, shard: int, shards: int, sorted_hashes: np.ndarray,
 
 
 @lru_cache(maxsize=8)
-def _mapped(folder: str, shards: tuple[int, ...], columns: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Views of the shards' entries and rows. The operating system shares their pages among a machine's workers."""
+def _mapped(folder: str, shards: tuple[int, ...], columns: int) -> dict[int, _Shard]:
+    """Views of the shards' files. The operating system shares their pages among a machine's workers."""
 
-    def arrays(shard: int) -> tuple[np.ndarray, np.ndarray]:
+    def view(shard: int) -> _Shard:
         with pa.memory_map(_shard_file(folder, shard)) as source:
             batch = pa.ipc.open_file(source).get_batch(0)
-        return batch["entries"].values.to_numpy(), batch["rows"].values.to_numpy().reshape(-1, columns)
+        starts, padded, rows = (column.values.to_numpy() for column in batch.columns)
+        index_bits = (len(starts) - 1).bit_length() - 1
+        entries = np.ndarray(int(starts[-1]) + 1, "<u8", padded, strides=8 - index_bits // 8)
+        return _Shard(np.uint64(index_bits), starts, entries, rows.reshape(-1, columns))
 
-    return {shard: arrays(shard) for shard in shards}
+    return {shard: view(shard) for shard in shards}
 
 
-def _search(entries: np.ndarray, rows: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    shared = len(rows) < len(entries)
-    mask = _number_mask(rows) if shared else np.uint64(0)
-    places = np.minimum(np.searchsorted(entries, wanted & ~mask), len(entries) - 1)
-    nearest = entries[places]
-    numbers = (nearest & mask).astype(np.intp) if shared else places
-    return rows.take(numbers, axis=0) * ((nearest ^ wanted) <= mask)[:, None]
+def _leading(hashes: np.ndarray, bits: np.uint64) -> np.ndarray:
+    return (hashes >> np.uint64(64) - bits).astype(np.intp)
 
 
 def _number_mask(rows: np.ndarray) -> np.uint64:

@@ -7,6 +7,7 @@ what they have before each shuffle, and a frequent word or context weighs no mor
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
@@ -15,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from quoteloom.llm.hash_arrays import HashTable, Lookup, row_hashes, shard_spans, write_shard
+from quoteloom.llm.hash_arrays import HashTable, Lookup, narrowed, row_hashes, shard_spans, write_shard
 from quoteloom.llm.words import hashes_of
 from quoteloom.llm.workers import map_batches, row_chunks, utf8
 from quoteloom.storage.files import SharedFiles
@@ -34,6 +35,7 @@ CONTEXT_COLUMNS = 4
 _END = hashes_of([b"end of text"])
 _COUNTED_AT_ONCE_BYTES = 4 * 2**20
 _MERGED_AT_ONCE_ROWS = 2**20
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MESSAGE = "shard int, order int, size int, block binary, tally array<bigint>"
 
 
@@ -112,10 +114,12 @@ def _count(
                 yield _blocks(_shorter(counts), shards)
         yield tallies
 
-    messages = map_batches(docs.select(utf8().alias("text")), count_texts, _MESSAGE)
-    for order in sorted(columns, reverse=True):
-        messages = map_batches(messages.repartitionById(shards, "shard"), partial(finish_shards, order=order), _MESSAGE)
-    tallies = messages.collect()
+    with _releasing_shuffles(docs.sparkSession):
+        messages = map_batches(docs.select(utf8().alias("text")), count_texts, _MESSAGE)
+        for order in sorted(columns, reverse=True):
+            by_shard = messages.repartitionById(shards, "shard")
+            messages = map_batches(by_shard, partial(finish_shards, order=order), _MESSAGE)
+        tallies = messages.collect()
 
     def counted(order: int) -> Counted:
         own = {row.shard: row.tally for row in tallies if row.order == order}
@@ -125,6 +129,17 @@ def _count(
     return list(map(counted, sorted(columns)))
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the block's queries when they end, and not at some later time."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def _with_numbers(occurrences: np.ndarray, shard: int, shards: int) -> np.ndarray:
     """The shards take turns in numbering their words, most frequent first, and so need not hear from each other."""
     ranks = np.argsort(np.argsort(~occurrences[:, 0], kind="stable"))
@@ -134,8 +149,7 @@ def _with_numbers(occurrences: np.ndarray, shard: int, shards: int) -> np.ndarra
 def _shorter(counts: _Counts) -> list[_Counts]:
     """What n-grams add to the entries of their suffix, as its continuations, and of their prefix, as its followers."""
     count = counts.values[:, 0]
-    narrow = np.min_scalar_type(count.sum())
-    as_suffix, as_prefix = np.zeros((2, len(count), 1 + CONTEXT_COLUMNS), narrow)
+    as_suffix, as_prefix = np.zeros((2, len(count), 1 + CONTEXT_COLUMNS), count.dtype)
     as_suffix[:, 0] = count > 0
     for column, values in enumerate([count, count == 1, count == 2, count > 2], 1):
         as_prefix[:, column] = values
@@ -151,20 +165,22 @@ def _added_up(parts: list[_Counts]) -> tuple[np.ndarray, _Counts]:
     ranking = np.argsort(hashes)
     hashes = hashes[ranking]
     starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    sums = np.add.reduceat(values.take(ranking, axis=0), starts, dtype=values.dtype)
-    return hashes[starts], _Counts(grams.take(ranking[starts], axis=0), sums)
+    sums = np.add.reduceat(values.take(ranking, axis=0), starts, dtype=np.min_scalar_type(values.sum()))
+    return hashes[starts], _Counts(grams.take(ranking[starts], axis=0), narrowed(sums))
 
 
 def _blocks(parts: list[_Counts], shards: int) -> list[tuple]:
     """The sums of the parts as one message for each shard. As Spark rows they would take several times the space.
 
-    A block is sorted by first word, which leaves small differences, and each byte of each column is coded by itself.
+    Rows with equal counts stand together, sorted by first word, which leaves runs and small differences. Each byte of
+    each column is then coded by itself.
     """
     hashes, (grams, values) = _added_up(parts)
     parameters = zstandard.ZstdCompressionParameters.from_level(1, min_match=7)
     compressor, messages = zstandard.ZstdCompressor(compression_params=parameters), []
     for shard, span in shard_spans(hashes, shards):
-        rows = np.hstack([grams[span], values[span]]).take(np.argsort(grams[span, 0]), axis=0)
+        ranking = np.argsort(row_hashes(values[span]) << np.uint64(48) ^ grams[span, 0])
+        rows = np.hstack([grams[span], values[span]]).take(ranking, axis=0)
         rows[1:, 0] = np.diff(rows[:, 0])
         stream, planes = compressor.compressobj(rows.nbytes), np.ascontiguousarray(rows.view(np.uint8).T)
         coded = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
@@ -184,7 +200,7 @@ def _receive(batches: Iterator[pa.RecordBatch]) -> tuple[dict[int, list[_Counts]
         rows = planes.T.copy().view(np.uint64)
         rows[:, 0] = np.cumsum(rows[:, 0])
         parts = received[shard]
-        parts.append(_Counts(rows[:, :order], rows[:, order:]))
+        parts.append(_Counts(rows[:, :order].copy(), narrowed(rows[:, order:])))
         unmerged[shard] += size
         if unmerged[shard] > max(_MERGED_AT_ONCE_ROWS, len(parts[0].grams)):
             parts[:], unmerged[shard] = [_added_up(parts)[1]], 0

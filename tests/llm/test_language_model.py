@@ -4,9 +4,11 @@ import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 
 from quoteloom.llm import jobs
+from quoteloom.llm.hash_arrays import HashTable, shard_spans, write_shard
 from quoteloom.llm.language_model import FALLBACK_DISCOUNTS, NgramModel, estimate_discounts, score_of_text, train
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -63,6 +65,19 @@ def assert_scores_match(spark, model: NgramModel, textbook: TextbookModel, rows:
         assert tuple(scores) == pytest.approx(textbook.scores(text), rel=1e-9)
 
 
+@pytest.mark.parametrize(("size", "largest"), [(1, 5), (255, 2**40), (20_000, 2**40), (20_000, 5), (1_000_000, 40)])
+def test_hash_arrays_give_back_every_row_and_zeros_for_other_hashes(spark, tmp_path, size, largest):
+    chance = np.random.default_rng(size)
+    hashes, others = np.sort(chance.integers(2**64, size=(2, size), dtype=np.uint64))
+    rows = chance.integers(1, largest, size=(size, 2), dtype=np.uint64)
+    spans = dict(shard_spans(hashes, 3))
+    for shard, span in spans.items():
+        write_shard(str(tmp_path), shard, 3, hashes[span], rows[span])
+    lookup = HashTable(f"file:{tmp_path}", 2, 3, list(spans)).lookup(spark)
+    assert (lookup(hashes[::-1]) == rows[::-1]).all()
+    assert not lookup(np.append(others, np.array([0, 2**64 - 1], np.uint64))).any()
+
+
 def test_discounts_follow_from_the_counts_of_counts():
     assert estimate_discounts(100, 50, 20, 10) == pytest.approx([0.5, 1.4, 2.0])
     assert estimate_discounts(100, 0, 20, 10) == estimate_discounts(100, 1, 500, 1) == FALLBACK_DISCOUNTS
