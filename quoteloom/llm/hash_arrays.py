@@ -4,7 +4,7 @@ A table is cut into shards by ranges of the hash, one file each. Most entries sh
 shard then lists each distinct row once, and an entry is its hash with the number of its row in the lowest bits (after
 Pauls and Klein, 2011). About one in a billion absent hashes is then taken for a neighbour.
 
-An index tells where the entries with each value of the leading bytes start. So those bytes need not be stored, and a
+In a large shard, an index tells where each value of the two leading bytes starts. So those need not be stored, and a
 search touches a cache line or two.
 """
 
@@ -23,6 +23,7 @@ from pyspark.sql import SparkSession
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Rows are shared if there are at least this many entries for each distinct one.
 _ENTRIES_PER_SHARED_ROW = 16
+_INDEX_BYTES = 2
 
 # Gives the row of each hash, all zeros if the table lacks it.
 Lookup = Callable[[np.ndarray], np.ndarray]
@@ -39,16 +40,23 @@ class _Shard(NamedTuple):
     def search(self, wanted: np.ndarray) -> np.ndarray:
         shared = len(self.rows) < self.starts[-1]
         mask = _number_mask(self.rows) if shared else np.uint64(0)
-        leading, sought = _leading(wanted, self.index_bits), (wanted & ~mask) << self.index_bits
-        low, end = (self.starts[leading + side].astype(np.intp) for side in (0, 1))
-        for power in reversed(range(int((end - low).max()).bit_length())):
-            further = np.minimum(low + 2**power, end)
-            low = np.where(self.entries[further - 1] << self.index_bits < sought, further, low)
-        nearest = self.entries[low]
-        found = (low < end) & ((nearest & ~mask) << self.index_bits == sought)
-        numbers = (nearest & mask).astype(np.intp) if shared else low
+        places, ends = self._first_not_below(wanted & ~mask)
+        nearest = self.entries[places]
+        found = (places < ends) & (((nearest ^ wanted) & ~mask) << self.index_bits == 0)
+        numbers = (nearest & mask).astype(np.intp) if shared else places
         return self.rows.take(numbers * found, axis=0) * found[:, None]
 
+    def _first_not_below(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each hash belongs, and where the entries with its leading bits end."""
+        if not self.index_bits:
+            return np.searchsorted(self.entries[:-1], wanted), self.starts[1:]
+        leading, sought = _leading(wanted, self.index_bits), wanted << self.index_bits
+        last_below, last = (self.starts[leading + side].astype(np.intp) - 1 for side in (0, 1))
+        for power in reversed(range(int((last - last_below).max()).bit_length())):
+            probe = np.minimum(last_below + 2**power, last)
+            last_below += (probe - last_below) * (self.entries[probe] << self.index_bits < sought)
+        return last_below + 1, last + 1
+
 
 @dataclass(frozen=True)
 class HashTable:
@@ -86,10 +94,9 @@ def row_hashes(rows: np.ndarray) -> np.ndarray:
     hashes = np.zeros(len(rows), np.uint64)
     for column in rows.T:
         hashes ^= column
-        for _ in range(2):
-            hashes *= _ODD_MULTIPLIER
-            hashes ^= hashes >> np.uint64(32)
-    return hashes
+        hashes *= _ODD_MULTIPLIER
+        hashes ^= hashes >> np.uint64(32)
+    return hashes * _ODD_MULTIPLIER
 
 
 def narrowed(counts: np.ndarray) -> np.ndarray:
@@ -113,7 +120,7 @@ def write_shard(folder: str, shard: int, shards: int, sorted_hashes: np.ndarray,
         examples[numbers] = np.arange(len(rows))
         rows = rows[examples]
         entries = entries & ~_number_mask(rows) | numbers.astype(np.uint64)
-    index_bytes = max(len(entries).bit_length() - 3, 0) // 8
+    index_bytes = _INDEX_BYTES if len(entries) > 4 * 256**_INDEX_BYTES else 0
     starts = np.searchsorted(_leading(entries, np.uint64(8 * index_bytes)), np.arange(256**index_bytes + 1))
     trailing_bytes = entries.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : 8 - index_bytes]
     # The padding lets every entry, and one more, be read as eight bytes.

@@ -2,7 +2,7 @@
 
 Spark counts the n-grams (see ``ngram_counts``). Scoring shuffles nothing: every worker maps the tables into memory
 and looks up the n-grams of the documents that it reads. A model of order 3 is about as large as its training text,
-and scoring is fast while it fits a machine's page cache. So train on a reference corpus, and score any amount.
+and scoring is fast while it fits a machine's page cache. So train on a trusted corpus, and score any amount.
 """
 
 import json
@@ -25,6 +25,7 @@ TEXT_BYTES_PER_SHARD = 8 * 2**20
 # A process can map only some 65,000 files.
 MAX_FILES = 2**15
 
+_SCORED_AT_ONCE_BYTES = 2 * 2**20
 _SCORES = "struct<n_tokens: bigint, n_known: bigint, base_score: double, score: double, perplexity: double>"
 
 
@@ -94,7 +95,7 @@ def score_of_text(spark: SparkSession, model: NgramModel, copy_to_executors: boo
     With ``copy_to_executors``, workers map copies on their own disks even if the model's folder is mounted.
     """
     lookups = [table.lookup(spark, copy_to_executors) for table in model.tables]
-    return text_function(spark, lambda texts: _score(texts, model, *lookups), _SCORES)("text")
+    return text_function(spark, lambda texts: _score(texts, model, *lookups), _SCORES, _SCORED_AT_ONCE_BYTES)("text")
 
 
 def _score(texts: list[bytes], model: NgramModel, vocabulary: Lookup, *tables: Lookup) -> list[tuple]:

@@ -34,7 +34,7 @@ CONTEXT_COLUMNS = 4
 # No word contains a space, so none can be mistaken for this mark.
 _END = hashes_of([b"end of text"])
 _COUNTED_AT_ONCE_BYTES = 4 * 2**20
-_MERGED_AT_ONCE_ROWS = 2**20
+_MERGED_AT_ONCE_ROWS = 2**21
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MESSAGE = "shard int, order int, size int, block binary, tally array<bigint>"
 
@@ -101,7 +101,7 @@ def _count(
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         for rows in row_chunks(batches, _COUNTED_AT_ONCE_BYTES):
             grams = grams_of([text for (text,) in rows])
-            yield _blocks([_Counts(grams, np.ones((len(grams), 1), np.uint64))], shards)
+            yield _blocks([_Counts(grams, np.ones((len(grams), 1), np.uint8))], shards)
 
     def finish_shards(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[list[tuple]]:
         received, tallies = _receive(batches)
@@ -153,8 +153,7 @@ def _shorter(counts: _Counts) -> list[_Counts]:
     as_suffix[:, 0] = count > 0
     for column, values in enumerate([count, count == 1, count == 2, count > 2], 1):
         as_prefix[:, column] = values
-    sides = _Counts(counts.grams[:, 1:], as_suffix), _Counts(counts.grams[:, :-1], as_prefix)
-    return [_added_up([side])[1] for side in sides]
+    return [_Counts(counts.grams[:, 1:], as_suffix), _Counts(counts.grams[:, :-1], as_prefix)]
 
 
 def _added_up(parts: list[_Counts]) -> tuple[np.ndarray, _Counts]:
@@ -164,9 +163,9 @@ def _added_up(parts: list[_Counts]) -> tuple[np.ndarray, _Counts]:
     hashes = row_hashes(grams)
     ranking = np.argsort(hashes)
     hashes = hashes[ranking]
-    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    sums = np.add.reduceat(values.take(ranking, axis=0), starts, dtype=np.min_scalar_type(values.sum()))
-    return hashes[starts], _Counts(grams.take(ranking[starts], axis=0), narrowed(sums))
+    lasts = np.flatnonzero(np.append(hashes[1:] != hashes[:-1], True))
+    sums = [narrowed(np.diff(column[ranking].cumsum(dtype=np.int64)[lasts], prepend=0)) for column in values.T.copy()]
+    return hashes[lasts], _Counts(grams.take(ranking[lasts], axis=0), np.column_stack(sums))
 
 
 def _blocks(parts: list[_Counts], shards: int) -> list[tuple]:

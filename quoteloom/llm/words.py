@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import regex
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_digest
 
 _ASCII_SIGNS_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256))
 _OTHER_SIGNS = regex.compile(r"[^\x00-\x7f\p{L}\p{M}\p{N}]")
@@ -17,4 +17,4 @@ def plain_words(text: bytes) -> list[bytes]:
 
 
 def hashes_of(strings: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, strings), np.uint64, len(strings))
+    return np.frombuffer(b"".join(map(xxh3_64_digest, strings)), "<u8")

@@ -19,6 +19,9 @@ from quoteloom.storage.files import SharedFiles
 from quoteloom.storage.scratch import scratch_folder
 
 CHUNK_BYTES = 2**20
+# The executor and its worker each hold several copies of a batch. This size applies unless the session names another.
+BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _contexts_with_code: WeakSet[SparkContext] = WeakSet()
 
@@ -32,7 +35,7 @@ def map_batches(
     frame: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[dict | list[tuple]]], schema: str
 ) -> DataFrame:
     """Transform each partition's Arrow batches into lists of rows, or into dictionaries of columns."""
-    ship_code(frame.sparkSession)
+    _prepare(frame.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,15 +53,15 @@ def map_rows(frame: DataFrame, transform: Callable[[list[tuple]], Iterable[tuple
 
 
 def text_function(
-    spark: SparkSession, compute: Callable[[list[bytes]], list], result_type: str
+    spark: SparkSession, compute: Callable[[list[bytes]], list], result_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function from one that maps a list of UTF-8 texts to one result each."""
-    ship_code(spark)
+    _prepare(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        results = [pa.array(compute(texts[chunk].to_pylist()), arrow_type) for chunk in chunks_of(texts)]
+        results = [pa.array(compute(texts[chunk].to_pylist()), arrow_type) for chunk in chunks_of(texts, chunk_bytes)]
         return pa.concat_arrays(results) if results else pa.array([], arrow_type)
 
     return lambda text: per_text(utf8(text))
@@ -78,7 +81,13 @@ def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(texts)])]
 
 
-def ship_code(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_code(spark)
+
+
+def _ship_code(spark: SparkSession) -> None:
     """Send this subpackage to the workers, once for each application, so that it need not be installed there."""
     if spark.sparkContext in _contexts_with_code:
         return
