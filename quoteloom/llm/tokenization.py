@@ -130,7 +130,10 @@ class _ByteEncoder(_WholeTextEncoder):
 class _WordEncoder(_WholeTextEncoder):
     """BPE over lower-cased words, which drops white space."""
 
-    _MARK_AFTER_LETTER = re.compile(rb"([.,;:!?])(?<=[a-z].)")
+    _COMMA_AFTER_LETTER, _STOP_AFTER_LETTER = re.compile(rb",(?<=[a-z].)"), re.compile(rb"\.(?<=[a-z].)")
+    _SMALL_LETTERS = re.compile("[a-zß-öø-ÿά-ώа-џ]+")
+    # Byte-level vocabularies write the bytes that are not printable in Latin-1 as the characters from 256 on.
+    _STAND_INS = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
 
     def __init__(self, content: bytes) -> None:
         super().__init__(content)
@@ -143,12 +146,13 @@ class _WordEncoder(_WholeTextEncoder):
         """
         if b"<|" in text or b"\xcc" in text or b"\xcd" in text:
             return text.split()
-        return self._MARK_AFTER_LETTER.sub(rb" \1", text.lower()).split()
+        return self._STOP_AFTER_LETTER.sub(b" .", self._COMMA_AFTER_LETTER.sub(b" ,", text.lower())).split()
 
     def encode(self, pre_token: bytes) -> list[int]:
-        """A word of the letters a to z would come out of the library's normalisation as it went in."""
-        if pre_token.isalpha() and pre_token.islower():
-            return [token.id for token in self._tokenize_word(pre_token.decode())]
+        """A word of common small letters would come out of the library's normalisation as it went in."""
+        if self._SMALL_LETTERS.fullmatch(word := pre_token.decode()):
+            spelled = word if word.isascii() else pre_token.decode("latin-1").translate(self._STAND_INS)
+            return [token.id for token in self._tokenize_word(spelled)]
         return super().encode(pre_token)
 
 

@@ -71,6 +71,12 @@ def test_cutting_into_pre_tokens_changes_no_id(name, text):
     assert encoder(name).ids(text.encode()) == packed(library(name)(text))
 
 
+def test_every_letter_of_the_european_alphabets_is_encoded_as_by_the_library():
+    text = " ".join(f"{letter} a{letter}{letter}," for letter in map(chr, range(0x530)) if letter.isalpha())
+    for word in text.split():
+        assert encoder(WORDS).ids(word.encode()) == packed(library(WORDS)(word)), word
+
+
 def test_an_unfamiliar_tokenizer_gets_whole_texts():
     altered = json.loads(tokenizer_path(WORDS).read_text()) | {"normalizer": None}
     content, text = json.dumps(altered).encode(), "Keep THE case, please"
