@@ -20,7 +20,8 @@ def row_key() -> Column:
 
 def keyed(docs: DataFrame) -> DataFrame:
     """Each ``document`` as one struct beside its ``row`` key, so that none of its columns can clash with ours."""
-    return docs.select(row_key(), F.struct("*").alias("document"))
+    # With the very type of stored keys, a join needs no cast and so can reuse a partitioning by the key.
+    return docs.select(row_key().cast(ROW_KEY_TYPE).alias("row"), F.struct("*").alias("document"))
 
 
 def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:

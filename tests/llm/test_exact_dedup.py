@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from quoteloom.catalog import sql_definitions
 from quoteloom.llm import jobs
+from quoteloom.llm.corpus import read_documents
 from quoteloom.llm.exact_dedup import DigestIndex, drop_copies, find_copies
 from tests.llm.corpora import by_id, documents, in_order, odd_rows, run_corpus_sql, tuples
 from tests.support.tables import assert_same_rows
@@ -56,3 +57,9 @@ def test_the_index_is_merged_without_a_shuffle_and_without_python(spark, capsys)
     assert plan.count("Exchange") == 1
     found.explain()
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
+def test_dropping_copies_shuffles_the_texts_once(spark, plain_shuffles, small_dir, capsys):
+    drop_copies(read_documents(spark, small_dir), DigestIndex(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(row#") == 2 and "hashpartitioning(cast(" not in plan
