@@ -1,8 +1,8 @@
 """Conversations as training text with a loss mask, and the audit that reads them back."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import batched, chain, groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, groupby, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from quoteloom.llm.chat_template import ChatTemplate, Turn
 from quoteloom.llm.workers import map_batches, row_chunks, utf8
 
-_FORMATTED = "conv_id bigint, block bigint, part int, text string, loss_spans array<struct<start: int, end: int>>"
-_DIGESTS = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-)
+_PART = "conv_id bigint, block bigint, part int, text string, loss_spans array<struct<start: int, end: int>>"
+_DIGEST = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
 _ROWS_PER_BATCH = 128
 
 
@@ -30,7 +28,8 @@ def format_conversations(
 
     Spans count code points, and their end is exclusive. An ordinary conversation gives one row. A huge one is cut
     between turns: each ``block`` of ``block_turns`` turn numbers is formatted by a task of its own, and starts a new
-    ``part`` after ``part_chars`` characters. In the order of block, nulls last, and part they make the whole.
+    ``part`` after ``part_chars`` characters. They follow each other by block, nulls last, and part. ``whole`` tells
+    that a row is the only one of its conversation.
 
     A null role or text is empty. Rows with a null turn come last, and rows with the same turn go by role and text.
     A repeated row is one more turn. Rows with a null conv_id are one conversation. Other columns are ignored.
@@ -41,31 +40,56 @@ def format_conversations(
         "turn",
         *(utf8(name).cast("string").alias(name) for name in ("role", "text")),
     )
-    in_order = rows.repartition("conv_id", "block").sortWithinPartitions(*rows.columns).drop("turn")
-
-    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for block, members in groupby(chain.from_iterable(row_chunks(batches)), itemgetter(0, 1)):
+    # Block 0 learns that there are other blocks from a notice: a row of nulls, which sorts before its turns.
+    notices = rows.where(~F.col("block").eqNullSafe(0)).select("conv_id", F.lit(0).alias("block")).distinct()
+    in_blocks = rows.unionByName(notices, allowMissingColumns=True).repartition("conv_id", "block")
+
+    def render(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        noticed = None
+        for (conv_id, block, is_notice), members in groupby(ordered, lambda row: (*row[:2], row[2] is None)):
+            if is_notice:
+                noticed = conv_id, block
+                continue
+            only_block = block == 0 and noticed != (conv_id, block)
             parts = _parts((Turn(*member[2:]) for member in members), template, trained_role, part_chars)
-            yield from ((*block, number, *part) for number, part in enumerate(parts))
+            for number, (part, following) in enumerate(pairwise(chain(parts, [None]))):
+                yield conv_id, block, number, *part, only_block and number == 0 and following is None
 
-    return map_batches(in_order, lambda batches: batched(render(batches), _ROWS_PER_BATCH), _FORMATTED)
+    return _map_in_order(in_blocks.sortWithinPartitions(*rows.columns).drop("turn"), render, f"{_PART}, whole boolean")
 
 
 def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Parse formatted conversations and sum up each, from the output alone.
 
     Returns conv_id, n_turns, turns_sha256 (of role, line feed, text, line feed for each turn), loss_chars and
-    loss_sha256 (of the unescaped text under the mask) and formatted_chars. A digest can only be taken in order, so the
-    parts of a conversation stream through one task, one at a time.
+    loss_sha256 (of the unescaped text under the mask) and formatted_chars.
+
+    A ``whole`` conversation is summed up where it lies, so its text is not shuffled. A digest can only be taken in
+    order, so the parts of any other stream through one task, one at a time.
     """
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(chain.from_iterable(row_chunks(batches)), itemgetter(0)):
-            yield conv_id, *_digest(parts, template)
+    def digest_whole(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *place, text, spans, whole in rows:
+            yield (*place, None, None, _digest([(text, spans)], template)) if whole else (*place, text, spans, None)
+
+    def digest_parts(ordered: Iterator[tuple]) -> Iterator[tuple]:
+        for (conv_id, digest), parts in groupby(ordered, itemgetter(0, 1)):
+            yield conv_id, *(digest.values() if digest else _digest((part[2:] for part in parts), template))
+
+    rows = formatted.select("conv_id", "block", "part", "text", "loss_spans", "whole")
+    reduced = _map_in_order(rows, digest_whole, f"{_PART}, digest struct<{_DIGEST}>")
+    in_order = reduced.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("block"), "part")
+    parts = in_order.select("conv_id", "digest", "text", "loss_spans")
+    return _map_in_order(parts, digest_parts, f"conv_id bigint, {_DIGEST}")
+
+
+def _map_in_order(frame: DataFrame, transform: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Transform each partition as one stream of rows, of which only a few are held at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return batched(transform(chain.from_iterable(row_chunks(batches))), _ROWS_PER_BATCH)
 
-    parts = in_order.select("conv_id", "text", "loss_spans")
-    return map_batches(parts, lambda batches: batched(digests(batches), _ROWS_PER_BATCH), _DIGESTS)
+    return map_batches(frame, run, schema)
 
 
 def _parts(turns: Iterable[Turn], template: ChatTemplate, trained_role: str, part_chars: int) -> Iterator[tuple]:
@@ -85,7 +109,7 @@ def _parts(turns: Iterable[Turn], template: ChatTemplate, trained_role: str, par
 def _digest(parts: Iterable[tuple], template: ChatTemplate) -> tuple[int, str, int, str, int]:
     turns_digest, loss_digest = hashlib.sha256(), hashlib.sha256()
     turn_count = loss_chars = formatted_chars = 0
-    for _, text, spans in parts:
+    for text, spans in parts:
         formatted_chars += len(text)
         for turn in template.parse(text):
             turn_count += 1

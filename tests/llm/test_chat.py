@@ -83,6 +83,14 @@ def test_odd_rows_and_a_huge_conversation_are_read_back_whole(spark):
     assert tuples(read_back(formatted), *DIGESTS) == expected_digests(rows)
 
 
+def test_only_conversations_of_one_row_are_whole(spark):
+    turns_of = {1: [0, 1], 2: [0, 1, 2], 3: [0, 4], 4: [0, None], 5: [-4, 0], 6: [0], None: [0, 9]}
+    rows = [(conv_id, turn, "assistant", "ok") for conv_id, turns in turns_of.items() for turn in turns]
+    formatted = format_conversations(spark.createDataFrame(rows, SCHEMA), block_turns=4, part_chars=40)
+    assert tuples(formatted.where("whole"), "conv_id") == [(1,), (6,)]
+    assert tuples(read_back(formatted.repartition(5)), *DIGESTS) == expected_digests(rows)
+
+
 def test_the_sample_is_read_back_whole(spark, sample_dir):
     rows = tuples(read_conversations(spark, sample_dir), "conv_id", "turn", "role", "text")
     assert tuples(read_back(jobs.format_chats(spark, sample_dir)), *DIGESTS) == expected_digests(rows)
