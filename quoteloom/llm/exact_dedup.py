@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteloom.llm.rows import ROW_KEY_TYPE, join_groups, keyed, row_key
+from quoteloom.llm.rows import ROW_KEY_TYPE, join_groups, keyed, row_key, without_rows
 from quoteloom.storage.files import SharedFiles
 from quoteloom.storage.scratch import materialize, materialize_counting, scratch_folder
 
@@ -88,6 +88,15 @@ def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
-    """The documents that stay, with all their columns. Of rows with the same id and text, one is returned."""
-    copies = find_copies(docs, index).where(~F.col("kept")).select("row")
-    return keyed(docs).dropDuplicates(["row"]).join(copies, "row", "left_anti").select("document.*")
+    """The documents that stay, with all their columns. Of rows with the same id and text, one is returned.
+
+    The keys of the copies are stored first. Spark then knows their size, and shuffles no text while they are few.
+    """
+    kept = F.col("kept")
+    contested = find_copies(docs, index).where(~kept | (F.col("group_size") > 1)).groupBy("row", "kept").count()
+    surplus, repeated_keepers = materialize_counting(contested.where(~kept | (F.col("count") > 1)), kept)
+    singles = without_rows(docs, surplus)
+    if not repeated_keepers:
+        return singles
+    repeats = keyed(docs).join(surplus.where(kept), "row", "left_semi")
+    return singles.union(repeats.dropDuplicates(["row"]).select("document.*"))

@@ -59,6 +59,13 @@ def test_the_index_is_merged_without_a_shuffle_and_without_python(spark, capsys)
     assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
 
 
+def test_dropping_copies_leaves_each_keeper_once(spark):
+    rows = [*odd_rows(), *[(7, "hot")] * 200, (8, "hot"), (8, "hot"), (9, "alone")]
+    keepers = {(doc_id, digest) for doc_id, _, _, kept, digest in brute_force(rows) if kept}
+    kept = drop_copies(documents(spark, rows), DigestIndex(spark))
+    assert tuples(kept, "doc_id") == in_order([(doc_id,) for doc_id, _ in keepers])
+
+
 def test_dropping_copies_shuffles_the_texts_once(spark, plain_shuffles, small_dir, capsys):
     drop_copies(read_documents(spark, small_dir), DigestIndex(spark)).explain()
     plan = capsys.readouterr().out
