@@ -60,6 +60,15 @@ class DigestIndex:
         """Append those of ``entries`` (one row per digest, with its keeper) that are new."""
         self.unseen(entries.select("digest", "keeper")).write.insertInto(self._table)
 
+    def compacted(self, folder: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in a new ``folder`` with one sorted file per bucket, where this one has a file for each batch.
+
+        More ``buckets`` keep the tasks small once the corpus has outgrown the first choice. This index stays as it is.
+        """
+        copy = DigestIndex(self._spark, folder, buckets or self.buckets)
+        copy.add(self.read())
+        return copy
+
 
 def find_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """Add a batch to the index, and tell for each of its rows which document stays in its place.

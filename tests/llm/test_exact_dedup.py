@@ -2,10 +2,13 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
+
 from quoteloom.catalog import sql_definitions
 from quoteloom.llm import jobs
 from quoteloom.llm.corpus import read_documents
-from quoteloom.llm.exact_dedup import DigestIndex, drop_copies, find_copies
+from quoteloom.llm.exact_dedup import DigestIndex, drop_copies, find_copies, text_digest
+from quoteloom.llm.rows import row_key
 from tests.llm.corpora import by_id, documents, in_order, odd_rows, run_corpus_sql, tuples
 from tests.support.tables import assert_same_rows
 
@@ -48,6 +51,17 @@ def test_the_index_outlives_its_session_table_and_takes_each_text_once(spark, tm
         assert kept.columns == docs.columns and tuples(kept, "doc_id", "digest") == [(4, "mine")]
 
 
+@pytest.mark.parametrize("buckets", [2, 5])
+def test_a_compacted_index_has_the_same_entries_in_one_file_per_bucket(spark, tmp_path, buckets):
+    index = DigestIndex(spark, buckets=2)
+    for start in (0, 50):
+        docs = spark.range(start, start + 100).selectExpr("id AS doc_id", "CAST(id AS string) AS text")
+        index.add(docs.select(text_digest(docs["text"]).alias("digest"), row_key().alias("keeper")))
+    compacted = index.compacted(str(tmp_path / "compacted"), buckets)
+    assert len(list(tmp_path.rglob("*.parquet"))) == buckets
+    assert index.read().count() == 150 and sorted(compacted.read().collect()) == sorted(index.read().collect())
+
+
 def test_the_index_is_merged_without_a_shuffle_and_without_python(spark, capsys):
     index = DigestIndex(spark, buckets=4)
     found = find_copies(documents(spark, [(1, "a"), (2, "b")]), index)
