@@ -64,5 +64,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring(
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, ring: Ring = Ring()) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns."""
-    return without_rows(docs, find_near_copies(docs, shingle_words, ring).where(~F.col("kept")))
+    """The document with the smallest id of each group, with all its columns.
+
+    The keys of the others are stored first. Spark then knows their size, and shuffles no text while they are few.
+    """
+    others = find_near_copies(docs, shingle_words, ring).where(~F.col("kept"))
+    return without_rows(docs, materialize(others.select("row")))
