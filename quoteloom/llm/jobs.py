@@ -65,9 +65,9 @@ def assign_shards(spark: SparkSession, data_dir: str, *, shards: int = 16, outpu
     )
 
 
-def remove_repeated_lines(spark: SparkSession, data_dir: str, *, min_lines: int = 3) -> DataFrame:
+def remove_repeated_lines(spark: SparkSession, data_dir: str, *, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """Return each document without the runs of lines that occurred earlier in the corpus."""
-    return remove_repeated_runs(read_documents(spark, data_dir), min_lines)
+    return remove_repeated_runs(read_documents(spark, data_dir), min_lines, min_words)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str, *, shingle_words: int = 3, ring: Ring = Ring()) -> DataFrame:

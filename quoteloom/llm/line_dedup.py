@@ -1,7 +1,8 @@
 """Removing runs of lines that the corpus has seen before, found by winnowing (Schleimer et al., 2003).
 
 1. Of every window of ``min_lines`` line hashes, the smallest is a fingerprint. Equal windows choose the same line,
-   so every repeated run of that length is guaranteed to share one.
+   so every repeated run of that length is guaranteed to share one. A shorter window that holds ``min_words`` words
+   has a fingerprint of its own.
 2. Positions are joined on their fingerprint. Those that share it with no other drop out.
 3. The rest are extended to the left and right, over each window that chose them. Positions that still agree are
    matched with the earliest of them, never with each other.
@@ -9,13 +10,14 @@
 """
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.llm.rows import join_groups, row_key
+from quoteloom.llm.tiling import window_hashes
 from quoteloom.llm.words import hashes_of
 from quoteloom.llm.workers import map_rows, text_function, utf8
 from quoteloom.storage.scratch import materialize, materialize_counting
@@ -27,34 +29,40 @@ _CLEANED = (
 )
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that also starts earlier in the corpus.
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every run of lines that reaches ``min_lines`` lines or ``min_words`` words and also starts earlier.
 
     Earlier means in a document with a smaller id, or higher up in the same one. Lines end at a line feed and are
     compared without the white space around them. Blank lines neither count nor break a run, and go if inside one.
+    Words are parted by white space of any script.
 
     Returns one row per input row: doc_id, the remaining text, n_lines (before), removed_lines, and removed_runs with
     line numbers from 0. A null text stays null and, like an empty one, has no lines. A repeated row is the same
     document, not a later one.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be at least 1")
     window = F.struct("first_line", "last_line")
-    repeats = repeated_windows(docs, min_lines).groupBy("row").agg(F.collect_set(window).alias("windows"))
+    repeats = repeated_windows(docs, min_lines, min_words).groupBy("row").agg(F.collect_set(window).alias("windows"))
     texts = docs.select(row_key(), F.when(F.col("text").isNotNull(), utf8()).alias("text"))
     return map_rows(texts.join(repeats, "row", "left").select("row.doc_id", "text", "windows"), _delete, _CLEANED)
 
 
-def repeated_windows(docs: DataFrame, min_lines: int) -> DataFrame:
+def repeated_windows(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     """The ``row``, ``first_line`` and ``last_line`` of each window that repeats an earlier one."""
-    fingerprints = text_function(docs.sparkSession, lambda texts: [winnow(t, min_lines) for t in texts], _POSITIONS)
+
+    def positions_of(texts: list[bytes]) -> list[list[tuple]]:
+        return [winnow(text, min_lines) + wordy_windows(text, min_lines, min_words) for text in texts]
+
+    fingerprints = text_function(docs.sparkSession, positions_of, _POSITIONS)
     positions = docs.select(row_key(), F.inline(fingerprints("text")))
+    width = F.least(F.size("hashes"), F.lit(min_lines))
     extensions = F.transform(
-        F.sequence(F.lit(0), F.size("hashes") - min_lines),
+        F.sequence(F.lit(0), F.size("hashes") - width),
         lambda left: F.struct(
-            F.slice("hashes", left + 1, min_lines).alias("content"),
+            F.slice("hashes", left + 1, width).alias("content"),
             F.col("lines")[left].alias("first_line"),
-            F.col("lines")[left + min_lines - 1].alias("last_line"),
+            F.col("lines")[left + width - 1].alias("last_line"),
         ),
     )
     extended = _sharing(positions, "fingerprint").select("row", F.inline(extensions))
@@ -65,7 +73,7 @@ def repeated_windows(docs: DataFrame, min_lines: int) -> DataFrame:
 
 def winnow(text: bytes, window: int) -> list[tuple[int, list[int], list[int]]]:
     """Each fingerprint of a text, with the hashes and numbers of the lines in the windows that chose it."""
-    lines = {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
+    lines = _filled_lines(text)
     numbers, hashes = list(lines), hashes_of(list(lines.values())).view(np.int64).tolist()
 
     def chosen_line(start: int) -> int:
@@ -79,6 +87,25 @@ def winnow(text: bytes, window: int) -> list[tuple[int, list[int], list[int]]]:
     return positions
 
 
+def wordy_windows(text: bytes, min_lines: int, min_words: int) -> list[tuple[int, list[int], list[int]]]:
+    """The fingerprint, line hashes and line numbers of each window under ``min_lines`` that has ``min_words`` words."""
+    lines = _filled_lines(text)
+    line_hashes = hashes_of(list(lines.values()))
+    numbers, hashes = list(lines), line_hashes.view(np.int64).tolist()
+    words_before = [0, *accumulate(len(line.decode().split(maxsplit=min_words)) for line in lines.values())]
+    # Adding the width keeps a line from matching the fingerprint that winnowing took from that very line.
+    return [
+        (fingerprint, hashes[start : start + width], numbers[start : start + width])
+        for width in range(1, min(min_lines, len(lines) + 1))
+        for start, fingerprint in enumerate((window_hashes(line_hashes, width) + width).view(np.int64).tolist())
+        if words_before[start + width] - words_before[start] >= min_words
+    ]
+
+
+def _filled_lines(text: bytes) -> dict[int, bytes]:
+    return {number: line for number, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
+
+
 def _sharing(members: DataFrame, key: str, *aggregates: Column) -> DataFrame:
     """The rows that share their ``key`` with another, each with the aggregates of its group."""
     members, count = materialize_counting(members)
@@ -91,8 +118,10 @@ def _delete(rows: list[tuple]) -> Iterator[tuple]:
         lines = text.split(b"\n") if text else []
         runs: list[tuple[int, int]] = []
         for first, last in sorted((window["first_line"], window["last_line"]) for window in windows or ()):
-            continues = runs and first <= runs[-1][1] + 1
-            runs.append((runs.pop()[0] if continues else first, last))
+            if runs and first <= runs[-1][1] + 1:
+                runs[-1] = runs[-1][0], max(runs[-1][1], last)
+            else:
+                runs.append((first, last))
         removed = {number for first, last in runs for number in range(first, last + 1)}
         if removed:
             text = b"\n".join(line for number, line in enumerate(lines) if number not in removed)

@@ -7,20 +7,21 @@ from hypothesis import strategies as st
 from quoteloom.llm import jobs
 from quoteloom.llm.corpus import read_documents
 from quoteloom.llm.line_dedup import remove_repeated_runs, winnow
-from tests.llm.corpora import by_id, documents, in_order, odd_rows, tuples
+from tests.llm.corpora import by_id, documents, in_order, odd_rows, prose, tuples
 
 
-def brute_force(rows: list[tuple], min_lines: int) -> list[tuple]:
+def brute_force(rows: list[tuple], min_lines: int, min_words: int = 50) -> list[tuple]:
     """Look at every window of every document, in order."""
     seen, cleaned = set(), {}
     for doc_id, text in sorted(set(rows), key=by_id):
         lines, removed = (text or "").split("\n"), set()
         filled = [(number, line) for number, raw in enumerate(lines) if (line := raw.strip(" \t\r\x0b\x0c"))]
-        for start in range(len(filled) - min_lines + 1):
-            numbers, window = zip(*filled[start : start + min_lines])
-            if window in seen:
-                removed.update(range(numbers[0], numbers[-1] + 1))
-            seen.add(window)
+        for width in range(1, min_lines + 1):
+            for start in range(len(filled) - width + 1):
+                numbers, window = zip(*filled[start : start + width])
+                if window in seen and (width == min_lines or len(" ".join(window).split()) >= min_words):
+                    removed.update(range(numbers[0], numbers[-1] + 1))
+                seen.add(window)
         rest = "\n".join(line for number, line in enumerate(lines) if number not in removed)
         cleaned[doc_id, text] = (doc_id, text and rest, len(removed))
     return in_order(cleaned[row] for row in rows)
@@ -56,6 +57,33 @@ def test_a_run_is_removed_to_both_its_ends_and_its_first_occurrence_stays(spark)
     }
 
 
+def test_a_passage_of_one_or_two_lines_is_removed_if_it_has_enough_words(spark):
+    one, two = prose(1, 51), f"{prose(2, 25)}\n\n{prose(3, 26)}"
+    enough, too_few = prose(4, 50).replace(" ", "\N{NO-BREAK SPACE}"), prose(5, 49)
+    first = f"title\n{one}\ncaption\n{two}\n{enough}\n{too_few}"
+    cases = {
+        1: (first, first, []),
+        2: (one, "", [(0, 0)]),
+        3: (f"before\n{two}\nafter", "before\nafter", [(1, 3)]),
+        4: (f"title\n{one}\nown", "own", [(0, 1)]),
+        5: (f"own\n{one}\ncaption", "own", [(1, 2)]),
+        6: (enough, "", [(0, 0)]),
+        7: (too_few, too_few, []),
+        8: (f"{prose(6, 51)}\n{prose(6, 51)}", prose(6, 51), [(1, 1)]),
+    }
+    cleaned = remove_repeated_runs(documents(spark, [(doc_id, case[0]) for doc_id, case in cases.items()]))
+    found = {row.doc_id: (row.text, row.removed_runs) for row in cleaned.collect()}
+    assert found == {doc_id: case[1:] for doc_id, case in cases.items()}
+
+
+def test_windows_of_mixed_widths_match_brute_force(spark):
+    chance = random.Random(0)
+    lines = [prose(seed, seed % 8) for seed in range(24)]
+    rows = [(number, "\n".join(chance.choices(lines, k=chance.randint(0, 20)))) for number in range(150)]
+    found = remove_repeated_runs(documents(spark, rows), min_lines=4, min_words=7)
+    assert tuples(found, "doc_id", "text", "removed_lines") == brute_force(rows, 4, 7)
+
+
 @pytest.mark.parametrize("min_lines", [1, 3, 6])
 def test_random_and_odd_documents_match_brute_force(spark, min_lines):
     chance = random.Random(min_lines)
