@@ -1,23 +1,24 @@
 """Token counts by a two-tier lookup on the map side.
 
 Tier one is a broadcast hash table with the token counts of frequent pre-tokens. What it lacks goes to tier two,
-the worker's cache, and from there to the tokenizer. Documents are counted where they are read, and no pre-token
-is ever shuffled.
+the worker's cache, and from there to the tokenizer. Documents are counted where they are read. Only a bounded
+summary of each partition's frequent pre-tokens is shuffled.
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quoteloom.llm.tokenization import ID_BYTES, SharedTokenizer
 from quoteloom.llm.words import hashes_of
 from quoteloom.llm.workers import map_batches, row_chunks, text_function, utf8
 
-SAMPLE_TASKS = 8
+SUMMARY_ENTRIES = 2**17
 # A pre-token has at most one token more than it has bytes, so these counts fit into a byte.
 _LONGEST_LISTED_BYTES = 64
 
@@ -43,14 +44,14 @@ class LengthTable:
         return np.where(self.hashes[slots] == hashes, self.lengths[slots], 0)
 
 
-def token_count(docs: DataFrame, tokenizer_file: str, table_slots: int = 2**20, sample_rows: int = 10_000) -> Column:
+def token_count(docs: DataFrame, tokenizer_file: str, table_slots: int = 2**20) -> Column:
     """A column for ``docs`` with the number of tokens in ``text``, without begin, end or added special tokens.
 
-    A null or empty text has 0. The table is filled from about ``sample_rows`` documents. They decide only which
+    A null or empty text has 0. The table is filled in a first pass over all documents. It decides only which
     tier answers, never a count.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_file)
-    table = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, tokenizer, table_slots, sample_rows))
+    table = docs.sparkSession.sparkContext.broadcast(frequent_lengths(docs, tokenizer, table_slots))
 
     def count(texts: list[bytes]) -> list[int]:
         encoder, counts = tokenizer.encoder(), []
@@ -63,23 +64,45 @@ def token_count(docs: DataFrame, tokenizer_file: str, table_slots: int = 2**20,
     return text_function(docs.sparkSession, count, "bigint")("text")
 
 
-def frequent_lengths(docs: DataFrame, tokenizer: SharedTokenizer, slots: int, sample_rows: int) -> LengthTable:
-    """A few tasks each name the most frequent pre-tokens of their part of a sample, ``slots`` at most in all."""
+def frequent_lengths(docs: DataFrame, tokenizer: SharedTokenizer, slots: int) -> LengthTable:
+    """Every partition names its frequent pre-tokens. Each slot goes to the one with the highest sum of counts."""
 
     def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        encoder, seen = tokenizer.encoder(), Counter()
-        for rows in row_chunks(batches):
-            for (text,) in rows:
-                seen.update(encoder.pre_tokens(text))
-        frequent = [word for word, _ in seen.most_common(slots // SAMPLE_TASKS) if len(word) <= _LONGEST_LISTED_BYTES]
-        yield {
-            "hash": hashes_of(frequent).view(np.int64),
-            "length": [len(encoder.cache[word]) // ID_BYTES for word in frequent],
-            "count": [seen[word] for word in frequent],
-        }
-
-    sample = docs.sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=0).select(utf8().alias("text"))
-    nominees = map_batches(sample.repartition(SAMPLE_TASKS), nominate, "hash bigint, length int, count bigint")
-    totals = nominees.toArrow().group_by(["hash", "length"]).aggregate([("count", "sum")])
-    ranked = totals.sort_by([("count_sum", "descending")])
-    return LengthTable.of(ranked["hash"].to_numpy().view(np.uint64), ranked["length"].to_numpy(), slots)
+        encoder = tokenizer.encoder()
+        texts = (encoder.pre_tokens(text) for rows in row_chunks(batches) for (text,) in rows)
+        listable = ([word for word in words if len(word) <= _LONGEST_LISTED_BYTES] for words in texts)
+        summary = heavy_hitters(listable, min(slots, SUMMARY_ENTRIES))
+        words = list(summary)
+        yield {"slot": (hashes_of(words) % slots).view(np.int64), "word": words, "count": list(summary.values())}
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        cache = tokenizer.encoder().cache
+        for batch in batches:
+            words = batch["word"].to_pylist()
+            yield {"hash": hashes_of(words).view(np.int64), "length": [len(cache[word]) // ID_BYTES for word in words]}
+
+    nominees = map_batches(docs.select(utf8().alias("text")), nominate, "slot bigint, word binary, count bigint")
+    totals = nominees.repartition("slot").groupBy("slot", "word").agg(F.sum("count").alias("count"))
+    winners = totals.groupBy("slot").agg(F.max(F.struct("count", "word")).alias("best")).select("best.word")
+    entries = map_batches(winners, measure, "hash bigint, length int").toArrow()
+    return LengthTable.of(entries["hash"].to_numpy().view(np.uint64), entries["length"].to_numpy(), slots)
+
+
+def heavy_hitters(texts: Iterable[list[bytes]], entries: int) -> Counter:
+    """At most ``entries`` words with their counts (Misra and Gries, 1982).
+
+    Of n words in all, a count is too low by n / (entries + 1) at most. That also holds for sums of such summaries.
+    """
+    counts = Counter()
+    for words in texts:
+        counts.update(words)
+        if len(counts) > 2 * entries:
+            counts = _reduced(counts, entries)
+    return _reduced(counts, entries)
+
+
+def _reduced(counts: Counter, entries: int) -> Counter:
+    if len(counts) <= entries:
+        return counts
+    floor = sorted(counts.values())[-entries - 1]
+    return Counter({word: count - floor for word, count in counts.items() if count > floor})

@@ -18,7 +18,7 @@ from quoteloom.llm import jobs
 from quoteloom.llm.corpus import read_documents
 from quoteloom.llm.packing import assemble_sequences, pack, tokenize_pieces
 from quoteloom.llm.packing_plan import knapsack_table, lower_bound, plan_sequences, round_solution
-from quoteloom.llm.token_counts import frequent_lengths, token_count
+from quoteloom.llm.token_counts import frequent_lengths, heavy_hitters, token_count
 from quoteloom.llm.tokenization import SharedTokenizer, load_encoder
 from quoteloom.llm.words import hashes_of
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, odd_rows, prose, tokenizer_path, tuples
@@ -93,11 +93,32 @@ def test_token_counts_equal_the_library(spark, name, slots):
 
 def test_the_table_answers_for_frequent_words_only(spark):
     docs = documents(spark, [(number, f"the the the unbelievably w{number}") for number in range(50)])
-    table = frequent_lengths(docs, SharedTokenizer(spark, PIECES), slots=4096, sample_rows=100)
+    table = frequent_lengths(docs, SharedTokenizer(spark, PIECES), slots=4096)
     lengths = table.look_up(hashes_of([b"the", b"unbelievably", b"unseen"]))
     assert lengths.tolist() == [1, len(library(PIECES)("unbelievably")), 0]
 
 
+def test_the_table_draws_on_every_document_among_many_copies(spark):
+    text = "IF(id % 2000 = 0, repeat(concat('word', id, ' '), 500), 'a copy') AS text"
+    docs = spark.range(100_000, numPartitions=5).selectExpr(text)
+    words = [f"word{number}" for number in range(0, 100_000, 2000)]
+    table = frequent_lengths(docs, SharedTokenizer(spark, PIECES), slots=2**20)
+    lengths = table.look_up(hashes_of([word.encode() for word in words]))
+    assert lengths.tolist() == [len(library(PIECES)(word)) for word in words]
+
+
+def test_an_empty_corpus_has_no_token_counts(spark):
+    docs = documents(spark, [(1, "text")]).limit(0)
+    assert docs.select(token_count(docs, PIECES)).collect() == []
+
+
+@given(st.lists(st.lists(st.sampled_from(b"a a a a b b c d e f g h i".split()))), st.integers(1, 4))
+def test_a_summary_is_bounded_in_size_and_error(texts, entries):
+    summary, exact = heavy_hitters(texts, entries), Counter(word for words in texts for word in words)
+    assert len(summary) <= entries
+    assert all(0 <= count - summary[word] <= exact.total() / (entries + 1) for word, count in exact.items())
+
+
 def test_counting_the_sample_shuffles_nothing(spark, small_dir, capsys):
     counts = jobs.count_tokens(spark, small_dir)
     counts.explain()
