@@ -3,29 +3,32 @@
 Documents are joined to the items on *seeds*, the runs of ``min_words`` words that they share. Where the seeds could
 cover enough of an item, the pair is tiled (see ``tiling``). The share of the item under tiles is its coverage.
 
-The join runs where the documents are read, against a broadcast block of items. A benchmark of more than
-``block_bytes`` is taken one block at a time.
+Tasks turn the items into word hashes and seeds. Those of a benchmark of up to ``block_bytes`` are broadcast, and the
+join runs where the documents are read. A larger benchmark stays on the executors and is equi-joined on its seeds.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quoteloom.llm.rows import row_key, without_rows
+from quoteloom.llm.rows import ROW_KEY_TYPE, join_groups, row_key, shuffle_partitions, without_rows
 from quoteloom.llm.tiling import greedy_tiles, window_hashes
 from quoteloom.llm.words import hashes_of, plain_words
-from quoteloom.llm.workers import text_function, utf8
-from quoteloom.operators.ordered import OrderedGroups, sum_before
-from quoteloom.storage.scratch import materialize
+from quoteloom.llm.workers import map_rows, text_function, utf8
+from quoteloom.storage.scratch import materialize, materialize_counting, materialize_measuring
 
-_LEAKS = (
-    "array<struct<item_id: bigint, coverage: double, "
-    "tiles: array<struct<item_start: int, text_start: int, length: int>>>>"
-)
+# A seed with more matches between documents and items than this is split among tasks.
+MATCHES_PER_SPLIT = 100_000
+_FILTER_BITS = 27
+
+_TILES = "array<struct<item_start: int, text_start: int, length: int>>"
+_LEAKS = f"array<struct<item_id: bigint, coverage: double, tiles: {_TILES}>>"
 
 
 @dataclass(frozen=True)
@@ -50,8 +53,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakP
     Returns doc_id, item_id, coverage, the ``tiles`` in word positions from 0, and the ``row`` key. Null and empty texts
     match nothing on either side. A repeated item counts once.
     """
-    found = [_leaks_of_block(docs, SeedIndex(items, policy)) for items in _blocks(benchmark, policy.block_bytes)]
-    return reduce(DataFrame.unionByName, found).select("row.doc_id", "item_id", "coverage", "tiles", "row")
+    items, size = materialize_measuring(_hashed_items(benchmark, policy.min_words), F.sum("bytes"))
+    leaks = _leaks_by_broadcast if (size or 0) <= policy.block_bytes else _leaks_by_join
+    return leaks(docs, items, policy).select("row.doc_id", "item_id", "coverage", "tiles", "row")
 
 
 def flag_leaks(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakPolicy()) -> DataFrame:
@@ -74,19 +78,17 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, policy: LeakPolicy = LeakP
 class SeedIndex:
     """The words of some items end to end, and where each seed starts in them."""
 
-    def __init__(self, items: list[tuple[int | None, bytes]], policy: LeakPolicy) -> None:
+    def __init__(self, items: pa.Table, policy: LeakPolicy) -> None:
         self._policy = policy
-        self._item_ids = [item_id for item_id, _ in items]
-        words = [hashes_of(plain_words(text)) for _, text in items]
-        self._words = np.concatenate([hashes_of([]), *words])
-        self._lengths = np.array([len(own) for own in words], np.int64)
+        self._item_ids = items["item_id"].to_pylist()
+        self._words, seeds = (pc.list_flatten(items[name]).to_numpy().view(np.uint64) for name in ("words", "seeds"))
+        self._lengths = pc.list_value_length(items["words"]).to_numpy().astype(np.int64)
         self._ends = np.cumsum(self._lengths)
 
-        seeds = window_hashes(self._words, policy.min_words)
-        starts = np.arange(len(seeds), dtype=np.int32)
+        starts = np.arange(len(self._words), dtype=np.int32)
         starts = starts[starts + policy.min_words <= self._ends[self._item_at(starts)]]
-        self._starts = starts[np.argsort(seeds[starts])]
-        self._seeds = seeds[self._starts]
+        ranking = np.argsort(seeds)
+        self._starts, self._seeds = starts[ranking], seeds[ranking]
         # Nearly all of a document's windows are no seed. A table of the seeds' top bits says so without a search.
         bits = max(20, len(seeds).bit_length() + 2)
         self._shift = np.uint64(64 - bits)
@@ -98,10 +100,8 @@ class SeedIndex:
         words, leaks = hashes_of(plain_words(text)), []
         for item in self._candidates(words):
             item_words = self._words[self._ends[item] - self._lengths[item] : self._ends[item]]
-            tiles = greedy_tiles(item_words, words, self._policy.min_words)
-            coverage = sum(tile.length for tile in tiles) / len(item_words)
-            if coverage >= self._policy.min_coverage:
-                leaks.append((self._item_ids[item], coverage, sorted(tiles)))
+            if leak := _leak(item_words, words, self._policy):
+                leaks.append((self._item_ids[item], *leak))
         return leaks
 
     def _candidates(self, words: np.ndarray) -> list[int]:
@@ -120,20 +120,87 @@ class SeedIndex:
         return np.searchsorted(self._ends, places, "right")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    """The items in at least one block, each of which exceeds ``block_bytes`` by one item at most."""
-    items = benchmark.select("item_id", utf8().alias("text")).distinct()
-    in_order = OrderedGroups(items, [], ["item_id", F.xxhash64("text")])
-    placed = materialize(in_order.scan(items, before=sum_before(F.octet_length("text") + 1)))
-    last_start = placed.agg(F.max("before")).first()[0] or 0
-    for start in range(0, last_start + 1, block_bytes):
-        block = placed.where(F.col("before").between(start, start + block_bytes - 1))
-        yield [(item.item_id, bytes(item.text)) for item in block.select("item_id", "text").collect()]
+def _leak(item_words: np.ndarray, words: np.ndarray, policy: LeakPolicy) -> tuple[float, list] | None:
+    """The coverage and the tiles, if they make a leak."""
+    tiles = greedy_tiles(item_words, words, policy.min_words)
+    coverage = sum(tile.length for tile in tiles) / len(item_words)
+    return (coverage, sorted(tiles)) if coverage >= policy.min_coverage else None
+
+
+def _hashed_items(benchmark: DataFrame, min_words: int) -> DataFrame:
+    """Each distinct item's key ``item``, its item_id and ``bytes``, and the hashes of its ``words`` and ``seeds``."""
+
+    def hashed(texts: list[bytes]) -> list[tuple]:
+        words = (hashes_of(plain_words(text)) for text in texts)
+        return [(own.view(np.int64), window_hashes(own, min_words).view(np.int64)) for own in words]
+
+    hashes = text_function(benchmark.sparkSession, hashed, "struct<words: array<bigint>, seeds: array<bigint>>")
+    items = benchmark.select("item_id", utf8().cast("string").alias("text")).distinct()
+    return items.select(
+        F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
+        (F.octet_length("text") + 1).alias("bytes"),
+        hashes("text").alias("hashes"),
+    ).select("item", "item.item_id", "bytes", "hashes.*")
 
 
-def _leaks_of_block(docs: DataFrame, index: SeedIndex) -> DataFrame:
+def _leaks_by_broadcast(docs: DataFrame, items: DataFrame, policy: LeakPolicy) -> DataFrame:
+    index = SeedIndex(items.select("item_id", "words", "seeds").toArrow(), policy)
     shared = docs.sparkSession.sparkContext.broadcast(index)
     leaks = text_function(docs.sparkSession, lambda texts: list(map(shared.value.leaks, texts)), _LEAKS)
     found = materialize(docs.select(row_key(), F.inline(leaks("text"))))
     shared.unpersist()
     return found
+
+
+def _leaks_by_join(docs: DataFrame, items: DataFrame, policy: LeakPolicy) -> DataFrame:
+    def tile(rows: list[tuple]) -> Iterator[tuple]:
+        words_of = cache(lambda text: hashes_of(plain_words(text)))
+        for row, text, item_id, item_words in rows:
+            if leak := _leak(np.array(item_words, np.int64).view(np.uint64), words_of(text), policy):
+                yield row, item_id, *leak
+
+    pairs, count = materialize_counting(_candidate_pairs(docs, items, policy))
+    wanted = materialize(items.drop("seeds").join(pairs.groupBy("item").agg(F.count("*").alias("group_size")), "item"))
+    texts = docs.select(row_key().cast(ROW_KEY_TYPE).alias("row"), utf8().alias("text"))
+    paired = texts.join(materialize(join_groups(pairs, wanted, "item", count)), "row")
+    schema = f"row {ROW_KEY_TYPE}, item_id bigint, coverage double, tiles {_TILES}"
+    return materialize(map_rows(paired.select("row", "text", "item_id", "words"), tile, schema))
+
+
+def _candidate_pairs(docs: DataFrame, items: DataFrame, policy: LeakPolicy) -> DataFrame:
+    """The ``row`` and ``item`` of each pair whose shared seeds cover enough of the item."""
+    item_seeds = items.select("item", F.size("words").alias("length"), F.posexplode("seeds").alias("start", "seed"))
+    doc_seeds, count = _possible_seeds(docs, item_seeds, policy.min_words)
+    in_docs = doc_seeds.groupBy("seed").agg(F.count("*").alias("group_size"))
+    splits = F.least(F.ceil(F.col("group_size") / MATCHES_PER_SPLIT * F.col("count")), F.lit(shuffle_partitions(docs)))
+    shared = materialize(in_docs.join(item_seeds.groupBy("seed").count(), "seed").withColumn("splits", splits))
+
+    # A seed's documents are dealt out among its splits, and each split gets all its items.
+    dealt = join_groups(doc_seeds, shared, "seed", count).withColumn("split", F.pmod(F.xxhash64("row"), "splits"))
+    copied = item_seeds.join(shared, "seed").withColumn("split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1)))
+    matches = dealt.join(copied, ["seed", "split"]).groupBy("row", "item", "length")
+    pairs = matches.agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    following = F.slice("starts", 2, F.size("starts"))
+    gains = F.zip_with("starts", following, lambda start, after: F.least(after - start, F.lit(policy.min_words)))
+    covered = F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
+    return pairs.where(covered / F.col("length") >= policy.min_coverage).select("row", "item")
+
+
+def _possible_seeds(docs: DataFrame, item_seeds: DataFrame, min_words: int) -> tuple[DataFrame, int]:
+    """The ``row`` and ``seed`` of the documents' windows whose top bits are those of an item's seed, and how many."""
+    top = F.shiftrightunsigned("seed", 64 - _FILTER_BITS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (top % 64).cast("int"))
+    filled = item_seeds.groupBy(F.shiftright(top, 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bitmap = np.zeros(2**_FILTER_BITS // 64, np.uint64)
+    bitmap[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def possible(text: bytes) -> np.ndarray:
+        windows = window_hashes(hashes_of(plain_words(text)), min_words)
+        cells, places = np.divmod(windows >> (64 - _FILTER_BITS), 64)
+        return np.unique(windows[(shared.value[cells] >> places) & 1 == 1]).view(np.int64)
+
+    seeds = text_function(docs.sparkSession, lambda texts: list(map(possible, texts)), "array<bigint>")
+    found = materialize_counting(docs.select(row_key(), F.explode(seeds("text")).alias("seed")))
+    shared.unpersist()
+    return found

@@ -4,12 +4,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from quoteloom.llm import jobs
+from quoteloom.llm import decontamination, jobs
 from quoteloom.llm.corpus import read_benchmark, read_documents
 from quoteloom.llm.decontamination import LeakPolicy, drop_leaks, find_leaks, flag_leaks
 from quoteloom.llm.tiling import greedy_tiles
 from quoteloom.llm.words import hashes_of, plain_words
-from tests.llm.corpora import documents, in_order, odd_rows, tuples
+from tests.llm.corpora import documents, in_order, odd_rows, prose, tuples
 
 ITEM = [f"word{number}" for number in range(20)]
 RUNS = st.sampled_from([[b"a"], [b"b"], [b"c"], [b"a", b"b"] * 5])
@@ -88,6 +88,24 @@ def test_leaks_match_tiling_every_pair_however_the_benchmark_is_cut(spark, block
     assert sorted((*row[:3], list(map(tuple, row.tiles))) for row in found) == expected
 
 
+def test_a_benchmark_beyond_one_block_is_joined_without_an_index_and_gives_the_same_leaks(spark, monkeypatch):
+    texts = [" ".join([*ITEM[:8], prose(number, 12)]) for number in range(10)]
+    items = benchmark(spark, [*enumerate(texts), (None, texts[0]), (1, texts[2]), (20, None), (21, "two words")])
+    rows = [*enumerate(texts * 3), (0, texts[0]), (None, texts[1]), (40, " ".join(ITEM)), *odd_rows()]
+    docs = documents(spark, rows)
+    expected = in_order(find_leaks(docs, items).collect())
+
+    monkeypatch.setattr(decontamination, "SeedIndex", lambda *_: pytest.fail("the items left the executors"))
+    monkeypatch.setattr(decontamination, "MATCHES_PER_SPLIT", 20, raising=False)
+    assert len(expected) > 32
+    assert in_order(find_leaks(docs, items, LeakPolicy(block_bytes=120)).collect()) == expected
+
+
+def test_a_benchmark_beyond_one_block_that_shares_no_seed_contaminates_nothing(spark):
+    docs, items = documents(spark, [(1, "a b c d e")]), benchmark(spark, [(1, " ".join(ITEM))])
+    assert drop_leaks(docs, items, LeakPolicy(block_bytes=10)).count() == 1
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     assert drop_leaks(documents(spark, [(1, "a b c d e")]), benchmark(spark, [])).count() == 1
 
