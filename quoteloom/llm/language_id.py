@@ -7,7 +7,6 @@ answer is rejected.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from functools import lru_cache
 
 import regex
 import zstandard
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quoteloom.llm.words import plain_words
-from quoteloom.llm.workers import map_rows, text_function, utf8
+from quoteloom.llm.workers import WorkerState, map_rows, text_function, utf8
 
 UNDETERMINED = "und"
 MIN_MARGIN = 0.01
@@ -69,7 +68,7 @@ def language_of_text(spark: SparkSession, dictionaries: Mapping[str, bytes], min
     A null text, or one without a letter, is ``und`` and rejected. If there are no dictionaries, every other text
     is ``und`` but not rejected.
     """
-    shared = spark.sparkContext.broadcast(dict(dictionaries))
+    shared = WorkerState(spark, _Compressors, dict(dictionaries))
 
     def judge(texts: list[bytes]) -> list[tuple[str, float, bool]]:
         return [_judge(text, shared.value, min_margin) for text in texts]
@@ -96,7 +95,17 @@ def _spaced(words: list[bytes]) -> bytes:
     return b" ".join([b"", *words, b""])
 
 
-@lru_cache(maxsize=2 * MAX_LANGUAGES)
+class _Compressors(dict):
+    """For each level, the compressor of each language. A level is set up when it is first needed."""
+
+    def __init__(self, dictionaries: dict[str, bytes]) -> None:
+        self.dictionaries = dictionaries
+
+    def __missing__(self, level: int) -> dict[str, zstandard.ZstdCompressor]:
+        self[level] = {lang: _compressor(content, level) for lang, content in self.dictionaries.items()}
+        return self[level]
+
+
 def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     """A compressor whose frames have the shortest possible header."""
     parameters = zstandard.ZstdCompressionParameters.from_level(
@@ -111,22 +120,21 @@ def _compressor(content: bytes, level: int) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _judge(text: bytes, dictionaries: dict[str, bytes], min_margin: float) -> tuple[str, float, bool]:
+def _judge(text: bytes, compressors: _Compressors, min_margin: float) -> tuple[str, float, bool]:
     if not _LETTER.search(text.decode()):
         return UNDETERMINED, 0.0, True
-    if not dictionaries:
+    if not compressors.dictionaries:
         return UNDETERMINED, 0.0, False
     plain = _spaced(plain_words(text))
     blocks = [plain[start : start + _BLOCK_BYTES] + _FILLER for start in range(0, len(plain), _BLOCK_BYTES)]
-    margin, lang = _winner(blocks, dictionaries, _QUICK_LEVEL)
+    margin, lang = _winner(blocks, compressors[_QUICK_LEVEL])
     if margin < max(_CLOSE_CALL, min_margin):
-        margin, lang = max((margin, lang), _winner(blocks, dictionaries, _THOROUGH_LEVEL))
+        margin, lang = max((margin, lang), _winner(blocks, compressors[_THOROUGH_LEVEL]))
     return lang, margin, margin < min_margin
 
 
-def _winner(blocks: list[bytes], dictionaries: dict[str, bytes], level: int) -> tuple[float, str]:
+def _winner(blocks: list[bytes], compressors: dict[str, zstandard.ZstdCompressor]) -> tuple[float, str]:
     (smallest, lang), *others = sorted(
-        (sum(map(len, map(_compressor(content, level).compress, blocks))), lang)
-        for lang, content in dictionaries.items()
+        (sum(map(len, map(compressor.compress, blocks))), lang) for lang, compressor in compressors.items()
     )
     return (1 - smallest / others[0][0] if others else 1.0), lang

@@ -10,13 +10,15 @@ import os
 import re
 import struct
 from abc import ABC, abstractmethod
-from functools import lru_cache
 from pathlib import Path
+from weakref import proxy
 
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from quoteloom.llm.workers import WorkerState
+
 ID_BYTES = 4
 CACHE_ENTRIES = 600_000
 LONGEST_CACHED_BYTES = 48
@@ -66,36 +68,38 @@ class SharedTokenizer:
         file = Path(os.environ.get("TOKENIZER_DIR", ""), path)
         if file.suffix not in (".json", ".model"):
             raise ValueError(f"{path} is neither a .json nor a .model file")
-        self._suffix = file.suffix
-        self._content = spark.sparkContext.broadcast(file.read_bytes())
+        self._encoder = WorkerState(spark, load_encoder, file.suffix, file.read_bytes())
 
     def encoder(self) -> Encoder:
-        """This process's encoder. Its cache lasts from task to task."""
-        return load_encoder(self._suffix, self._content.value)
+        """This process's encoder. It and its cache last from task to task, until the worker turns to other work."""
+        return self._encoder.value
 
 
-@lru_cache(maxsize=1)
 def load_encoder(suffix: str, content: bytes) -> Encoder:
-    if suffix == ".model":
-        return _PieceEncoder(content)
+    return _PieceEncoder(content) if suffix == ".model" else _encoder_for(content)(content)
+
+
+def _encoder_for(content: bytes) -> type[Encoder]:
+    """The encoder that suits a ``tokenizers`` file. Its parsed vocabulary is freed before the library reads its own."""
     settings = json.loads(content)
     normalizer, pre_tokenizer = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
     if all(re.fullmatch(r"<\|\w+\|>", token["content"]) for token in settings["added_tokens"]):
         steps = normalizer.get("normalizers"), pre_tokenizer.get("pretokenizers")
         if steps == (_WORDWISE_NORMALIZERS, _WORDWISE_PRE_TOKENIZERS):
-            return _WordEncoder(content)
+            return _WordEncoder
         splits_at_spaces = pre_tokenizer.get("type") == "ByteLevel" and pre_tokenizer.get("use_regex", True)
         if splits_at_spaces and not normalizer and not any(token["rstrip"] for token in settings["added_tokens"]):
-            return _ByteEncoder(content)
-    return _WholeTextEncoder(content)
+            return _ByteEncoder
+    return _WholeTextEncoder
 
 
 class _Cache(dict):
     def __init__(self, encoder: Encoder) -> None:
-        self._encode = encoder.encode
+        # Without a cycle, both are freed as soon as the encoder is dropped.
+        self._encoder = proxy(encoder)
 
     def __missing__(self, pre_token: bytes) -> bytes:
-        ids = self._encode(pre_token)
+        ids = self._encoder.encode(pre_token)
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(pre_token) <= LONGEST_CACHED_BYTES:
             if len(self) >= CACHE_ENTRIES:

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 from importlib import resources
 from weakref import WeakSet
 
@@ -26,6 +27,32 @@ _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _contexts_with_code: WeakSet[SparkContext] = WeakSet()
 
 
+class WorkerState[T]:
+    """What each worker builds for itself from broadcast arguments, such as a tokenizer with its cache.
+
+    It lasts from task to task, and Spark drops it with the broadcast when the worker turns to a task that does not
+    use it. In a module's cache it would stay for the worker's life, and the steps of a job would add up their memory.
+    """
+
+    def __init__(self, spark: SparkSession, build: Callable[..., T], *arguments: object) -> None:
+        self._recipe = spark.sparkContext.broadcast(_Recipe(build, arguments))
+
+    @property
+    def value(self) -> T:
+        return self._recipe.value.built
+
+
+class _Recipe[T]:
+    def __init__(self, build: Callable[..., T], arguments: tuple) -> None:
+        self._build, self._arguments = build, arguments
+
+    @cached_property
+    def built(self) -> T:
+        built = self._build(*self._arguments)
+        _release_freed_memory()
+        return built
+
+
 def utf8(text: Column | str = "text") -> Column:
     """A text as valid UTF-8 bytes, none if it is null."""
     return F.coalesce(F.make_valid_utf8(text), F.lit("")).cast("binary")
@@ -43,6 +70,7 @@ def map_batches(
             if result:
                 columns = result if isinstance(result, dict) else dict(zip(arrow_schema.names, zip(*result)))
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        _release_freed_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -62,6 +90,7 @@ def text_function(
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
         results = [pa.array(compute(texts[chunk].to_pylist()), arrow_type) for chunk in chunks_of(texts, chunk_bytes)]
+        _release_freed_memory()
         return pa.concat_arrays(results) if results else pa.array([], arrow_type)
 
     return lambda text: per_text(utf8(text))
@@ -81,6 +110,12 @@ def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> list[slice]:
     return [slice(start, stop) for start, stop in zip(starts, [*starts[1:], len(texts)])]
 
 
+def _release_freed_memory() -> None:
+    """Arrow's allocator and the system's keep what was freed, so a worker would stay as large as it has ever been."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _prepare(spark: SparkSession) -> None:
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
