@@ -7,12 +7,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _path(names: tuple[str, ...]) -> str:
-    return "$" + "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
+def _path(names: tuple[str | int, ...]) -> str:
+    steps = (name if isinstance(name, int) else f"'{name}'" if '"' in name else f'"{name}"' for name in names)
+    return "$" + "".join(f"[{step}]" for step in steps)
 
 
-def member(document: Column | str, *names: str, data_type: str = "variant") -> Column:
-    """The value under a chain of field names. As a variant, a JSON null differs from an absent field."""
+def member(document: Column | str, *names: str | int, data_type: str = "variant") -> Column:
+    """The value under a chain of names and indexes. As a variant, a JSON null differs from an absent field."""
     return F.try_variant_get(document, _path(names), data_type)
 
 
@@ -21,13 +22,13 @@ def string_member(document: Column | str, *names: str) -> Column:
     return member(document, *names, data_type="binary").cast("string")
 
 
-def string_of_each(document: Column | str, array: str, name: str) -> Column:
+def string_of_each(document: Column | str, array: str, name: str, within: tuple[str | int, ...] = ()) -> Column:
     """For each element of the array under ``array``, its string under ``name`` or else null."""
-    objects = member(document, array, data_type=f"array<struct<`{name}`:binary>>")
+    objects = member(document, *within, array, data_type=f"array<struct<`{name}`:binary>>")
     return objects[name].cast("array<string>")
 
 
-def element_count(document: Column | str, *names: str) -> Column:
+def element_count(document: Column | str, *names: str | int) -> Column:
     """The length of a JSON array. Converting to empty structs saves copying the elements."""
     return F.array_size(member(document, *names, data_type="array<struct<>>"))
 

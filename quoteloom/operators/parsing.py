@@ -27,6 +27,27 @@ def exploded(frame: DataFrame, array: str, element: str) -> DataFrame:
 def with_document(frame: DataFrame, text: Column | str) -> DataFrame:
     """Add ``document``: the text parsed as strict JSON, or null if it is not well-formed.
 
+    Taking a document out of its frame (see ``with_framed_document``) builds it a second time. A flat object needs
+    no frame: its only closing brace is its last character, so nothing can follow it.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    closes_last = F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1
+    is_flat = text.startswith("{") & closes_last & ~text.contains("[")
+    framed, is_complete = _in_frame(frame, F.when(~is_flat, text))
+    unframed = F.try_variant_get("_framed", "$[0]", "variant")
+    document = F.when(is_complete, unframed).when(is_flat, F.try_parse_json(text))
+    return computed_once(framed, "document", document).drop("_framed")
+
+
+def with_framed_document(frame: DataFrame, text: Column) -> DataFrame:
+    """Add ``framed``: an array whose element 0 is the text parsed as strict JSON, or null if it is not well-formed."""
+    framed, is_complete = _in_frame(frame, text)
+    return computed_once(framed, "framed", F.when(is_complete, F.col("_framed"))).drop("_framed")
+
+
+def _in_frame(frame: DataFrame, text: Column) -> tuple[DataFrame, Column]:
+    """Add the parsed array ``_framed``, and tell whether its first element is the whole text.
+
     Spark's parser stops after the first value and would accept '{"a": 1} junk'. The text is therefore
     parsed as the first element of an array whose second element, a hash of the text, must come out intact.
 
@@ -36,9 +57,7 @@ def with_document(frame: DataFrame, text: Column | str) -> DataFrame:
     frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     end_mark = F.xxhash64(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]")))
-    complete = F.try_variant_get("_framed", "$[1]", "bigint") == end_mark
-    document = F.when(complete, F.try_variant_get("_framed", "$[0]", "variant"))
-    return computed_once(frame.withColumn("_framed", framed), "document", document).drop("_framed")
+    return frame.withColumn("_framed", framed), F.try_variant_get("_framed", "$[1]", "bigint") == end_mark
 
 
 def with_exact_document(parsed: DataFrame, text: str) -> DataFrame:

@@ -39,12 +39,13 @@ from quoteloom.plans.ledger import ATTEMPTS, FEED_CHECKPOINTS, POLL_RUNS, Attemp
 from quoteloom.sources.connectors import CONNECTORS, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE, deliver
 from quoteloom.sources.stored import adopt_tables
-from quoteloom.storage.scratch import temporary_steps
-from quoteloom.storage.warehouse import Snapshot, StagedRows, Transaction, Warehouse
+from quoteloom.storage.scratch import materialize, temporary_steps
+from quoteloom.storage.warehouse import Snapshot, StagedRows, Transaction, Warehouse, empty_table
 from quoteloom.tables import (
     CHECKPOINTS,
     COIN_KEY,
     COIN_UPDATES,
+    COIN_VALUES,
     COINS,
     COINS_BEFORE_UPDATES,
     ENTITIES,
@@ -68,6 +69,10 @@ OUTPUT_TABLES = (RAW_ARCHIVE, COIN_UPDATES, QUARANTINE, DRIFT_ENTRIES, MAPPINGS,
 _ARRIVAL_ORDER = ("ingested_at", "feed", "ordinal")
 _WITHOUT_RECORD = "without_record"
 
+# All that a batch needs to know of the stored coins and entities.
+_COIN_IDENTITIES = COINS.only(*(name for name in COINS.columns if name not in COIN_VALUES))
+_ENTITY_KEYS = ENTITIES.only(*ENTITY_KEY)
+
 # A supply hands the rows of a landing table, in any number of batches, to a function that ingests one batch.
 Ingest = Callable[[DataFrame], None]
 Supply = Callable[[Table, Ingest], None]
@@ -165,12 +170,16 @@ class _SourceIngestion:
             self._succeed(transaction)
             return
         staged = self._stage(transaction, pending)
-        runs = ledger.poll_runs(staged.rows)
         arrivals = staged.part(ACCEPTED)
-        stored_coins = transaction.read(COINS, arrivals.select(*COIN_KEY)).where(self._is_own)
+        shared = [
+            ledger.poll_runs(staged.rows),
+            self._stored_coins(transaction, arrivals),
+            self._unclaimed_symbols(transaction, arrivals),
+        ]
+        runs, stored_coins, unclaimed = concurrently(transaction.spark, [partial(materialize, each) for each in shared])
         steps = [
             partial(self._upsert_coins, transaction, arrivals, stored_coins),
-            partial(self._found_entities, transaction, arrivals, stored_coins),
+            partial(self._found_entities, transaction, arrivals, stored_coins, unclaimed),
             partial(self._advance_checkpoints, transaction, runs),
         ]
         if self._connector.source in self._settings.drift_policy.expected_fields:
@@ -191,6 +200,16 @@ class _SourceIngestion:
         transaction.append_staged(QUARANTINE, staged, REJECTED)
         return staged
 
+    def _stored_coins(self, transaction: Transaction, arrivals: DataFrame) -> DataFrame:
+        """The ids and times of the stored coins that arrive again. Their values will be replaced and are not read."""
+        return transaction.read(_COIN_IDENTITIES, arrivals.select(*COIN_KEY)).where(self._is_own)
+
+    def _unclaimed_symbols(self, transaction: Transaction, arrivals: DataFrame) -> DataFrame:
+        """Each arriving ``symbol`` that had no entity at the outset."""
+        symbols = with_canonical_symbol(_unaliased(arrivals, transaction).select("symbol").distinct())
+        existing = self._outset.read(_ENTITY_KEYS, symbols.select(*ENTITY_KEY))
+        return symbols.join(existing, ENTITY_KEY, "left_anti").select("symbol")
+
     def _advance_checkpoints(self, transaction: Transaction, runs: DataFrame) -> None:
         stored = transaction.read(FEED_CHECKPOINTS).where(self._is_own)
         moved = ledger.advance_checkpoints(stored, runs, self._settings.clock(), self._connector.cursor_counts_rows)
@@ -201,20 +220,22 @@ class _SourceIngestion:
 
     def _upsert_coins(self, transaction: Transaction, arrivals: DataFrame, stored: DataFrame) -> None:
         """Upsert each coin's last arrival, and link the coins to their entities."""
+        stored = empty_table(transaction.spark, COINS).unionByName(stored, allowMissingColumns=True)
         upserted = transaction.upsert(COINS, apply_updates(stored, arrivals, _ARRIVAL_ORDER))
         transaction.upsert(MAPPINGS, mappings_of(_unaliased(upserted, transaction)))
 
-    def _found_entities(self, transaction: Transaction, arrivals: DataFrame, coins: DataFrame) -> None:
-        """Found an entity for each symbol that had none at the outset.
+    def _found_entities(
+        self, transaction: Transaction, arrivals: DataFrame, coins: DataFrame, unclaimed: DataFrame
+    ) -> None:
+        """Found an entity for each ``unclaimed`` symbol. Only their arrivals have to be put in order.
 
         The earliest poll of any source founds it, however polls are cut into batches. So this step waits for the
         sources before it, and takes over from them the new symbols that it has seen sooner.
         """
         self._wait_for_turn()
         self._before(ENTITY_STEP)
-        arrivals = _unaliased(arrivals, transaction)
-        symbols = with_canonical_symbol(arrivals).select(*ENTITY_KEY)
-        existing, known = self._outset.read(ENTITIES, symbols), self._outset.read(KNOWN_SYMBOLS)
+        arrivals = _unaliased(arrivals, transaction).join(unclaimed, "symbol", "left_semi")
+        existing, known = empty_table(transaction.spark, ENTITIES), self._outset.read(KNOWN_SYMBOLS)
         founded = found_entities_from_arrivals(arrivals, _ARRIVAL_ORDER, coins, existing, known)
         if self._previous:
             rivals = self._warehouse.snapshot().written_since(self._outset, ENTITIES)

@@ -76,11 +76,16 @@ def pending_polls(landed: DataFrame, runs: DataFrame, source: str) -> DataFrame
 
 def poll_runs(deliveries: DataFrame) -> DataFrame:
     """One run for each poll among staged deliveries. It failed if any of the poll's rows has an error."""
+    poll = ["source", *POLL_KEY, "run_id", "next_cursor"]
+    # Counting alone needs no sort of the records, which the greatest of a text would.
+    counts = deliveries.groupBy(*poll, "error_message").agg(
+        *(F.count_if(F.col("part") == part).alias(part) for part in (ACCEPTED, REJECTED))
+    )
     error = F.max("error_message")
-    return deliveries.groupBy("source", *POLL_KEY, "run_id", "next_cursor").agg(
+    return counts.groupBy(*poll).agg(
         F.when(error.isNull(), SUCCESS).otherwise(FAILED).alias("status"),
-        F.count_if(F.col("part") == ACCEPTED).cast("int").alias("records_processed"),
-        F.count_if(F.col("part") == REJECTED).cast("int").alias("records_failed"),
+        F.sum(ACCEPTED).cast("int").alias("records_processed"),
+        F.sum(REJECTED).cast("int").alias("records_failed"),
         error.alias("error_message"),
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteloom.functions.json_text import is_well_formed
-from quoteloom.operators.parsing import computed_once, exploded, with_document
+from quoteloom.operators.parsing import computed_once, exploded, with_framed_document
 
 HTTP_OK = 200
 BLOCK_RECORDS = 256
@@ -20,17 +20,18 @@ BLOCK_RECORDS = 256
 def with_answer(landed: DataFrame) -> DataFrame:
     """Add ``json``, the body of a landed HTTP answer if it succeeded and is well-formed, and ``transport_error``.
 
-    ``document`` is the parsed body. The parser is the quicker judge, but what it refuses may only be beyond its limits.
+    Element 0 of ``framed`` is the parsed body. The parser is the quicker judge, but what it refuses may only be beyond
+    its limits.
     """
     status = F.col("http_status")
     body = F.when(status == HTTP_OK, F.col("body"))
-    well_formed = F.col("document").isNotNull() | is_well_formed(body)
+    well_formed = F.col("framed").isNotNull() | is_well_formed(body)
     error = (
         F.when(status.isNull(), "The request timed out")
         .when(status != HTTP_OK, F.concat(F.lit("The server answered "), status.cast("string")))
         .when(F.col("json").isNull(), "The body is not well-formed JSON")
     )
-    answers = computed_once(with_document(landed, body), "json", F.when(well_formed, body))
+    answers = computed_once(with_framed_document(landed, body), "json", F.when(well_formed, body))
     return answers.withColumn("transport_error", error)
 
 

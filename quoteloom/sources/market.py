@@ -23,7 +23,7 @@ def read_pages(landed: DataFrame) -> DataFrame:
     Pages are read from 1 upwards until one is missing or is no JSON array; ``is_read`` tells which. Only a
     problem with page 1 fails the poll, and then one of its rows has an ``error_message``.
     """
-    size = F.coalesce(element_count("document"), F.array_size(element_texts(F.col("json"))))
+    size = F.coalesce(element_count("framed", 0), F.array_size(element_texts(F.col("json"))))
     answers = with_answer(landed).select(*_ANSWER_KEY, size.alias("size"), F.col("transport_error").alias("error"))
     pages = materialize(last_per_key(answers, [*POLL_KEY, "page"], ["attempt"], ["attempt", "size", "error"]))
 

@@ -16,12 +16,12 @@ from quoteloom.tables import NEWS, POLL_KEY
 def read_polls(landed: DataFrame) -> DataFrame:
     """One row per poll with the ``top_id`` of its items, if it has any, or with the ``error_message`` if it failed."""
     # The parsed body tells all that is needed. Only one that is beyond the parser's limits has to be cut already.
-    unparsed = F.when(F.isnull("document"), F.col("json"))
-    ids = F.coalesce(string_of_each("document", "items", "id"), F.transform("items", _item_id))
+    unparsed = F.when(F.isnull("framed"), F.col("json"))
+    ids = F.coalesce(string_of_each("framed", "items", "id", within=(0,)), F.transform("items", _item_id))
     answers = computed_once(_with_items(with_answer(landed), unparsed), "ids", ids)
-    has_items = member("document", "items").isNotNull() | F.col("items_text").isNotNull()
+    has_items = member("framed", 0, "items").isNotNull() | F.col("items_text").isNotNull()
     shape_error = F.when(~is_object_text(F.col("json")), "The body is not a JSON object").when(
-        has_items & F.isnull("ids"), "The items are not an array"
+        F.isnull("ids") & has_items, "The items are not an array"
     )
     return answers.select(
         *POLL_KEY,
@@ -75,10 +75,26 @@ def read_new(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 def _new_blocks(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     polls = with_payload(advance_cursors(landed, checkpoints), landed, POLL_KEY, "body")
-    polls = _with_items(polls, F.when(F.isnull("error_message"), F.col("body")))
-    seen_at = F.array_position(F.transform("items", _item_id), non_empty("cursor_before")).cast("int")
-    new_count = F.when(F.col("seen_at") > 0, F.col("seen_at") - 1).otherwise(F.array_size("items"))
-    return in_blocks(computed_once(polls, "seen_at", seen_at), POLL_KEY, F.slice("items", 1, new_count))
+    # A poll that leaves the cursor on the last seen item has nothing above it, and is not cut.
+    may_have_news = ~non_empty("cursor_before").eqNullSafe(F.col("cursor_after"))
+    polls = _with_items(polls, F.when(F.isnull("error_message") & may_have_news, F.col("body")))
+    return in_blocks(polls, POLL_KEY, F.slice("items", 1, _count_above("items", non_empty("cursor_before"))))
+
+
+def _count_above(items: str, seen_id: Column) -> Column:
+    """The number of items before the first with ``seen_id``, or of all. Those after it are not parsed."""
+
+    def state(count: Column, found: Column) -> Column:
+        return F.struct(count.alias("count"), found.alias("found"))
+
+    def step(read: Column, item: Column) -> Column:
+        return F.when(read["found"], read).otherwise(state(read["count"] + 1, is_seen(item)))
+
+    def is_seen(item: Column) -> Column:
+        return seen_id.isNotNull() & _item_id(item).eqNullSafe(seen_id)
+
+    start = state(F.lit(0), F.lit(False))
+    return F.aggregate(items, start, step, lambda read: read["count"] - read["found"].cast("int"))
 
 
 def _with_items(polls: DataFrame, well_formed_body: Column) -> DataFrame:

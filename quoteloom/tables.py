@@ -40,6 +40,11 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    def only(self, *names: str) -> Table:
+        """The same table, read with its key and these columns alone."""
+        kept = {name: data_type for name, data_type in self.columns.items() if name in (*self.key, *names)}
+        return Table(self.name, kept, self.key)
+
     def with_columns(self, **columns: str) -> Table:
         """The same table with more columns. Files that lack them read as null."""
         return Table(self.name, {**self.columns, **columns}, self.key)
