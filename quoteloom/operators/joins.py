survive_source_failures: reuse row counts already known

Symptom: Every cycle rescanned the whole raw archive for its report, and every batch reread steps it had just written, only to count rows.
Evidence: At sf0.01 the query read 104,964 rows in 399 scans and 612 stages; the run records already hold each poll's number of archived rows.
Fix: Sum raw_rows from the run records, which commit together with the archive, and size hot-key slices from counts taken while a step is written.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2018 -> 1971 s, shuffle 2.43 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 14.01 -> 8.40 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 6050 -> 5663 s, shuffle 15.43 -> 14.87 GB, spill 0.00 -> 0.00 GB, read 82.75 -> 49.57 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 408 -> 310 MB; with hot keys, at 1 GB of input CPU 2142 -> 2046 s, shuffle 2.41 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 13.99 -> 8.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -16,6 +16,7 @@ def lookup(
     *,
     spread_by: Column | str,
     like: DataFrame | None = None,
+    rows: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a ``table`` that has one row per key, as an inner, left, semi or anti join.
 
@@ -25,8 +26,9 @@ def lookup(
     Spark still broadcasts a table that it finds small enough.
 
     Hot keys are found at once in a sample of ``like``, a cheaper frame with the same keys, or of ``facts``.
+    That frame is counted first, unless its number of ``rows`` is given.
     """
-    sizing = measure(facts if like is None else like)
+    sizing = measure(facts if like is None else like, rows)
     salts = _salts_of_hot_keys(sizing, on) if sizing.slices > 1 else None
     if salts is None:
         return facts.join(table, list(on), how)

@@ -73,16 +73,19 @@ class OrderedGroups:
 
     ``order`` must tell the rows of a key apart; nulls sort first. ``like`` is counted and sampled at once.
     It need only resemble the frames that are scanned later, so pass the cheapest frame that has the key and
-    order columns, such as the table before it is deduplicated or parsed.
+    order columns, such as the table before it is deduplicated or parsed. Giving its number of ``rows`` spares
+    the count.
     """
 
-    def __init__(self, like: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> None:
+    def __init__(
+        self, like: DataFrame, key: Sequence[str], order: Sequence[Column | str], *, rows: int | None = None
+    ) -> None:
         self._key, self._order = list(key), list(order)
         self._group = F.struct(*key) if key else F.lit(0)
         parts = (F.col(part) if isinstance(part, str) else part for part in (*key, *order))
         self._position = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(parts)))
         self._slice = f"_slice_{uuid4().hex[:8]}"
-        self._cuts = self._choose_cuts(measure(like))
+        self._cuts = self._choose_cuts(measure(like, rows))
 
     def scan(self, frame: DataFrame, **columns: Preceding) -> DataFrame:
         """Add one running aggregate for each keyword.

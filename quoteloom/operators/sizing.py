@@ -25,12 +25,12 @@ class Sizing:
     sample: DataFrame
 
 
-def measure(frame: DataFrame) -> Sizing:
-    """Count ``frame`` and size its slices."""
+def measure(frame: DataFrame, rows: int | None = None) -> Sizing:
+    """Size the slices of ``frame``. It is counted, unless its number of ``rows`` is given."""
     conf = frame.sparkSession.conf
     min_rows = int(conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     wanted = SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
-    rows = frame.count()
+    rows = frame.count() if rows is None else rows
     slices = max(1, min(rows // min_rows, wanted, MAX_SLICES))
     fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows, 1))
     return Sizing(slices, frame.sample(fraction=fraction, seed=0))

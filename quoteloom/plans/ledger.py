@@ -4,14 +4,14 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quoteloom.functions.times import instant
 from quoteloom.operators.joins import lookup
 from quoteloom.operators.latest import last_per_key
 from quoteloom.runs.statistics import failed, succeeded
-from quoteloom.storage.scratch import materialize_measuring
+from quoteloom.storage.scratch import materialize_counting, materialize_measuring
 from quoteloom.tables import CHECKPOINTS, FAILED, POLL_KEY, RUNS, SUCCESS, Table
 from quoteloom.validation.records import ACCEPTED, REJECTED
 
@@ -134,12 +134,19 @@ def feed_progress(checkpoints: DataFrame, archive: DataFrame) -> DataFrame:
     )
 
 
-def with_archived_rows(feeds: DataFrame, archive: DataFrame) -> DataFrame:
-    archived = archive.groupBy(*CHECKPOINTS.key).agg(F.count("*").alias("raw_rows"))
+def archived_by_run() -> Column:
+    """The number of rows that a poll's run added to the raw archive. They are committed together with the run."""
+    return F.col("records_processed").cast("long") + F.col("records_failed")
+
+
+def with_archived_rows(feeds: DataFrame, entries: DataFrame, rows_per_entry: Column | int = 1) -> DataFrame:
+    """Add each feed's ``raw_rows``. The ``entries`` are the archive's own rows, or each stands for several of them."""
+    archived = entries.groupBy(*CHECKPOINTS.key).agg(F.sum(F.lit(rows_per_entry)).alias("raw_rows"))
     return feeds.join(archived, list(CHECKPOINTS.key), "left").fillna({"raw_rows": 0})
 
 
 def with_last_attempt(feeds: DataFrame, attempts: DataFrame) -> DataFrame:
     """The feeds of the attempted sources, each with the ``attempt_status`` of its source's latest attempt."""
     latest = last_per_key(attempts, ["source"], ["started_at"], [F.col("status").alias("attempt_status")])
-    return lookup(feeds, latest, ["source"], spread_by="feed")
+    feeds, rows = materialize_counting(feeds)
+    return lookup(feeds, latest, ["source"], spread_by="feed", rows=rows)

@@ -7,7 +7,7 @@ from quoteloom.functions.delimited import count_records, header_names, split_cel
 from quoteloom.operators.ordered import OrderedGroups, max_before
 from quoteloom.operators.parsing import computed_once
 from quoteloom.sources.landing import each_record, in_blocks, with_payload
-from quoteloom.storage.scratch import materialize
+from quoteloom.storage.scratch import materialize_counting
 from quoteloom.tables import CSV, POLL_KEY
 
 # The usual header of a price file.
@@ -41,8 +41,8 @@ def advance_cursors(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     """
     record_count = F.greatest(count_records("content") - 1, F.lit(0)).cast("long")
     snapshots = landed.select(*POLL_KEY, record_count.alias("record_count")).distinct()
-    history = materialize(snapshots.unionByName(stored_cursors(checkpoints), allowMissingColumns=True))
-    scanned = OrderedGroups(history, ["feed"], ["polled_at"]).scan(
+    history, rows = materialize_counting(snapshots.unionByName(stored_cursors(checkpoints), allowMissingColumns=True))
+    scanned = OrderedGroups(history, ["feed"], ["polled_at"], rows=rows).scan(
         history, longest_before=max_before(F.col("record_count"))
     )
     before = F.coalesce("longest_before", F.lit(0))

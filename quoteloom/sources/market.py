@@ -11,7 +11,7 @@ from quoteloom.operators.latest import last_per_key
 from quoteloom.operators.ordered import OrderedGroups, sum_before
 from quoteloom.operators.parsing import with_document
 from quoteloom.sources.landing import HTTP_OK, each_record, in_blocks, with_answer, with_payload
-from quoteloom.storage.scratch import materialize
+from quoteloom.storage.scratch import materialize_counting
 from quoteloom.tables import POLL_KEY
 
 _ANSWER_KEY = (*POLL_KEY, "page", "attempt")
@@ -25,11 +25,12 @@ def read_pages(landed: DataFrame) -> DataFrame:
     """
     size = F.coalesce(element_count("framed", 0), F.array_size(element_texts(F.col("json"))))
     answers = with_answer(landed).select(*_ANSWER_KEY, size.alias("size"), F.col("transport_error").alias("error"))
-    pages = materialize(last_per_key(answers, [*POLL_KEY, "page"], ["attempt"], ["attempt", "size", "error"]))
+    last_answers = last_per_key(answers, [*POLL_KEY, "page"], ["attempt"], ["attempt", "size", "error"])
+    pages, rows = materialize_counting(last_answers)
 
     page, is_good = F.col("page"), F.col("size").isNotNull()
     # Stray page numbers below 1 sort last, where they cannot interrupt the sequence.
-    in_order = OrderedGroups(pages, POLL_KEY, [page < 1, page]).scan(
+    in_order = OrderedGroups(pages, POLL_KEY, [page < 1, page], rows=rows).scan(
         pages,
         good_before=sum_before(is_good),
         first_pages_before=sum_before(page == 1),

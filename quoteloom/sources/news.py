@@ -9,7 +9,7 @@ from quoteloom.functions.text import non_empty
 from quoteloom.operators.ordered import OrderedGroups, last_before
 from quoteloom.operators.parsing import computed_once, with_document
 from quoteloom.sources.landing import each_record, in_blocks, with_answer, with_payload
-from quoteloom.storage.scratch import materialize
+from quoteloom.storage.scratch import materialize_counting
 from quoteloom.tables import NEWS, POLL_KEY
 
 
@@ -50,8 +50,10 @@ def advance_cursors(landed: DataFrame, checkpoints: DataFrame) -> DataFrame:
     stored cursor joins in as a poll without a time, which sorts first.
     """
     stored = checkpoints.where(F.col("source") == NEWS).select("feed", F.col("last_cursor").alias("top_id"))
-    history = materialize(read_polls(landed).unionByName(stored, allowMissingColumns=True))
-    scanned = OrderedGroups(history, ["feed"], ["polled_at"]).scan(history, last_seen=last_before(F.col("top_id")))
+    history, rows = materialize_counting(read_polls(landed).unionByName(stored, allowMissingColumns=True))
+    scanned = OrderedGroups(history, ["feed"], ["polled_at"], rows=rows).scan(
+        history, last_seen=last_before(F.col("top_id"))
+    )
     return scanned.where(F.col("polled_at").isNotNull()).select(
         *POLL_KEY,
         "error_message",

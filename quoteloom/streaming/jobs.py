@@ -17,7 +17,6 @@ from quoteloom import defaults
 from quoteloom.plans import ledger
 from quoteloom.plans.faults import Fault, WorkerStopped
 from quoteloom.plans.ingestion import open_warehouse
-from quoteloom.sources.deliveries import RAW_ARCHIVE
 from quoteloom.sources.stored import adopt_tables, stream_table
 from quoteloom.storage.warehouse import Warehouse
 from quoteloom.streaming import alerts, polls, updates
@@ -62,8 +61,9 @@ def survive_source_failures(
     with suppress(WorkerStopped):
         scheduled_ingest_stream(spark, data_dir, landing_dir=landing_dir, faults=faults, output_dir=warehouse.root)
     committed = warehouse.snapshot()
-    attempted = ledger.with_last_attempt(committed.read(CHECKPOINTS), committed.read(ledger.ATTEMPTS))
-    progress = ledger.with_archived_rows(attempted, committed.read(RAW_ARCHIVE))
+    feeds = committed.read(CHECKPOINTS).select(*CHECKPOINTS.key, "status", "last_cursor")
+    attempted = ledger.with_last_attempt(feeds, committed.read(ledger.ATTEMPTS))
+    progress = ledger.with_archived_rows(attempted, committed.read(ledger.POLL_RUNS), ledger.archived_by_run())
     return progress.select(*CHECKPOINTS.key, "attempt_status", "status", "last_cursor", "raw_rows")
 
 

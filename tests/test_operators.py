@@ -90,6 +90,13 @@ def test_lookup_spreads_a_hot_key(skewed, plain_shuffles):
     assert largest_partition_share(lookup(skewed, table, ["key"], "left", spread_by="id")) < 0.25
 
 
+def test_a_known_number_of_rows_spreads_a_hot_key_without_a_count(skewed, plain_shuffles, monkeypatch):
+    monkeypatch.setattr(type(skewed), "count", Mock(side_effect=AssertionError("counted again")))
+    ranked = OrderedGroups(skewed, ["key"], ["time", "id"], rows=ROWS).scan(skewed, rank=row_number())
+    joined = lookup(skewed, skewed.groupBy("key").count(), ["key"], "left", spread_by="id", rows=ROWS)
+    assert largest_partition_share(ranked) < 0.25 and largest_partition_share(joined) < 0.25
+
+
 @pytest.mark.parametrize("number", [1, MAX_TOP_K // 70, MAX_TOP_K // 70 + 1, ROWS // 70 + 1, ROWS])
 def test_shallow_and_deep_pages_cut_the_same_order(skewed, number):
     page = rows_of(take_page(skewed, [-F.col("id")], Page(number, 70)).select("position", "id", "total_items"))

@@ -1,6 +1,7 @@
 """Streams over several triggers, with rows out of order, restarts and replayed batches."""
 
 import threading
+from collections import Counter
 from datetime import timedelta
 from functools import partial
 from unittest.mock import Mock
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from quoteloom import tables
 from quoteloom.catalog import sql_definitions
-from quoteloom.plans.faults import READ, Fault, WorkerStopped
+from quoteloom.plans.faults import COMMIT, READ, Fault, WorkerStopped
 from quoteloom.plans.ingestion import Ingestion, open_warehouse
 from quoteloom.plans.ledger import ATTEMPTS, POLL_RUNS
 from quoteloom.sources.connectors import CONNECTORS, CSV_CONNECTOR
@@ -138,6 +139,31 @@ def test_a_corrupt_landing_file_fails_only_its_source_and_is_offered_again(spark
     assert warehouse.read(RAW_ARCHIVE).count() == sum(len(poll.batch) for poll in model.all_polls(small_dir))
 
 
+def test_a_cycle_reports_the_archived_rows_without_counting_anything_again(spark, tmp_path, monkeypatch):
+    # These polls are made up for the test: valid and invalid items, copies, failures and missing keys.
+    item = '{"id":"n","url":"","title":"Up","date_published":"2025-03-31"}'
+    good = {"feed": "wire", "polled_at": at("2025-03-31T08:00"), "http_status": 200, "body": f'{{"items":[{item},7]}}'}
+    odd = [{"feed": None}, {"polled_at": None}, {"feed": "down", "http_status": 500}, {"feed": "blank", "body": None}]
+    land(tmp_path, tables.NEWS_POLLS, [good, good, *(good | change for change in odd)])
+    land(tmp_path, tables.MARKET_PAGES, [good | {"page": 1, "attempt": 1, "body": "[{},{},{}]"}])
+    land(tmp_path, tables.CSV_FILES, [good | {"content": "id,symbol\nquorvex,quvx\n"}])
+    write_table(tmp_path, tables.CHECKPOINTS, [{"source": "csv", "feed": "wire"}, {"source": "rss_feed", "feed": None}])
+
+    folder, warehouse = str(tmp_path), Warehouse(spark, str(tmp_path / "out"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "count", count := Mock(return_value=0))
+        report = jobs.survive_source_failures(spark, folder, faults=[Fault("csv", COMMIT)], output_dir=warehouse.root)
+    count.assert_not_called()
+    archive = warehouse.read(RAW_ARCHIVE)
+    assert set(report.inputFiles()).isdisjoint(archive.inputFiles())
+
+    reported = {(row.source, row.feed): row.raw_rows for row in report.collect()}
+    archived = Counter(map(tuple, archive.dropna(subset="feed").select("source", "feed").collect()))
+    assert archived == {("market", "wire"): 3, ("rss_feed", "wire"): 2}
+    without_rows = [("csv", "wire"), ("rss_feed", None), ("rss_feed", "down"), ("rss_feed", "blank")]
+    assert reported == dict.fromkeys(without_rows, 0) | archived
+
+
 def test_the_scheduler_goes_on_after_a_failed_cycle(spark, small_dir):
     warehouse, stop = open_warehouse(spark, small_dir, None), Mock(**{"is_set.side_effect": [False, False, True]})
     failing = Ingestion([CSV_CONNECTOR], faults=[Fault("csv", READ)])
