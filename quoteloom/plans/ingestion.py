scheduled_ingest_stream: scan a batch once per lookup

Symptom: Each trigger scanned its batch twice to find pending polls, twice to look up stored coins and twice to find new symbols.
Evidence: At sf0.01 the query read 77,807 rows in 292 scans and 442 stages; the two uses of each key set had different plans, so Spark could not share them.
Fix: Give both uses of a key set the same plan, and leave out the joins that cannot match: with the runs when all polls are newer, and with the arrivals when no symbol is new.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1845 -> 1728 s, shuffle 2.27 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 7.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 4785 -> 4644 s, shuffle 14.26 -> 13.93 GB, spill 0.00 -> 0.00 GB, read 62.06 -> 42.04 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 408 -> 310 MB; with hot keys, at 1 GB of input CPU 1719 -> 1668 s, shuffle 2.25 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 7.11 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -39,7 +39,7 @@ from quoteloom.plans.ledger import ATTEMPTS, FEED_CHECKPOINTS, POLL_RUNS, Attemp
 from quoteloom.sources.connectors import CONNECTORS, Connector
 from quoteloom.sources.deliveries import RAW_ARCHIVE, deliver
 from quoteloom.sources.stored import adopt_tables
-from quoteloom.storage.scratch import materialize, temporary_steps
+from quoteloom.storage.scratch import materialize, materialize_counting, temporary_steps
 from quoteloom.storage.warehouse import Snapshot, StagedRows, Transaction, Warehouse, empty_table
 from quoteloom.tables import (
     CHECKPOINTS,
@@ -172,11 +172,14 @@ class _SourceIngestion:
         staged = self._stage(transaction, pending)
         arrivals = staged.part(ACCEPTED)
         shared = [
-            ledger.poll_runs(staged.rows),
-            self._stored_coins(transaction, arrivals),
-            self._unclaimed_symbols(transaction, arrivals),
+            partial(materialize, ledger.poll_runs(staged.rows)),
+            partial(materialize, self._stored_coins(transaction, arrivals)),
+            partial(materialize_counting, self._unclaimed_symbols(transaction, arrivals)),
         ]
-        runs, stored_coins, unclaimed = concurrently(transaction.spark, [partial(materialize, each) for each in shared])
+        runs, stored_coins, (unclaimed, new_symbols) = concurrently(transaction.spark, shared)
+        if new_symbols == 0:
+            # Spark cannot tell that a file is empty, and would scan all that is joined with it.
+            unclaimed = unclaimed.limit(0)
         steps = [
             partial(self._upsert_coins, transaction, arrivals, stored_coins),
             partial(self._found_entities, transaction, arrivals, stored_coins, unclaimed),
@@ -202,13 +205,18 @@ class _SourceIngestion:
 
     def _stored_coins(self, transaction: Transaction, arrivals: DataFrame) -> DataFrame:
         """The ids and times of the stored coins that arrive again. Their values will be replaced and are not read."""
-        return transaction.read(_COIN_IDENTITIES, arrivals.select(*COIN_KEY)).where(self._is_own)
+        # Spark infers this filter for only some uses of the keys. With it on all of them, they share one scan.
+        keys = arrivals.where(self._is_own).select(*COIN_KEY)
+        return transaction.read(_COIN_IDENTITIES, keys).where(self._is_own)
 
     def _unclaimed_symbols(self, transaction: Transaction, arrivals: DataFrame) -> DataFrame:
-        """Each arriving ``symbol`` that had no entity at the outset."""
-        symbols = with_canonical_symbol(_unaliased(arrivals, transaction).select("symbol").distinct())
-        existing = self._outset.read(_ENTITY_KEYS, symbols.select(*ENTITY_KEY))
-        return symbols.join(existing, ENTITY_KEY, "left_anti").select("symbol")
+        """Each arriving ``canonical_symbol`` that had no entity at the outset."""
+        named = with_canonical_symbol(_unaliased(arrivals, transaction))
+        # Every accepted record has a symbol. Saying so lets both uses below share one scan.
+        symbols = named.where(F.isnotnull("canonical_symbol")).select(*ENTITY_KEY).distinct()
+        # The matches are dealt out anew, so that no task holds the sorts of both the lookup and the next join.
+        existing = self._outset.read(_ENTITY_KEYS, symbols).hint("rebalance", *ENTITY_KEY)
+        return symbols.join(existing, ENTITY_KEY, "left_anti")
 
     def _advance_checkpoints(self, transaction: Transaction, runs: DataFrame) -> None:
         stored = transaction.read(FEED_CHECKPOINTS).where(self._is_own)
@@ -234,7 +242,7 @@ class _SourceIngestion:
         """
         self._wait_for_turn()
         self._before(ENTITY_STEP)
-        arrivals = _unaliased(arrivals, transaction).join(unclaimed, "symbol", "left_semi")
+        arrivals = with_canonical_symbol(_unaliased(arrivals, transaction)).join(unclaimed, ENTITY_KEY, "left_semi")
         existing, known = empty_table(transaction.spark, ENTITIES), self._outset.read(KNOWN_SYMBOLS)
         founded = found_entities_from_arrivals(arrivals, _ARRIVAL_ORDER, coins, existing, known)
         if self._previous:

@@ -58,22 +58,33 @@ def pending_polls(landed: DataFrame, runs: DataFrame, source: str) -> DataFrame
     """The landed rows of the polls that have no committed run yet, however late they landed. None if there are none.
 
     The polls are found from their keys alone. Payloads that were ingested before are thus not shuffled, and the
-    scans skip the payloads and runs that are too old to matter.
+    scans skip the payloads and runs that are too old to matter. Polls that are all newer than the source's runs, as
+    those of a trigger usually are, need no matching at all.
     """
-    first_landed = landed.agg(F.min("polled_at")).scalar()
-    committed = runs.where((F.col("source") == source) & (F.col("polled_at") >= first_landed))
+    polled = F.unix_micros("polled_at")
+    [first_landed] = landed.agg(F.min(polled)).first()
+    if first_landed is None:
+        return None
+    committed = _polled_since(runs.where(F.col("source") == source), first_landed)
+    # To find no row, ``isEmpty`` would take several jobs.
+    if committed.limit(1).count() == 0:
+        return _polled_since(landed, first_landed)
     polls = landed.select(*POLL_KEY).distinct().join(committed.select(*POLL_KEY, "run_id"), list(POLL_KEY), "left")
-    is_pending, polled = F.isnull("run_id"), F.unix_micros("polled_at")
+    is_pending = F.isnull("run_id")
     bounds = F.min(F.when(is_pending, polled)), F.max(F.when(~is_pending, polled))
     polls, first_pending, last_done = materialize_measuring(polls, *bounds)
     if first_pending is None:
         return None
-    recent = landed.where(F.col("polled_at") >= F.timestamp_micros(F.lit(first_pending)))
+    recent = _polled_since(landed, first_pending)
     if last_done is None or last_done < first_pending:
         return recent
     return recent.join(polls.where(is_pending), list(POLL_KEY), "left_semi")
 
 
+def _polled_since(rows: DataFrame, epoch_micros: int) -> DataFrame:
+    return rows.where(F.col("polled_at") >= F.timestamp_micros(F.lit(epoch_micros)))
+
+
 def poll_runs(deliveries: DataFrame) -> DataFrame:
     """One run for each poll among staged deliveries. It failed if any of the poll's rows has an error."""
     poll = ["source", *POLL_KEY, "run_id", "next_cursor"]

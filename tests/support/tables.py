@@ -122,6 +122,21 @@ def _comparable(value):
     return repr(value) if isinstance(value, list | dict) else value
 
 
+def executed_steps(frame: DataFrame) -> list[str]:
+    """Run a frame and describe the operators of its final plan. Those below a shared exchange appear once."""
+
+    def walk(node) -> list[str]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return walk(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return walk(node.plan())
+        children = (node.children().apply(number) for number in range(node.children().size()))
+        return [node.simpleString(100), *(step for child in children for step in walk(child))]
+
+    frame.collect()
+    return walk(frame._jdf.queryExecution().executedPlan())
+
+
 def largest_partition_share(frame) -> float:
     partitions = frame.withColumn("partition", F.spark_partition_id()).toPandas()["partition"]
     return partitions.value_counts(normalize=True).max()
