coin_identity_history: shuffle the timeline once

Symptom: The query shuffled about four times the size of its input.
Evidence: On 0.05 GB it wrote 185 MB and read 234 MB of shuffle; the whole timeline went through three exchanges, two of them only to drop repeated updates.
Fix: Count repeated updates once with a dense rank in the window that finds the changes, and take each coin's end from that window too; copies are aggregated only to sum up hot coins, or when those of one row fill a slice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 413 -> 418 s, shuffle 1.95 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.73 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1709 -> 1078 s, shuffle 11.90 -> 4.59 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 4.44 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 646 -> 556 s, shuffle 2.01 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.96 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from quoteloom.coins.timeline import TIMELINE_ORDER, timeline
 from quoteloom.functions.times import micros_between, utc_day
 from quoteloom.operators.latest import last_per_key
-from quoteloom.operators.ordered import OrderedGroups, last_before, max_before, row_number, sum_before
+from quoteloom.operators.ordered import OrderedGroups, OrderedGroupsWithCopies, last_before, max_before, sum_before
 from quoteloom.operators.parsing import exploded
-from quoteloom.storage.scratch import materialize
+from quoteloom.storage.scratch import materialize_counting
 from quoteloom.tables import COIN_KEY
 
 
@@ -31,21 +31,22 @@ def late_updates(coins: DataFrame, updates: DataFrame) -> DataFrame:
 def identity_versions(coins: DataFrame, updates: DataFrame) -> DataFrame:
     """A slowly changing dimension: one row for each stretch in which a coin kept its symbol and name.
 
-    The timeline is first reduced to its boundaries: the rows that change the identity, and a mark behind each
+    One shuffle reduces the timeline to its boundaries: the rows that change the identity, and a mark behind each
     coin's last row. A version is what lies between a boundary and the next.
     """
     events = timeline(coins, updates).select(*COIN_KEY, *TIMELINE_ORDER, "symbol", "name")
-    distinct_events, identity = events.distinct(), F.struct("symbol", "name")
-    changes = (
-        OrderedGroups(events, COIN_KEY, TIMELINE_ORDER)
-        .scan(distinct_events, previous=last_before(identity), place=row_number())
-        .where(~identity.eqNullSafe(F.col("previous")))
-        .select(*COIN_KEY, "place", "symbol", "name", "ingested_at")
+    groups = OrderedGroupsWithCopies(events, COIN_KEY, [*TIMELINE_ORDER, "symbol", "name"])
+    identity = F.struct("symbol", "name")
+    landmarks, rows = materialize_counting(
+        groups.scan(events, previous=last_before(identity), place=groups.place())
+        .withColumns({"is_change": ~identity.eqNullSafe(F.col("previous")), "ends_slice": groups.ends_slice()})
+        .where("is_change OR ends_slice")
+        .select(*COIN_KEY, "place", "symbol", "name", "ingested_at", "is_change")
     )
-    ends = distinct_events.groupBy(*COIN_KEY).agg((F.count("*") + 1).alias("place"))
-    boundaries = materialize(changes.unionByName(ends, allowMissingColumns=True))
+    ends = landmarks.groupBy(*COIN_KEY).agg((F.max("place") + 1).alias("place"))
+    boundaries = landmarks.where("is_change").unionByName(ends, allowMissingColumns=True)
 
-    versions = OrderedGroups(boundaries, COIN_KEY, ["place"]).scan(
+    versions = OrderedGroups(landmarks, COIN_KEY, ["place"], rows=rows).scan(
         boundaries, version=sum_before(F.lit(1)), start=last_before(F.struct("symbol", "name", "ingested_at", "place"))
     )
     return versions.where(F.col("version") > 0).select(

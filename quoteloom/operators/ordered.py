@@ -14,7 +14,7 @@ The result is exactly that of a window over the whole key.
 
 from collections import Counter
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -148,5 +148,34 @@ class OrderedGroups:
         return summaries.select("_heir_slice", "_heir_group", F.struct(*inherited).alias("_inherited"))
 
 
+class OrderedGroupsWithCopies(OrderedGroups):
+    """Ordered groups whose rows may repeat exactly. ``order`` must tell the distinct rows of a key apart.
+
+    Copies sort next to each other, so ``place`` counts them once without a shuffle to drop them first. A scan may
+    return any number of a row's copies, and so is not suited to ``sum_before`` or ``row_number``.
+    """
+
+    def scan(self, frame: DataFrame, **columns: Preceding) -> DataFrame:
+        if len(set(self._cuts)) < len(self._cuts):
+            # The copies of one row fill a slice. No cut can part them, but an aggregation merges them where they lie.
+            frame = frame.distinct()
+        return super().scan(frame, **columns)
+
+    def place(self) -> Preceding:
+        """The row's place among the distinct rows of its key, from 1."""
+        number, distinct_before = row_number(), F.dense_rank().over(self._within_slice()) - 1
+        return replace(number, combine=lambda inherited, _: number.combine(inherited, distinct_before))
+
+    def ends_slice(self) -> Column:
+        """Whether a scanned row is the last of its slice, as the last row of each key is."""
+        return F.lead(F.lit(False), default=True).over(self._within_slice())
+
+    def _within_slice(self) -> WindowSpec:
+        return Window.partitionBy(*self._key, self._slice).orderBy(*self._order)
+
+    def _heritage(self, sliced: DataFrame, columns: dict[str, Preceding]) -> DataFrame:
+        return super()._heritage(sliced.where(F.col(self._slice).isNotNull()).distinct(), columns)
+
+
 def _rows_before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -1,16 +1,18 @@
 """Properties of the coin jobs beyond their SQL definitions."""
 
 from collections import Counter
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quoteloom import tables
-from quoteloom.coins import jobs, sketches, upsert
+from quoteloom.coins import history, jobs, sketches, upsert
 from quoteloom.sources.stored import read_table
 from quoteloom.storage.warehouse import Warehouse
 from tests.support import model
-from tests.support.tables import assert_same_rows, at, read_rows, rows_of
+from tests.support.tables import assert_same_rows, at, executed_steps, frame, read_rows, rows_of
 
 
 def test_applying_the_log_again_changes_nothing(spark, awkward_dir):
@@ -30,6 +32,40 @@ def test_compacting_in_two_steps_equals_compacting_once(spark, awkward_dir, tmp_
     assert_same_rows(twice, jobs.compact_update_log(spark, awkward_dir))
 
 
+@pytest.mark.parametrize(("copies", "shuffles"), [(2, 1), (600, 2)])
+def test_identity_history_shuffles_once_unless_copies_crowd_a_slice(spark, monkeypatch, copies, shuffles):
+    def time(minute: int | None):
+        return None if minute is None else at("2025-03-01") + timedelta(minutes=minute)
+
+    def update(minute: int, coin: str | None, symbol: str | None, name: str | None = None) -> dict:
+        return {"update_id": minute, "ingested_at": time(minute), "external_id": coin, "symbol": symbol, "name": name}
+
+    def watched(writer: DataFrameWriter, folder: str) -> None:
+        write(writer, folder)
+        if "place" in writer._df.columns:
+            steps.extend(step.split()[0] for step in executed_steps(writer._df))
+
+    hot = [update(minute, "hot", "B" if 100 <= minute < 250 else "A") for minute in range(300)]
+    odd = [update(300, None, None), update(301, None, None), update(302, None, None, "Named")]
+    same_id = [update(303, "twin", "T"), update(304, "twin", "T") | {"update_id": 303}]
+    updates = frame(spark, tables.COIN_UPDATES, hot + hot[::3] + odd * 2 + same_id + [hot[100]] * copies)
+    coins = frame(spark, tables.COINS, [{"coin_id": 1, "external_id": "hot", "symbol": "A", "updated_at": time(999)}])
+
+    write, steps = DataFrameWriter.parquet, []
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    versions = history.identity_versions(coins, updates).drop("source").sort("external_id", "version")
+    assert [tuple(row.values()) for row in rows_of(versions)] == [
+        (None, 1, None, None, time(300), time(302), 2),
+        (None, 2, None, "Named", time(302), None, 1),
+        ("hot", 1, "A", None, time(999), time(100), 101),
+        ("hot", 2, "B", None, time(100), time(250), 150),
+        ("hot", 3, "A", None, time(250), None, 50),
+        ("twin", 1, "T", None, time(303), None, 2),
+    ]
+    assert history.identity_versions(coins.limit(0), updates.limit(0)).isEmpty()
+    assert (steps.count("Exchange"), steps.count("Window")) == (shuffles, 1)
+
+
 def test_replay_raw_archive(spark, data_dir, tmp_path):
     successful = {run["run_id"] for run in read_rows(data_dir, tables.RUNS) if run["status"] == "success"}
     rows = [row for row in model.archive(data_dir, *model.POLLED_SOURCES) if row["run_id"] in successful]
