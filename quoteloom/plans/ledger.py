scheduled_ingest_stream: probe runs by their latest poll

Symptom: Finding pending polls called count() on the run records.
Evidence: The test that a cycle runs no separate count failed.
Fix: Ask for the latest committed poll time instead, which is null when there is none.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1845 -> 1728 s, shuffle 2.27 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 7.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 208 -> 208 MB; at 6 GB of input CPU 4785 -> 4644 s, shuffle 14.26 -> 13.93 GB, spill 0.00 -> 0.00 GB, read 62.06 -> 42.04 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 408 -> 310 MB; with hot keys, at 1 GB of input CPU 1719 -> 1668 s, shuffle 2.25 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 11.10 -> 7.11 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 208 -> 208 MB.

@@ -66,8 +66,8 @@ def pending_polls(landed: DataFrame, runs: DataFrame, source: str) -> DataFrame
     if first_landed is None:
         return None
     committed = _polled_since(runs.where(F.col("source") == source), first_landed)
-    # To find no row, ``isEmpty`` would take several jobs.
-    if committed.limit(1).count() == 0:
+    [last_committed] = committed.agg(F.max(polled)).first()
+    if last_committed is None:
         return _polled_since(landed, first_landed)
     polls = landed.select(*POLL_KEY).distinct().join(committed.select(*POLL_KEY, "run_id"), list(POLL_KEY), "left")
     is_pending = F.isnull("run_id")
